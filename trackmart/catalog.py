@@ -25,11 +25,11 @@ def identified(tracks: DataFrame) -> DataFrame:
     return tracks.where("track_uri IS NOT NULL")
 
 
-def track_facts(tracks: DataFrame) -> DataFrame:
+def track_facts(tracks: DataFrame, *more: Column) -> DataFrame:
     """One row per track. Each fact is null if no row gives it, and Spark computes only those in use.
 
     `popularity` is the highest valid one, `is_popular` says whether any value at all is above the
-    threshold, `release_year` is the earliest and `track_name` the smallest.
+    threshold, `release_year` is the earliest and `track_name` the smallest. `more` are further aggregates.
     """
     return (
         identified(tracks)
@@ -39,6 +39,7 @@ def track_facts(tracks: DataFrame) -> DataFrame:
             F.expr(f"max(popularity) > {POPULAR_ABOVE} AS is_popular"),
             F.expr("year(min(release_date)) AS release_year"),
             F.expr("min(track_name) AS track_name"),
+            *more,
         )
     )
 

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.learning import embeddings, genres, popularity
+from trackmart.learning import embeddings, genres, popularity, recommendations
 from trackmart.learning.evaluation import report
-from trackmart.learning.recommendations import Recommender, split_pairs
 from trackmart.learning.segments import Segmentation, career_profiles
 from trackmart.sources.inputs import read_all_tracks, read_input
 from trackmart.sources.scratch import materialize
@@ -53,10 +52,10 @@ def artist_segments(spark: SparkSession, data_dir: str, output_dir: str | None =
 def curator_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recommend 20 tracks to each curator that suit their taste and are new to them."""
     warehouse = Warehouse(spark, output_dir)
-    tracks = read_all_tracks(spark, data_dir)
-    recommender = Recommender(materialize(split_pairs(tracks)), tracks)
-    stored = warehouse.table("curator_recommendations").replace(recommender.recommend())
-    report(warehouse, "curator_recommendations", recommender.quality(stored))
+    pairs = materialize(recommendations.split_pairs(read_all_tracks(spark, data_dir)))
+    lists = materialize(recommendations.shortlists(pairs))
+    stored = warehouse.table("curator_recommendations").replace(recommendations.recommendations(lists))
+    report(warehouse, "curator_recommendations", recommendations.quality(pairs, lists, stored))
     return stored
 
 
@@ -67,7 +66,9 @@ def artist_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _fit_and_predict(name: str, target: popularity.Target, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    tagged = materialize(popularity.tagged_tracks(read_all_tracks(warehouse.spark, data_dir), target))
-    path = warehouse.path("models", name)
-    popularity.fit(tagged, target, path)
-    return warehouse.table(name).replace(popularity.predict(warehouse.spark, tagged, target, path))
+    model = popularity.TagModel(target, warehouse.path("models", name))
+    profiles = materialize(model.profiles(read_all_tracks(warehouse.spark, data_dir)))
+    model.fit_tag_effects(profiles)
+    features = materialize(model.features(profiles))
+    model.fit_weights(features)
+    return warehouse.table(name).replace(model.predict(features))

@@ -10,25 +10,31 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.catalog import MAX_POPULARITY, identified, track_facts
-from trackmart.functions.lists import first_piece
+from trackmart.catalog import MAX_POPULARITY, track_facts
 from trackmart.learning.evaluation import data_split
 from trackmart.operators.joins import splittable_join
 from trackmart.sources import folders
-from trackmart.sources.scratch import materialize
 
-# Each kind of tag, and a row's values of it.
+_ARTISTS = "split(coalesce(max(artist_uri), max(artist_names)), ',')"
+# Each kind of tag, and its values as an aggregate over a track's rows.
 _TAGS = {
-    "lead": "array(lead)",
-    "artist": "split(coalesce(artist_uri, artist_names), ',')",
-    "genre": "split(artist_genres, ',')",
-    "album": "array(album_uri)",
-    "label": "array(label)",
-    "explicit": "array(coalesce(string(explicit), 'unknown'))",
+    "lead": f"slice({_ARTISTS}, 1, 1)",
+    "artist": _ARTISTS,
+    "genre": "split(max(artist_genres), ',')",
+    "album": "array(max(album_uri))",
+    "label": "array(max(label))",
+    "explicit": "array(coalesce(string(max(explicit)), 'unknown'))",
 }
+# Each feature, as an aggregate over a track's tags.
+_FEATURES = [
+    *[f"avg(effect) FILTER (WHERE kind = '{kind}')" for kind in _TAGS],
+    "ln(1 + max(others) FILTER (WHERE kind = 'lead'))",
+    "double(count_if(kind = 'artist') > 1)",
+    "least(greatest(coalesce(max(release_year) - 2000, 0), -100), 100) / 10",
+]
 # A tag's effect is shrunk as if it also had this many average tracks.
 PRIOR_TRACKS = 1
 # Coarse enough to hide the order in which tasks happen to add up floating-point numbers.
@@ -48,56 +54,64 @@ POPULARITY = Target("popularity", "gaussian", MAX_POPULARITY)
 IS_POPULAR = Target("is_popular", "binomial", 1)
 
 
-def tagged_tracks(tracks: DataFrame, target: Target) -> DataFrame:
-    """One row per track and tag. `outcome` is the target for training tracks, and null for all others."""
-    listed = ", ".join(f"'{kind}', {values}" for kind, values in _TAGS.items())
-    tags = (
-        identified(tracks)
-        .withColumn("lead", first_piece(F.coalesce("artist_uri", "artist_names")))
-        .selectExpr("track_uri", f"explode(map({listed})) AS (kind, tags)")
-        .selectExpr("track_uri", "kind", "explode(tags) AS tag")
-        .withColumn("tag", F.trim("tag"))
-        .where("tag != ''")
-        .distinct()
-    )
-    facts = (
-        track_facts(tracks)
-        .select("track_uri", data_split("track_uri").alias("data_split"), target.column, "release_year")
-        .withColumn("outcome", F.expr(f"IF(data_split = 'train', int({target.column}), NULL)"))
-    )
-    return splittable_join(tags, facts, ["track_uri"])
-
-
-def fit(tagged: DataFrame, target: Target, path: str) -> None:
-    """Fit the model to `tagged_tracks` and save it under `path`."""
-    training = tagged.where("outcome IS NOT NULL")
-    mean = training.select("track_uri", "outcome").distinct().select(F.avg("outcome")).scalar()
-    totals = training.groupBy("kind", "tag").agg(F.expr("count(*) AS tracks"), F.expr("sum(outcome) AS total"))
-    effects = folders.write_parquet(totals.withColumn("mean", mean), f"{path}/tag_effects")
-
-    examples = materialize(_features(training, effects, target).select("features", "outcome"))
-    # One featureless example at each end of the scale keeps the fit defined, however few tracks there are.
-    anchors = tagged.sparkSession.range(0, 2, 1, 1).selectExpr(
-        f"array_repeat(0D, {len(_feature_list())}) AS features", f"int(id * {target.maximum}) AS outcome"
-    )
-    regression = GeneralizedLinearRegression(family=target.family, labelCol="outcome", regParam=1e-5, tol=1e-4)
-    weights = regression.fit(examples.union(anchors).withColumn("features", array_to_vector("features")))
-    weights.write().overwrite().save(f"{path}/weights")
-
-
-def predict(spark: SparkSession, tagged: DataFrame, target: Target, path: str) -> DataFrame:
-    """Each track's `data_split`, target and `prediction` by the model saved under `path`.
-
-    To score tracks that the model was not fitted to, set their `outcome` to null.
-    """
-    weights = GeneralizedLinearRegressionModel.load(f"{path}/weights")
-    features = _features(tagged, spark.read.parquet(f"{path}/tag_effects"), target)
-    return weights.transform(features.withColumn("features", array_to_vector("features"))).selectExpr(
-        "track_uri",
-        "data_split",
-        target.column,
-        f"round(least(greatest(prediction, 0), {target.maximum}), {DECIMALS}) AS prediction",
-    )
+@dataclass(frozen=True)
+class TagModel:
+    """A model of `target` that lives under `path`: fitting saves its two parts there, and using it loads them."""
+
+    target: Target
+    path: str
+
+    def profiles(self, tracks: DataFrame) -> DataFrame:
+        """One row per track with its tags. `outcome` is the target for training tracks, and else null."""
+        return (
+            track_facts(tracks, *[F.expr(values).alias(kind) for kind, values in _TAGS.items()])
+            .drop("track_name")
+            .withColumn("data_split", data_split("track_uri"))
+            .withColumn("outcome", F.expr(f"IF(data_split = 'train', int({self.target.column}), NULL)"))
+        )
+
+    def fit_tag_effects(self, profiles: DataFrame) -> None:
+        """Save how the training tracks of each tag did."""
+        training = profiles.where("outcome IS NOT NULL")
+        totals = _tagged(training).groupBy("tag").agg(F.expr("count(*) AS tracks"), F.expr("sum(outcome) AS total"))
+        mean = training.select(F.avg("outcome")).scalar()
+        folders.write_parquet(totals.withColumn("mean", mean), f"{self.path}/tag_effects")
+
+    def features(self, profiles: DataFrame) -> DataFrame:
+        """Each track's array of `features`, in which whatever is missing or unseen counts as 0.
+
+        To score tracks that the model was not fitted to, set their `outcome` to null.
+        """
+        effects = profiles.sparkSession.read.parquet(f"{self.path}/tag_effects")
+        features = ", ".join(f"coalesce({feature}, 0)" for feature in _FEATURES)
+        return (
+            splittable_join(_tagged(profiles), effects, ["tag"], "left")
+            .withColumn("others", F.expr("tracks - int(outcome IS NOT NULL)"))
+            .withColumn("effect", F.expr(f"(total - coalesce(outcome, 0) - others * mean) / (others + {PRIOR_TRACKS})"))
+            .groupBy("track_uri", "data_split", self.target.column, "outcome")
+            .agg(F.expr(f"array({features}) AS features"))
+        )
+
+    def fit_weights(self, features: DataFrame) -> None:
+        """Save the linear model of the training tracks' `features`."""
+        examples = features.where("outcome IS NOT NULL").select("features", "outcome")
+        # One featureless example at each end of the scale keeps the fit defined, however few tracks there are.
+        anchors = features.sparkSession.range(0, 2, 1, 1).selectExpr(
+            f"array_repeat(0D, {len(_FEATURES)}) AS features", f"int(id * {self.target.maximum}) AS outcome"
+        )
+        regression = GeneralizedLinearRegression(family=self.target.family, labelCol="outcome", regParam=1e-5, tol=1e-4)
+        weights = regression.fit(examples.union(anchors).withColumn("features", array_to_vector("features")))
+        weights.write().overwrite().save(f"{self.path}/weights")
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Each track's `data_split`, target and `prediction`."""
+        weights = GeneralizedLinearRegressionModel.load(f"{self.path}/weights")
+        return weights.transform(features.withColumn("features", array_to_vector("features"))).selectExpr(
+            "track_uri",
+            "data_split",
+            self.target.column,
+            f"round(least(greatest(prediction, 0), {self.target.maximum}), {DECIMALS}) AS prediction",
+        )
 
 
 def regression_quality(predictions: DataFrame) -> DataFrame:
@@ -130,22 +144,11 @@ def classifier_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _feature_list() -> list[str]:
-    return [
-        *[f"avg(effect) FILTER (WHERE kind = '{kind}')" for kind in _TAGS],
-        "ln(1 + max(others) FILTER (WHERE kind = 'lead'))",
-        "double(count_if(kind = 'artist') > 1)",
-        "least(greatest(max(release_year) - 2000, -100), 100) / 10",
-    ]
-
-
-def _features(tagged: DataFrame, effects: DataFrame, target: Target) -> DataFrame:
-    """One row per track with its array of `features`. Whatever is missing or unseen counts as 0."""
-    features = ", ".join(f"coalesce({feature}, 0)" for feature in _feature_list())
+def _tagged(profiles: DataFrame) -> DataFrame:
+    """Each profile once per `tag`, a hash of its `kind` and value. Every track has at least one."""
     return (
-        splittable_join(tagged, effects, ["kind", "tag"], "left")
-        .withColumn("others", F.expr("tracks - int(outcome IS NOT NULL)"))
-        .withColumn("effect", F.expr(f"(total - coalesce(outcome, 0) - others * mean) / (others + {PRIOR_TRACKS})"))
-        .groupBy("track_uri", "data_split", target.column, "outcome")
-        .agg(F.expr(f"array({features}) AS features"))
+        profiles.unpivot([name for name in profiles.columns if name not in _TAGS], list(_TAGS), "kind", "values")
+        .withColumn("value", F.explode("values"))
+        .where("trim(value) != ''")
+        .withColumn("tag", F.expr("xxhash64(kind, trim(value))"))
     )

@@ -1,99 +1,97 @@
 """Track recommendations for curators.
 
-A curator's *taste* is their favourite lead artists and genres, each weighted by how many of its tracks
-they added. Each such *facet* has a chart of its tracks by number of curators. A track scores the weight of
-a facet times its share of that facet's chart, and its best facet counts. The whole catalog is one more,
-weak facet of everybody's taste, which fills the lists of curators with little or unusual history.
+Curators return to the artists they like. Every lead artist has a *chart* of their tracks by number of
+curators. For a curator, a track of a favourite artist scores its share of that chart times the number of
+the artist's tracks that they added. The chart of the whole catalog fills the lists of curators with little
+history, and is the baseline to beat.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.catalog import CHART_LENGTH, track_genres
+from trackmart.catalog import CHART_LENGTH
 from trackmart.functions.lists import first_piece
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.ranking import ranked_by_count, top_per_group
 from trackmart.schemas import ENTRY_KEY
 from trackmart.sources.scratch import materialize
 
-FAVOURITES_PER_KIND = 12
-# A chart's total is padded by this many curators, so that a tiny chart does not promise too much.
-CHART_PADDING = 5
+# A curator's taste is this many artists. Counting their occasional artists too lowers the hit rate.
+FAVOURITE_ARTISTS = 12
+MIN_TRACKS_TO_HOLD_OUT = 5
 
 _PAIR = ["added_by", "track_uri"]
-_FACET = ["kind", "facet"]
+# An artist's chart is known by a hash of their uri, and the catalog's by this number.
+_CATALOG = 0
 
 
 def split_pairs(tracks: DataFrame) -> DataFrame:
-    """The distinct pairs of curator and track. The newest of a curator with five or more is `held_out`."""
-    pairs = tracks.dropna(subset=ENTRY_KEY).groupBy(*_PAIR).agg(F.min("added_at").alias("since"))
+    """The distinct pairs of curator and track, with the lead artist's `chart`.
+
+    The newest pair of each curator with enough tracks is `held_out`.
+    """
+    pairs = (
+        tracks.dropna(subset=ENTRY_KEY)
+        .withColumn("lead", first_piece("artist_uri"))
+        .groupBy(*_PAIR)
+        .agg(F.expr("min(added_at) AS since"), F.expr("min(xxhash64(lead)) FILTER (WHERE lead != '') AS chart"))
+    )
     newest = pairs.groupBy("added_by").agg(
-        F.expr("IF(count(*) >= 5, max_by(track_uri, struct(since, track_uri)), NULL) AS newest")
+        F.expr("count(*) AS tracks"), F.expr("max_by(track_uri, struct(since, track_uri)) AS newest")
+    )
+    return splittable_join(pairs, newest, ["added_by"]).selectExpr(
+        *_PAIR, "chart", f"tracks >= {MIN_TRACKS_TO_HOLD_OUT} AND track_uri = newest AS held_out"
     )
-    return splittable_join(pairs, newest, ["added_by"]).selectExpr(*_PAIR, "track_uri <=> newest AS held_out")
-
-
-class Recommender:
-    """Charts and tastes, learned from the training pairs among `split_pairs` and from their rows alone."""
-
-    def __init__(self, pairs: DataFrame, tracks: DataFrame):
-        self._pairs = pairs
-        self._training = pairs.where("NOT held_out").select(*_PAIR)
-        self._charts = materialize(self._learn_charts(tracks))
-        self._tastes = materialize(self._learn_tastes())
-
-    def recommend(self) -> DataFrame:
-        """Each curator's best tracks that they have not added, with their `list_position`."""
-        return self._best_unseen(self._tastes, self._charts)
-
-    def quality(self, recommendations: DataFrame) -> DataFrame:
-        """The share of held-out pairs that were recommended, beside that for the overall chart alone."""
-        overall = "kind = 'catalog'"
-        baseline = self._best_unseen(self._tastes.where(overall), self._charts.where(overall))
-        return (
-            self._pairs.where("held_out")
-            .join(recommendations, _PAIR, "left")
-            .join(baseline.withColumnRenamed("list_position", "baseline_position"), _PAIR, "left")
-            .selectExpr(
-                "count(*) AS held_out_pairs",
-                "try_divide(count(list_position), count(*)) AS hit_rate",
-                "try_divide(count(baseline_position), count(*)) AS baseline_hit_rate",
-            )
-        )
 
-    def _learn_charts(self, tracks: DataFrame) -> DataFrame:
-        rows = splittable_join(tracks.dropna(subset=ENTRY_KEY), self._pairs.where("held_out"), _PAIR, "left_anti")
-        leads = rows.withColumn("lead", first_piece("artist_uri")).where("lead != ''")
-        audiences = self._training.groupBy("track_uri").agg(F.count("*").alias("curators"))
-        entries = (
-            track_genres(rows)
-            .selectExpr("track_uri", "'genre' AS kind", "genre AS facet")
-            .union(leads.selectExpr("track_uri", "'lead' AS kind", "lead AS facet").distinct())
-            .join(audiences, "track_uri")
-            .union(audiences.selectExpr("track_uri", "'catalog'", "''", "curators"))
-        )
-        return ranked_by_count(entries, _FACET, "curators", "track_uri")
 
-    def _learn_tastes(self) -> DataFrame:
-        owned = (
-            splittable_join(self._training, self._charts, ["track_uri"])
-            .groupBy("added_by", *_FACET)
-            .agg(F.count("*").alias("owned"))
-        )
-        favourites = top_per_group(owned, ["added_by", "kind"], [F.desc("owned"), "facet"], FAVOURITES_PER_KIND, "place")
-        totals = self._charts.groupBy(*_FACET).agg(F.sum("curators").alias("total"))
-        return splittable_join(favourites, totals, _FACET).selectExpr(
-            "added_by", *_FACET, "owned", f"owned / (total + {CHART_PADDING}) AS weight"
-        )
+def shortlists(pairs: DataFrame) -> DataFrame:
+    """Two ranked lists of unseen tracks per curator: from their artists, and (`is_baseline`) from the catalog.
+
+    Only the training pairs among the stored `split_pairs` are used. A curator passes over nothing but
+    their own tracks, so places of a chart beyond these and the list's length cannot matter.
+    """
+    training = pairs.where("NOT held_out")
+    places = _tastes(training).withColumn("rank", F.expr(f"explode(sequence(1, owned + {CHART_LENGTH}))"))
+    unseen = (
+        splittable_join(places, _charts(training), ["chart", "rank"])
+        .selectExpr(*_PAIR, f"chart = {_CATALOG} AS is_baseline", "owned * curators / total AS score")
+        .join(training, _PAIR, "left_anti")
+    )
+    return top_per_group(unseen, ["added_by", "is_baseline"], [F.desc("score"), "track_uri"], CHART_LENGTH, "place")
+
 
-    def _best_unseen(self, tastes: DataFrame, charts: DataFrame) -> DataFrame:
-        """A curator passes over only their own tracks, so no deeper place of a chart can reach their list."""
-        places = tastes.withColumn("rank", F.expr(f"explode(sequence(1, owned + {CHART_LENGTH}))"))
-        scored = (
-            splittable_join(places, charts, [*_FACET, "rank"])
-            .groupBy(*_PAIR)
-            .agg(F.expr("max(weight * curators) AS score"))
-            .join(self._training, _PAIR, "left_anti")
+def recommendations(lists: DataFrame) -> DataFrame:
+    """Each curator's `shortlists` as one, their artists' tracks first, with a `list_position`."""
+    offers = lists.groupBy(*_PAIR).agg(F.expr(f"min(place + IF(is_baseline, {CHART_LENGTH}, 0)) AS place"))
+    best = top_per_group(offers, ["added_by"], ["place"], CHART_LENGTH, "list_position")
+    return best.select("added_by", "list_position", "track_uri")
+
+
+def quality(pairs: DataFrame, lists: DataFrame, recommended: DataFrame) -> DataFrame:
+    """The share of held-out pairs that were recommended, beside that for the catalog's chart alone."""
+    return (
+        pairs.where("held_out")
+        .join(recommended, _PAIR, "left")
+        .join(lists.where("is_baseline"), _PAIR, "left")
+        .selectExpr(
+            "count(*) AS held_out_pairs",
+            "try_divide(count(list_position), count(*)) AS hit_rate",
+            "try_divide(count(place), count(*)) AS baseline_hit_rate",
         )
-        best = top_per_group(scored, ["added_by"], [F.desc("score"), "track_uri"], CHART_LENGTH, "list_position")
-        return best.select("added_by", "list_position", "track_uri")
+    )
+
+
+def _charts(training: DataFrame) -> DataFrame:
+    audiences = training.groupBy("track_uri").agg(F.expr("count(*) AS curators"), F.expr("min(chart) AS chart"))
+    return ranked_by_count(_also_in_catalog(materialize(audiences)), ["chart"], "curators", "track_uri")
+
+
+def _tastes(training: DataFrame) -> DataFrame:
+    """How many tracks a curator has `owned` in the catalog's chart and in that of each favourite artist."""
+    owned = _also_in_catalog(training).groupBy("added_by", "chart").agg(F.count("*").alias("owned"))
+    order = [F.col("chart") != _CATALOG, F.desc("owned"), "chart"]
+    return top_per_group(owned, ["added_by"], order, 1 + FAVOURITE_ARTISTS, "place")
+
+
+def _also_in_catalog(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("chart", F.expr(f"explode(array(chart, {_CATALOG}))")).where("chart IS NOT NULL")

@@ -36,16 +36,18 @@ def most_frequent(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
 def ranked_by_count(frame: DataFrame, keys: Sequence[str], count: str, item: str, slices: int = 1024) -> DataFrame:
     """All rows with a `rank` from 1 within their group, by descending `count`; ties fall by a hash of `item`.
 
-    Rows are numbered within slices of equal count and hash. Only the slices' sizes meet in one task per
-    group, and counts that sum to n take at most sqrt(2n) different values.
+    The column `total` is the sum of the group's counts. Rows are numbered within slices of equal count and
+    hash. Only the slices' sizes meet in one task per group, and counts that sum to n take at most sqrt(2n)
+    different values.
     """
     slice_key = [*keys, count, "_slice"]
     sliced = frame.withColumn("_slice", F.pmod(F.xxhash64(item), slices))
-    in_group = Window.partitionBy(*keys).orderBy(F.desc(count), "_slice")
+    group = Window.partitionBy(*keys)
+    before = F.sum("_rows").over(group.orderBy(F.desc(count), "_slice")) - F.col("_rows")
     offsets = (
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("_rows"))
-        .select(*slice_key, (F.sum("_rows").over(in_group) - F.col("_rows")).alias("_before"))
+        .withColumns({"_before": before, "total": F.sum(F.col(count) * F.col("_rows")).over(group)})
     )
     numbered = sliced.withColumn("rank", F.row_number().over(Window.partitionBy(*slice_key).orderBy(item)))
-    return numbered.join(offsets, slice_key).selectExpr(*frame.columns, "_before + rank AS rank")
+    return numbered.join(offsets, slice_key).selectExpr(*frame.columns, "_before + rank AS rank", "total")
