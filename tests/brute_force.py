@@ -35,6 +35,17 @@ def hops(partners: dict, start) -> dict:
     return distances
 
 
+def routes(partners: dict) -> list[tuple]:
+    """Each artist with their distance from the best-connected one, and the smallest name one step nearer."""
+    distances = hops(partners, min(partners, key=lambda name: (-len(partners[name]), name)))
+
+    def via(name: str) -> str | None:
+        nearer = [other for other in partners[name] if name in distances and distances[other] < distances[name]]
+        return min(nearer, default=None)
+
+    return [(name, distances.get(name), via(name)) for name in partners]
+
+
 def components(partners: dict) -> list[tuple]:
     """Each node with the smallest node and the size of its component."""
     found = {}

@@ -11,8 +11,11 @@ from tests.samples import read_tracks, write_inputs
 from trackmart.catalog import track_artists
 from trackmart.graph import jobs
 from trackmart.graph.communities import communities
+from trackmart.graph.distance import distances_from_hub
+from trackmart.graph.network import Network
 from trackmart.graph.suggestions import suggestions
 from trackmart.sources.inputs import read_all_tracks
+from trackmart.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +38,10 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+def credits_of(spark, data: str):
+    return materialize(track_artists(read_all_tracks(spark, data)))
+
+
 def test_components(spark, data):
     assert_rows(jobs.collab_components(spark, data), brute_force.components(brute_force.network(read_tracks(data))))
 
@@ -47,14 +54,24 @@ def test_influence(spark, data):
 
 
 def test_distance(spark, data):
+    assert_rows(jobs.collab_distance(spark, data), brute_force.routes(brute_force.network(read_tracks(data))))
+
+
+@pytest.mark.parametrize("source, ensemble_size", [("shaped_data", 5), ("awkward_data", 1), ("medium_data", 2)])
+def test_degrees_and_routes_do_not_depend_on_what_counts_as_an_ensemble(spark, request, source, ensemble_size):
+    data = request.getfixturevalue(source)
     partners = brute_force.network(read_tracks(data))
-    distances = brute_force.hops(partners, min(partners, key=lambda name: (-len(partners[name]), name)))
+    network = Network(credits_of(spark, data), ensemble_size)
+    assert_rows(network.degrees(), [(name, len(others)) for name, others in partners.items() if others])
+    assert_rows(distances_from_hub(network), brute_force.routes(partners))
 
-    def via(name: str) -> str | None:
-        nearer = [other for other in partners[name] if name in distances and distances[other] < distances[name]]
-        return min(nearer, default=None)
 
-    assert_rows(jobs.collab_distance(spark, data), [(name, distances.get(name), via(name)) for name in partners])
+def test_a_huge_ensemble_is_never_paired(spark, tmp_path):
+    choir = [f"voice {number:05d}" for number in range(30_000)]
+    rows = [{"track_uri": "anthem", "artist_names": name} for name in choir]
+    data = write_inputs(tmp_path, historic_tracks=[*rows, {"track_uri": "duet", "artist_names": f"Ann, {choir[7]}"}])
+    assert dict(rows_of(jobs.collab_distance(spark, data).groupBy("distance").count())) == {0: 1, 1: 30_000}
+    assert rows_of(jobs.collab_communities(spark, data).select("community_size").distinct()) == [(30_001,)]
 
 
 def test_without_links_the_smallest_name_is_the_hub(spark, tmp_path):
@@ -78,7 +95,7 @@ def test_communities_are_strong_and_independent_of_partitioning(spark, large_dat
     found = jobs.collab_communities(spark, large_data)
     grouping = dict(rows_of(found, "artist_name", "community"))
     assert brute_force.modularity(brute_force.network(read_tracks(large_data)), grouping) > 0.7
-    assert_rows(communities(track_artists(read_all_tracks(spark, large_data)).repartition(5)), found)
+    assert_rows(communities(Network(credits_of(spark, large_data).repartition(5))), found)
 
 
 def test_triangles_around_stars(spark, shaped_data):
@@ -87,5 +104,4 @@ def test_triangles_around_stars(spark, shaped_data):
 
 @pytest.mark.parametrize("star_degree", [0, 3, 5, 30])
 def test_suggestions_do_not_depend_on_who_counts_as_a_star(spark, shaped_data, star_degree):
-    credits = track_artists(read_all_tracks(spark, shaped_data))
-    assert_matches_sql(suggestions(credits, star_degree), "collab_suggestions", shaped_data)
+    assert_matches_sql(suggestions(credits_of(spark, shaped_data), star_degree), "collab_suggestions", shaped_data)

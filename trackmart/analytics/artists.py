@@ -1,11 +1,13 @@
-"""Profiles of artists, who are known here by name."""
+"""Profiles and charts of artists."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.catalog import lineup_sizes, track_artists, track_facts
+from trackmart.catalog import CHART_LENGTH, lineup_sizes, track_artist_uris, track_artists, track_facts
+from trackmart.feeds.lookups import current_names
 from trackmart.functions.lists import first_piece
-from trackmart.graph.network import degrees, links
+from trackmart.graph.network import Network
+from trackmart.matching.recordings import recordings
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.ranking import most_frequent
 from trackmart.sources.scratch import materialize
@@ -30,7 +32,7 @@ def careers(tracks: DataFrame) -> DataFrame:
             F.expr("max(pause) AS longest_pause"),
         )
     )
-    collaborators = degrees(links(credits)).toDF("artist_name", "collaborators")
+    collaborators = Network(credits).degrees().toDF("artist_name", "collaborators")
     return totals.join(collaborators, "artist_name", "left").selectExpr(
         "artist_name",
         "track_count",
@@ -78,3 +80,16 @@ def collaboration_lift(tracks: DataFrame) -> DataFrame:
         .where("solo_tracks > 0 AND shared_tracks > 0")
         .withColumn("lift", F.try_divide("shared_popularity", "solo_popularity"))
     )
+
+
+def most_recorded(tracks: DataFrame, artist_lookups: DataFrame) -> DataFrame:
+    """The artists, known by uri, with the most distinct `recordings`; ties to the smallest uri."""
+    return (
+        splittable_join(track_artist_uris(tracks), recordings(tracks), ["track_uri"])
+        .groupBy("artist_uri")
+        .agg(F.count_distinct("recording_uri").alias("recording_count"), F.count("*").alias("track_count"))
+        .join(current_names(artist_lookups), "artist_uri", "left")
+        .select("artist_uri", "artist_name", "recording_count", "track_count")
+        .orderBy(F.desc("recording_count"), "artist_uri")
+        .limit(CHART_LENGTH)
+    )

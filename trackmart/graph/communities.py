@@ -11,20 +11,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import links
+from trackmart.graph.network import Network
+from trackmart.operators.components import star_edges
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 
-def communities(credits: DataFrame, min_improvement: float = 0.02) -> DataFrame:
+def communities(network: Network, min_improvement: float = 0.02) -> DataFrame:
     """Each linked artist's `community`, named after its smallest member, and the `community_size`.
 
     Merging stops after a pass that raises modularity by less than `min_improvement` of its value. A pass
     that does not raise it at all is undone.
     """
-    graph, size = materialize_and_measure(links(credits).selectExpr("*", "1L AS weight"), link_ends=F.count("*"))
+    graph, size = materialize_and_measure(_weighted_links(network), link_ends=F.expr("coalesce(sum(weight), 0)"))
     groups, modularity = _choices(graph, size["link_ends"])
     members = groups.selectExpr("artist AS artist_name", "artist")
     while True:
@@ -43,6 +44,14 @@ def communities(credits: DataFrame, min_improvement: float = 0.02) -> DataFrame:
     return splittable_join(members, names, ["artist"]).drop("artist")
 
 
+def _weighted_links(network: Network) -> DataFrame:
+    """The links, with those of each ensemble's smallest member standing in for all of the ensemble's."""
+    spokes = star_edges(network.seats, ["track_uri"], "artist_name").distinct()
+    weights = spokes.groupBy("low").agg(F.expr("(count(*) + 1) DIV 2 AS weight"))
+    stand_ins = splittable_join(spokes, weights, ["low"]).selectExpr("stack(2, high, low, low, high)", "weight")
+    return network.links.selectExpr("artist", "partner", "1L AS weight").union(stand_ins)
+
+
 def _choices(graph: DataFrame, link_ends: int) -> tuple[DataFrame, float]:
     """Each group's `best` merger, if any has a gain, and the modularity of the grouping as it stands."""
     volumes = graph.groupBy("artist").agg(F.expr("CAST(sum(weight) AS decimal(18)) AS volume"))

@@ -1,44 +1,59 @@
-"""Degrees of separation from the best-connected artist, by breadth-first search."""
+"""Degrees of separation from the best-connected artist, by breadth-first search.
+
+The search moves between *nodes*, which are the artists and the ensembles. Entering an ensemble counts as
+one link and leaving it as none, which gives the same distances as all the links among its members would.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import artists, degrees, links
+from trackmart.graph.network import Network
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
 STEPS_PER_WRITE = 5
 
 
-def distances_from_hub(credits: DataFrame) -> DataFrame:
+def distances_from_hub(network: Network) -> DataFrame:
     """Each artist's `distance` from the hub, null if unreachable, and the smallest name one step nearer.
 
-    The search goes on until a step reaches nobody new, however long the chains are.
+    The search goes on until a step improves no route, however long the chains are.
     """
-    network = materialize(links(credits))
-    hub = degrees(network).orderBy(F.desc("degree"), "artist")
-    if network.isEmpty():
-        hub = artists(credits).toDF("artist").orderBy("artist")
-    reached = hub.limit(1).selectExpr("artist", "0 AS distance", "string(NULL) AS via_artist")
-    # A link from each artist to themselves keeps those already reached, so a step reads its input once.
-    moves = materialize(network.union(artists(credits).select("artist_name", "artist_name")))
-
-    steps = farthest = 0
-    while farthest == steps:
+    contenders = network.degrees().union(network.artists.selectExpr("artist_name", "0"))
+    hub = contenders.orderBy(F.desc("degree"), "artist").limit(1)
+    reached = hub.selectExpr("artist AS node", "0 AS distance", "string(NULL) AS via_artist", "true AS is_fresh")
+    moves = materialize(_moves(network))
+    frontier = {"nodes": 1}
+    while frontier["nodes"]:
         for _ in range(STEPS_PER_WRITE):
-            reached = _step(reached, moves, steps)
-            steps += 1
-        reached, extent = materialize_and_measure(reached, farthest=F.max("distance"))
-        farthest = extent["farthest"]
-    return artists(credits).join(reached.withColumnRenamed("artist", "artist_name"), "artist_name", "left")
+            reached = _step(reached, moves)
+        reached, frontier = materialize_and_measure(reached, nodes=F.count_if("is_fresh"))
+    routes = reached.selectExpr("node AS artist_name", "distance", "via_artist")
+    return network.artists.join(routes, "artist_name", "left")
+
+
+def _moves(network: Network) -> DataFrame:
+    """The moves from a `node` to a `target`, and whether they count as a link.
+
+    Every node can also stay where it is, so that a step keeps what was reached and reads its input once.
+    No artist's name holds a comma, so one marks the ensembles.
+    """
+    seats = network.seats.selectExpr("artist_name", "concat(',', track_uri) AS ensemble")
+    nodes = network.artists.union(seats.select("ensemble").distinct())
+    return (
+        network.links.selectExpr("artist AS node", "partner AS target", "true AS is_link")
+        .union(seats.selectExpr("stack(2, artist_name, ensemble, true, ensemble, artist_name, false)"))
+        .union(nodes.selectExpr("artist_name", "artist_name", "false"))
+    )
 
 
-def _step(reached: DataFrame, moves: DataFrame, frontier: int) -> DataFrame:
-    route = "IF(artist = partner, struct(distance, via_artist), struct(distance + 1 AS distance, artist AS via_artist))"
+def _step(reached: DataFrame, moves: DataFrame) -> DataFrame:
+    """Offer the routes that the last step found to their neighbours, who each keep the best."""
+    route = "struct(distance + int(is_link) AS distance, IF(is_link, node, via_artist) AS via_artist)"
     return (
-        splittable_join(moves, reached, ["artist"])
-        .where(f"artist = partner OR distance = {frontier}")
-        .groupBy("partner")
-        .agg(F.expr(f"min({route}) AS route"))
-        .selectExpr("partner AS artist", "route.*")
+        splittable_join(moves, reached, ["node"])
+        .where("is_fresh OR target = node")
+        .groupBy("target")
+        .agg(F.expr(f"min(struct({route} AS route, target != node AS is_fresh)) AS best"))
+        .selectExpr("target AS node", "best.route.*", "best.is_fresh")
     )

@@ -27,12 +27,12 @@ def collab_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collab_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links between each artist and the one with the most collaborators."""
-    return distances_from_hub(_credits(spark, data_dir))
+    return distances_from_hub(network.Network(_credits(spark, data_dir)))
 
 
 def collab_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find scenes: connected groups of artists who work with each other far more than with outsiders."""
-    return communities(_credits(spark, data_dir))
+    return communities(network.Network(_credits(spark, data_dir)))
 
 
 def collab_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,65 @@
-"""Links, degrees and triangles. `credits` are the stored pairs of `catalog.track_artists`."""
+"""Links, numbers of collaborators and triangles. `credits` are the stored pairs of `catalog.track_artists`.
+
+A track links all its artists with each other, so its links grow with the square of its line-up. Tracks with
+a very long line-up, here called *ensembles*, are therefore not turned into links where a job can do without.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.catalog import lineup_sizes
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
-from trackmart.sources.scratch import materialize
+from trackmart.operators.sets import equal_sets
+from trackmart.sources.scratch import materialize, materialize_and_measure
+
+ENSEMBLE_SIZE = 64
+
+
+class Network:
+    """The network in two parts whose size is linear in the credits.
+
+    `links` are the distinct pairs (`artist`, `partner`), in both directions, from tracks with at most
+    `ensemble_size` artists. `seats` are the credits of all larger tracks.
+    """
+
+    def __init__(self, credits: DataFrame, ensemble_size: int = ENSEMBLE_SIZE):
+        large = lineup_sizes(credits).where(f"lineup_size > {ensemble_size}")
+        ensembles, found = materialize_and_measure(large, tracks=F.count("*"))
+        self._has_ensembles = found["tracks"] > 0
+        if not self._has_ensembles:
+            # Knowing this, the optimizer drops every step that only ensembles need.
+            ensembles = ensembles.limit(0)
+        first, second = _sides(splittable_join(credits, ensembles, ["track_uri"], "left_anti"))
+        self.artists = artists(credits)
+        self.links = materialize(_distinct_links(first.join(second, "track_uri")))
+        self.seats = splittable_join(credits, ensembles, ["track_uri"], "left_semi")
+
+    def degrees(self) -> DataFrame:
+        """Each linked `artist` with their exact number of collaborators, `degree`.
+
+        Artists who sit in the same ensembles form a *section*. It is enough to know which sections meet and
+        how large they are; a link adds a collaborator only if the sections of its two ends do not meet.
+        """
+        if not self._has_ensembles:
+            return degrees(self.links)
+        alike = equal_sets(self.seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
+        sections = materialize(alike.selectExpr("set_id AS artist", "original AS section"))
+        sizes = sections.groupBy("section").agg(F.count("*").alias("members"))
+        first, second = _sides(splittable_join(self.seats, sizes.toDF("artist_name", "members"), ["artist_name"]))
+        meetings = materialize(
+            tiled_join(first, second, ["track_uri"]).selectExpr("artist AS section", "partner AS other").distinct()
+        )
+        reach = (
+            splittable_join(meetings, sizes.toDF("other", "members"), ["other"])
+            .groupBy("section")
+            .agg(F.expr("sum(members) - 1 AS degree"))
+        )
+        with_own = splittable_join(self.links, sections, ["artist"], "left")
+        with_both = splittable_join(with_own, sections.toDF("partner", "other"), ["partner"], "left")
+        by_links = degrees(splittable_join(with_both, meetings, ["section", "other"], "left_anti"))
+        by_seats = splittable_join(sections, reach, ["section"]).select("artist", "degree")
+        return by_links.union(by_seats).groupBy("artist").agg(F.sum("degree").alias("degree"))
 
 
 def artists(credits: DataFrame) -> DataFrame:
@@ -13,22 +67,20 @@ def artists(credits: DataFrame) -> DataFrame:
     return credits.select("artist_name").distinct()
 
 
-def links(credits: DataFrame) -> DataFrame:
-    """The distinct pairs (`artist`, `partner`) that share a track, in both directions."""
-    first = credits.selectExpr("track_uri", "artist_name AS artist")
-    second = credits.selectExpr("track_uri", "artist_name AS partner")
-    return tiled_join(first, second, ["track_uri"]).where("artist != partner").select("artist", "partner").distinct()
+def all_links(credits: DataFrame) -> DataFrame:
+    """The distinct pairs (`artist`, `partner`) that share any track. An ensemble's are made by many tasks."""
+    return _distinct_links(tiled_join(*_sides(credits), ["track_uri"]))
 
 
-def degrees(network: DataFrame) -> DataFrame:
-    """Each linked `artist` with their number of partners, `degree`."""
-    return network.groupBy("artist").agg(F.count("*").alias("degree"))
+def degrees(links: DataFrame) -> DataFrame:
+    """Each `artist` of the links with their number of partners, `degree`."""
+    return links.groupBy("artist").agg(F.count("*").alias("degree"))
 
 
-def with_degrees(network: DataFrame) -> DataFrame:
+def with_degrees(links: DataFrame) -> DataFrame:
     """The links with the `degree` of the artist and the `partner_degree`."""
-    counts = degrees(network)
-    with_own = splittable_join(network, counts, ["artist"])
+    counts = degrees(links)
+    with_own = splittable_join(links, counts, ["artist"])
     return splittable_join(with_own, counts.toDF("partner", "partner_degree"), ["partner"])
 
 
@@ -38,9 +90,9 @@ def triangles(credits: DataFrame) -> DataFrame:
     A triangle is found once, from its corner of lowest degree, by pairing only partners of higher degree.
     Nobody has more than sqrt(2 * links) of those, so a star's partners are never paired with each other.
     """
-    network = materialize(links(credits))
+    links = materialize(all_links(credits))
     upward = materialize(
-        with_degrees(network).where("degree < partner_degree OR (degree = partner_degree AND artist < partner)")
+        with_degrees(links).where("degree < partner_degree OR (degree = partner_degree AND artist < partner)")
     )
     wedges = tiled_join(
         upward.selectExpr("artist AS corner", "partner AS artist"),
@@ -48,12 +100,21 @@ def triangles(credits: DataFrame) -> DataFrame:
         ["corner"],
     )
     ordered = "artist < partner"
-    closed = splittable_join(wedges.where(ordered), network.where(ordered), ["artist", "partner"], "left_semi")
+    closed = splittable_join(wedges.where(ordered), links.where(ordered), ["artist", "partner"], "left_semi")
     counts = closed.selectExpr("explode(array(corner, artist, partner)) AS artist_name").groupBy("artist_name").count()
+    clustering = "coalesce(try_divide(2 * triangles, collaborators * (collaborators - 1)), 0)"
     return (
         artists(credits)
-        .join(degrees(network).toDF("artist_name", "collaborators"), "artist_name", "left")
+        .join(degrees(links).toDF("artist_name", "collaborators"), "artist_name", "left")
         .join(counts.toDF("artist_name", "triangles"), "artist_name", "left")
         .fillna(0)
-        .withColumn("clustering", F.expr("coalesce(try_divide(2 * triangles, collaborators * (collaborators - 1)), 0)"))
+        .withColumn("clustering", F.expr(clustering))
     )
+
+
+def _sides(credits: DataFrame) -> list[DataFrame]:
+    return [credits.selectExpr("track_uri", f"artist_name AS {end}") for end in ("artist", "partner")]
+
+
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    return pairs.where("artist != partner").select("artist", "partner").distinct()

@@ -12,7 +12,7 @@ divided by degree into stars and regulars, and a pair is found in one of three w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import links, with_degrees
+from trackmart.graph.network import all_links, with_degrees
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.ranking import top_per_group
@@ -27,7 +27,7 @@ STAR_DEGREE = 500
 def suggestions(credits: DataFrame, star_degree: int = STAR_DEGREE) -> DataFrame:
     """Each artist's best unlinked candidates. `star_degree` changes the cost only, never the result."""
     network, found = materialize_and_measure(
-        with_degrees(materialize(links(credits))).selectExpr(
+        with_degrees(materialize(all_links(credits))).selectExpr(
             "artist",
             "partner",
             "degree",
