@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import START, artist_lookups, item, listed, page, read_tracks, write_inputs
+from trackmart.analytics.jobs import top_artists_by_recordings
 from trackmart.matching import jobs
 from trackmart.matching.genre_profiles import nearest_artists
 from trackmart.sources.inputs import read_input
@@ -28,11 +29,25 @@ def test_recording_clusters(spark, request, source):
     assert_rows(jobs.recording_clusters(spark, data), brute_force.components(matches))
 
 
+def test_reissues_count_once_in_the_chart_of_artists(spark, tmp_path):
+    titles = {"a": ["Rain", "RAIN", "rain "], "b": ["Rain", "Sun"]}
+    tracks = [
+        {"track_uri": key + title, "track_name": title, "artist_uri": f"music:artist:{key}", "artist_names": "Kim"}
+        for key in titles
+        for title in titles[key]
+    ]
+    lookups = [{"lookup_id": 1, "artist_id": "a", "fetched_at": START, "artist_name": "Kim"}]
+    data = write_inputs(tmp_path, historic_tracks=[*tracks, *tracks, {"artist_uri": "c"}], artist_details=lookups)
+    expected = [("music:artist:b", None, 2, 2), ("music:artist:a", "Kim", 1, 3)]
+    assert top_artists_by_recordings(spark, data).collect() == expected
+
+
 @pytest.mark.parametrize("long_list", [0, 3, 8])
 def test_similar_artists_do_not_depend_on_which_lists_count_as_long(spark, tmp_path, long_list):
     random = Random(0)
     lists = [random.choices("aaaabbcdefgh", k=random.randint(0, 7)) for _ in range(150)]
-    lists += [random.sample("abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJKLMN", size) for size in (12, 20, 40, 45, 50)]
+    all_genres = "abcdefghijklmnopqrstuvwxyz0123456789ABCDEFGHIJKLMN"
+    lists += [random.sample(all_genres, size) for size in (12, 20, 40, 45, 50)]
     lookups = artist_lookups({str(number): genres for number, genres in enumerate(lists + lists[-2:])})
     data = write_inputs(tmp_path, artist_details=lookups)
     assert_matches_sql(nearest_artists(read_input(spark, data, "artist_details"), long_list), "similar_artists", data)

@@ -13,7 +13,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import at
 from trackmart.operators.batches import arrival_batches
 from trackmart.operators.components import connected_components
-from trackmart.operators.joins import latest_before
+from trackmart.operators.joins import latest_before, pick_from_log
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.periods import value_periods
 from trackmart.operators.ranking import most_frequent, ranked_by_count
@@ -23,10 +23,19 @@ from trackmart.operators.sets import equal_sets, similar_sets
 @pytest.mark.parametrize("tile_rows", [3, 1000])
 def test_tiled_join_equals_plain_join(spark, tile_rows):
     rows = [("hot", number // 2) for number in range(40)] + [("cold", 1), ("lonely", None)]
-    left, right = spark.createDataFrame(rows, "key string, a int"), spark.createDataFrame(rows[30:-1], "key string, b int")
+    left = spark.createDataFrame(rows, "key string, a int")
+    right = spark.createDataFrame(rows[30:-1], "key string, b int")
     assert_rows(tiled_join(left, right, ["key"], tile_rows).select("key", "a", "b"), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("max_ids", [0, 2, 4, 100])
+def test_picking_from_a_log_does_not_depend_on_the_broadcast_size(spark, max_ids):
+    rows = [(number, at(number / 4)) for number in range(40)]
+    wanted = [rows[number] for number in (5, 12, 13, 36, 37, 39)]
+    log, ids = (spark.createDataFrame(part, "id long, time timestamp") for part in (rows, wanted))
+    assert_rows(pick_from_log(log, ids, "id", "time", max_ids), wanted)
+
+
 def test_latest_before(spark):
     random = Random(0)
     events = [(random.choice("ab"), at(random.randrange(20) / 4), number) for number in range(30)]
@@ -37,7 +46,8 @@ def test_latest_before(spark):
     ]
     event_rows = spark.createDataFrame(events, "key string, event_time timestamp, tie int")
     event_rows = event_rows.select("key", "event_time", F.struct("event_time", "tie").alias("event"))
-    assert_rows(latest_before(spark.createDataFrame(probes, "key string, cutoff timestamp"), event_rows, "key"), expected)
+    probe_rows = spark.createDataFrame(probes, "key string, cutoff timestamp")
+    assert_rows(latest_before(probe_rows, event_rows, "key"), expected)
 
 
 @pytest.mark.parametrize("slice_seconds", [None, 60, 4 * 3600])
@@ -92,11 +102,13 @@ def test_equal_sets(random_sets):
 
 def test_ranked_by_count_numbers_each_group_without_gaps(spark):
     random = Random(0)
-    rows = spark.createDataFrame([(random.choice("ab"), n, random.randint(1, 5)) for n in range(200)], "key string, item int, n int")
+    rows = [(random.choice("ab"), n, random.randint(1, 5)) for n in range(200)]
+    ranked = ranked_by_count(spark.createDataFrame(rows, "key string, item int, n int"), ["key"], "n", "item", slices=4)
     ranks = defaultdict(dict)
-    for key, rank, count in rows_of(ranked_by_count(rows, ["key"], "n", "item", slices=4), "key", "rank", "n"):
+    for key, rank, count in rows_of(ranked, "key", "rank", "n"):
         ranks[key][rank] = count
     assert sum(map(len, ranks.values())) == 200
+    assert set(rows_of(ranked, "key", "total")) == {(key, sum(counts.values())) for key, counts in ranks.items()}
     for counts in ranks.values():
         assert [counts[rank] for rank in range(1, len(counts) + 1)] == sorted(counts.values(), reverse=True)
 

@@ -1,9 +1,10 @@
 """Profiles of the curators who add tracks to playlists."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.catalog import identified, track_genres
+from trackmart.functions.times import utc_date
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.ranking import most_frequent
 
@@ -35,3 +36,19 @@ def profiles(tracks: DataFrame) -> DataFrame:
         "first_finds",
         "last_added_at",
     )
+
+
+def retention(tracks: DataFrame) -> DataFrame:
+    """Per month of first addition and number of months later, the curators who added a track, if any did."""
+    months = (
+        tracks.dropna(subset=["added_by", "added_at"])
+        .select("added_by", F.trunc(utc_date("added_at"), "month").alias("month"))
+        .distinct()
+    )
+    return (
+        months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("added_by")))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_curators"))
+        .withColumn("cohort_size", F.max("active_curators").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.expr("active_curators / cohort_size"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.analytics import albums, artists, curators, genres, tracks
+from trackmart.analytics import albums, artists, curators, genres, playlists, tracks
 from trackmart.sources.inputs import read_all_tracks, read_input
 
 
@@ -66,6 +66,11 @@ def artist_label_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return artists.label_moves(read_all_tracks(spark, data_dir))
 
 
+def top_artists_by_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart the 20 most prolific artists without counting reissues twice or confusing namesakes."""
+    return artists.most_recorded(read_all_tracks(spark, data_dir), read_input(spark, data_dir, "artist_details"))
+
+
 def collab_popularity_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each artist does better alone or with others."""
     return artists.collaboration_lift(read_all_tracks(spark, data_dir))
@@ -84,3 +89,15 @@ def copyright_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 def curator_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each curator's activity, favourite genre and first finds."""
     return curators.profiles(read_all_tracks(spark, data_dir))
+
+
+def curator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of the curators who started in each month still add tracks in the months after."""
+    return curators.retention(read_all_tracks(spark, data_dir))
+
+
+def playlist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe what each playlist holds now: its size, length, popularity and main genre."""
+    return playlists.profiles(
+        read_input(spark, data_dir, "playlist_pages"), read_input(spark, data_dir, "artist_details")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmart.feeds import exports, flatten, loads
 from trackmart.session import run_together
 from trackmart.sources import folders
-from trackmart.sources.inputs import read_input
+from trackmart.sources.inputs import read_input, read_live_feed
 from trackmart.sources.warehouse import Warehouse
 
 _HOUR_FORMAT = "%Y-%m-%dT%H"
@@ -80,6 +80,4 @@ def _stage_exports(data_dir: str, warehouse: Warehouse, table_name: str) -> Data
 
 
 def _stage_pages(data_dir: str, warehouse: Warehouse, table_name: str) -> DataFrame:
-    names = ("playlist_pages", "artist_details", "album_details")
-    pages, artist_lookups, album_lookups = (read_input(warehouse.spark, data_dir, name) for name in names)
-    return loads.stage_pages(pages, artist_lookups, album_lookups, warehouse, table_name)
+    return loads.stage_pages(*read_live_feed(warehouse.spark, data_dir), warehouse, table_name)

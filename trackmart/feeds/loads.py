@@ -36,10 +36,9 @@ def stage_pages(
     """
     spark = warehouse.spark
     responses = materialize(_skim(pages))
-    current = pages.join(current_pages(responses), "page_id", "left_semi")
     items, _ = run_together(
         spark,
-        lambda: materialize(flatten.flat_items(with_items(current)).distinct()),
+        lambda: materialize(flatten.flat_items(with_items(current_pages(pages, responses))).distinct()),
         lambda: folders.write_parquet(_unusable(responses), warehouse.path("quarantine", table_name)),
     )
     genres, albums = flatten.genre_dimension(artist_lookups), flatten.album_dimension(album_lookups)

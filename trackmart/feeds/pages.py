@@ -8,7 +8,7 @@ A poll is *complete* if its kept offsets are 0, 100, 200 and so on and its last
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.operators.joins import splittable_join
+from trackmart.operators.joins import pick_from_log, splittable_join
 from trackmart.operators.ranking import last_per_group
 from trackmart.operators.rows import with_costly_column
 from trackmart.schemas import PAGE_ITEM, narrowed
@@ -54,6 +54,11 @@ def readable_pages(pages: DataFrame, *fields: str) -> DataFrame:
     return parsed.drop("body").withColumn("item_count", F.array_size("items"))
 
 
+def item_counts(pages: DataFrame) -> DataFrame:
+    """Every response's id, key and `item_count`, which is null if it is unreadable."""
+    return with_items(pages, "added_at").selectExpr("page_id", *PAGE_KEY, "array_size(items) AS item_count")
+
+
 def page_items(pages: DataFrame, *fields: str) -> DataFrame:
     """One row per item of every readable page: `playlist_id`, `polled_at` and the item's fields."""
     return with_items(pages, *fields).select(*POLL_KEY, F.inline("items"))
@@ -82,7 +87,7 @@ def kept_pages(readable: DataFrame) -> DataFrame:
 
 
 def poll_summaries(responses: DataFrame) -> DataFrame:
-    """One row per poll, from responses whose `item_count` is null if they are unreadable."""
+    """One row per poll, from the `item_counts` of its responses."""
     offsets = responses.groupBy(*PAGE_KEY).agg(
         F.expr("count(*) AS responses"),
         F.expr("count_if(item_count IS NULL) AS unreadable"),
@@ -110,9 +115,9 @@ def complete_polls(responses: DataFrame) -> DataFrame:
     return poll_summaries(responses).where("is_complete").select(*POLL_KEY)
 
 
-def current_pages(responses: DataFrame) -> DataFrame:
-    """The `page_id` of the kept, non-empty pages of each playlist's latest complete poll."""
+def current_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The kept, non-empty pages of each playlist's latest complete poll, going by stored `item_counts`."""
     readable = responses.select(*PAGE_KEY, "page_id", "item_count").where("item_count IS NOT NULL")
     latest = complete_polls(readable).groupBy("playlist_id").agg(F.max("polled_at").alias("polled_at"))
-    of_latest = splittable_join(readable, latest, POLL_KEY, "left_semi")
-    return kept_pages(of_latest).where("item_count > 0").select("page_id")
+    current = splittable_join(kept_pages(readable).where("item_count > 0"), latest, POLL_KEY, "left_semi")
+    return pick_from_log(pages, current, "page_id", "polled_at")

@@ -1,10 +1,7 @@
-WITH current_pages AS (
-    SELECT page_id FROM {{ kept_pages }} WHERE is_complete
-    QUALIFY polled_at = max(polled_at) OVER (PARTITION BY playlist_id)
-), items AS (
+WITH items AS (
     SELECT *, track.album.release_date
         || CASE length(track.album.release_date) WHEN 4 THEN '-01-01' WHEN 7 THEN '-01' ELSE '' END AS released
-    FROM {{ page_items }} JOIN current_pages USING (page_id)
+    FROM {{ page_items }} JOIN {{ current_pages }} USING (page_id)
     WHERE has_track
 ), item_genres AS (
     SELECT page_id, item_index, list_sort(list_distinct(flatten(list(genres)))) AS genres

@@ -6,7 +6,7 @@ add to what `output_dir` already holds, so a later run needs only the rows that
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.history import artists, polls, tracks
+from trackmart.history import albums, artists, polls, tracks
 from trackmart.operators.batches import arrival_batches
 from trackmart.sources.inputs import read_all_tracks, read_input
 from trackmart.sources.warehouse import Warehouse
@@ -64,3 +64,8 @@ def label_presence_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.label_presence(
         read_input(spark, data_dir, "playlist_pages"), read_input(spark, data_dir, "album_details")
     )
+
+
+def album_label_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which labels took over albums from which others, as successive lookups reveal it."""
+    return albums.label_transfers(read_input(spark, data_dir, "album_details"))

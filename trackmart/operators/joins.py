@@ -1,11 +1,17 @@
-"""Joins that keep a hot key from landing in one task."""
+"""Joins that keep a hot key from landing in one task, and a long log from being shuffled."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.times import HOUR, slice_number
+from trackmart.sources.scratch import materialize_and_measure
+
+# This many 64-bit ids make a broadcast of about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -22,6 +28,32 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def pick_from_log(
+    log: DataFrame, wanted: DataFrame, key: str, time: str, max_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """A semi join on an integer `key`, for a long log of wide rows of which mostly recent ones are wanted.
+
+    Both frames have the key and its `time`. Up to `max_ids` of the oldest wanted ids are broadcast, so only
+    the hours after these are shuffled, however far back the log reaches.
+    """
+
+    def since(hour: int) -> Column:
+        return F.col(time) >= F.timestamp_seconds(F.lit(hour * HOUR))
+
+    ids, found = materialize_and_measure(
+        wanted.select(key, slice_number(time, HOUR).alias("hour")),
+        ids=F.count("*"),
+        first_hour=F.expr("coalesce(min(hour), 0)"),
+    )
+    log = log.where(since(found["first_hour"]))
+    if found["ids"] <= max_ids:
+        return log.join(F.broadcast(ids), key, "left_semi")
+    hours, counts = zip(*sorted(ids.groupBy("hour").count().collect()))
+    cutoff = hours[bisect_right(list(accumulate(counts)), max_ids)]
+    older = log.where(~since(cutoff)).join(F.broadcast(ids.where(F.col("hour") < cutoff)), key, "left_semi")
+    return older.unionByName(log.where(since(cutoff)).join(ids, key, "left_semi"))
+
+
 def latest_before(probes: DataFrame, events: DataFrame, key: str, slice_seconds: int = HOUR) -> DataFrame:
     """An as-of join: for each probe (`key`, `cutoff`), the greatest `event` of its key before the cutoff.
 

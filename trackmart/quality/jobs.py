@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.feeds.exports import beyond_repair, damaged_lines
-from trackmart.feeds.pages import poll_summaries
-from trackmart.quality import exports, pages, tracks
+from trackmart.feeds.pages import item_counts, poll_summaries
+from trackmart.quality import exports, lookups, pages, profiles, tracks
 from trackmart.sources import folders
-from trackmart.sources.inputs import read_all_tracks, read_input
+from trackmart.sources.inputs import read_all_tracks, read_input, read_live_feed
 from trackmart.sources.scratch import materialize
 from trackmart.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every poll how many responses and items it has and whether its paging ran to the end."""
-    return poll_summaries(pages.item_counts(read_input(spark, data_dir, "playlist_pages")))
+    return poll_summaries(item_counts(read_input(spark, data_dir, "playlist_pages")))
 
 
 def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +50,12 @@ def page_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each artist and album that still has to be looked up, once."""
-    return pages.unanswered_lookups(
-        read_input(spark, data_dir, "playlist_pages"),
-        read_input(spark, data_dir, "artist_details"),
-        read_input(spark, data_dir, "album_details"),
-    )
+    return lookups.unanswered(*read_live_feed(spark, data_dir))
+
+
+def stale_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the polled artists and albums whose details are 30 days old or more, and so due for a new lookup."""
+    return lookups.stale(*read_live_feed(spark, data_dir))
 
 
 def catalog_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,3 +73,18 @@ def artist_list_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each track how the live and the historic table overlap and where they disagree."""
     return tracks.reconciliation(read_all_tracks(spark, data_dir))
+
+
+def album_tracklist_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the discs of which the catalog lacks tracks, or on which several tracks claim one place."""
+    return tracks.tracklist_gaps(read_all_tracks(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile each text column of both track tables: missing and distinct values, and the hottest one."""
+    return profiles.text_columns(read_all_tracks(spark, data_dir))
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the live table differs from the historic in popularity, length, era and line-up."""
+    return profiles.drift(read_all_tracks(spark, data_dir))

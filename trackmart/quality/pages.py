@@ -1,10 +1,9 @@
-"""Faults, gaps and drift in the live feed."""
+"""Faults and schema drift in the live feed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.feeds.pages import page_items, with_items, with_items_of_type
-from trackmart.operators.joins import splittable_join
+from trackmart.feeds.pages import with_items, with_items_of_type
 from trackmart.schemas import PAGE_ITEM
 from trackmart.sources.scratch import materialize_and_measure
 
@@ -40,11 +39,6 @@ def faults(pages: DataFrame) -> DataFrame:
     )
 
 
-def item_counts(pages: DataFrame) -> DataFrame:
-    """Every response with its `item_count`, null if it is unreadable."""
-    return with_items(pages, "added_at").withColumn("item_count", F.array_size("items"))
-
-
 def track_fields(pages: DataFrame) -> DataFrame:
     """How often each field of the track objects is present, null or absent, and when it was seen.
 
@@ -73,27 +67,3 @@ def track_fields(pages: DataFrame) -> DataFrame:
             F.expr("max(until) AS last_polled_at"),
         )
     )
-
-
-def unanswered_lookups(pages: DataFrame, artist_lookups: DataFrame, album_lookups: DataFrame) -> DataFrame:
-    """The artists and albums on the pages that no lookup has answered, with their number of tracks."""
-    mentions = (
-        page_items(pages, "track.uri", "track.artists.id", "track.album.id")
-        .selectExpr(
-            "polled_at",
-            "track.uri AS track_uri",
-            "explode(map('artist', track.artists.id, 'album', array(track.album.id))) AS (kind, ids)",
-        )
-        .withColumn("entity_id", F.explode("ids"))
-        .where("entity_id IS NOT NULL")
-        .groupBy("kind", "entity_id", "track_uri")
-        .agg(F.max("polled_at").alias("polled_at"))
-    )
-    answered = artist_lookups.selectExpr("'artist' AS kind", "artist_id AS entity_id").unionByName(
-        album_lookups.selectExpr("'album' AS kind", "album_id AS entity_id")
-    )
-    return (
-        splittable_join(mentions, answered.distinct(), ["kind", "entity_id"], "left_anti")
-        .groupBy("kind", "entity_id")
-        .agg(F.count("track_uri").alias("track_count"), F.max("polled_at").alias("last_polled_at"))
-    )

@@ -56,6 +56,24 @@ def credit_list_mismatches(tracks: DataFrame) -> DataFrame:
     )
 
 
+def tracklist_gaps(tracks: DataFrame) -> DataFrame:
+    """The discs that have no track for some place before their last known one, or several for one place."""
+    disc = ["album_uri", "disk_number"]
+    return (
+        identified(tracks)
+        .where("album_uri IS NOT NULL AND disk_number > 0 AND track_number > 0")
+        .groupBy(*disc, "track_number")
+        .agg(F.expr("min(track_uri) != max(track_uri) AS is_contested"))
+        .groupBy(*disc)
+        .agg(
+            F.expr("max(track_number) AS last_place"),
+            F.expr("max(track_number) - count(*) AS missing_places"),
+            F.expr("count_if(is_contested) AS contested_places"),
+        )
+        .where("missing_places > 0 OR contested_places > 0")
+    )
+
+
 def reconciliation(tracks: DataFrame) -> DataFrame:
     """Per track, which feeds have it and whether they agree on popularity, title and label.
 

@@ -57,3 +57,8 @@ def read_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     live = read_input(spark, data_dir, "live_tracks").withColumn("feed", F.lit("live"))
     historic = read_input(spark, data_dir, "historic_tracks").withColumn("feed", F.lit("historic"))
     return live.unionByName(historic)
+
+
+def read_live_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The polled pages, the artist lookups and the album lookups."""
+    return [read_input(spark, data_dir, name) for name in ("playlist_pages", "artist_details", "album_details")]

@@ -1,14 +1,13 @@
 """Keeping the live table current page by page."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trackmart.feeds import flatten
 from trackmart.feeds.pages import PAGE_KEY, current_pages, with_items
 from trackmart.operators.joins import splittable_join
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.session import run_together
-from trackmart.sources.scratch import materialize, materialize_and_measure
+from trackmart.sources.scratch import materialize
 from trackmart.sources.warehouse import Warehouse
 
 
@@ -43,11 +42,7 @@ class LiveTableUpdater:
 
     def _switch(self, playlists: DataFrame) -> None:
         log = self._page_log.read()
-        current, oldest = materialize_and_measure(
-            current_pages(splittable_join(log, playlists, ["playlist_id"], "left_semi")), page_id=F.min("page_id")
-        )
-        # Ids rise with time, so this bound lets the scan skip the log's older files.
-        pages = log.where(F.col("page_id") >= F.lit(oldest["page_id"])).join(current, "page_id", "left_semi")
+        pages = current_pages(log, splittable_join(log, playlists, ["playlist_id"], "left_semi"))
         items = materialize(flatten.flat_items(pages, "playlist_id"))
         by_playlist = self._playlist_tracks.upsert(flatten.with_details(items, self._genres, self._albums), playlists)
         self.table.replace(by_playlist.select(*TRACK_COLUMNS).distinct())

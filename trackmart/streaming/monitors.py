@@ -30,10 +30,11 @@ def hourly_credits(pages: DataFrame) -> DataFrame:
 
 def hourly_genres(credits: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct tracks and their mean popularity per hour and genre."""
-    key = ["hour_number", "track_uri"]
-    track_genres = splittable_join(credits, genres, ["artist_id"]).select(*key, "genre").distinct()
+    highest = F.max("popularity").over(Window.partitionBy("track_uri", "hour_number"))
     return (
-        track_genres.join(credits.groupBy(*key).agg(F.max("popularity").alias("popularity")), key)
+        splittable_join(credits.withColumn("popularity", highest), genres, ["artist_id"])
+        .drop("artist_id")
+        .distinct()
         .groupBy(F.timestamp_seconds(F.col("hour_number") * HOUR).alias("hour_start"), "genre")
         .agg(F.count("*").alias("track_count"), F.avg("popularity").alias("avg_popularity"))
     )
