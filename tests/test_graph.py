@@ -12,6 +12,7 @@ from trackmart.catalog import track_artists
 from trackmart.graph import jobs
 from trackmart.graph.communities import communities
 from trackmart.graph.distance import distances_from_hub
+from trackmart.graph.influence import influence
 from trackmart.graph.network import Network
 from trackmart.graph.suggestions import suggestions
 from trackmart.sources.inputs import read_all_tracks
@@ -58,12 +59,14 @@ def test_distance(spark, data):
 
 
 @pytest.mark.parametrize("source, ensemble_size", [("shaped_data", 5), ("awkward_data", 1), ("medium_data", 2)])
-def test_degrees_and_routes_do_not_depend_on_what_counts_as_an_ensemble(spark, request, source, ensemble_size):
+def test_exact_results_do_not_depend_on_what_counts_as_an_ensemble(spark, request, source, ensemble_size):
     data = request.getfixturevalue(source)
     partners = brute_force.network(read_tracks(data))
     network = Network(credits_of(spark, data), ensemble_size)
     assert_rows(network.degrees(), [(name, len(others)) for name, others in partners.items() if others])
     assert_rows(distances_from_hub(network), brute_force.routes(partners))
+    scores = dict(rows_of(influence(network), "artist_name", "influence"))
+    assert scores == pytest.approx(brute_force.page_rank(partners), rel=0.001)
 
 
 def test_a_huge_ensemble_is_never_paired(spark, tmp_path):

@@ -61,10 +61,11 @@ def _choices(graph: DataFrame, link_ends: int) -> tuple[DataFrame, float]:
         f"CAST(weight AS decimal(18)) * {link_ends} - volume * partner_volume AS gain",
         "xxhash64(least(artist, partner), greatest(artist, partner)) AS lot",
     )
+    offers = offers.withColumn("offer", F.struct("gain", "lot", "partner", "partner_volume"))
     groups, totals = materialize_and_measure(
         offers.groupBy("artist", "volume").agg(
             F.expr("sum(IF(artist = partner, weight, 0)) AS inside"),
-            F.expr("max(struct(gain, lot, partner, partner_volume)) FILTER (WHERE artist != partner AND gain > 0) AS best"),
+            F.expr("max(offer) FILTER (WHERE artist != partner AND gain > 0) AS best"),
         ),
         inside=F.sum("inside"),
         expected=F.expr("sum(volume * volume)"),

@@ -1,8 +1,7 @@
 """Weighted PageRank over the collaboration network.
 
-Influence flows through tracks instead of along links: each artist pays into the pools of their shared
-tracks, and draws what the others paid. That equals summing over weighted links, but costs one row per
-credit where a track's links would cost one per pair.
+Within an ensemble, influence flows through a pool instead of along links: each member pays in once and
+draws what the others paid. That gives the same sums at one row per member rather than one per pair.
 """
 
 from collections.abc import Iterator
@@ -10,80 +9,84 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.catalog import lineup_sizes
-from trackmart.graph.network import artists
+from trackmart.graph.network import Network
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
 DAMPING = 0.85
 BASE = 0.15
 STEPS_PER_WRITE = 6
+# A step with pools reads its input twice, so its plan doubles.
+POOLED_STEPS_PER_WRITE = 2
 
-# A pool is a shared track, or the private pool of its `owner`.
-_POOL = ["track_uri", "owner"]
 
-
-def influence(credits: DataFrame, tolerance: float = 0.001) -> DataFrame:
+def influence(network: Network, tolerance: float = 0.001) -> DataFrame:
     """Each artist's `strength` and `influence`, the latter within `tolerance` of exact, relatively.
 
     If no equation is off by more than `tolerance * BASE`, no value is off by more than that share of
     itself, because the system's inverse has no negative entry. The iteration runs until that holds.
     Chebyshev acceleration gets there in about a third of the plain power method's steps.
     """
-    shared = splittable_join(credits, lineup_sizes(credits).where("lineup_size > 1"), ["track_uri"])
-    linked, overall = materialize_and_measure(
-        shared.groupBy("artist_name").agg(F.expr("sum(lineup_size - 1) AS strength"), F.expr("count(*) AS tracks")),
-        mean_strength=F.expr("coalesce(avg(strength), 1)"),
-    )
-    flows = materialize(_flows(shared, linked))
-    guess = f"{BASE}D + {DAMPING / overall['mean_strength']}D * strength"
+    linked, overall = materialize_and_measure(_strengths(network), mean=F.expr("coalesce(avg(strength), 1)"))
+    flows = materialize(_flows(network, linked))
+    seats = materialize(splittable_join(network.seats, linked, ["artist_name"])) if network.has_ensembles else None
+    guess = f"{BASE}D + {DAMPING / overall['mean']}D * strength"
     scores = linked.selectExpr("artist_name", f"{guess} AS score", f"{guess} AS last_score")
 
     momenta = _chebyshev_momenta()
     error = float("inf")
     while error > tolerance * BASE:
-        for _ in range(STEPS_PER_WRITE):
-            scores = _step(scores, flows, next(momenta))
+        for _ in range(POOLED_STEPS_PER_WRITE if network.has_ensembles else STEPS_PER_WRITE):
+            scores = _step(scores, flows, seats, next(momenta))
         scores, worst = materialize_and_measure(scores, error=F.expr("coalesce(max(abs(influence - last_score)), 0)"))
         error = worst["error"]
 
     return (
-        artists(credits)
-        .join(linked.join(scores, "artist_name"), "artist_name", "left")
+        network.artists.join(linked.join(scores, "artist_name"), "artist_name", "left")
         .select("artist_name", "strength", "influence")
         .fillna({"strength": 0, "influence": BASE})
     )
 
 
-def _flows(shared: DataFrame, linked: DataFrame) -> DataFrame:
-    """What share of their score an artist `pays` into each pool, and what share of the pool they `draw`.
+def _strengths(network: Network) -> DataFrame:
+    """Each linked artist's `strength`, the weight of all their links, and their number of `ensembles`."""
+    return (
+        network.links.selectExpr("artist AS artist_name", "weight", "false AS is_seat")
+        .union(network.seats.selectExpr("artist_name", "lineup_size - 1", "true"))
+        .groupBy("artist_name")
+        .agg(F.sum("weight").alias("strength"), F.count_if("is_seat").alias("ensembles"))
+    )
+
 
-    The private pool takes back the artist's own payments. It also carries their scores through a step,
-    so that a step reads its input once and several steps fit in one plan.
+def _flows(network: Network, linked: DataFrame) -> DataFrame:
+    """What `share` of their score each artist passes to each `partner`.
+
+    A flow to themselves takes back what they draw from their own payments into pools. It also carries
+    their scores through a step, which saves a join.
     """
-    through_tracks = splittable_join(shared, linked, ["artist_name"]).selectExpr(
-        "artist_name", "track_uri", "1 / strength AS pays", "1D AS draws"
-    )
-    private = linked.selectExpr("artist_name", "artist_name AS owner", "1D AS pays", "-tracks / strength AS draws")
-    return through_tracks.unionByName(private, allowMissingColumns=True)
+    links = splittable_join(network.links.withColumnRenamed("artist", "artist_name"), linked, ["artist_name"])
+    to_others = links.selectExpr("artist_name", "partner", "weight / strength AS share")
+    return to_others.union(linked.selectExpr("artist_name", "artist_name", "-ensembles / strength"))
 
 
-def _step(scores: DataFrame, flows: DataFrame, momentum: float) -> DataFrame:
+def _step(scores: DataFrame, flows: DataFrame, seats: DataFrame | None, momentum: float) -> DataFrame:
     """`influence` is what the equations make of the scores; the next `score` overshoots it by the momentum."""
-    pools = (
-        splittable_join(flows, scores, ["artist_name"])
-        .groupBy(*_POOL)
-        .agg(F.expr("sum(score * pays) AS pooled"), F.expr("sum(last_score) AS carried"))
-    )
+    received = splittable_join(flows, scores, ["artist_name"]).withColumn("amount", F.expr("score * share"))
+    if seats is not None:
+        payments = splittable_join(seats, scores, ["artist_name"])
+        pools = payments.groupBy("track_uri").agg(F.expr("sum(score / strength) AS amount"))
+        drawn = splittable_join(seats, pools, ["track_uri"]).selectExpr("artist_name AS partner", "amount")
+        received = received.unionByName(drawn, allowMissingColumns=True)
     return (
-        splittable_join(flows, pools, _POOL)
-        .groupBy("artist_name")
+        received.groupBy("partner")
         .agg(
-            F.expr(f"{BASE}D + {DAMPING}D * sum(pooled * draws) AS influence"),
-            F.expr("sum(pooled) FILTER (WHERE owner IS NOT NULL) AS last_score"),
-            F.expr("sum(carried) FILTER (WHERE owner IS NOT NULL) AS older"),
+            F.expr(f"{BASE}D + {DAMPING}D * sum(amount) AS influence"),
+            F.expr("max(score) FILTER (WHERE artist_name = partner) AS last_score"),
+            F.expr("max(last_score) FILTER (WHERE artist_name = partner) AS older"),
+        )
+        .selectExpr(
+            "partner AS artist_name", "influence", "last_score", f"older + {momentum}D * (influence - older) AS score"
         )
-        .selectExpr("artist_name", "influence", "last_score", f"older + {momentum}D * (influence - older) AS score")
     )
 
 

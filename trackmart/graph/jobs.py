@@ -22,7 +22,7 @@ def collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collab_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each artist's influence by PageRank, weighting links by their number of shared tracks."""
-    return influence(_credits(spark, data_dir))
+    return influence(network.Network(_credits(spark, data_dir)))
 
 
 def collab_distance(spark: SparkSession, data_dir: str) -> DataFrame:

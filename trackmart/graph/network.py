@@ -13,27 +13,28 @@ from trackmart.operators.pairs import tiled_join
 from trackmart.operators.sets import equal_sets
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
-ENSEMBLE_SIZE = 64
+ENSEMBLE_SIZE = 100
 
 
 class Network:
     """The network in two parts whose size is linear in the credits.
 
-    `links` are the distinct pairs (`artist`, `partner`), in both directions, from tracks with at most
-    `ensemble_size` artists. `seats` are the credits of all larger tracks.
+    `links` are the pairs (`artist`, `partner`), in both directions, from tracks with at most `ensemble_size`
+    artists, with the number of such tracks as `weight`. `seats` are the credits of all larger tracks, with
+    their `lineup_size`.
     """
 
     def __init__(self, credits: DataFrame, ensemble_size: int = ENSEMBLE_SIZE):
         large = lineup_sizes(credits).where(f"lineup_size > {ensemble_size}")
         ensembles, found = materialize_and_measure(large, tracks=F.count("*"))
-        self._has_ensembles = found["tracks"] > 0
-        if not self._has_ensembles:
+        self.has_ensembles = found["tracks"] > 0
+        if not self.has_ensembles:
             # Knowing this, the optimizer drops every step that only ensembles need.
             ensembles = ensembles.limit(0)
         first, second = _sides(splittable_join(credits, ensembles, ["track_uri"], "left_anti"))
         self.artists = artists(credits)
-        self.links = materialize(_distinct_links(first.join(second, "track_uri")))
-        self.seats = splittable_join(credits, ensembles, ["track_uri"], "left_semi")
+        self.links = materialize(_links(first.join(second, "track_uri")))
+        self.seats = splittable_join(credits, ensembles, ["track_uri"])
 
     def degrees(self) -> DataFrame:
         """Each linked `artist` with their exact number of collaborators, `degree`.
@@ -41,7 +42,7 @@ class Network:
         Artists who sit in the same ensembles form a *section*. It is enough to know which sections meet and
         how large they are; a link adds a collaborator only if the sections of its two ends do not meet.
         """
-        if not self._has_ensembles:
+        if not self.has_ensembles:
             return degrees(self.links)
         alike = equal_sets(self.seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
         sections = materialize(alike.selectExpr("set_id AS artist", "original AS section"))
@@ -69,7 +70,7 @@ def artists(credits: DataFrame) -> DataFrame:
 
 def all_links(credits: DataFrame) -> DataFrame:
     """The distinct pairs (`artist`, `partner`) that share any track. An ensemble's are made by many tasks."""
-    return _distinct_links(tiled_join(*_sides(credits), ["track_uri"]))
+    return _links(tiled_join(*_sides(credits), ["track_uri"])).drop("weight")
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -116,5 +117,5 @@ def _sides(credits: DataFrame) -> list[DataFrame]:
     return [credits.selectExpr("track_uri", f"artist_name AS {end}") for end in ("artist", "partner")]
 
 
-def _distinct_links(pairs: DataFrame) -> DataFrame:
-    return pairs.where("artist != partner").select("artist", "partner").distinct()
+def _links(pairs: DataFrame) -> DataFrame:
+    return pairs.where("artist != partner").groupBy("artist", "partner").agg(F.count("*").alias("weight"))

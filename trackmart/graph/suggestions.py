@@ -76,7 +76,8 @@ def _through_regulars(network: DataFrame, fans: DataFrame) -> DataFrame:
         .count()
         .join(fans.select("artist", "stars"), "artist", "left")
         .join(fans.selectExpr("artist AS candidate", "stars AS their_stars"), "candidate", "left")
-        .selectExpr("artist", "candidate", "count + coalesce(array_size(array_intersect(stars, their_stars)), 0) AS common")
+        .withColumn("common_stars", F.array_size(F.array_intersect("stars", "their_stars")))
+        .selectExpr("artist", "candidate", "count + coalesce(common_stars, 0) AS common")
     )
 
 
@@ -100,8 +101,10 @@ def _through_stars_only(fans: DataFrame, star_degree: int) -> DataFrame:
         .selectExpr("stars", "their_stars", "bigint(size(array_intersect(stars, their_stars))) AS common")
         .distinct()
     )
-    first_fans = top_per_group(fans, ["stars"], ["artist"], depth, "place")
-    offers = splittable_join(overlaps, first_fans.selectExpr("stars AS their_stars", "artist AS candidate"), ["their_stars"])
+    first_fans = top_per_group(fans, ["stars"], ["artist"], depth, "place").selectExpr(
+        "stars AS their_stars", "artist AS candidate"
+    )
+    offers = splittable_join(overlaps, first_fans, ["their_stars"])
     rankings = top_per_group(offers, ["stars"], [F.desc("common"), "candidate"], depth, "place")
     wanted = fans.withColumn("place", F.expr(f"explode(sequence(1, int(degree) + {1 + SUGGESTIONS}))"))
     return splittable_join(wanted, rankings, ["stars", "place"]).select("artist", "candidate", "common")
