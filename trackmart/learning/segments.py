@@ -12,6 +12,7 @@ from trackmart.operators.joins import splittable_join
 
 SEGMENTS = 8
 ARTISTS_PER_TASK = 200_000
+MIN_TASKS = 4
 
 # The coordinates of an artist's point, before they are standardized.
 FEATURES = {
@@ -62,11 +63,12 @@ class Segmentation:
         if artists < 2:
             return unclustered
         points = (
-            profiles.repartition(artists // ARTISTS_PER_TASK + 1, "artist_name")
+            profiles.repartition(max(artists // ARTISTS_PER_TASK, MIN_TASKS), "artist_name")
             .sortWithinPartitions("artist_name")
             .select(array_to_vector(unclustered.point()).alias("features"))
         )
-        model = KMeans(k=SEGMENTS, seed=0, maxIter=100, tol=0.005).fit(points)
+        # The block solver fails if there are fewer distinct points than segments.
+        model = KMeans(k=SEGMENTS, seed=0, maxIter=100, tol=0.005, solver="row").fit(points)
         return cls(means, deviations, sorted(center.tolist() for center in model.clusterCenters()))
 
     def point(self) -> Column:
