@@ -91,7 +91,8 @@ def _lines(random: Random) -> list[str]:
             copyrights=pick(NOTICES) or "",
             **{name: pick(NUMBER_TEXTS) for name in ("disk_number", "track_number", "duration_min", "popularity")},
         )
-        damaged = [line[: random.randrange(len(line))], line.replace('""', '"'), line + ",", "", "  ", "\t", pick(lines)]
+        cut = line[: random.randrange(len(line))]
+        damaged = [cut, line.replace('""', '"'), line + ",", "", "  ", "\t", pick(lines)]
         lines += (pick(damaged) if random.random() < 0.4 else line).split("\n")
     return lines
 
@@ -116,8 +117,8 @@ def _item(random: Random) -> dict:
         "external_ids": _sparse(random, {"isrc": pick(CODES)}),
         pick(["is_local", "URI", "a.b"]): pick([True, {"items": [1]}, [None], "null"]),
     }
-    fields = {"added_at": pick([None, *TIME_TEXTS]), "added_by": {"id": pick(CURATORS)}, "track": _sparse(random, track)}
-    return _sparse(random, fields) or {}
+    addition = {"added_at": pick([None, *TIME_TEXTS]), "added_by": {"id": pick(CURATORS)}}
+    return _sparse(random, {**addition, "track": _sparse(random, track)}) or {}
 
 
 def _pages(random: Random) -> list[dict]:

@@ -14,7 +14,8 @@ def test_help_lists_every_job(capsys):
 
 def test_options_reach_the_job(spark, small_data, tmp_path, warehouse):
     saved = str(tmp_path / "result")
-    main(["build_models", "--data", small_data, "--output", warehouse.root, "--models", "live_popular", "--save", saved])
+    folders = ["--data", small_data, "--output", warehouse.root]
+    main(["build_models", *folders, "--models", "live_popular", "--save", saved])
     assert rows_of(spark.read.parquet(saved)) == [("live_popular", warehouse.table("live_popular").read().count())]
 
 

@@ -75,7 +75,7 @@ def test_calendar_fields_before_1970(check):
 def test_quoting(check):
     well_quoted = dict.fromkeys(['a"b,"c,""d""",', '""', "", 'a\\,"\\"'], True)
     check(csv_text.is_well_quoted, well_quoted | dict.fromkeys(['"a"b', '"a', '"a""', '"a"\n'], False))
-    check(csv_text.field_values, {'a""b,"c,""d""",,""': ('a""b', 'c,"d"', "", "")})
+    check(csv_text.field_values, {'a""b,"c,""d""",,""': ('a""b', 'c,"d"', None, None)})
 
 
 def test_very_long_lines(check):

@@ -65,7 +65,7 @@ def test_inferred_genres_beat_the_commonest(spark, large_data, warehouse):
     predicted = dict(rows_of(jobs.genre_inference(spark, large_data, warehouse.root), "artist_id", "predicted_genre"))
     assert predicted.keys() == {key for key in genres if is_test(key) or not genres[key]}
     test = [key for key in predicted if genres[key]]
-    rates = [np.mean([predicted[key] in genres[key] for key in test]), np.mean([commonest in genres[key] for key in test])]
+    rates = np.mean([(predicted[key] in genres[key], commonest in genres[key]) for key in test], axis=0)
     assert rates[0] > 2.5 * rates[1]
     assert list(report_of(warehouse, "genre_inference")) == pytest.approx([len(test), *rates])
 
@@ -84,13 +84,16 @@ def test_inferred_genres_use_no_genre_of_a_test_artist(spark, awkward_data, tmp_
 def test_association_rules(spark, request, source):
     data = request.getfixturevalue(source)
     baskets = [sorted(genres) for genres in latest_genres(read_rows(data, "artist_details")).values() if genres]
-    counts = Counter(part for basket in baskets for size in range(len(basket)) for part in combinations(basket, size + 1))
+    counts = Counter(
+        part for basket in baskets for size in range(len(basket)) for part in combinations(basket, size + 1)
+    )
     expected = []
     for genres, count in counts.items():
         for implied in genres if len(genres) > 1 and count >= max(3, len(baskets) / 1000) else []:
             given = tuple(genre for genre in genres if genre != implied)
             if (confidence := count / counts[given]) >= 0.5:
-                expected.append((", ".join(given), implied, count, confidence, confidence * len(baskets) / counts[implied,]))
+                lift = confidence * len(baskets) / counts[(implied,)]
+                expected.append((", ".join(given), implied, count, confidence, lift))
     assert_rows(jobs.genre_association_rules(spark, data), expected)
 
 
@@ -142,7 +145,9 @@ def test_recommendations_are_new_complete_and_good(spark, request, warehouse, so
 
     chart = sorted(audience, key=lambda track: (-audience[track], track))
     hits = sum(track in lists[curator] for curator, track in held_out.items())
-    baseline = sum(track in islice((uri for uri in chart if uri not in owned[name]), 20) for name, track in held_out.items())
+    baseline = sum(
+        track in islice((uri for uri in chart if uri not in owned[curator]), 20) for curator, track in held_out.items()
+    )
     assert hits >= least_gain * baseline
     assert report_of(warehouse, "curator_recommendations").hit_rate == pytest.approx(hits / len(held_out))
 

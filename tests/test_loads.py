@@ -60,7 +60,8 @@ def test_live_load_takes_the_latest_complete_poll(spark, tmp_path, warehouse):
     lookups = artist_lookups({"x": ["rock", None, "pop"], "y": ["pop"]})
     data = write_inputs(tmp_path / "data", playlist_pages=pages, artist_details=lookups)
     loaded = jobs.live_load(spark, data, warehouse.root)
-    assert rows_of(loaded, "track_uri", "artist_names", "artist_genres", "label") == [("a", "Xi, Ann", "pop, rock", None)]
+    tracks = rows_of(loaded, "track_uri", "artist_names", "artist_genres", "label")
+    assert tracks == [("a", "Xi, Ann", "pop, rock", None)]
 
     rejected = spark.read.parquet(warehouse.path("quarantine", "live_tracks"))
     expected = [(5, 1, "no_track", None), (6, None, "unreadable", "<html>")]
@@ -116,14 +117,20 @@ def test_stripped_lines_are_written_one_for_one(spark, awkward_data, warehouse):
 
 
 def test_recovered_records_read_back_unchanged(spark, tmp_path, warehouse):
-    fields = {"track_uri": " a ", "track_name": 'Two "quoted"\n lines, padded ', "label": "back\\slash"}
+    fields = {"track_uri": " a ", "track_name": 'Two, "quoted"\n lines padded ', "label": "back\\slash"}
     data = write_inputs(tmp_path / "data", export_lines=export_file(*csv_line(**fields).split("\n")))
-    assert_rows(quality.export_broken_records(spark, data, warehouse.root), [("a.csv", 1, "a", 2, fields["track_name"])])
+    breaks = quality.export_broken_records(spark, data, warehouse.root)
+    assert_rows(breaks, [("a.csv", 1, "a", 2, fields["track_name"])])
     (written,) = files_in(warehouse.path("staged", "recovered_records"))
     with written.open(newline="") as text:
         assert list(csv.reader(text)) == [list(HEADERS.values()), [fields.get(name, "") for name in HEADERS]]
 
 
+def test_a_half_that_is_a_record_by_itself_is_not_rejoined(spark, tmp_path):
+    halves = csv_line(track_uri="a", track_name="Two\nlines, one comma").split("\n")
+    assert quality.export_broken_records(spark, write_inputs(tmp_path, export_lines=export_file(*halves))).isEmpty()
+
+
 def test_checks_store_what_fails_them(spark, tmp_path, warehouse):
     sound = {"track_uri": "a", "artist_names": "Ann", "artist_genres": "pop"}
     data = write_inputs(

@@ -33,7 +33,8 @@ def test_every_stored_model_holds_its_rows(spark, awkward_data, warehouse):
 def test_chosen_models_bring_their_dependencies(spark, small_data, warehouse):
     built = jobs.build_models(spark, small_data, warehouse.root, ["track_age"])
     assert rows_of(built, "model") == [(FACT_TABLE,), ("track_age",)]
-    assert rows_of(jobs.build_models(spark, small_data, warehouse.root, ["live_popular"]), "model") == [("live_popular",)]
+    built = jobs.build_models(spark, small_data, warehouse.root, ["live_popular"])
+    assert rows_of(built, "model") == [("live_popular",)]
     with pytest.raises(ValueError, match="no_such_model"):
         jobs.build_models(spark, small_data, warehouse.root, ["no_such_model"])
 
@@ -45,8 +46,12 @@ def test_inputs_with_wrong_columns_are_refused(spark, tmp_path):
         jobs.build_models(spark, data)
 
 
-@pytest.mark.parametrize("broken, stale", [(FACT_TABLE, {FACT_TABLE, "track_age", "genre_summary"}), ("track_age", {"track_age"})])
-def test_a_failed_model_holds_back_only_its_dependents(spark, small_data, tmp_path, warehouse, monkeypatch, broken, stale):
+@pytest.mark.parametrize(
+    "broken, stale", [(FACT_TABLE, {FACT_TABLE, "track_age", "genre_summary"}), ("track_age", {"track_age"})]
+)
+def test_a_failed_model_holds_back_only_its_dependents(
+    spark, small_data, tmp_path, warehouse, monkeypatch, broken, stale
+):
     chosen = [FACT_TABLE, "track_age", "genre_summary", "live_popular"]
     newer = write_inputs(tmp_path / "newer", live_tracks=[{"popularity": 60, "artist_genres": "pop"}])
     jobs.build_models(spark, small_data, warehouse.root, chosen)

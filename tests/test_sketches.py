@@ -47,12 +47,13 @@ def test_additions_rollup(spark, data, warehouse):
 
 
 def test_duration_quantiles(spark, data):
-    durations = {
-        genre: [row["duration_min"] for row in rows if row["duration_min"] is not None and math.isfinite(row["duration_min"])]
-        for genre, rows in by_genre(data).items()
-    }
+    durations = defaultdict(list)
+    for genre, rows in by_genre(data).items():
+        for row in rows:
+            if row["duration_min"] is not None and math.isfinite(row["duration_min"]):
+                durations[genre].append(row["duration_min"])
     estimates = rows_of(jobs.approx_duration_quantiles(spark, data))
-    assert {row[0]: row[1] for row in estimates} == {genre: len(values) for genre, values in durations.items() if values}
+    assert {row[0]: row[1] for row in estimates} == {genre: len(values) for genre, values in durations.items()}
     for genre, rows, *minutes in estimates:
         for share, estimate in zip([0.1, 0.5, 0.9], minutes, strict=True):
             assert estimate in durations[genre]

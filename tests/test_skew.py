@@ -40,7 +40,8 @@ def plan_of(capsys):
 
 
 def largest_task_share(frame) -> float:
-    sizes = [row["count"] for row in frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = frame.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 

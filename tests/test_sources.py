@@ -7,7 +7,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.samples import at, export_file, item, poll
@@ -23,7 +22,7 @@ def ids(table) -> list[int]:
 
 
 def failing_rows(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("IF(id < 90, id, raise_error('lost')) AS id")
 
 
 def test_replace_and_append(spark, warehouse):

@@ -8,6 +8,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.samples import at, csv_line, item, land, page, poll, read_rows
 from trackmart.cli import all_jobs
 from trackmart.feeds.jobs import historic_load
+from trackmart.plans import derived
 from trackmart.sources.filesystem import Location
 from trackmart.streaming import jobs, runner
 
@@ -60,6 +61,15 @@ def test_a_replayed_file_is_not_taken_twice(spark, small_data, warehouse):
     assert Location(spark, warehouse.path("checkpoints", "poll_uptime", "commits")).names("[0-9]*") == ["0", "1", "2"]
 
 
+def test_a_compacted_log_counts_a_repeated_batch_once(spark, small_data, warehouse, monkeypatch):
+    monkeypatch.setattr(derived, "MAX_LOG_FOLDERS", 1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        stop_after_storing(patch)
+        jobs.stream_poll_uptime(spark, small_data, warehouse.root)
+    assert_matches_sql(jobs.stream_poll_uptime(spark, small_data, warehouse.root), "stream_poll_uptime", small_data)
+    assert len(warehouse.table("poll_uptime_facts").folders()) == 2
+
+
 def test_a_playlist_follows_its_latest_complete_poll(spark, tmp_path, warehouse):
     def live_after(*pages: dict) -> list[str]:
         data = land(tmp_path / "data", playlist_pages=list(pages))

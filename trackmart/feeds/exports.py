@@ -72,10 +72,11 @@ def raw_records(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     repaired = csv_text.drop_inner_quotes(line)
     record = F.when(is_record(line), line).when(is_record(repaired), repaired)
-    fields = [f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(HEADERS)]
+    fields = [f"fields[{place}] AS {name}" for place, name in enumerate(HEADERS)]
+    is_header = F.col("fields")[0].eqNullSafe(HEADERS["track_uri"])
     return (
         with_costly_column(lines, "fields", csv_text.field_values(record))
-        .where(F.col("fields")[0] != HEADERS["track_uri"])
+        .where(F.col("fields").isNotNull() & ~is_header)
         .selectExpr("file_name", *fields)
     )
 

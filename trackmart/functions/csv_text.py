@@ -39,11 +39,11 @@ def closed_field_count(line: Column) -> Column:
 
 
 def field_values(line: Column) -> Column:
-    """The values of a well-quoted line's fields, without enclosing or doubled quotes."""
+    """The values of a well-quoted line's fields, without enclosing or doubled quotes. Empty ones are null."""
 
     def value(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), value)
 

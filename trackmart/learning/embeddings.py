@@ -70,14 +70,15 @@ def _memberships(tracks: DataFrame, artist_lookups: DataFrame) -> DataFrame:
     """
     credited = explode_pieces(tracks, "artist_uri", "artist_uri").where("artist_uri != ''")
     looked_up = current_genres(artist_lookups).withColumn("artist_uri", uri_of_artist("artist_id"))
-    contexts = union_all(
+    named = union_all(
         [
             track_artist_uris(tracks).selectExpr("artist_uri", "'track' AS kind", "track_uri AS name"),
             credited.selectExpr("artist_uri", "'curator' AS kind", "added_by AS name").distinct(),
             looked_up.selectExpr("artist_uri", "'genre' AS kind", "explode_outer(genres) AS name"),
         ]
     )
-    contexts = materialize(contexts.selectExpr("artist_uri", "kind", "IF(name IS NULL, NULL, xxhash64(kind, name)) AS context"))
+    context_id = "IF(name IS NULL, NULL, xxhash64(kind, name))"
+    contexts = materialize(named.selectExpr("artist_uri", "kind", f"{context_id} AS context"))
     of_several = contexts.dropna().groupBy("context").count().where("count > 1")
     shared = splittable_join(contexts, of_several, ["context"], "left_semi")
     weights = shared.groupBy("artist_uri", "kind").agg(F.expr("1 / sqrt(count(*)) AS weight"))

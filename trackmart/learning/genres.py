@@ -48,7 +48,7 @@ def infer_genres(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     sizes = witnesses.groupBy(*context).agg(F.expr("count(*) + 1 AS size"))
     counts = witnesses.withColumn("genre", F.explode("genres")).groupBy(*context, "genre").count()
     votes = splittable_join(counts, sizes, context).where(f"count * {VOTE_ONE_IN} >= size")
-    genre_sizes = training.select(F.explode("genres").alias("genre")).groupBy("genre").agg(F.expr("count(*) AS bearers"))
+    genre_sizes = training.selectExpr("explode(genres) AS genre").groupBy("genre").agg(F.expr("count(*) AS bearers"))
     tallies = (
         splittable_join(splittable_join(appearances, wanted, ["artist_uri"]), votes, context)
         .groupBy("artist_id", "genre")
@@ -91,6 +91,7 @@ def association_rules(artist_lookups: DataFrame) -> DataFrame:
         numPartitions=baskets.sparkSession.sparkContext.defaultParallelism,
     )
     frequent = materialize(miner.fit(baskets).freqItemsets.selectExpr("sort_array(items) AS genres", "freq"))
+    single = frequent.where("size(genres) = 1").selectExpr("genres[0] AS implied_genre", "freq AS bearers")
     return (
         frequent.where(f"freq >= {min_artists}")
         .selectExpr("genres", "explode(genres) AS implied_genre", "freq AS artist_count")
@@ -98,7 +99,7 @@ def association_rules(artist_lookups: DataFrame) -> DataFrame:
         .join(frequent, "genres")
         .withColumns({"given_genres": joined("genres"), "confidence": F.expr("artist_count / freq")})
         .where(F.col("confidence") >= RULE_MIN_CONFIDENCE)
-        .join(frequent.where("size(genres) = 1").selectExpr("genres[0] AS implied_genre", "freq AS bearers"), "implied_genre")
+        .join(single, "implied_genre")
         .selectExpr(
             "given_genres", "implied_genre", "artist_count", "confidence", f"confidence / (bearers / {artists}) AS lift"
         )

@@ -24,4 +24,5 @@ def spellings(tracks: DataFrame) -> DataFrame:
         .withColumn("label_key", label_key("label"))
     )
     preferred = labels.groupBy("label_key").agg(F.expr("min_by(label, struct(-row_count, label)) AS preferred_label"))
-    return splittable_join(labels, preferred, ["label_key"]).select("label", "label_key", "preferred_label", "row_count")
+    mapped = splittable_join(labels, preferred, ["label_key"])
+    return mapped.select("label", "label_key", "preferred_label", "row_count")

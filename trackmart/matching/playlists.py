@@ -28,11 +28,15 @@ def near_copies(pages: DataFrame) -> DataFrame:
     copied = playlists.where("set_id != original").select("original", "size").distinct()
     pairs = alike.union(copied.selectExpr("original", "original", "size", "1D"))
 
-    halves = materialize(splittable_join(pairs, playlists.selectExpr("original AS large_id", "set_id AS one"), ["large_id"]))
+    copies = playlists.select("original", "set_id")
+    halves = materialize(splittable_join(pairs, copies.toDF("large_id", "one"), ["large_id"]))
     return (
-        tiled_join(halves, playlists.selectExpr("original AS small_id", "set_id AS other"), ["small_id"])
+        tiled_join(halves, copies.toDF("small_id", "other"), ["small_id"])
         .where("large_id != small_id OR one < other")
         .selectExpr(
-            "least(one, other) AS playlist_a", "greatest(one, other) AS playlist_b", "shared AS shared_tracks", "jaccard"
+            "least(one, other) AS playlist_a",
+            "greatest(one, other) AS playlist_b",
+            "shared AS shared_tracks",
+            "jaccard",
         )
     )

@@ -16,6 +16,9 @@ from trackmart.sources.warehouse import Warehouse
 
 Derivation = Callable[[DataFrame], DataFrame]
 
+# A log that every batch scans is rewritten as one folder once it has this many.
+MAX_LOG_FOLDERS = 100
+
 
 class DerivedByKey:
     """A table whose rows for one `key` value follow, through `derive`, from the facts with that value."""
@@ -28,6 +31,8 @@ class DerivedByKey:
 
     def add(self, facts: DataFrame, label: str = "") -> DataFrame:
         """Take in a batch and return the table. Facts that must not be logged twice need a `label`."""
+        if self._log.exists() and len(self._log.folders()) >= MAX_LOG_FOLDERS and not self._log.holds(label):
+            self._log.compact()
         touched = self._log.append(facts, label).select(self._key).distinct()
         if not self.table.exists():
             return self.table.replace(self._derive(self._log.read()))
@@ -51,4 +56,5 @@ class DerivedByHour:
         """Take in a batch. Its hours, one number each, become a filter that skips the log's other files."""
         hours = self._log.append(facts, label).agg(F.collect_set("hour_number")).first()[0]
         if hours:
-            self.table.replace_hours(self._derive(self._log.read().where(F.col("hour_number").isin(hours))))
+            relevant = self._log.read().where(f"hour_number IN ({', '.join(map(str, hours))})")
+            self.table.replace_hours(self._derive(relevant))

@@ -23,6 +23,11 @@ SCHEMAS = {
 }
 TRACK_TABLES = ("live_tracks", "historic_tracks")
 
+# The inputs that still have to be parsed, and what identifies their rows.
+_RAW_FEEDS = {"export_lines": ["file_name", "line_no"], "playlist_pages": ["page_id"]}
+# By default Spark gives no task less of a file than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of an input; it ends in '.parquet' unless the input is in its native form."""
@@ -36,7 +41,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input with its declared schema."""
     path = locate(spark, data_dir, name)
     if path.endswith(".parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+        return _spread_if_compact(rows, Location(spark, path), _RAW_FEEDS[name]) if name in _RAW_FEEDS else rows
     if name in TRACK_TABLES:
         return spark.read.schema(SCHEMAS[name]).parquet(*Table(spark, path).folders())
     if name == "export_lines":
@@ -62,3 +68,10 @@ def read_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_live_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The polled pages, the artist lookups and the album lookups."""
     return [read_input(spark, data_dir, name) for name in ("playlist_pages", "artist_details", "album_details")]
+
+
+def _spread_if_compact(rows: DataFrame, source: Location, key: list[str]) -> DataFrame:
+    """Raw text compresses some fortyfold, so a file can be slow to parse and yet too small to occupy the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_compact = not source.is_folder() and source.size() < _SMALLEST_SPLIT_BYTES * (cores // 2)
+    return rows.repartition(cores, *key) if is_compact else rows

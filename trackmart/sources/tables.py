@@ -41,8 +41,8 @@ class Table:
         return bool(self._commits())
 
     def holds(self, label: str) -> bool:
-        """Whether the write with this label is part of the current rows."""
-        return any(commit.label == label for commit in self._commits())
+        """Whether the write with this label is part of the current rows. '' is no label."""
+        return bool(label) and any(commit.label == label for commit in self._commits())
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the current rows."""
@@ -81,6 +81,10 @@ class Table:
             rows = splittable_join(self.read(), keys, keys.columns, "left_anti").unionByName(rows)
         return self.replace(rows, label)
 
+    def compact(self) -> None:
+        """Rewrite the rows and all appends as one folder. Earlier labels are forgotten."""
+        self.replace(self.read())
+
     def _commits(self) -> list[_Commit]:
         """The current side's commits: its replacement, then its appends."""
         commits = []

@@ -81,8 +81,8 @@ def stream_popular_crossings(spark: SparkSession, data_dir: str, output_dir: str
     """Keep a table of the moments at which tracks rose above a popularity of 50 or fell back."""
     warehouse, pages = _page_stream(spark, data_dir, output_dir)
     result = DerivedByKey(warehouse, "popular_crossings", "track_uri", monitors.popular_crossings)
-    sightings = popularity_sightings(pages)
-    catch_up(sightings, "popular_crossings", warehouse, lambda batch, label: result.add(popularity_readings(batch), label))
+    items = popularity_sightings(pages)
+    catch_up(items, "popular_crossings", warehouse, lambda batch, label: result.add(popularity_readings(batch), label))
     return result.table.read()
 
 

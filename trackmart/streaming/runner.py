@@ -27,7 +27,7 @@ def open_stream(data_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
 
     A folder is followed in place, and each run takes the files that are new. A backlog is committed in
     several batches of at most `spark.trackmart.maxFilesPerBatch` files, so a stop loses little work.
-    A single Parquet file cannot grow, and is replayed in order of arrival instead.
+    A single Parquet file cannot grow, and is replayed from files of consecutive rows instead.
     """
     spark = warehouse.spark
     path = locate(spark, data_dir, name)
