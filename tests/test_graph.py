@@ -15,6 +15,7 @@ from trackmart.graph.distance import distances_from_hub
 from trackmart.graph.influence import influence
 from trackmart.graph.network import Network
 from trackmart.graph.suggestions import suggestions
+from trackmart.graph.triangles import triangles
 from trackmart.sources.inputs import read_all_tracks
 from trackmart.sources.scratch import materialize
 
@@ -58,13 +59,14 @@ def test_distance(spark, data):
     assert_rows(jobs.collab_distance(spark, data), brute_force.routes(brute_force.network(read_tracks(data))))
 
 
-@pytest.mark.parametrize("source, ensemble_size", [("shaped_data", 5), ("awkward_data", 1), ("medium_data", 2)])
+@pytest.mark.parametrize("source, ensemble_size", [("shaped_data", 5), ("awkward_data", 4), ("medium_data", 2)])
 def test_exact_results_do_not_depend_on_what_counts_as_an_ensemble(spark, request, source, ensemble_size):
     data = request.getfixturevalue(source)
     partners = brute_force.network(read_tracks(data))
     network = Network(credits_of(spark, data), ensemble_size)
     assert_rows(network.degrees(), [(name, len(others)) for name, others in partners.items() if others])
     assert_rows(distances_from_hub(network), brute_force.routes(partners))
+    assert_matches_sql(triangles(network), "collab_triangles", data)
     scores = dict(rows_of(influence(network), "artist_name", "influence"))
     assert scores == pytest.approx(brute_force.page_rank(partners), rel=0.001)
 
@@ -75,6 +77,8 @@ def test_a_huge_ensemble_is_never_paired(spark, tmp_path):
     data = write_inputs(tmp_path, historic_tracks=[*rows, {"track_uri": "duet", "artist_names": f"Ann, {choir[7]}"}])
     assert dict(rows_of(jobs.collab_distance(spark, data).groupBy("distance").count())) == {0: 1, 1: 30_000}
     assert rows_of(jobs.collab_communities(spark, data).select("community_size").distinct()) == [(30_001,)]
+    counts = rows_of(jobs.collab_triangles(spark, data).groupBy("triangles").count())
+    assert counts == [(0, 1), (29_999 * 29_998 // 2, 30_000)]
 
 
 def test_without_links_the_smallest_name_is_the_hub(spark, tmp_path):
@@ -108,3 +112,13 @@ def test_triangles_around_stars(spark, shaped_data):
 @pytest.mark.parametrize("star_degree", [0, 3, 5, 30])
 def test_suggestions_do_not_depend_on_who_counts_as_a_star(spark, shaped_data, star_degree):
     assert_matches_sql(suggestions(credits_of(spark, shaped_data), star_degree), "collab_suggestions", shaped_data)
+
+
+def test_suggestions_across_overlapping_ensembles(spark, tmp_path):
+    random = Random(0)
+    names = [f"artist {number}" for number in range(70)]
+    lineups = [names[:20], names[14:30], names[27:45], names[10:18], names[40:52]]
+    lineups += [random.sample(names, 2) for _ in range(90)]
+    rows = [{"track_uri": str(number), "artist_names": ", ".join(lineup)} for number, lineup in enumerate(lineups)]
+    data = write_inputs(tmp_path, historic_tracks=rows)
+    assert_matches_sql(suggestions(credits_of(spark, data), star_degree=4), "collab_suggestions", data)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.catalog import track_artists
-from trackmart.graph import network
 from trackmart.graph.communities import communities
 from trackmart.graph.distance import distances_from_hub
 from trackmart.graph.influence import influence
+from trackmart.graph.network import Network, artists
 from trackmart.graph.suggestions import suggestions
+from trackmart.graph.triangles import triangles
 from trackmart.operators.components import connected_components, star_edges
 from trackmart.sources.inputs import read_all_tracks
 from trackmart.sources.scratch import materialize
@@ -17,27 +18,27 @@ def collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the artists who are connected by any chain of shared tracks."""
     credits = _credits(spark, data_dir)
     edges = star_edges(credits, ["track_uri"], "artist_name")
-    return connected_components(network.artists(credits), edges).withColumnRenamed("node", "artist_name")
+    return connected_components(artists(credits), edges).withColumnRenamed("node", "artist_name")
 
 
 def collab_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each artist's influence by PageRank, weighting links by their number of shared tracks."""
-    return influence(network.Network(_credits(spark, data_dir)))
+    return influence(Network(_credits(spark, data_dir)))
 
 
 def collab_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the links between each artist and the one with the most collaborators."""
-    return distances_from_hub(network.Network(_credits(spark, data_dir)))
+    return distances_from_hub(Network(_credits(spark, data_dir)))
 
 
 def collab_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find scenes: connected groups of artists who work with each other far more than with outsiders."""
-    return communities(network.Network(_credits(spark, data_dir)))
+    return communities(Network(_credits(spark, data_dir)))
 
 
 def collab_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each artist's collaborators also work with each other."""
-    return network.triangles(_credits(spark, data_dir))
+    return triangles(Network(_credits(spark, data_dir)))
 
 
 def collab_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Links, numbers of collaborators and triangles. `credits` are the stored pairs of `catalog.track_artists`.
+"""The network and its degrees. `credits` are the stored pairs of `catalog.track_artists`.
 
 A track links all its artists with each other, so its links grow with the square of its line-up. Tracks with
-a very long line-up, here called *ensembles*, are therefore not turned into links where a job can do without.
+a very long line-up, here called *ensembles*, are therefore never turned into links.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,44 @@ from trackmart.sources.scratch import materialize, materialize_and_measure
 ENSEMBLE_SIZE = 100
 
 
+class Sections:
+    """The ensembles in brief. Artists who sit in exactly the same ones form a *section*.
+
+    `members` gives each such `artist` their `section`. `meetings` pairs every `section` with each `other`
+    that shares an ensemble with it, itself included, and has the `size` of the other. `outside_links` are
+    the network's links that no ensemble implies.
+    """
+
+    def __init__(self, seats: DataFrame, links: DataFrame):
+        alike = equal_sets(seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
+        self.members = materialize(alike.selectExpr("set_id AS artist", "original AS section"))
+        sizes = self.members.groupBy("section").agg(F.count("*").alias("size"))
+        section_seats = splittable_join(seats.selectExpr("track_uri", "artist_name AS section"), sizes, ["section"])
+        pairs = tiled_join(section_seats.drop("size"), section_seats.toDF("track_uri", "other", "size"), ["track_uri"])
+        self.meetings = materialize(pairs.select("section", "other", "size").distinct())
+        self.outside_links = materialize(self.apart(links))
+
+    def apart(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of `artist` and `partner` who share no ensemble, with their `section` and `other`, if any."""
+        with_own = splittable_join(pairs, self.members, ["artist"], "left")
+        with_both = splittable_join(with_own, self.members.toDF("partner", "other"), ["partner"], "left")
+        return splittable_join(with_both, self.meetings, ["section", "other"], "left_anti")
+
+    def reach(self) -> DataFrame:
+        """How many outside partners of an `artist`, who is in `section`, meet each `other` section: the `reach`."""
+        partners = self.outside_links.groupBy("artist", "section", F.col("other").alias("via")).count()
+        return (
+            splittable_join(partners, self.meetings.toDF("via", "other", "size"), ["via"])
+            .groupBy("artist", "section", "other")
+            .agg(F.sum("count").alias("reach"))
+        )
+
+    def per_member(self, amounts: DataFrame) -> DataFrame:
+        """Rows of `section` and `amount`, summed per section and given to each member as (`artist`, `amount`)."""
+        totals = amounts.groupBy("section").agg(F.sum("amount").alias("amount"))
+        return splittable_join(self.members, totals, ["section"]).select("artist", "amount")
+
+
 class Network:
     """The network in two parts whose size is linear in the credits.
 
@@ -31,36 +71,28 @@ class Network:
         if not self.has_ensembles:
             # Knowing this, the optimizer drops every step that only ensembles need.
             ensembles = ensembles.limit(0)
-        first, second = _sides(splittable_join(credits, ensembles, ["track_uri"], "left_anti"))
+        small = splittable_join(credits, ensembles, ["track_uri"], "left_anti")
         self.artists = artists(credits)
-        self.links = materialize(_links(first.join(second, "track_uri")))
         self.seats = splittable_join(credits, ensembles, ["track_uri"])
+        self.links = materialize(
+            small.selectExpr("track_uri", "artist_name AS artist")
+            .join(small.selectExpr("track_uri", "artist_name AS partner"), "track_uri")
+            .where("artist != partner")
+            .groupBy("artist", "partner")
+            .agg(F.count("*").alias("weight"))
+        )
 
-    def degrees(self) -> DataFrame:
-        """Each linked `artist` with their exact number of collaborators, `degree`.
+    @cached_property
+    def sections(self) -> Sections:
+        return Sections(self.seats, self.links)
 
-        Artists who sit in the same ensembles form a *section*. It is enough to know which sections meet and
-        how large they are; a link adds a collaborator only if the sections of its two ends do not meet.
-        """
+    def degrees(self) -> DataFrame:
+        """Each linked `artist` with their exact number of collaborators, `degree`."""
         if not self.has_ensembles:
             return degrees(self.links)
-        alike = equal_sets(self.seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
-        sections = materialize(alike.selectExpr("set_id AS artist", "original AS section"))
-        sizes = sections.groupBy("section").agg(F.count("*").alias("members"))
-        first, second = _sides(splittable_join(self.seats, sizes.toDF("artist_name", "members"), ["artist_name"]))
-        meetings = materialize(
-            tiled_join(first, second, ["track_uri"]).selectExpr("artist AS section", "partner AS other").distinct()
-        )
-        reach = (
-            splittable_join(meetings, sizes.toDF("other", "members"), ["other"])
-            .groupBy("section")
-            .agg(F.expr("sum(members) - 1 AS degree"))
-        )
-        with_own = splittable_join(self.links, sections, ["artist"], "left")
-        with_both = splittable_join(with_own, sections.toDF("partner", "other"), ["partner"], "left")
-        by_links = degrees(splittable_join(with_both, meetings, ["section", "other"], "left_anti"))
-        by_seats = splittable_join(sections, reach, ["section"]).select("artist", "degree")
-        return by_links.union(by_seats).groupBy("artist").agg(F.sum("degree").alias("degree"))
+        fellows = self.sections.meetings.selectExpr("section", "size - int(other = section) AS amount")
+        parts = degrees(self.sections.outside_links).union(self.sections.per_member(fellows))
+        return parts.groupBy("artist").agg(F.sum("degree").alias("degree"))
 
 
 def artists(credits: DataFrame) -> DataFrame:
@@ -68,54 +100,12 @@ def artists(credits: DataFrame) -> DataFrame:
     return credits.select("artist_name").distinct()
 
 
-def all_links(credits: DataFrame) -> DataFrame:
-    """The distinct pairs (`artist`, `partner`) that share any track. An ensemble's are made by many tasks."""
-    return _links(tiled_join(*_sides(credits), ["track_uri"])).drop("weight")
-
-
 def degrees(links: DataFrame) -> DataFrame:
     """Each `artist` of the links with their number of partners, `degree`."""
     return links.groupBy("artist").agg(F.count("*").alias("degree"))
 
 
-def with_degrees(links: DataFrame) -> DataFrame:
-    """The links with the `degree` of the artist and the `partner_degree`."""
-    counts = degrees(links)
+def with_degrees(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """The links with the `degree` of the artist and the `partner_degree`, both taken from `counts`."""
     with_own = splittable_join(links, counts, ["artist"])
     return splittable_join(with_own, counts.toDF("partner", "partner_degree"), ["partner"])
-
-
-def triangles(credits: DataFrame) -> DataFrame:
-    """Each artist's collaborators, the links among these, and the share of possible such links.
-
-    A triangle is found once, from its corner of lowest degree, by pairing only partners of higher degree.
-    Nobody has more than sqrt(2 * links) of those, so a star's partners are never paired with each other.
-    """
-    links = materialize(all_links(credits))
-    upward = materialize(
-        with_degrees(links).where("degree < partner_degree OR (degree = partner_degree AND artist < partner)")
-    )
-    wedges = tiled_join(
-        upward.selectExpr("artist AS corner", "partner AS artist"),
-        upward.selectExpr("artist AS corner", "partner"),
-        ["corner"],
-    )
-    ordered = "artist < partner"
-    closed = splittable_join(wedges.where(ordered), links.where(ordered), ["artist", "partner"], "left_semi")
-    counts = closed.selectExpr("explode(array(corner, artist, partner)) AS artist_name").groupBy("artist_name").count()
-    clustering = "coalesce(try_divide(2 * triangles, collaborators * (collaborators - 1)), 0)"
-    return (
-        artists(credits)
-        .join(degrees(links).toDF("artist_name", "collaborators"), "artist_name", "left")
-        .join(counts.toDF("artist_name", "triangles"), "artist_name", "left")
-        .fillna(0)
-        .withColumn("clustering", F.expr(clustering))
-    )
-
-
-def _sides(credits: DataFrame) -> list[DataFrame]:
-    return [credits.selectExpr("track_uri", f"artist_name AS {end}") for end in ("artist", "partner")]
-
-
-def _links(pairs: DataFrame) -> DataFrame:
-    return pairs.where("artist != partner").groupBy("artist", "partner").agg(F.count("*").alias("weight"))

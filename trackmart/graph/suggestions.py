@@ -4,6 +4,7 @@ Walking all paths of two links would pair up everyone who ever worked with a sta
 divided by degree into stars and regulars, and a pair is found in one of three ways:
 
 1. A pair that includes a star is found by walking from that star, which passes each link at most once.
+   The members of ensembles are all stars, and walks through their fellows are counted section by section.
 2. Regulars with a common regular are found by walking through regulars only, who have few partners.
 3. Regulars with nothing but stars in common score by their sets of stars alone. All artists with the same
    set would rank the others alike, so one short ranking per set serves them all.
@@ -12,7 +13,7 @@ divided by degree into stars and regulars, and a pair is found in one of three w
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import all_links, with_degrees
+from trackmart.graph.network import Network, Sections, with_degrees
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.ranking import top_per_group
@@ -26,8 +27,10 @@ STAR_DEGREE = 500
 
 def suggestions(credits: DataFrame, star_degree: int = STAR_DEGREE) -> DataFrame:
     """Each artist's best unlinked candidates. `star_degree` changes the cost only, never the result."""
-    network, found = materialize_and_measure(
-        with_degrees(materialize(all_links(credits))).selectExpr(
+    network = Network(credits, ensemble_size=star_degree + 1)
+    plain_links = network.sections.outside_links if network.has_ensembles else network.links
+    links, found = materialize_and_measure(
+        with_degrees(plain_links, network.degrees()).selectExpr(
             "artist",
             "partner",
             "degree",
@@ -38,20 +41,20 @@ def suggestions(credits: DataFrame, star_degree: int = STAR_DEGREE) -> DataFrame
     )
     # Only regulars get a list of their stars, so it holds at most `star_degree` names.
     fans = (
-        network.where("partner_is_star AND NOT is_star")
+        links.where("partner_is_star AND NOT is_star")
         .groupBy("artist", "degree")
         .agg(F.sort_array(F.collect_list("partner")).alias("stars"))
     )
-    counts = [_through_regulars(network, fans)]
-    if found["stars"]:
-        counts += [_from_stars(network), _through_stars_only(fans, star_degree)]
+    counts = [_through_regulars(links, fans)]
+    if found["stars"] or network.has_ensembles:
+        counts += [_from_stars(links, network), _through_stars_only(fans, star_degree)]
     candidates = (
         union_all(counts)
         .where(f"common >= {MIN_COMMON} AND artist != candidate")
         .groupBy("artist", "candidate")
         .agg(F.max("common").alias("common"))
     )
-    linked = network.selectExpr("artist", "partner AS candidate")
+    linked = links.selectExpr("artist", "partner AS candidate")
     unlinked = splittable_join(candidates, linked, ["artist", "candidate"], "left_anti")
     best = top_per_group(unlinked, ["artist"], [F.desc("common"), "candidate"], SUGGESTIONS, "match_position")
     return best.selectExpr(
@@ -59,15 +62,33 @@ def suggestions(credits: DataFrame, star_degree: int = STAR_DEGREE) -> DataFrame
     )
 
 
-def _from_stars(network: DataFrame) -> DataFrame:
-    first = network.where("is_star").selectExpr("artist", "partner AS middle")
-    second = network.selectExpr("artist AS middle", "partner AS candidate")
-    counts = tiled_join(second, first, ["middle"]).groupBy("artist", "candidate").count()
-    return counts.selectExpr("stack(2, artist, candidate, candidate, artist) AS (artist, candidate)", "count AS common")
+def _from_stars(links: DataFrame, network: Network) -> DataFrame:
+    first = links.where("is_star").selectExpr("artist", "partner AS middle")
+    second = links.selectExpr("artist AS middle", "partner")
+    walks = tiled_join(second, first, ["middle"]).selectExpr("artist", "partner", "1L AS walks")
+    if network.has_ensembles:
+        walks = network.sections.apart(walks).select(walks.columns).union(_through_fellows(network.sections))
+    counts = walks.groupBy("artist", "partner").agg(F.sum("walks").alias("common"))
+    return counts.selectExpr("stack(2, artist, partner, partner, artist) AS (artist, candidate)", "common")
 
 
-def _through_regulars(network: DataFrame, fans: DataFrame) -> DataFrame:
-    regular = network.where("NOT is_star AND NOT partner_is_star")
+def _through_fellows(sections: Sections) -> DataFrame:
+    """The walks with a step inside an ensemble between artists who share none, in both directions."""
+    meetings = sections.meetings
+    between_sections = (
+        tiled_join(meetings.toDF("section", "via", "size"), meetings.selectExpr("section AS via", "other"), ["via"])
+        .where("section < other")
+        .groupBy("section", "other")
+        .agg(F.sum("size").alias("reach"))
+    )
+    reach = sections.reach().unionByName(splittable_join(sections.members, between_sections, ["section"]))
+    strangers = splittable_join(reach, meetings, ["section", "other"], "left_anti")
+    pairs = tiled_join(sections.members.toDF("partner", "other"), strangers, ["other"])
+    return pairs.selectExpr("stack(2, artist, partner, partner, artist) AS (artist, partner)", "reach AS walks")
+
+
+def _through_regulars(links: DataFrame, fans: DataFrame) -> DataFrame:
+    regular = links.where("NOT is_star AND NOT partner_is_star")
     first = regular.selectExpr("partner AS artist", "artist AS middle")
     second = regular.selectExpr("artist AS middle", "partner AS candidate")
     return (
