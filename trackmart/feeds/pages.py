@@ -54,9 +54,9 @@ def readable_pages(pages: DataFrame, *fields: str) -> DataFrame:
     return parsed.drop("body").withColumn("item_count", F.array_size("items"))
 
 
-def item_counts(pages: DataFrame) -> DataFrame:
-    """Every response's id, key and `item_count`, which is null if it is unreadable."""
-    return with_items(pages, "added_at").selectExpr("page_id", *PAGE_KEY, "array_size(items) AS item_count")
+def item_counts(pages: DataFrame, *columns: str) -> DataFrame:
+    """Every response's id, key, further `columns` and `item_count`, which is null if it is unreadable."""
+    return with_items(pages, "added_at").selectExpr("page_id", *PAGE_KEY, *columns, "array_size(items) AS item_count")
 
 
 def page_items(pages: DataFrame, *fields: str) -> DataFrame:

@@ -43,8 +43,8 @@ class DerivedByKey:
 class DerivedByHour:
     """A table whose rows for one hour follow, through `derive`, from the facts with that `hour_number`.
 
-    Only the touched hours are read and rewritten, so a batch costs the same however long the stream has
-    run. More facts may change an hour's rows but must not remove them all.
+    Only the touched hours are derived and rewritten, however long the stream has run. More facts may
+    change an hour's rows but must not remove them all.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, time_column: str, derive: Derivation):

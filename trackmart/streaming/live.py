@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from trackmart.feeds import flatten
-from trackmart.feeds.pages import PAGE_KEY, current_pages, with_items
+from trackmart.feeds.pages import PAGE_KEY, current_pages, item_counts, with_items
 from trackmart.operators.joins import splittable_join
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.session import run_together
@@ -14,14 +14,15 @@ from trackmart.sources.warehouse import Warehouse
 class LiveTableUpdater:
     """Takes batches of pages and switches each touched playlist to its latest complete poll.
 
-    Pages are parsed once and logged. Older polls stay in the log, because a late response can also make
-    a complete poll incomplete again, and the playlist must then fall back to the one before.
+    Pages are logged with their number of items, and only those that become current are parsed in full.
+    Older polls stay in the log, because a late response can also make a complete poll incomplete again,
+    and the playlist must then fall back to the one before.
     """
 
     def __init__(self, warehouse: Warehouse, artist_lookups: DataFrame, album_lookups: DataFrame):
         self.table = warehouse.table("live_tracks")
         self._spark = warehouse.spark
-        self._page_log = warehouse.table("parsed_pages")
+        self._page_log = warehouse.table("landed_pages")
         self._quarantine = warehouse.table("unreadable_pages")
         self._playlist_tracks = warehouse.table("playlist_tracks")
         self._genres, self._albums = run_together(
@@ -32,10 +33,7 @@ class LiveTableUpdater:
 
     def add(self, pages: DataFrame, label: str) -> None:
         """Take in one batch. Doing so again with the same label changes nothing."""
-        parsed = with_items(pages).selectExpr(
-            "page_id", *PAGE_KEY, "items", "array_size(items) AS item_count", "IF(items IS NULL, body, NULL) AS body"
-        )
-        landed = self._page_log.append(parsed, label)
+        landed = self._page_log.append(item_counts(pages, "body"), label)
         unreadable = landed.where("item_count IS NULL").select("page_id", *PAGE_KEY, "body")
         touched = landed.where("item_count IS NOT NULL").select("playlist_id").distinct()
         run_together(self._spark, lambda: self._quarantine.append(unreadable, label), lambda: self._switch(touched))
@@ -43,6 +41,6 @@ class LiveTableUpdater:
     def _switch(self, playlists: DataFrame) -> None:
         log = self._page_log.read()
         pages = current_pages(log, splittable_join(log, playlists, ["playlist_id"], "left_semi"))
-        items = materialize(flatten.flat_items(pages, "playlist_id"))
+        items = materialize(flatten.flat_items(with_items(pages), "playlist_id"))
         by_playlist = self._playlist_tracks.upsert(flatten.with_details(items, self._genres, self._albums), playlists)
         self.table.replace(by_playlist.select(*TRACK_COLUMNS).distinct())
