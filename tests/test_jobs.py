@@ -1,5 +1,8 @@
 """Every job as a whole: against its SQL restatement where it has one, and on inputs without rows."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -10,6 +13,12 @@ JOBS = all_jobs()
 RESTATED = [name for name in JOBS if has_sql(name)]
 
 
+def documented_columns(name: str) -> str:
+    manual = " ".join((Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8").split())
+    columns = re.search(rf"### {name} .*?Returns: `(.*?)`", manual)[1]
+    return columns.replace("TRACK", re.search("TRACK: `(.*?)`", manual)[1])
+
+
 @pytest.fixture(scope="module")
 def foreign_session(spark):
     """A session whose time zone is off UTC by a fraction of an hour, and that never broadcasts."""
@@ -30,8 +39,9 @@ def test_matches_sql_on_awkward_rows(foreign_session, awkward_data, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_copes_with_empty_inputs(spark, empty_data, name):
+def test_has_its_documented_columns_and_copes_with_empty_inputs(spark, empty_data, name):
     result = JOBS[name](spark, empty_data)
+    assert ", ".join(map(" ".join, result.dtypes)) == documented_columns(name)
     if has_sql(name):
         assert_matches_sql(result, name, empty_data)
     else:

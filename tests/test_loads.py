@@ -126,6 +126,20 @@ def test_recovered_records_read_back_unchanged(spark, tmp_path, warehouse):
         assert list(csv.reader(text)) == [list(HEADERS.values()), [fields.get(name, "") for name in HEADERS]]
 
 
+def test_recovered_records_are_cleaned_and_appended_once(spark, tmp_path, warehouse):
+    records = [
+        csv_line(track_uri=uri, track_name=' Two\n"lines" ', popularity="#7", release_date="1999", label=" ")
+        for uri in ("known", "new", " new ", "")
+    ]
+    lines = export_file(*"\n".join([*records, *LINES]).split("\n"))
+    data = write_inputs(tmp_path / "data", export_lines=lines, historic_tracks=[{"track_uri": "known"}])
+    appended = quality.recovered_append(spark, data, warehouse.root)
+    expected = [(uri, 'Two\n"lines"', 7, date(1999, 1, 1), "", None) for uri in ("new", None)]
+    assert_rows(appended.select("track_uri", "track_name", "popularity", "release_date", "label", "isrc"), expected)
+    assert quality.recovered_append(spark, data, warehouse.root).isEmpty()
+    assert warehouse.table("historic_tracks").read().count() == 3
+
+
 def test_a_half_that_is_a_record_by_itself_is_not_rejoined(spark, tmp_path):
     halves = csv_line(track_uri="a", track_name="Two\nlines, one comma").split("\n")
     assert quality.export_broken_records(spark, write_inputs(tmp_path, export_lines=export_file(*halves))).isEmpty()

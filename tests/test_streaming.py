@@ -10,6 +10,7 @@ from trackmart.cli import all_jobs
 from trackmart.feeds.jobs import historic_load
 from trackmart.plans import derived
 from trackmart.sources.filesystem import Location
+from trackmart.sources.inputs import SCHEMAS
 from trackmart.streaming import jobs, runner
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__ == jobs.__name__}
@@ -55,6 +56,16 @@ def test_a_stopped_stream_resumes_without_loss_or_doubles(spark, awkward_data, t
     assert_matches_sql(STREAMS[name](spark, data, warehouse.root), name, awkward_data)
 
 
+@pytest.mark.parametrize("name", ["stream_live_load", "stream_historic_load", "stream_poll_uptime"])
+def test_a_stream_may_start_before_anything_has_landed(spark, small_data, tmp_path, warehouse, name):
+    folder = tmp_path / "data"
+    for source in SCHEMAS:
+        (folder / f"{source}.parquet").mkdir(parents=True)
+    assert STREAMS[name](spark, str(folder), warehouse.root).isEmpty()
+    data = land(folder, **{source: read_rows(small_data, source) for source in SCHEMAS})
+    assert_matches_sql(STREAMS[name](spark, data, warehouse.root), name, small_data)
+
+
 def test_a_replayed_file_is_not_taken_twice(spark, small_data, warehouse):
     for _ in range(2):
         assert_matches_sql(jobs.stream_poll_uptime(spark, small_data, warehouse.root), "stream_poll_uptime", small_data)

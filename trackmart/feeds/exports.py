@@ -94,11 +94,21 @@ def typed_values() -> dict[str, Column]:
     }
 
 
-def clean_records(lines: DataFrame) -> DataFrame:
-    """One typed track row per accepted line, repeats included. An unreadable value is null."""
+def typed_records(raw: DataFrame) -> DataFrame:
+    """Rows of 18 field values, as from `raw_records`, as track rows. An unreadable value is null."""
     typed = typed_values()
     columns = [name if name in typed else f"trim({name}) AS {name}" for name in TRACK_COLUMNS]
-    return raw_records(lines).withColumns(typed).selectExpr(*columns)
+    return raw.withColumns(typed).selectExpr(*columns)
+
+
+def clean_records(lines: DataFrame) -> DataFrame:
+    """One typed track row per accepted line, repeats included."""
+    return typed_records(raw_records(lines))
+
+
+def clean_csv_rows(rows: DataFrame) -> DataFrame:
+    """One typed track row per row of a well-formed export that Spark's CSV reader has read as text."""
+    return typed_records(rows.selectExpr(*[f"nullif(`{header}`, '') AS {name}" for name, header in HEADERS.items()]))
 
 
 def stripped_lines(lines: DataFrame) -> DataFrame:

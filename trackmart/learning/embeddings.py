@@ -1,6 +1,6 @@
 """A vector per artist, by randomized subspace iteration over the artists' contexts.
 
-An artist's *contexts* are their shared tracks, their genres and their curators. Every artist starts with
+An artist's *contexts* are their line-ups, their genres and their curators. Every artist starts with
 a pseudo-random vector. Each step averages the vectors within every context, and then over every artist's
 contexts, until what remains is what neighbourhoods have in common. A step is two joins and two sums, so
 artists are never paired and no context is gathered, however many artists it has.
@@ -13,14 +13,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.catalog import track_artist_uris
 from trackmart.feeds.lookups import current_genres, current_names, uri_of_artist
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.rows import explode_pieces, union_all, with_costly_column
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
 DIMENSIONS = 32
-STEPS = 4
+STEPS = 3
 # Weakens contexts of very few artists, which would otherwise cut those artists off from the rest.
 CONTEXT_PADDING = 0.5
 
@@ -68,11 +67,12 @@ def _memberships(tracks: DataFrame, artist_lookups: DataFrame) -> DataFrame:
 
     Everyone also has a light context of their own, which gives a vector to those who share none.
     """
-    credited = explode_pieces(tracks, "artist_uri", "artist_uri").where("artist_uri != ''")
+    lineups = tracks.selectExpr("artist_uri AS lineup", "added_by")
+    credited = explode_pieces(lineups, "lineup", "artist_uri").where("artist_uri != ''")
     looked_up = current_genres(artist_lookups).withColumn("artist_uri", uri_of_artist("artist_id"))
     named = union_all(
         [
-            track_artist_uris(tracks).selectExpr("artist_uri", "'track' AS kind", "track_uri AS name"),
+            credited.selectExpr("artist_uri", "'lineup' AS kind", "lineup AS name").distinct(),
             credited.selectExpr("artist_uri", "'curator' AS kind", "added_by AS name").distinct(),
             looked_up.selectExpr("artist_uri", "'genre' AS kind", "explode_outer(genres) AS name"),
         ]

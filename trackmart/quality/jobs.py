@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.feeds.exports import beyond_repair, damaged_lines
+from trackmart.feeds.exports import beyond_repair, clean_csv_rows, damaged_lines
+from trackmart.feeds.loads import append_new_entries
 from trackmart.feeds.pages import item_counts, poll_summaries
 from trackmart.quality import exports, lookups, pages, profiles, tracks
 from trackmart.sources import folders
@@ -26,6 +27,14 @@ def export_broken_records(spark: SparkSession, data_dir: str, output_dir: str |
     return exports.break_report(recovered)
 
 
+def recovered_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the unseen entries among the rejoined records, which every load rejects, to the historic table."""
+    warehouse = Warehouse(spark, output_dir)
+    recovered = exports.as_export(exports.broken_records(read_input(spark, data_dir, "export_lines")))
+    staged = folders.write_csv(recovered, warehouse.path("staged", "recovered_records"))
+    return append_new_entries(warehouse.seeded_table("historic_tracks", data_dir), clean_csv_rows(staged).distinct())
+
+
 def export_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per export file and typed field, the values that are empty, unreadable or need altering."""
     return exports.field_quality(read_input(spark, data_dir, "export_lines"))

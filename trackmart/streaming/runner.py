@@ -59,7 +59,8 @@ def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable
 
     Progress and state are kept in the warehouse under `name`. After a stop the unfinished batch comes
     again with the same rows and label, by which the tables recognize a write that they already hold.
-    An aggregating stream delivers the groups that the batch changed.
+    An aggregating stream delivers the groups that the batch changed. If no file has ever landed, an empty
+    batch is stored, so that the tables exist.
     """
     query = (
         stream.writeStream.outputMode("update")
@@ -72,3 +73,5 @@ def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable
         query.awaitTermination()
     finally:
         query.stop()
+    if not Location(warehouse.spark, warehouse.path("checkpoints", name, "commits")).data_file_count():
+        store(warehouse.spark.createDataFrame([], stream.schema), f"{name}.empty")
