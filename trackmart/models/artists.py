@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.catalog import CHART_LENGTH
+from trackmart.catalog import CHART_LENGTH, identified
 from trackmart.functions.lists import joined, piece_count
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.rows import explode_pieces
+from trackmart.sources.scratch import materialize
 
 
 def collaborations(tracks: DataFrame) -> DataFrame:
@@ -15,9 +16,9 @@ def collaborations(tracks: DataFrame) -> DataFrame:
     Pairs are formed from distinct credits, so a hit's many rows count once, and a very long credit list
     is paired across many tasks. The list of titles is one value of the result and is never cut.
     """
-    rows = explode_pieces(tracks.where("track_uri IS NOT NULL"), "artist_names", "artist_name")
-    titled_credits = rows.selectExpr("track_uri", "artist_name AS artist_a", "track_name").distinct()
-    credits = rows.selectExpr("track_uri", "artist_name AS artist_b").distinct()
+    rows = explode_pieces(identified(tracks), "artist_names", "artist_a")
+    titled_credits = materialize(rows.select("track_uri", "artist_a", "track_name").distinct())
+    credits = titled_credits.selectExpr("track_uri", "artist_a AS artist_b").distinct()
     titles = F.sort_array(F.collect_set("track_name"))
     return (
         tiled_join(titled_credits, credits, ["track_uri"])

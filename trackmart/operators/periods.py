@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.times import slice_number
+from trackmart.operators.joins import splittable_join
 
 
 def value_periods(
@@ -52,7 +53,7 @@ def _stitch_slices(numbered: DataFrame, key: str, time: str, value: str) -> Data
         (F.sum("new_runs").over(in_time) - F.col("runs")).alias("earlier_runs"),
         F.lead("first_time").over(in_time).alias("next_slice_time"),
     )
-    return numbered.join(seams, [key, "slice"]).withColumns(
+    return splittable_join(numbered, seams, [key, "slice"]).withColumns(
         {
             "version_no": F.col("version_no") + F.col("earlier_runs"),
             "next_time": F.coalesce("next_time", "next_slice_time"),
