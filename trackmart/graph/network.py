@@ -15,7 +15,7 @@ from trackmart.operators.pairs import tiled_join
 from trackmart.operators.sets import equal_sets
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
-ENSEMBLE_SIZE = 100
+ENSEMBLE_SIZE = 200
 
 
 class Sections:

@@ -6,7 +6,7 @@ the artist's tracks that they added. The chart of the whole catalog fills the li
 history, and is the baseline to beat.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.catalog import CHART_LENGTH
@@ -51,9 +51,11 @@ def shortlists(pairs: DataFrame) -> DataFrame:
     their own tracks, so places of a chart beyond these and the list's length cannot matter.
     """
     training = pairs.where("NOT held_out")
-    places = _tastes(training).withColumn("rank", F.expr(f"explode(sequence(1, owned + {CHART_LENGTH}))"))
+    depth = F.col("owned") + CHART_LENGTH
+    tastes = _tastes(training).withColumn("band", F.explode(F.sequence(F.lit(0), _band(depth))))
     unseen = (
-        splittable_join(places, _charts(training), ["chart", "rank"])
+        splittable_join(tastes, _charts(training).withColumn("band", _band(F.col("rank"))), ["chart", "band"])
+        .where(F.col("rank") <= depth)
         .selectExpr(*_PAIR, f"chart = {_CATALOG} AS is_baseline", "owned * curators / total AS score")
         .join(training, _PAIR, "left_anti")
     )
@@ -93,5 +95,10 @@ def _tastes(training: DataFrame) -> DataFrame:
     return top_per_group(owned, ["added_by"], order, 1 + FAVOURITE_ARTISTS, "place")
 
 
+def _band(rank: Column) -> Column:
+    """Ranks fall into bands of doubling width, so a few rows reach any depth and many tasks share the work."""
+    return F.ceil(F.log2(F.greatest(rank / (2 * CHART_LENGTH), F.lit(1))))
+
+
 def _also_in_catalog(rows: DataFrame) -> DataFrame:
     return rows.withColumn("chart", F.expr(f"explode(array(chart, {_CATALOG}))")).where("chart IS NOT NULL")

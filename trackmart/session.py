@@ -17,6 +17,8 @@ SETTINGS = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A full page is 60 KB, so the default of 4,096 rows could take 250 MB in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The streams never expire state, so it has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
