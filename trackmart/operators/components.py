@@ -26,18 +26,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `nodes` is one column of distinct values, and `edges` has the columns `high` and `low`, in that order
     of size.
     """
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
     labelled = (
         nodes.toDF("node")
-        .join(edges, F.expr("node = high"), "left")
+        .join(component_stars(edges), F.expr("node = high"), "left")
         .selectExpr("node", "coalesce(low, node) AS component")
     )
     sizes = labelled.groupBy("component").agg(F.count("*").alias("component_size"))
     return splittable_join(labelled, sizes, ["component"])
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """One edge from every node (`high`) to the smallest of its component (`low`), which itself has none."""
+    edges = materialize(edges.distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)), replacing=edges)
+    return edges
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the smallest neighbour of its low end, if that is smaller still."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")

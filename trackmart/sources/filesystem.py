@@ -10,6 +10,11 @@ class Location:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
+
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same outside Spark."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -40,3 +45,12 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._is_temporary = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder now, provided that this very object created it."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self._path.toString()} is not a temporary folder of this run")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+        self._is_temporary = False

@@ -2,7 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +14,10 @@ from trackmart.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that `materialize` made for each frame. Nothing else is ever removed.
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -27,22 +35,51 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trackmart-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute a frame once, write it to the shared folder and read it back, which cuts its lineage.
 
     Unlike `checkpoint()`, Parquet lets later steps read single columns, and it gives the optimizer the
     true size instead of an estimate that compounds from one iteration to the next. The files go when
-    the application ends.
+    they are released, or else when the application ends. A loop names its last state as `replacing`,
+    which is released once the new one is written.
     """
     spark = frame.sparkSession
     path = fresh_path(spark, "step")
-    Location(spark, path).create_temporary_folder()
+    folder = Location(spark, path)
+    folder.create_temporary_folder()
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folders[stored] = folder
+    if (scope := _scope.get()) is not None:
+        scope.append(stored)
+    if replacing is not None:
+        release(replacing)
+    return stored
 
 
-def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    frame: DataFrame, replacing: DataFrame | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, with whole-frame aggregates taken during the write instead of in a second pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return materialize(frame.observe(observation, *named), replacing), observation.get
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of materialized frames that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if (folder := _folders.pop(frame, None)) is not None:
+            folder.remove_temporary_folder()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release whatever the block materializes when it ends; for work that stores its results elsewhere."""
+    made: list[DataFrame] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        release(*made)
