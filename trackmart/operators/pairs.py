@@ -1,31 +1,46 @@
 """Many-to-many joins, for results that consist of pairs."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.scratch import materialize_and_measure
 
-TILE_ROWS = 256
+TILE_ROWS = 64
+# Tiles are hashed to tasks, so a task's share must be small for the largest to stay near the mean.
+PAIRS_PER_TASK = 50_000
+MAX_TASKS_PER_CORE = 16
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join on non-null `keys` that salts each key according to its size.
 
     Adaptive execution judges skew by input, so it misses a key of moderate size whose output is huge.
-    Here a key's left rows are dealt into tiles of about `tile_rows`, and its right rows are copied to
-    each tile. Small keys have one tile and are not copied. `left` is read twice.
+    Here a large key's left rows are dealt into tiles of about `tile_rows`, and its right rows are copied
+    to each tile. The tiles go to a stated number of tasks, sized from the measured number of pairs, which
+    neither a broadcast nor the coalescing of small partitions can undo. Small keys are joined as they are.
+    Both sides are read more than once.
     """
     sizes = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
     large, found = materialize_and_measure(sizes.where("_tiles > 1"), keys=F.count("*"))
     if not found["keys"]:
         return splittable_join(left, right, keys)
 
-    def with_tiles(side: DataFrame) -> DataFrame:
-        return splittable_join(side, large, keys, "left").fillna({"_tiles": 1})
-
-    dealt = with_tiles(left).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), F.col("_tiles")))
-    copied = with_tiles(right).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
-    return splittable_join(copied.drop("_tiles"), dealt.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    partners, found = materialize_and_measure(splittable_join(right, large, keys), copies=F.sum("_tiles"))
+    tasks = tasks_for(left.sparkSession, (found["copies"] or 0) * tile_rows / PAIRS_PER_TASK)
+    tile = [*keys, "_tile"]
+    dealt = splittable_join(left, large, keys).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), F.col("_tiles")))
+    copied = partners.repartition(tasks).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
+    tiled = dealt.drop("_tiles").repartition(tasks, *tile).join(copied.drop("_tiles").repartition(tasks, *tile), tile)
+    return splittable_join(splittable_join(left, large, keys, "left_anti"), right, keys).unionByName(tiled)
+
+
+def tasks_for(spark: SparkSession, shares: float) -> int:
+    """The number of tasks for work of so many task-sized shares: no more than keep the whole cluster busy."""
+    most = max(
+        spark.sparkContext.defaultParallelism * MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+    return max(1, min(math.ceil(shares), most))
