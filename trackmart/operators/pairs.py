@@ -35,7 +35,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     dealt = splittable_join(left, large, keys).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), F.col("_tiles")))
     copied = partners.repartition(tasks).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
     tiled = dealt.drop("_tiles").repartition(tasks, *tile).join(copied.drop("_tiles").repartition(tasks, *tile), tile)
-    return splittable_join(splittable_join(left, large, keys, "left_anti"), right, keys).unionByName(tiled)
+    untiled = splittable_join(splittable_join(left, large, keys, "left_anti"), right, keys)
+    return untiled.unionByName(tiled.drop("_tile"))
 
 
 def tasks_for(spark: SparkSession, shares: float) -> int:
