@@ -18,7 +18,9 @@ from trackmart.llm.quality_terms import FAMILY_SIZES, FAMILY_STARTS, TERMS, char
 
 # The most labelled documents that are learned from. They bound the driver's memory and the broadcast.
 MAX_EXAMPLES = 6000
-_BLOCK_ROWS = 256
+# A vote weighs its cosine to this power, so that many distant examples cannot outvote a few close ones.
+VOTE_POWER = 8
+_BLOCK_ROWS = 128
 # Cosines this close count as tied, so that rounding cannot decide who votes.
 _TIE = 1e-9
 
@@ -35,7 +37,7 @@ class QualityModel:
     neighbours: int
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """The mean label of each text's nearest examples and those tied with them, weighted by cosine."""
+        """The mean label of each text's nearest examples and those tied with them, weighted by similarity."""
         if not len(self.labels):
             return np.full(len(texts), 0.5)
         scores = np.full(len(texts), self.labels.mean())
@@ -45,9 +47,10 @@ class QualityModel:
             vectors = _unit_rows(_tf_idf(term_counts(texts[block], self.classes), self.idf) @ self.projection)
             cosines = vectors @ self.examples.T
             least = np.maximum(np.partition(cosines, place, axis=1)[:, place, None] - _TIE, _TIE)
-            cosines *= cosines >= least
-            total = cosines.sum(axis=1)
-            np.divide(cosines @ self.labels, total, out=scores[block], where=total > 0)
+            rows, voters = np.divmod(np.flatnonzero(cosines >= least), len(self.labels))
+            weights = cosines[rows, voters] ** VOTE_POWER
+            good, total = (np.bincount(rows, votes, len(vectors)) for votes in (weights * self.labels[voters], weights))
+            np.divide(good, total, out=scores[block], where=total > 0)
         return scores.clip(0, 1).round(12)
 
 
