@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from trackmart.feeds.exports import HEADERS
 from trackmart.sources.inputs import SCHEMAS
+from trackmart.sources.scratch import shared_folder
 
 START = datetime(2025, 4, 30, 18, tzinfo=UTC)
 
@@ -104,3 +105,16 @@ def listed(comma_list: str | None) -> list[str]:
 def latest_genres(lookups: list[dict]) -> dict[str, set[str]]:
     in_order = sorted(lookups, key=lambda row: (row["fetched_at"], row["lookup_id"]))
     return {row["artist_id"]: set(row["genres"] or []) - {None} for row in in_order}
+
+
+def files_in(folder: str) -> dict[Path, int]:
+    """The data files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+
+
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("trackmart-step-*"))
+
+
+def tracks_of(lineups: list[list[str]]) -> list[dict]:
+    return [{"track_uri": str(number), "artist_names": ", ".join(lineup)} for number, lineup in enumerate(lineups)]

@@ -25,6 +25,18 @@ def test_deliveries_may_come_in_any_order_and_twice(spark, awkward_data, tmp_pat
     assert_matches_sql(stored, job.__name__, awkward_data)
 
 
+@pytest.mark.parametrize("job", [jobs.artist_dimension_upsert, jobs.artist_genre_history, jobs.popularity_history])
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path, warehouse, job):
+    def files_after(hour: int, keys: list[str]) -> set[str]:
+        lookups = [{"lookup_id": hour, "artist_id": key, "fetched_at": at(hour), "genres": [str(hour)]} for key in keys]
+        pages = [page(hour, hour, [item(key, hour) for key in keys])]
+        data = write_inputs(tmp_path / str(hour), artist_details=lookups, playlist_pages=pages)
+        return set(job(spark, data, warehouse.root, batches=1).inputFiles())
+
+    files = files_after(0, [str(number) for number in range(60)])
+    assert len(files) > 10 and len(files - files_after(1, ["7"])) == 1
+
+
 def test_a_late_poll_splits_a_stored_period(spark, tmp_path, warehouse):
     def merged(name: str, pages: list[dict]):
         return jobs.popularity_history(spark, write_inputs(tmp_path / name, playlist_pages=pages), warehouse.root, 1)

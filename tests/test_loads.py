@@ -6,10 +6,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import artist_lookups, at, csv_line, export_file, item, page, poll, write_inputs
-from trackmart.feeds import jobs
+from tests.samples import artist_lookups, at, csv_line, export_file, files_in, item, page, poll, write_inputs
+from trackmart.feeds import flatten, jobs, loads
 from trackmart.feeds.exports import HEADERS
 from trackmart.quality import jobs as quality
 from trackmart.schemas import TRACK_COLUMNS
@@ -26,10 +27,6 @@ LINES = [
 CLEANED = [("a", "Old", date(1500, 1, 1)), ("b", "The Best One", None)]
 
 
-def files_in(folder: str) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
-
-
 def test_historic_load_stages_quarantines_and_replaces(spark, tmp_path, warehouse):
     data = write_inputs(tmp_path / "data", export_lines=export_file(*LINES))
     for _ in range(2):
@@ -97,6 +94,7 @@ def test_merging_again_changes_no_track(spark, tmp_path, warehouse):
     expected = [("a", 9, "replaced"), ("b", 5, "inserted"), ("left", None, "kept")]
     assert rows_of(merged, "track_uri", "popularity", "merge_action") == expected
     before = rows_of(merged, *TRACK_COLUMNS)
+    assert rows_of(warehouse.table("live_tracks").read()) == before
     assert rows_of(jobs.live_upsert(spark, data, warehouse.root), *TRACK_COLUMNS) == before
 
 
@@ -159,3 +157,57 @@ def test_checks_store_what_fails_them(spark, tmp_path, warehouse):
     assert rows_of(spark.read.parquet(warehouse.path("quarantine", "playlist_pages")), "body") == [('{"items":[',)]
     failing = rows_of(warehouse.table("failing_rows").read(), "feed", "check_name", "failing_copies", "track_uri")
     assert failing == [("historic", "popularity_range", 3, "a"), ("historic", "repeated_row", 2, "a")]
+
+
+def test_a_second_live_load_parses_only_new_and_current_pages(spark, tmp_path, warehouse, monkeypatch):
+    removed = [page(0, 0, "<gone>", playlist="r")]
+    old = [*poll(1, 0, [item("a"), {"track": None}]), page(3, 0, "<html>"), *poll(4, 0, [item("b")], "q")]
+    new = [*poll(6, 1, [item("c")]), page(8, -5, "<late>", playlist="q")]
+    jobs.live_load(spark, write_inputs(tmp_path / "old", playlist_pages=removed + old), warehouse.root)
+    data, fresh = write_inputs(tmp_path / "new", playlist_pages=old + new), str(tmp_path / "fresh")
+    expected = jobs.live_load(spark, data, fresh)
+
+    parsed, with_items = [], loads.with_items
+
+    def recording(pages, *fields):
+        parsed.append(rows_of(pages, "page_id"))
+        return with_items(pages, *fields)
+
+    monkeypatch.setattr(loads, "with_items", recording)
+    assert_rows(jobs.live_load(spark, data, warehouse.root), expected)
+    assert parsed == [[(6,), (7,), (8,)], [(4,), (6,)]]
+    assert_rows(*(spark.read.parquet(f"{root}/quarantine/live_tracks") for root in (warehouse.root, fresh)))
+
+
+def test_a_body_cannot_close_its_envelope(spark, tmp_path):
+    bodies = ['{"items":[]}],"x":[1', '{"items":[]}],"bodies":[{"items":[]}', '{"items":[]},{}', '{"items":[]}]}', ' {"items":[]} ']
+    data = write_inputs(tmp_path, playlist_pages=[page(hour, hour, body) for hour, body in enumerate(bodies)])
+    assert rows_of(quality.poll_completeness(spark, data).where("is_complete"), "polled_at") == [(at(4),)]
+    assert rows_of(quality.page_rejects(spark, data), "page_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_files_of_one_name_in_different_subfolders_stay_apart(spark, tmp_path, warehouse):
+    for day in (1, 2):
+        (folder := tmp_path / "my feeds" / "export_lines" / f"day={day}").mkdir(parents=True)
+        (folder / "a.csv").write_text("\n".join(LINES))
+    jobs.historic_load(spark, str(tmp_path / "my feeds"), warehouse.root)
+    rejected = spark.read.parquet(warehouse.path("quarantine", "historic_tracks"))
+    assert rows_of(rejected, "file_name", "line_no") == [("day=1/a.csv", 6), ("day=2/a.csv", 6)]
+
+
+@pytest.mark.parametrize("hour", [None, "2025-04-30T18"])
+def test_a_failed_rerun_leaves_the_archived_hour(spark, tmp_path, warehouse, monkeypatch, hour):
+    data = write_inputs(tmp_path / "data", playlist_pages=[page(1, 0, [item("a")])])
+    jobs.page_item_archive(spark, data, warehouse.root)
+    archived_items, failure = flatten.archived_items, F.raise_error("lost").cast("string")
+    monkeypatch.setattr(flatten, "archived_items", lambda pages: archived_items(pages).withColumn("isrc", failure))
+    with pytest.raises(Exception, match="lost"):
+        jobs.page_item_archive(spark, data, warehouse.root, hour)
+    assert rows_of(warehouse.table("page_items").read(), "track_uri") == [("a",)]
+
+
+def test_stripped_lines_are_written_in_order(spark, tmp_path, warehouse):
+    lines = export_file(*"12345678") + export_file(*"abcd", name="b.csv")
+    jobs.strip_stray_quotes(spark, write_inputs(tmp_path / "data", export_lines=lines[::-1]), warehouse.root)
+    written = "".join(path.read_text() for path in sorted(files_in(warehouse.path("staged", "stripped_exports"))))
+    assert written.split() == list("12345678abcd")

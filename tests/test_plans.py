@@ -1,5 +1,6 @@
 """Model builds and refreshes."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import START, artist_lookups, item, poll, write_inputs
+from tests.samples import START, artist_lookups, frame, item, poll, write_inputs
+from trackmart.feeds.jobs import live_load
 from trackmart.models import jobs as models
 from trackmart.models.registry import FACT_TABLE, MODELS
 from trackmart.plans import jobs
@@ -78,7 +80,7 @@ def test_hourly_refresh_leaves_the_historic_side_alone(spark, small_data, wareho
     assert missing == ["historic_tracks", "historic_popular"]
 
 
-def test_incremental_update_needs_no_historic_rows(spark, tmp_path, warehouse):
+def test_incremental_update_reads_historic_rows_only_when_they_change(spark, tmp_path, warehouse):
     dated = {"release_date": START.date(), "popularity": 10}
     data = write_inputs(
         tmp_path / "data",
@@ -88,9 +90,28 @@ def test_incremental_update_needs_no_historic_rows(spark, tmp_path, warehouse):
         artist_details=artist_lookups({"x": ["pop"]}),
     )
     assert_rows(jobs.genre_by_year_incremental(spark, data, warehouse.root), [(2025, "pop", 2, 20.0)])
-    Path(data, "historic_tracks.parquet").write_text("made-up damage")
+    # The file is wiped on purpose, keeping its size and time, so that any read of it would fail.
+    historic = Path(data, "historic_tracks.parquet")
+    status = historic.stat()
+    historic.write_bytes(bytes(status.st_size))
+    os.utime(historic, ns=(status.st_atime_ns, status.st_mtime_ns))
     assert_rows(jobs.genre_by_year_incremental(spark, data, warehouse.root), [(2025, "pop", 2, 20.0)])
 
+    grown = write_inputs(tmp_path / "grown", historic_tracks=[dated | {"artist_genres": "pop, new"}])
+    historic.write_bytes(Path(grown, historic.name).read_bytes())
+    expected = [(2025, "pop", 2, 20.0), (2025, "new", 1, 10.0)]
+    assert_rows(jobs.genre_by_year_incremental(spark, data, warehouse.root), expected)
+
+
+def test_models_read_stored_and_catalog_tables_by_name(spark, tmp_path, warehouse):
+    data = write_inputs(tmp_path / "data", playlist_pages=poll(1, 0, [item("polled", 60)]))
+    live_load(spark, data, warehouse.root, table_name="tonight")
+    frame(spark, "historic_tracks", [{"track_uri": "archived"}]).write.saveAsTable("default.archive", mode="overwrite")
+    jobs.build_models(spark, warehouse.root, warehouse.root, [FACT_TABLE], "tonight", "default.archive")
+    assert rows_of(warehouse.table(FACT_TABLE).read(), "track_uri") == [("archived",), ("polled",)]
+    with pytest.raises(FileNotFoundError, match="historic_tracks"):
+        jobs.build_models(spark, warehouse.root, live_table="tonight")
+
 
 def descending(value) -> tuple:
     return (value is None, -(value or 0))

@@ -6,14 +6,16 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import at, export_file, item, poll
-from trackmart.sources import folders
+from tests.samples import at, export_file, item, poll, scratch_folders
+from trackmart.session import LEGACY_CALENDAR, run_together
+from trackmart.sources import folders, tables
 from trackmart.sources.filesystem import Location
 from trackmart.sources.inputs import read_input
-from trackmart.sources.scratch import materialize, shared_folder
+from trackmart.sources.scratch import materialize, release, scratch_scope, shared_folder
 from trackmart.sources.warehouse import DATABASE_SETTING, Warehouse
 
 
@@ -34,11 +36,25 @@ def test_replace_and_append(spark, warehouse):
         assert ids(warehouse.table("numbers")) == [start, start + 1, start + 2]
 
 
-def test_a_table_can_be_rewritten_from_itself(spark, warehouse):
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, warehouse):
+    table = warehouse.keyed_table("numbers", "id")
+    table.replace(spark.range(100))
+    before = set(table.folders())
+    table.upsert(spark.range(200, 201), table.touch(spark.range(0, 201, 200)))
+    assert ids(warehouse.table("numbers")) == [*range(1, 100), 200]
+    assert len(before) == 16 and len(before - set(table.folders())) <= 2
+    table.upsert(spark.range(0), table.touch(spark.range(300)))
+    assert ids(table) == []
+
+
+def test_a_log_keeps_few_folders_and_rewrites_old_rows_rarely(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "LOG_FAN_IN", 3)
     table = warehouse.table("numbers")
-    table.replace(spark.range(3))
-    table.upsert(spark.range(7, 8), keys=spark.range(2))
-    assert ids(table) == [2, 7]
+    for number in range(14):
+        for _ in range(2):
+            table.log(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+    assert ids(table) == list(range(14))
+    assert [spark.read.parquet(folder).count() for folder in table.folders()] == [9, 3, 1, 1]
 
 
 @pytest.mark.parametrize("write", ["replace", "append"])
@@ -52,11 +68,12 @@ def test_a_failed_write_leaves_the_table(spark, warehouse, write):
 
 
 @pytest.mark.parametrize("write, expected", [("replace", [5]), ("append", [0, 1, 5])])
-def test_a_stop_just_before_the_commit_can_be_retried(spark, warehouse, monkeypatch, write, expected):
+def test_a_stop_within_the_commit_can_be_retried(spark, warehouse, monkeypatch, write, expected):
     table = warehouse.table("numbers")
     table.replace(spark.range(2))
     with monkeypatch.context() as patch:
-        patch.setattr(Location, "create_marker", lambda location: None)
+        write_text = Location.write_text
+        patch.setattr(Location, "write_text", lambda location, text: write_text(location, text[:-1]))
         getattr(table, write)(spark.range(5, 6))
     assert ids(table) == [0, 1]
     getattr(table, write)(spark.range(5, 6))
@@ -78,6 +95,9 @@ def test_tables_are_published_as_views(spark, tmp_path):
     table.replace(session.range(1))
     table.append(session.range(1, 2))
     assert_rows(spark.sql("SELECT * FROM default.published"), [(0,), (1,)])
+    for size in (3, 0):
+        Warehouse(session, str(tmp_path)).keyed_table("published", "id").replace(session.range(size))
+        assert_rows(spark.sql("SELECT * FROM default.published"), spark.range(size))
 
 
 def test_table_names_cannot_leave_the_warehouse(warehouse):
@@ -141,3 +161,23 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_scratch_folders_are_released(spark, tmp_path):
+    before = scratch_folders(spark)
+    kept, foreign = materialize(spark.range(2)), folders.write_parquet(spark.range(3), str(tmp_path / "folder"))
+    with scratch_scope():
+        run_together(spark, lambda: materialize(kept), lambda: materialize(foreign, replacing=foreign))
+    assert (kept.count(), foreign.count(), len(scratch_folders(spark) - before)) == (2, 3, 1)
+    release(kept)
+    assert scratch_folders(spark) == before
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+
+
+def test_old_dates_can_be_written_for_the_legacy_calendar(spark, tmp_path):
+    session = spark.newSession()
+    for name, value in LEGACY_CALENDAR.items():
+        session.conf.set(name, value)
+    assert_rows(folders.write_parquet(session.sql("SELECT DATE'1500-01-01' AS day"), str(tmp_path)), [(date(1500, 1, 1),)])
+    assert pq.read_table(tmp_path).to_pylist() == [{"day": date(1500, 1, 10)}]

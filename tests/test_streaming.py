@@ -5,12 +5,12 @@ from random import Random
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import at, csv_line, item, land, page, poll, read_rows
+from tests.samples import at, csv_line, item, land, page, poll, read_rows, scratch_folders
 from trackmart.cli import all_jobs
 from trackmart.feeds.jobs import historic_load
-from trackmart.plans import derived
+from trackmart.sources import tables
 from trackmart.sources.filesystem import Location
-from trackmart.sources.inputs import SCHEMAS
+from trackmart.sources.inputs import SCHEMAS, read_input
 from trackmart.streaming import jobs, runner
 
 STREAMS = {name: job for name, job in all_jobs().items() if job.__module__ == jobs.__name__}
@@ -30,10 +30,10 @@ def stop_after_storing(patch) -> None:
 
 
 def stop_before_committing(patch) -> None:
-    def fail(location):
+    def fail(location, text):
         raise RuntimeError("stopped by the test")
 
-    patch.setattr(Location, "create_marker", fail)
+    patch.setattr(Location, "write_text", fail)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -73,7 +73,7 @@ def test_a_replayed_file_is_not_taken_twice(spark, small_data, warehouse):
 
 
 def test_a_compacted_log_counts_a_repeated_batch_once(spark, small_data, warehouse, monkeypatch):
-    monkeypatch.setattr(derived, "MAX_LOG_FOLDERS", 1)
+    monkeypatch.setattr(tables, "LOG_FAN_IN", 2)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         stop_after_storing(patch)
         jobs.stream_poll_uptime(spark, small_data, warehouse.root)
@@ -116,3 +116,32 @@ def test_the_historic_stream_refuses_a_table_it_did_not_fill(spark, small_data,
     historic_load(spark, small_data, warehouse.root)
     with pytest.raises(ValueError, match="another job"):
         jobs.stream_historic_load(spark, small_data, warehouse.root)
+
+
+@pytest.mark.parametrize(
+    "name, table_name",
+    [
+        ("stream_live_load", "live_tracks"),
+        ("stream_track_state", "track_state"),
+        ("stream_popular_crossings", "popular_crossings"),
+        ("stream_poll_uptime", "poll_uptime"),
+    ],
+)
+def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path, warehouse, name, table_name):
+    polls = [poll(4 * n + 2 * hour, hour, [item(f"t{n}", 99 * hour)], f"p{n}") for n in range(60) for hour in (0, 1)]
+    data = land(tmp_path / "data", playlist_pages=sum(polls, []))
+    STREAMS[name](spark, data, warehouse.root)
+    buckets, scratch = set(warehouse.table(table_name).folders()), scratch_folders(spark)
+    land(tmp_path / "data", playlist_pages=poll(999, 2, [item("t7", 1)], "p7"))
+    STREAMS[name](spark, data, warehouse.root)
+    assert len(buckets) > 10 and len(buckets - set(warehouse.table(table_name).folders())) == 1
+    dimensions = 2 * (name == "stream_live_load")
+    assert len(scratch_folders(spark) - scratch) == dimensions
+
+
+def test_a_track_stays_live_while_another_playlist_holds_it(spark, tmp_path, warehouse):
+    data = land(tmp_path / "data", playlist_pages=poll(1, 0, [item("a"), item(None)]) + poll(3, 0, [item("a")], "q"))
+    jobs.stream_live_load(spark, data, warehouse.root)
+    land(tmp_path / "data", playlist_pages=poll(5, 1, [item("b")]))
+    assert rows_of(jobs.stream_live_load(spark, data, warehouse.root), "track_uri") == [("a",), ("b",)]
+    assert rows_of(read_input(spark, warehouse.root, "live_tracks"), "track_uri") == [("a",), ("b",)]

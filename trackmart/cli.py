@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from trackmart.session import build_session
+from trackmart.session import LEGACY_CALENDAR, build_session
 
 PACKAGES = (
     "feeds",
@@ -30,6 +30,8 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "warehouse folder (default: a new one under spark.checkpoint.dir)"}),
     "table_name": ("--table", {"help": "name of the table to replace"}),
     "models": ("--models", {"nargs": "+", "help": "models to build (default: all)"}),
+    "live_table": ("--live-table", {"help": "stored or catalog table to read in place of live_tracks"}),
+    "historic_table": ("--historic-table", {"help": "stored or catalog table to read in place of historic_tracks"}),
     "hour": ("--hour", {"help": "the one UTC hour to redo, like 2025-04-30T18"}),
     "batches": ("--batches", {"type": int, "help": "number of batches to commit separately"}),
 }
@@ -58,6 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
             flag, details = _OPTIONS[parameter]
             command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **details)
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
+        command.add_argument(
+            "--legacy-calendar", action="store_true", help="write dates before 1582 as Spark 2 and Hive read them"
+        )
     return parser
 
 
@@ -66,7 +71,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trackmart").setLevel(logging.INFO)
-    result = job(build_session(f"trackmart {job.__name__}"), **options)
+    settings = LEGACY_CALENDAR if options.pop("legacy_calendar") else None
+    result = job(build_session(f"trackmart {job.__name__}", settings=settings), **options)
     if save_to:
         result.write.parquet(save_to)
     else:

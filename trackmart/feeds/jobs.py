@@ -63,16 +63,16 @@ def page_item_archive(
     else:
         start = datetime.strptime(hour, _HOUR_FORMAT).replace(tzinfo=UTC)
         in_hour = (F.col("polled_at") >= start) & (F.col("polled_at") < start + timedelta(hours=1))
-        archive.replace_hour(start.strftime(_HOUR_FORMAT), flatten.archived_items(pages.where(in_hour)))
+        archive.replace_hours(flatten.archived_items(pages.where(in_hour)), emptied=[start.strftime(_HOUR_FORMAT)])
     return archive.read()
 
 
 def strip_stray_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the exports' lines without stray double quotes to a text folder, for tools that trip on them."""
-    stripped = exports.stripped_lines(read_input(spark, data_dir, "export_lines"))
+    """Write the exports' lines, in order and without stray double quotes, for tools that trip on them."""
+    lines = read_input(spark, data_dir, "export_lines")
     folder = Warehouse(spark, output_dir).path("staged", "stripped_exports")
-    folders.write_text(stripped.select("stripped_text"), folder)
-    return stripped
+    folders.write_text(exports.stripped_lines(lines.orderBy("file_name", "line_no")).select("stripped_text"), folder)
+    return exports.stripped_lines(lines)
 
 
 def _stage_exports(data_dir: str, warehouse: Warehouse, table_name: str) -> DataFrame:

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from trackmart.feeds import exports, flatten
 from trackmart.feeds.pages import PAGE_KEY, current_pages, with_items
-from trackmart.operators.joins import splittable_join
+from trackmart.operators.joins import pick_from_log, prefiltered, splittable_join
 from trackmart.schemas import ENTRY_KEY, TRACK_COLUMNS
 from trackmart.session import run_together
 from trackmart.sources import folders
-from trackmart.sources.scratch import materialize
+from trackmart.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from trackmart.sources.tables import Table
 from trackmart.sources.warehouse import Warehouse
 
+# A response never changes once it has landed, and these columns identify it.
+_RESPONSE = ["page_id", *PAGE_KEY, "landed_at"]
+
 
 def stage_exports(lines: DataFrame, warehouse: Warehouse, table_name: str) -> DataFrame:
     """Write the distinct clean records to a Parquet folder and the rejected lines to a quarantine."""
@@ -26,31 +29,46 @@ def stage_exports(lines: DataFrame, warehouse: Warehouse, table_name: str) -> Da
     return staged
 
 
+@scratch_scope()
 def stage_pages(
     pages: DataFrame, artist_lookups: DataFrame, album_lookups: DataFrame, warehouse: Warehouse, table_name: str
 ) -> DataFrame:
     """Write the playlists' current tracks to a JSON folder, and unusable pages and items to a quarantine.
 
-    One light pass over all pages finds the current ones. Only these, about an hour's worth, are then
-    parsed in full.
+    Each page is skimmed once, by the first run that sees it, and the warehouse keeps what was found. From
+    that the current pages are chosen, and only these, about an hour's worth, are parsed in full.
     """
-    spark = warehouse.spark
-    responses = materialize(_skim(pages))
-    items, _ = run_together(
-        spark,
-        lambda: materialize(flatten.flat_items(with_items(current_pages(pages, responses))).distinct()),
+    responses = _skimmed(pages, warehouse.table(f"{table_name}_responses"))
+    (items, found), _ = run_together(
+        warehouse.spark,
+        lambda: materialize_and_measure(
+            flatten.flat_items(with_items(current_pages(pages, responses))).distinct(),
+            artists=F.expr("coalesce(sum(array_size(artist_ids)), 0)"),
+            albums=F.count("album_id"),
+        ),
         lambda: folders.write_parquet(_unusable(responses), warehouse.path("quarantine", table_name)),
     )
-    genres, albums = flatten.genre_dimension(artist_lookups), flatten.album_dimension(album_lookups)
+    credited = items.select(F.explode("artist_ids").alias("artist_id"))
+    genres = flatten.genre_dimension(prefiltered(artist_lookups, credited, "artist_id", found["artists"]))
+    albums = flatten.album_dimension(prefiltered(album_lookups, items, "album_id", found["albums"]))
     tracks = flatten.with_details(items, genres, albums).select(*TRACK_COLUMNS).distinct()
     return folders.write_json_lines(tracks, warehouse.path("staged", table_name))
 
 
+def _skimmed(pages: DataFrame, known: Table) -> DataFrame:
+    """The `_skim` of exactly these pages, of which only those that the table lacks are parsed, and added to it."""
+    if not known.exists():
+        return known.replace(_skim(pages))
+    landed = pages.select(_RESPONSE)
+    unseen = splittable_join(landed, known.read().select(_RESPONSE), _RESPONSE, "left_anti")
+    known.log(_skim(pick_from_log(pages, unseen, "page_id", "polled_at")))
+    return splittable_join(known.read(), landed, _RESPONSE, "left_semi")
+
+
 def _skim(pages: DataFrame) -> DataFrame:
     """Each page's number of items and the places of those without a track; the body only if unreadable."""
     return with_items(pages, "track.explicit").selectExpr(
-        "page_id",
-        *PAGE_KEY,
+        *_RESPONSE,
         "array_size(items) AS item_count",
         "array_compact(transform(items, (item, place) -> IF(item.track IS NULL, place, NULL))) AS trackless",
         "IF(items IS NULL, body, NULL) AS body",
@@ -70,13 +88,14 @@ def _unusable(responses: DataFrame) -> DataFrame:
 def merge_entries(target: Table, source: DataFrame) -> DataFrame:
     """Let the source's rows take the place of the target's, entry by entry, and return the table.
 
-    The extra column `merge_action` says what this merge did: 'inserted', 'replaced' or 'kept'.
+    The result's extra column `merge_action`, which the table does not store, says what this merge did:
+    'inserted', 'replaced' or 'kept'.
     """
-    stored = target.read().select(*TRACK_COLUMNS)
-    kept = splittable_join(stored, _entries(source), ENTRY_KEY, "left_anti")
+    stored = target.read()
     known = _entries(stored).withColumn("merge_action", F.lit("replaced"))
-    incoming = splittable_join(source, known, ENTRY_KEY, "left").fillna({"merge_action": "inserted"})
-    return target.replace(kept.withColumn("merge_action", F.lit("kept")).unionByName(incoming))
+    actions = materialize(splittable_join(_entries(source), known, ENTRY_KEY, "left").fillna({"merge_action": "inserted"}))
+    merged = target.replace(splittable_join(stored, actions, ENTRY_KEY, "left_anti").unionByName(source))
+    return splittable_join(merged, actions, ENTRY_KEY, "left").fillna({"merge_action": "kept"})
 
 
 def append_new_entries(target: Table, source: DataFrame) -> DataFrame:

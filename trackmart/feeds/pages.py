@@ -5,6 +5,8 @@ of one playlist and hour. Of several readable responses for one offset, the last
 A poll is *complete* if its kept offsets are 0, 100, 200 and so on and its last page is empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ PAGE_SIZE = 100
 POLL_KEY = ["playlist_id", "polled_at"]
 PAGE_KEY = [*POLL_KEY, "page_offset"]
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,16 +31,18 @@ def with_items_of_type(pages: DataFrame, item_type: str) -> DataFrame:
     """The pages with a column `items`, an array of the given type, which is null for an unreadable page.
 
     Spark's parser stops after the first JSON value and would overlook trailing text. The body is
-    therefore parsed inside an envelope whose last field is reached only if nothing trails.
+    therefore parsed in an envelope, as the first of exactly two elements. The envelope's field and the
+    second element carry a random seal, so that no body can close the envelope itself and pass.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}')),
-        f"bodies array<struct<items: array<{item_type}>>>, closed boolean, malformed string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<items: array<{item_type}>, {_SEAL}: boolean>>, malformed string",
         _STRICT_JSON,
     )
+    elements = f"envelope.{_SEAL}"
     items = F.expr(
-        """CASE WHEN envelope.closed AND envelope.malformed IS NULL AND size(envelope.bodies) = 1
-                THEN get(envelope.bodies, 0).items END"""
+        f"""CASE WHEN envelope.malformed IS NULL AND size({elements}) = 2 AND get({elements}, 1).{_SEAL}
+                 THEN get({elements}, 0).items END"""
     )
     return with_costly_column(pages, "envelope", envelope).withColumn("items", items).drop("envelope")
 

@@ -8,30 +8,35 @@ from trackmart.functions.lists import joined, sorted_set
 from trackmart.functions.times import MINUTE
 from trackmart.operators.periods import value_periods
 from trackmart.operators.ranking import last_per_group
-from trackmart.plans.derived import DerivedByKey
-from trackmart.sources.tables import Table
+from trackmart.plans.derived import DerivedByKey, Timeline
+from trackmart.sources.scratch import scratch_scope
+from trackmart.sources.tables import KeyedTable
 from trackmart.sources.warehouse import Warehouse
 
 
-def merge_into_dimension(dimension: Table, lookups: DataFrame) -> DataFrame:
+@scratch_scope()
+def merge_into_dimension(dimension: KeyedTable, lookups: DataFrame) -> DataFrame:
     """Merge a batch of lookups into the table of current artists, and return the table.
 
     A stored row competes with the new lookups like one of them. Taking a maximum and a minimum gives
     the same table in whatever order, and however often, the batches come.
     """
     candidates = _with_genre_text(lookups).withColumn("first_fetched_at", F.col("fetched_at"))
-    if dimension.exists():
-        candidates = candidates.unionByName(dimension.read())
+    return dimension.merge(candidates, _current_artists)
+
+
+def _current_artists(candidates: DataFrame) -> DataFrame:
     current = F.max_by(F.struct("lookup_id", "fetched_at", "artist_name", "genres"), F.struct(*RECENCY))
     merged = candidates.groupBy("artist_id").agg(
         current.alias("current"), F.min("first_fetched_at").alias("first_fetched_at")
     )
-    return dimension.replace(merged.select("artist_id", "current.*", "first_fetched_at"))
+    return merged.select("artist_id", "current.*", "first_fetched_at")
 
 
 def merge_into_genre_history(warehouse: Warehouse, lookups: DataFrame) -> DataFrame:
     """Merge a batch of lookups into `artist_genre_history`; late ones split or join stored periods."""
-    history = DerivedByKey(warehouse, "artist_genre_history", "artist_id", genre_versions)
+    timeline = Timeline("artist_id", "fetched_at", "valid_from", genre_versions, numbered_by="version_no")
+    history = DerivedByKey(warehouse, "artist_genre_history", timeline)
     return history.add(_with_genre_text(lookups).select("artist_id", *RECENCY, "genres"))
 
 

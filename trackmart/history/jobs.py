@@ -28,7 +28,7 @@ def artist_dimension_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Merge the artist lookups into a stored table with one current row per artist."""
-    dimension = Warehouse(spark, output_dir).table("artist_dimension")
+    dimension = Warehouse(spark, output_dir).keyed_table("artist_dimension", "artist_id")
     for lookups in arrival_batches(read_input(spark, data_dir, "artist_details"), "lookup_id", batches):
         stored = artists.merge_into_dimension(dimension, lookups)
     return stored

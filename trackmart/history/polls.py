@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from trackmart.feeds import pages as feed
 from trackmart.operators.joins import latest_before, splittable_join
 from trackmart.operators.periods import value_periods
-from trackmart.plans.derived import DerivedByKey
+from trackmart.plans.derived import DerivedByKey, Timeline
 from trackmart.sources.scratch import materialize
 from trackmart.sources.warehouse import Warehouse
 
 
 def merge_into_popularity_history(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Merge a batch of pages into `popularity_history`, closing the periods that they end."""
-    history = DerivedByKey(warehouse, "popularity_history", "track_uri", popularity_periods)
+    timeline = Timeline("track_uri", "polled_at", "valid_from", popularity_periods)
+    history = DerivedByKey(warehouse, "popularity_history", timeline)
     return history.add(feed.popularity_readings(feed.popularity_sightings(pages)))
 
 

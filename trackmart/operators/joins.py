@@ -28,6 +28,17 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def prefiltered(log: DataFrame, wanted: DataFrame, key: str, count: int, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """At least the log's rows whose `key` is among the `count` wanted ones, without a shuffle.
+
+    Up to `max_ids` hashes of keys are broadcast. For more, the whole log is left to the join that follows.
+    """
+    if count > max_ids:
+        return log
+    hashes = wanted.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_wanted"))
+    return log.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def pick_from_log(
     log: DataFrame, wanted: DataFrame, key: str, time: str, max_ids: int = MAX_BROADCAST_IDS
 ) -> DataFrame:
@@ -43,8 +54,10 @@ def pick_from_log(
     ids, found = materialize_and_measure(
         wanted.select(key, slice_number(time, HOUR).alias("hour")),
         ids=F.count("*"),
-        first_hour=F.expr("coalesce(min(hour), 0)"),
+        first_hour=F.min("hour"),
     )
+    if not found["ids"]:
+        return log.limit(0)
     log = log.where(since(found["first_hour"]))
     if found["ids"] <= max_ids:
         return log.join(F.broadcast(ids), key, "left_semi")

@@ -7,37 +7,82 @@ Repeating a batch after a stop, at whichever step, leads to the same tables.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.operators.joins import splittable_join
+from trackmart.sources.scratch import materialize_and_measure, scratch_scope
+from trackmart.sources.tables import Touched
 from trackmart.sources.warehouse import Warehouse
 
 Derivation = Callable[[DataFrame], DataFrame]
 
-# A log that every batch scans is rewritten as one folder once it has this many.
-MAX_LOG_FOLDERS = 100
+
+@dataclass(frozen=True)
+class Timeline:
+    """How the rows of one `key` follow, through `derive`, from its facts at `fact_time`.
+
+    A row is a span that begins at `row_time` and depends on no earlier fact, and `numbered_by` may count a
+    key's spans. With `are_events`, a row instead marks a change at `row_time` from the fact before.
+    """
+
+    key: str
+    fact_time: str
+    row_time: str
+    derive: Derivation
+    are_events: bool = False
+    numbered_by: str | None = None
 
 
 class DerivedByKey:
-    """A table whose rows for one `key` value follow, through `derive`, from the facts with that value."""
+    """The table of a `Timeline`. A key is derived again only from its last row before its earliest new fact.
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, derive: Derivation):
-        self.table = warehouse.table(name)
+    Only the touched buckets are rewritten. The log's files are in batch order and sorted by bucket, so
+    the filters on time and bucket skip what lies elsewhere.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, timeline: Timeline):
+        self.table = warehouse.keyed_table(name, timeline.key)
         self._log = warehouse.table(f"{name}_facts")
-        self._key = key
-        self._derive = derive
+        self._timeline = timeline
 
+    @scratch_scope()
     def add(self, facts: DataFrame, label: str = "") -> DataFrame:
         """Take in a batch and return the table. Facts that must not be logged twice need a `label`."""
-        if self._log.exists() and len(self._log.folders()) >= MAX_LOG_FOLDERS and not self._log.holds(label):
-            self._log.compact()
-        touched = self._log.append(facts, label).select(self._key).distinct()
+        line = self._timeline
+        logged = self._log.log(facts.withColumn("bucket", self.table.bucket).sortWithinPartitions("bucket"), label)
         if not self.table.exists():
-            return self.table.replace(self._derive(self._log.read()))
-        relevant = splittable_join(self._log.read(), touched, [self._key], "left_semi")
-        return self.table.upsert(self._derive(relevant), touched)
+            return self.table.replace(line.derive(self._log.read().drop("bucket")))
+        touched = self.table.touch(logged.groupBy(line.key).agg(F.min(line.fact_time).alias("earliest")))
+        return self.table.upsert(self._revised(touched, facts.columns), touched)
+
+    def _revised(self, touched: Touched, fact_columns: list[str]) -> DataFrame:
+        line, key = self._timeline, [self._timeline.key]
+        stored = self.table.rows_of(touched)
+        last_rows = (
+            splittable_join(stored, touched.rows, key)
+            .where(f"{line.row_time} < earliest")
+            .groupBy(*key)
+            .agg(F.max(line.row_time).alias("restart"), F.expr("int(count(*)) - 1 AS settled"))
+        )
+        # Spans cover all facts, so a key without an earlier span has no earlier fact. One without an event may.
+        restart = "restart" if line.are_events else "coalesce(restart, earliest) AS restart"
+        restarts, found = materialize_and_measure(
+            splittable_join(touched.rows, last_rows, key, "left").selectExpr(*key, restart, "settled"),
+            since=F.expr("IF(any(restart IS NULL), NULL, unix_micros(min(restart)))"),
+        )
+        log = self._log.read().where(F.col("bucket").isin(touched.buckets))
+        if found["since"] is not None:
+            log = log.where(F.col(line.fact_time) >= F.timestamp_micros(F.lit(found["since"])))
+        facts = splittable_join(log, restarts, key).where(f"restart IS NULL OR {line.fact_time} >= restart")
+        derived = line.derive(facts.select(fact_columns))
+        if line.numbered_by:
+            continued = F.expr(f"{line.numbered_by} + coalesce(settled, 0)")
+            derived = splittable_join(derived, restarts, key).withColumn(line.numbered_by, continued)
+        settled = splittable_join(stored, restarts, key).where(f"{line.row_time} {'<=' if line.are_events else '<'} restart")
+        return settled.select(stored.columns).union(derived.select(stored.columns))
 
 
 class DerivedByHour:
@@ -54,7 +99,7 @@ class DerivedByHour:
 
     def add(self, facts: DataFrame, label: str = "") -> None:
         """Take in a batch. Its hours, one number each, become a filter that skips the log's other files."""
-        hours = self._log.append(facts, label).agg(F.collect_set("hour_number")).first()[0]
+        hours = self._log.log(facts, label).agg(F.collect_set("hour_number")).first()[0]
         if hours:
             relevant = self._log.read().where(f"hour_number IN ({', '.join(map(str, hours))})")
             self.table.replace_hours(self._derive(relevant))

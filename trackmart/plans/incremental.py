@@ -21,17 +21,21 @@ class IncrementalGenreByYear:
     def exists(self) -> bool:
         return self._totals.exists()
 
-    def rebuild(self, tracks: DataFrame) -> DataFrame:
+    def reflects(self, historic_version: str) -> bool:
+        """Whether the stored totals are those of this version of the historic table."""
+        return self._totals.holds(historic_version)
+
+    def rebuild(self, tracks: DataFrame, historic_version: str) -> DataFrame:
         """Start over from the rows of all feeds, told apart by the column `feed`."""
-        return self._store(_feed_totals(tracks))
+        return self._store(_feed_totals(tracks), historic_version)
 
-    def replace_feed(self, feed: str, tracks: DataFrame) -> DataFrame:
+    def replace_feed(self, feed: str, tracks: DataFrame, historic_version: str) -> DataFrame:
         """Account for `tracks` as the feed's new rows, without reading the rows of any other feed."""
         others = self._totals.read().where(F.col("feed") != feed)
-        return self._store(others.unionByName(_feed_totals(tracks.withColumn("feed", F.lit(feed)))))
+        return self._store(others.unionByName(_feed_totals(tracks.withColumn("feed", F.lit(feed)))), historic_version)
 
-    def _store(self, totals: DataFrame) -> DataFrame:
-        by_group = self._totals.replace(totals).groupBy("release_year", "genre")
+    def _store(self, totals: DataFrame, historic_version: str) -> DataFrame:
+        by_group = self._totals.replace(totals, label=historic_version).groupBy("release_year", "genre")
         return self._summary.replace(
             by_group.agg(
                 F.sum("occurrences").alias("total_tracks"),

@@ -9,15 +9,24 @@ from trackmart.models.registry import MODELS
 from trackmart.plans.build import build, row_counts
 from trackmart.plans.incremental import IncrementalGenreByYear
 from trackmart.session import run_together
-from trackmart.sources.inputs import TRACK_TABLES, read_all_tracks, read_checked_tracks
+from trackmart.sources.inputs import read_all_tracks, read_checked_tracks, read_input, version_of
 from trackmart.sources.warehouse import Warehouse
 
 
 def build_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models: Sequence[str] | None = None,
+    live_table: str = "live_tracks",
+    historic_table: str = "historic_tracks",
 ) -> DataFrame:
-    """Rebuild all models, or the chosen ones and what they depend on, and count each table's rows."""
-    sources = {name: read_checked_tracks(spark, data_dir, name) for name in TRACK_TABLES}
+    """Rebuild all models, or the chosen ones and what they depend on, and count each table's rows.
+
+    The two source tables are found by name, in the data folder or else in Spark's catalog.
+    """
+    names = {"live_tracks": live_table, "historic_tracks": historic_table}
+    sources = {role: read_checked_tracks(spark, data_dir, name) for role, name in names.items()}
     return row_counts(build(sources, models or MODELS, Warehouse(spark, output_dir)), "model")
 
 
@@ -47,9 +56,13 @@ def hourly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def genre_by_year_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reload the live table and update the genre-by-year table. Only the first run reads historic rows."""
+    """Reload the live table and update the genre-by-year table. Historic rows are read only if they have changed."""
     warehouse = Warehouse(spark, output_dir)
     summary = IncrementalGenreByYear(warehouse)
+    historic = read_input(spark, data_dir, "historic_tracks")
+    version = version_of(historic)
     if not summary.exists():
-        summary.rebuild(read_all_tracks(spark, data_dir))
-    return summary.replace_feed("live", live_load(spark, data_dir, warehouse.root))
+        summary.rebuild(read_all_tracks(spark, data_dir), version)
+    elif not summary.reflects(version):
+        summary.replace_feed("historic", historic, version)
+    return summary.replace_feed("live", live_load(spark, data_dir, warehouse.root), version)

@@ -28,6 +28,8 @@ SETTINGS = {
     # Recording a Python call site for each column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Makes Parquet files for readers that count days before 1582 by the Julian calendar. Spark reads both kinds.
+LEGACY_CALENDAR = {"spark.sql.parquet.datetimeRebaseModeInWrite": "LEGACY"}
 
 
 def build_session(

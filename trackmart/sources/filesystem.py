@@ -35,9 +35,21 @@ class Location:
         matches = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def create_marker(self) -> None:
-        """Create an empty file, failing if it exists. Having no content, it cannot be half written."""
-        self._files.create(self._path, False).close()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._unchecked_files().open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Make the text the content of a small file."""
+        stream = self._unchecked_files().create(self._path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
@@ -54,3 +66,7 @@ class Location:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
         self._is_temporary = False
+
+    def _unchecked_files(self):
+        """Local files have their checksum in a second file, which a stop between the two writes would leave wrong."""
+        return self._files.getRawFileSystem() if self._files.getUri().getScheme() == "file" else self._files

@@ -1,9 +1,13 @@
 """Plain folders of files for other tools to pick up. Each writer overwrites its folder and reads it back."""
 
-from pyspark.sql import DataFrame, Window
+from urllib.parse import urlsplit
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trackmart.operators.joins import splittable_join
+from trackmart.sources.filesystem import Location
 from trackmart.sources.scratch import materialize
 
 _JSON_OPTIONS = {
@@ -45,10 +49,15 @@ def write_text(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.text(path)
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """A scan of text files, batch or streaming, as `line_text` with its `file_name` and `block` of the file."""
-    return text.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+def located_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """All text files under a folder, batch or streaming, as `line_text` with its `file_name` and `block` of the file.
+
+    The name is the path from the folder on, so that files of one name in different subfolders stay apart.
+    """
+    depth = urlsplit(Location(spark, folder).uri()).path.count("/")
+    relative = f"regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/', '')"
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(
+        f"url_decode(replace({relative}, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block",
         "value AS line_text",
     )

@@ -5,6 +5,8 @@ form: CSV files for `export_lines`, newline-delimited JSON for the pages and the
 `Table` for the two track tables. The output folder of a load is thus the data folder of later jobs.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,6 @@ SCHEMAS = {
 }
 TRACK_TABLES = ("live_tracks", "historic_tracks")
 
-# The inputs that still have to be parsed, and what identifies their rows.
-_RAW_FEEDS = {"export_lines": ["file_name", "line_no"], "playlist_pages": ["page_id"]}
-# By default Spark gives no task less of a file than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of an input; it ends in '.parquet' unless the input is in its native form."""
@@ -41,19 +38,23 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input with its declared schema."""
     path = locate(spark, data_dir, name)
     if path.endswith(".parquet"):
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-        return _spread_if_compact(rows, Location(spark, path), _RAW_FEEDS[name]) if name in _RAW_FEEDS else rows
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
     if name in TRACK_TABLES:
         return spark.read.schema(SCHEMAS[name]).parquet(*Table(spark, path).folders())
     if name == "export_lines":
-        return numbered_lines(located_lines(spark.read.text(path)))
+        return numbered_lines(located_lines(spark, spark.read, path))
     return spark.read.schema(SCHEMAS[name]).options(timeZone="UTC", mode="FAILFAST").json(path)
 
 
 def read_checked_tracks(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A track table, after checking that its files really have the 18 columns with their types."""
-    path = locate(spark, data_dir, name)
-    stored = spark.read.parquet(path) if path.endswith(".parquet") else Table(spark, path).read()
+    """A track table of any name, from the data folder or else from Spark's catalog, checked to have the 18 columns."""
+    try:
+        path = locate(spark, data_dir, name)
+        stored = spark.read.parquet(path) if path.endswith(".parquet") else Table(spark, path).read()
+    except FileNotFoundError:
+        if not spark.catalog.tableExists(name):
+            raise
+        stored = spark.table(name)
     schemas.require_columns(stored.schema, schemas.TRACK, name)
     return stored.select(*schemas.TRACK_COLUMNS)
 
@@ -70,8 +71,7 @@ def read_live_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_input(spark, data_dir, name) for name in ("playlist_pages", "artist_details", "album_details")]
 
 
-def _spread_if_compact(rows: DataFrame, source: Location, key: list[str]) -> DataFrame:
-    """Raw text compresses some fortyfold, so a file can be slow to parse and yet too small to occupy the cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_compact = not source.is_folder() and source.size() < _SMALLEST_SPLIT_BYTES * (cores // 2)
-    return rows.repartition(cores, *key) if is_compact else rows
+def version_of(rows: DataFrame) -> str:
+    """A stamp of the names, sizes and times of the files behind a frame. No row is read for it."""
+    files = rows.sparkSession.read.format("binaryFile").load([unquote(uri) for uri in rows.inputFiles()])
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -50,8 +50,7 @@ def materialize(frame: DataFrame, replacing: DataFrame | None = None) -> DataFra
     frame.write.mode("append").parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _folders[stored] = folder
-    if (scope := _scope.get()) is not None:
-        scope.append(stored)
+    _enter_scope(stored)
     if replacing is not None:
         release(replacing)
     return stored
@@ -74,12 +73,19 @@ def release(*frames: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release whatever the block materializes when it ends; for work that stores its results elsewhere."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Release whatever the block materializes when it ends; with `keep_last`, all but the last, its result."""
     made: list[DataFrame] = []
     token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
+        if keep_last and made:
+            _enter_scope(made.pop())
         release(*made)
+
+
+def _enter_scope(stored: DataFrame) -> None:
+    if (scope := _scope.get()) is not None:
+        scope.append(stored)

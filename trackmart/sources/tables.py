@@ -1,146 +1,229 @@
-"""Stored Parquet tables that a stopped job leaves as they were."""
+"""Stored Parquet tables that a stopped job leaves as they were.
 
-from dataclasses import dataclass
+Spark's overwrite mode clears a folder before it writes, so a failure would lose the old rows. Every write
+therefore goes to a folder that the table does not use, and then commits a small manifest that names the
+folders now in use. A frame that was read stays valid through one write, which lets new rows be computed
+from the old ones. A table takes one writer at a time.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+import json
+from collections.abc import Callable, Collection, Iterable
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackmart.functions.times import hour_label
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.filesystem import Location
+from trackmart.sources.scratch import materialize_and_measure
+
+# A log merges its newest folders once this many have been merged equally often.
+LOG_FAN_IN = 8
 
 _SIDES = ("blue", "green")
 
 
-@dataclass(frozen=True, order=True)
-class _Commit:
-    number: int
-    side: str
-    label: str
+@dataclass(frozen=True)
+class _Manifest:
+    """A table is either a list of `segments` (folder, label, tier), or `parts` that each lie on one side."""
 
+    number: int = 0
+    schema: dict | None = None
+    label: str = ""
+    segments: list = field(default_factory=list)
+    parts: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
 
-class Table:
-    """A table that is replaced blue-green, and can be appended to.
 
-    Spark's overwrite mode clears a folder before it writes, so a failure would lose the old rows.
-    A table therefore has two folders. A replacement overwrites the idle one, and an empty marker file
-    with the next commit number then makes it the current one. An append writes a subfolder of the
-    current one and counts from its marker on. Nothing is renamed, so object stores do as well as HDFS.
-
-    A frame that was read stays valid through one replacement, which lets new rows be computed from the
-    old ones. A table takes one writer at a time.
-    """
+class Table:
+    """A table that is replaced as a whole or appended to."""
 
     def __init__(self, spark: SparkSession, path: str, view_name: str | None = None):
         self.spark = spark
         self.path = path
         self._view_name = view_name
-        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._manifest().number > 0
 
     def holds(self, label: str) -> bool:
-        """Whether the write with this label is part of the current rows. '' is no label."""
-        return bool(label) and any(commit.label == label for commit in self._commits())
+        """Whether the write with this label is the last one, or an append that is not yet merged. '' is no label."""
+        manifest = self._manifest()
+        return bool(label) and label in (manifest.label, *(own for _, own, _ in manifest.segments))
 
-    def folders(self) -> list[str]:
-        """The plain Parquet folders that hold the current rows."""
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return [f"{self.path}/{commits[0].side}", *map(self._appended_folder, commits[1:])]
+    def folders(self, parts: Collection[str] | None = None) -> list[str]:
+        """The plain Parquet folders that hold the current rows, or at least all those of some parts."""
+        manifest = self._existing_manifest()
+        chosen = [f"parts/part={part}/side={side}" for part, side in manifest.parts.items() if parts is None or part in parts]
+        return [f"{self.path}/{folder}" for folder in [folder for folder, _, _ in manifest.segments] + chosen]
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*self.folders())
+        return self._read(self.folders())
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return the table."""
-        last = max(self._commits(), default=_Commit(0, _SIDES[1], ""))
-        commit = _Commit(last.number + 1, _SIDES[1 - _SIDES.index(last.side)], label)
-        return self._write(rows, f"{self.path}/{commit.side}", commit)
+        return self._add_segment(rows, [], label)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add `rows` without touching the stored files, and return the added rows as stored.
 
         An append with a label happens once: repeating it returns the rows of the first time.
         """
-        commits = self._commits()
-        if not commits:
-            return self.replace(rows, label)
-        labels = [commit.label for commit in commits]
-        if label and label in labels:
-            return self.spark.read.schema(rows.schema).parquet(self.folders()[labels.index(label)])
-        commit = _Commit(commits[-1].number + 1, commits[-1].side, label)
-        return self._write(rows, self._appended_folder(commit), commit)
-
-    def upsert(self, rows: DataFrame, keys: DataFrame, label: str = "") -> DataFrame:
-        """Swap all stored rows of the given `keys` for `rows`, and return the table. Null keys match."""
-        if self.exists():
-            rows = splittable_join(self.read(), keys, keys.columns, "left_anti").unionByName(rows)
-        return self.replace(rows, label)
-
-    def compact(self) -> None:
-        """Rewrite the rows and all appends as one folder. Earlier labels are forgotten."""
-        self.replace(self.read())
-
-    def _commits(self) -> list[_Commit]:
-        """The current side's commits: its replacement, then its appends."""
-        commits = []
+        manifest = self._manifest()
+        if manifest.parts:
+            raise ValueError(f"{self.path} is divided into parts and cannot be appended to")
+        for folder, own_label, _ in manifest.segments:
+            if label and label == own_label:
+                return self._read([f"{self.path}/{folder}"])
+        return self._add_segment(rows, manifest.segments, label)
+
+    def log(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """`append` for a table that grows batch by batch, of which only the last can come again.
+
+        Earlier appends are merged tier by tier. After n batches there are O(log n) folders, and each row has
+        been rewritten O(log n) times.
+        """
+        while not self.holds(label):
+            segments = self._manifest().segments
+            newest = segments[-LOG_FAN_IN:]
+            if len(newest) < LOG_FAN_IN or len({tier for _, _, tier in newest}) > 1:
+                break
+            merged = self._read(f"{self.path}/{folder}" for folder, _, _ in newest)
+            self._add_segment(merged, segments[:-LOG_FAN_IN], "", tier=newest[0][2] + 1)
+        return self.append(rows, label)
+
+    def _manifest(self) -> _Manifest:
+        """The newer of the two manifests. One that a stop left half written is not JSON, and does not count."""
+        found = [_Manifest()]
         for side in _SIDES:
-            for marker in Location(self.spark, f"{self.path}/{side}").names("_commit-*"):
-                _, number, label = marker.split("-", 2)
-                commits.append(_Commit(int(number), side, label))
-        commits.sort()
-        return [commit for commit in commits if commit.side == commits[-1].side]
-
-    def _appended_folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.side}/append-{commit.number:08d}"
-
-    def _write(self, rows: DataFrame, folder: str, commit: _Commit) -> DataFrame:
-        rows.write.mode("overwrite").parquet(folder)
-        marker = f"{self.path}/{commit.side}/_commit-{commit.number:08d}-{commit.label}"
-        Location(self.spark, marker).create_marker()
-        self._schema = rows.schema
-        if self._view_name:
-            current_rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self.folders())
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name} AS {current_rows}")
-        return self.spark.read.schema(self._schema).parquet(folder)
+            if (file := self._manifest_file(side)).exists():
+                with suppress(json.JSONDecodeError):
+                    found.append(_Manifest(**json.loads(file.read_text())))
+        return max(found, key=lambda manifest: manifest.number)
 
+    def _existing_manifest(self) -> _Manifest:
+        if not (manifest := self._manifest()).number:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return manifest
+
+    def _manifest_file(self, side: str) -> Location:
+        return Location(self.spark, f"{self.path}/_manifest-{side}.json")
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._existing_manifest().schema)).parquet(*folders)
+
+    def _add_segment(self, rows: DataFrame, kept: list, label: str, tier: int = 0) -> DataFrame:
+        last = self._manifest()
+        in_use = {folder for folder, _, _ in last.segments}
+        folder = next(name for number in count() if (name := f"rows-{number}") not in in_use)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self._commit(_Manifest(last.number + 1, rows.schema.jsonValue(), label, [*kept, (folder, label, tier)]))
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+
+    def _replace_parts(
+        self, rows: DataFrame, part: Column, kept: dict[str, str], label: str = "", buckets: int | None = None
+    ) -> None:
+        """Make the table the parts that occur in `rows`, and those `kept` that do not."""
+        last, written = self._manifest(), Observation()
+        on_first_side = [name for name, side in last.parts.items() if side == _SIDES[0]]
+        idle_side = F.when(F.col("part").isin(on_first_side), _SIDES[1]).otherwise(_SIDES[0])
+        (
+            rows.withColumn("part", part)
+            .withColumn("side", idle_side)
+            .observe(written, F.collect_set("part").alias("parts"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("part", "side")
+            .parquet(f"{self.path}/parts")
+        )
+        parts = kept | {name: _SIDES[last.parts.get(name) == _SIDES[0]] for name in written.get["parts"]}
+        self._commit(_Manifest(last.number + 1, rows.schema.jsonValue(), label, [], parts, buckets))
 
-class HourlyTable:
-    """A table partitioned by the UTC hour of one column, whose hours are replaced one by one."""
+    def _commit(self, manifest: _Manifest) -> None:
+        self._manifest_file(_SIDES[manifest.number % 2]).write_text(json.dumps(asdict(manifest)))
+        if self._view_name:
+            columns = StructType.fromJson(manifest.schema)
+            nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+            selects = [f"SELECT * FROM parquet.`{path}`" for path in self.folders()] or [f"SELECT {nulls} WHERE false"]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name} AS {' UNION ALL '.join(selects)}")
 
-    PARTITION = "utc_hour"
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
-        self.spark = spark
-        self.path = path
-        self._schema = StructType.fromDDL(schema)
-        self._time_column = time_column
+class HourlyTable(Table):
+    """A table divided by the UTC hour of one column, whose hours are replaced one by one."""
+
+    def __init__(self, spark: SparkSession, path: str, view_name: str | None, schema: str, time_column: str):
+        super().__init__(spark, path, view_name)
+        self._columns = StructType.fromDDL(schema)
+        self._hour = hour_label(time_column)
 
-    def replace_hours(self, rows: DataFrame) -> None:
-        """Replace the hours that occur in `rows` and leave the others.
+    def replace_hours(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the hours that occur in `rows`, and the `emptied` ones, like '2025-04-30T18', even if they do not.
 
         The rebalancing cuts a large hour into several files and keeps a small one in a single file.
         """
-        (
-            rows.select(*self._schema.fieldNames(), hour_label(self._time_column).alias(self.PARTITION))
-            .hint("rebalance", self.PARTITION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.PARTITION)
-            .parquet(self.path)
-        )
-
-    def replace_hour(self, hour: str, rows: DataFrame) -> None:
-        """Make `rows` the content of one hour, like '2025-04-30T18', even if there are none."""
-        folder = f"{self.path}/{self.PARTITION}={hour}"
-        rows.select(*self._schema.fieldNames()).write.mode("overwrite").parquet(folder)
+        by_hour = rows.select(*self._columns.fieldNames(), self._hour.alias("part")).hint("rebalance", "part")
+        kept = {hour: side for hour, side in self._manifest().parts.items() if hour not in emptied}
+        self._replace_parts(by_hour.drop("part"), self._hour, kept)
 
     def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], self._schema)
-        stored = StructType([*self._schema, StructField(self.PARTITION, StringType())])
-        return self.spark.read.schema(stored).parquet(self.path).drop(self.PARTITION)
+        return super().read() if self.exists() else self.spark.createDataFrame([], self._columns)
+
+
+@dataclass(frozen=True)
+class Touched:
+    """A stored frame with the keys that a batch touches, and the buckets in which they lie."""
+
+    rows: DataFrame
+    buckets: list[str]
+
+
+class KeyedTable(Table):
+    """A table divided into buckets by a hash of its `key`. A change reads and rewrites only the buckets it touches.
+
+    The number of buckets is fixed by the first write. Null is a key like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, view_name: str | None, key: str, buckets: int):
+        super().__init__(spark, path, view_name)
+        self.key = key
+        self._buckets = self._manifest().buckets or buckets
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(self._buckets)).cast("string")
+
+    def touch(self, rows: DataFrame) -> Touched:
+        """Store rows that have the key, so that Spark knows their size and broadcasts a small batch."""
+        stored, found = materialize_and_measure(rows, buckets=F.collect_set(self.bucket))
+        return Touched(stored, found["buckets"])
+
+    def rows_of(self, touched: Touched) -> DataFrame:
+        """The stored rows of the touched keys."""
+        return self._in_buckets(touched, "left_semi")
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        self._replace_parts(self._by_bucket(rows), self.bucket, {}, label, self._buckets)
+        return self.read()
+
+    def upsert(self, rows: DataFrame, touched: Touched, label: str = "") -> DataFrame:
+        """Swap all stored rows of the touched keys for `rows`, which have no other keys, and return the table."""
+        if not self.exists():
+            return self.replace(rows, label)
+        rewritten = self._in_buckets(touched, "left_anti").unionByName(self._by_bucket(rows))
+        kept = {bucket: side for bucket, side in self._manifest().parts.items() if bucket not in touched.buckets}
+        self._replace_parts(rewritten, self.bucket, kept, label, self._buckets)
+        return self.read()
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
+        """Store what `combine` makes of the batch together with the stored rows of its keys, and return the table."""
+        if not self.exists():
+            return self.replace(combine(batch), label)
+        touched = self.touch(combine(batch))
+        return self.upsert(combine(touched.rows.unionByName(self.rows_of(touched))), touched, label)
+
+    def _in_buckets(self, touched: Touched, how: str) -> DataFrame:
+        return splittable_join(self._read(self.folders(touched.buckets)), touched.rows.select(self.key), [self.key], how)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", self.bucket).hint("rebalance", "part").drop("part")

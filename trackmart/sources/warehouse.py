@@ -4,9 +4,11 @@ from pyspark.sql import SparkSession
 
 from trackmart.sources.inputs import read_input
 from trackmart.sources.scratch import fresh_path
-from trackmart.sources.tables import HourlyTable, Table
+from trackmart.sources.tables import HourlyTable, KeyedTable, Table
 
 DATABASE_SETTING = "spark.trackmart.database"
+BUCKETS_SETTING = "spark.trackmart.tableBuckets"
+DEFAULT_BUCKETS = 16
 
 
 class Warehouse:
@@ -25,9 +27,7 @@ class Warehouse:
         return "/".join([self.root, *names])
 
     def table(self, name: str) -> Table:
-        if not name.isidentifier():
-            raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")
-        return Table(self.spark, self.path(name), f"{self._database}.`{name}`" if self._database else None)
+        return Table(*self._address(name))
 
     def seeded_table(self, name: str, data_dir: str) -> Table:
         """A table that starts, on first use, as a copy of the input of the same name."""
@@ -37,4 +37,13 @@ class Warehouse:
         return table
 
     def hourly_table(self, name: str, schema: str, time_column: str) -> HourlyTable:
-        return HourlyTable(self.spark, self.path(name), schema, time_column)
+        return HourlyTable(*self._address(name), schema, time_column)
+
+    def keyed_table(self, name: str, key: str) -> KeyedTable:
+        """A table that is merged into by key. A new one gets as many buckets as `spark.trackmart.tableBuckets` says."""
+        return KeyedTable(*self._address(name), key, int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+
+    def _address(self, name: str) -> tuple[SparkSession, str, str | None]:
+        if not name.isidentifier():
+            raise ValueError(f"A table name consists of letters, digits and underscores, unlike {name!r}")
+        return self.spark, self.path(name), f"{self._database}.`{name}`" if self._database else None

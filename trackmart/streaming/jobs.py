@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmart.feeds import exports
 from trackmart.feeds.flatten import genre_dimension
 from trackmart.feeds.pages import popularity_readings, popularity_sightings
-from trackmart.plans.derived import DerivedByHour, DerivedByKey
+from trackmart.plans.derived import DerivedByHour, DerivedByKey, Timeline
 from trackmart.session import run_together
 from trackmart.sources.filesystem import Location
 from trackmart.sources.folders import numbered_lines
@@ -38,7 +38,7 @@ def stream_historic_load(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def set_aside(batch: DataFrame, label: str) -> None:
         numbered = batch if "line_no" in batch.columns else numbered_lines(batch)
-        quarantine.append(exports.beyond_repair(exports.damaged_lines(numbered)), label)
+        quarantine.log(exports.beyond_repair(exports.damaged_lines(numbered)), label)
 
     lines = open_stream(data_dir, "export_lines", warehouse)
     records = state.first_sightings(exports.clean_records(lines))
@@ -62,7 +62,7 @@ def stream_new_entries(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_track_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a record per track: first and last sighting, number of playlists, latest and peak popularity."""
     warehouse, pages = _page_stream(spark, data_dir, output_dir)
-    table = warehouse.table("track_state")
+    table = warehouse.keyed_table("track_state", "track_uri")
     catch_up(state.track_placements(pages), "track_state", warehouse, partial(state.merge_track_records, table))
     return table.read().drop("latest_popularity_at")
 
@@ -80,7 +80,8 @@ def stream_hourly_genres(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_popular_crossings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of the moments at which tracks rose above a popularity of 50 or fell back."""
     warehouse, pages = _page_stream(spark, data_dir, output_dir)
-    result = DerivedByKey(warehouse, "popular_crossings", "track_uri", monitors.popular_crossings)
+    timeline = Timeline("track_uri", "polled_at", "polled_at", monitors.popular_crossings, are_events=True)
+    result = DerivedByKey(warehouse, "popular_crossings", timeline)
     items = popularity_sightings(pages)
     catch_up(items, "popular_crossings", warehouse, lambda batch, label: result.add(popularity_readings(batch), label))
     return result.table.read()
@@ -89,7 +90,8 @@ def stream_popular_crossings(spark: SparkSession, data_dir: str, output_dir: str
 def stream_poll_uptime(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each playlist's stretches of unbroken hourly polling; what lies between them are outages."""
     warehouse, pages = _page_stream(spark, data_dir, output_dir)
-    result = DerivedByKey(warehouse, "poll_uptime", "playlist_id", monitors.polling_stretches)
+    timeline = Timeline("playlist_id", "polled_at", "first_polled_at", monitors.polling_stretches)
+    result = DerivedByKey(warehouse, "poll_uptime", timeline)
     catch_up(pages, "poll_uptime", warehouse, lambda batch, label: result.add(monitors.page_counts(batch), label))
     return result.table.read()
 

@@ -1,6 +1,7 @@
 """Keeping the live table current page by page."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trackmart.feeds import flatten
 from trackmart.feeds.pages import PAGE_KEY, current_pages, item_counts, with_items
@@ -8,6 +9,7 @@ from trackmart.operators.joins import splittable_join
 from trackmart.schemas import TRACK_COLUMNS
 from trackmart.session import run_together
 from trackmart.sources.scratch import materialize
+from trackmart.sources.tables import Touched
 from trackmart.sources.warehouse import Warehouse
 
 
@@ -16,15 +18,16 @@ class LiveTableUpdater:
 
     Pages are logged with their number of items, and only those that become current are parsed in full.
     Older polls stay in the log, because a late response can also make a complete poll incomplete again,
-    and the playlist must then fall back to the one before.
+    and the playlist must then fall back to the one before. Of the live table, only the tracks whose rows
+    differ between a playlist's old poll and its new one are worked out again.
     """
 
     def __init__(self, warehouse: Warehouse, artist_lookups: DataFrame, album_lookups: DataFrame):
-        self.table = warehouse.table("live_tracks")
+        self.table = warehouse.keyed_table("live_tracks", "track_uri")
         self._spark = warehouse.spark
         self._page_log = warehouse.table("landed_pages")
         self._quarantine = warehouse.table("unreadable_pages")
-        self._playlist_tracks = warehouse.table("playlist_tracks")
+        self._playlist_tracks = warehouse.keyed_table("playlist_tracks", "playlist_id")
         self._genres, self._albums = run_together(
             self._spark,
             lambda: materialize(flatten.genre_dimension(artist_lookups)),
@@ -33,14 +36,40 @@ class LiveTableUpdater:
 
     def add(self, pages: DataFrame, label: str) -> None:
         """Take in one batch. Doing so again with the same label changes nothing."""
-        landed = self._page_log.append(item_counts(pages, "body"), label)
+        landed = self._page_log.log(item_counts(pages, "body"), label)
         unreadable = landed.where("item_count IS NULL").select("page_id", *PAGE_KEY, "body")
-        touched = landed.where("item_count IS NOT NULL").select("playlist_id").distinct()
-        run_together(self._spark, lambda: self._quarantine.append(unreadable, label), lambda: self._switch(touched))
+        playlists = landed.where("item_count IS NOT NULL").select("playlist_id").distinct()
+        run_together(
+            self._spark,
+            lambda: self._quarantine.log(unreadable, label),
+            lambda: self._switch(self._playlist_tracks.touch(playlists)),
+        )
 
-    def _switch(self, playlists: DataFrame) -> None:
+    def _switch(self, playlists: Touched) -> None:
         log = self._page_log.read()
-        pages = current_pages(log, splittable_join(log, playlists, ["playlist_id"], "left_semi"))
+        pages = current_pages(log, splittable_join(log, playlists.rows, ["playlist_id"], "left_semi"))
         items = materialize(flatten.flat_items(with_items(pages), "playlist_id"))
-        by_playlist = self._playlist_tracks.upsert(flatten.with_details(items, self._genres, self._albums), playlists)
-        self.table.replace(by_playlist.select(*TRACK_COLUMNS).distinct())
+        polled = materialize(flatten.with_details(items, self._genres, self._albums))
+        # The live table goes first: a repeated batch finds the changed tracks only while the playlists are as before.
+        if self._playlist_tracks.exists():
+            self._update_tracks(polled, playlists)
+        else:
+            self.table.replace(polled.select(TRACK_COLUMNS).distinct())
+        self._playlist_tracks.upsert(polled, playlists)
+
+    def _update_tracks(self, polled: DataFrame, playlists: Touched) -> None:
+        before = self._playlist_tracks.rows_of(playlists).withColumn("is_new", F.lit(False))
+        differing = (
+            before.unionByName(polled.withColumn("is_new", F.lit(True)))
+            .groupBy(TRACK_COLUMNS)
+            .agg(F.expr("every(is_new) = any(is_new) AS is_one_sided"))
+            .where("is_one_sided")
+        )
+        tracks = self.table.touch(differing.select("track_uri").distinct())
+
+        def of_changed_tracks(rows: DataFrame) -> DataFrame:
+            return splittable_join(rows, tracks.rows, ["track_uri"], "left_semi")
+
+        stored = of_changed_tracks(self._playlist_tracks.read())
+        elsewhere = splittable_join(stored, playlists.rows, ["playlist_id"], "left_anti")
+        self.table.upsert(elsewhere.unionByName(of_changed_tracks(polled)).select(TRACK_COLUMNS).distinct(), tracks)

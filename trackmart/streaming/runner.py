@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from trackmart.sources.filesystem import Location
 from trackmart.sources.folders import located_lines
 from trackmart.sources.inputs import SCHEMAS, locate, read_input
+from trackmart.sources.scratch import scratch_scope
 from trackmart.sources.warehouse import Warehouse
 
 MAX_FILES_SETTING = "spark.trackmart.maxFilesPerBatch"
@@ -40,7 +41,7 @@ def open_stream(data_dir: str, name: str, warehouse: Warehouse) -> DataFrame:
     if is_parquet:
         return reader.schema(SCHEMAS[name]).parquet(path)
     if name == "export_lines":
-        return located_lines(reader.text(path))
+        return located_lines(spark, reader, path)
     return reader.schema(SCHEMAS[name]).options(timeZone="UTC", mode="FAILFAST").json(path)
 
 
@@ -60,8 +61,9 @@ def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable
     Progress and state are kept in the warehouse under `name`. After a stop the unfinished batch comes
     again with the same rows and label, by which the tables recognize a write that they already hold.
     An aggregating stream delivers the groups that the batch changed. If no file has ever landed, an empty
-    batch is stored, so that the tables exist.
+    batch is stored, so that the tables exist. A batch's scratch files go when it ends.
     """
+    store = scratch_scope()(store)
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.path("checkpoints", name))

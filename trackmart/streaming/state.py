@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmart.feeds.pages import track_sightings
 from trackmart.functions.times import iso_instant
-from trackmart.sources.tables import Table
+from trackmart.sources.tables import KeyedTable, Table
 
 
 def changed_groups(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -30,7 +30,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 def append_once(table: Table, batch: DataFrame, label: str) -> None:
     """Append a batch of a stateful stream, unless the table got it before a stop."""
     if not _is_repeat(table, batch, label):
-        table.append(batch, label)
+        table.log(batch, label)
 
 
 def playlist_entries(pages: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def track_placements(pages: DataFrame) -> DataFrame:
     )
 
 
-def merge_track_records(table: Table, placements: DataFrame, label: str) -> None:
+def merge_track_records(table: KeyedTable, placements: DataFrame, label: str) -> None:
     """Upsert the tracks of a batch of changed `track_placements` into the table, exactly once."""
     if _is_repeat(table, placements, label):
         return
@@ -72,9 +72,11 @@ def merge_track_records(table: Table, placements: DataFrame, label: str) -> None
         "peak.polled_at AS peak_at",
         "latest.polled_at AS latest_popularity_at",
     )
-    if table.exists():
-        records = records.unionByName(table.read())
-    merged = records.groupBy("track_uri").agg(
+    table.merge(records, _combined_records, label)
+
+
+def _combined_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("track_uri").agg(
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
         F.expr("sum(playlist_count) AS playlist_count"),
@@ -83,7 +85,6 @@ def merge_track_records(table: Table, placements: DataFrame, label: str) -> None
         F.expr("max_by(peak_at, struct(peak_popularity, -unix_micros(peak_at))) AS peak_at"),
         F.expr("max(latest_popularity_at) AS latest_popularity_at"),
     )
-    table.replace(merged, label)
 
 
 def _is_repeat(table: Table, batch: DataFrame, label: str) -> bool:
