@@ -8,9 +8,13 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import latest_genres, listed, read_rows, read_tracks, write_inputs
+from tests.samples import artist_lookups, at, frame, latest_genres, listed, read_rows, read_tracks, write_inputs
 from trackmart.learning import jobs
 from trackmart.learning.embeddings import related_artists
+from trackmart.learning.popularity import POPULARITY, TagModel
+from trackmart.learning.recommendations import shortlists, split_pairs
+from trackmart.sources.inputs import read_all_tracks
+from trackmart.sources.scratch import materialize
 
 
 def is_test(identifier: str | None) -> bool:
@@ -145,11 +149,39 @@ def test_recommendations_are_new_complete_and_good(spark, request, warehouse, so
 
     chart = sorted(audience, key=lambda track: (-audience[track], track))
     hits = sum(track in lists[curator] for curator, track in held_out.items())
-    baseline = sum(
-        track in islice((uri for uri in chart if uri not in owned[curator]), 20) for curator, track in held_out.items()
-    )
+    plain = {name: list(islice((uri for uri in chart if uri not in tracks), 20)) for name, tracks in owned.items()}
+    baseline = sum(track in plain[curator] for curator, track in held_out.items())
     assert hits >= least_gain * baseline
-    assert report_of(warehouse, "curator_recommendations").hit_rate == pytest.approx(hits / len(held_out))
+    report = report_of(warehouse, "curator_recommendations")
+    assert list(report) == pytest.approx([len(held_out), hits / len(held_out), baseline / len(held_out)])
+
+    baselines = shortlists(materialize(split_pairs(read_all_tracks(spark, data)))).where("is_baseline")
+    expected = [(name, place, uri) for name, uris in plain.items() for place, uri in enumerate(uris, 1)]
+    assert_rows(baselines.select("added_by", "place", "track_uri"), expected)
+
+
+def test_every_artist_of_a_curator_informs_their_list(spark, tmp_path):
+    def added(curator: str, artist: int, track: str, hour: int = 0) -> dict:
+        return {"added_by": curator, "artist_uri": str(artist), "track_uri": f"{track} {artist}", "added_at": at(hour)}
+
+    rows = [added("ann", artist, "known") for artist in range(20)] + [added("ann", 99, "held out", hour=1)]
+    rows += [added(f"fan {artist}", artist, "new") for artist in range(20)]
+    rows += [added(curator, artist, "hit") for curator in ("bo", "cy") for artist in range(50, 80)]
+    found = jobs.curator_recommendations(spark, write_inputs(tmp_path, live_tracks=rows)).where("added_by = 'ann'")
+    assert_rows(found.select("track_uri"), [(f"new {artist}",) for artist in range(20)])
+
+
+def test_a_track_has_the_tags_of_all_its_rows(spark):
+    rows = [{"artist_uri": "a, b", "artist_genres": "folk"}, {"artist_uri": "c,a", "artist_genres": "pop, "}]
+    profiles = TagModel(POPULARITY, "unused").profiles(frame(spark, "live_tracks", [row | {"track_uri": "t"} for row in rows]))
+    assert_rows(profiles.groupBy("kind").count(), [("lead", 2), ("artist", 3), ("genre", 2), ("explicit", 1)])
+
+
+def test_the_smallest_vote_counts(spark, tmp_path):
+    genres = {f"{n}x": [f"rare {n:02}"] for n in range(30)} | {"ax": ["common"], "bx": ["common"], "new": []}
+    rows = [{"added_by": "ann", "artist_uri": f"music:artist:{key}"} for key in genres if "common" not in genres[key]]
+    data = write_inputs(tmp_path, artist_details=artist_lookups(genres), live_tracks=rows)
+    assert_rows(jobs.genre_inference(spark, data), [("new", "unlabeled", "rare 00")])
 
 
 def test_embeddings_foresee_held_out_collaborations(spark, medium_data, tmp_path):

@@ -1,6 +1,5 @@
 """The generic operators against brute force."""
 
-from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations, groupby
 from random import Random
@@ -9,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.samples import at
 from trackmart.operators.batches import arrival_batches
 from trackmart.operators.components import connected_components
-from trackmart.operators.joins import latest_before, pick_from_log
+from trackmart.operators.joins import latest_before, pick_from_log, prefiltered
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.periods import value_periods
-from trackmart.operators.ranking import most_frequent, ranked_by_count
+from trackmart.operators.ranking import most_frequent, row_numbers
 from trackmart.operators.sets import equal_sets, similar_sets
 
 
@@ -100,17 +99,17 @@ def test_equal_sets(random_sets):
     assert_rows(equal_sets(members), [(n, len(sets[n]), min(m for m in sets if sets[m] == sets[n])) for n in sets])
 
 
-def test_ranked_by_count_numbers_each_group_without_gaps(spark):
-    random = Random(0)
-    rows = [(random.choice("ab"), n, random.randint(1, 5)) for n in range(200)]
-    ranked = ranked_by_count(spark.createDataFrame(rows, "key string, item int, n int"), ["key"], "n", "item", slices=4)
-    ranks = defaultdict(dict)
-    for key, rank, count in rows_of(ranked, "key", "rank", "n"):
-        ranks[key][rank] = count
-    assert sum(map(len, ranks.values())) == 200
-    assert set(rows_of(ranked, "key", "total")) == {(key, sum(counts.values())) for key, counts in ranks.items()}
-    for counts in ranks.values():
-        assert [counts[rank] for rank in range(1, len(counts) + 1)] == sorted(counts.values(), reverse=True)
+def test_row_numbers_continue_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(300).selectExpr("nullif(id % 7 DIV 3, 0) AS key", "id % 5 AS n", "id")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY n DESC, id)")
+    assert_rows(row_numbers(rows, ["key"], [F.desc("n"), "id"], "place"), expected)
+
+
+@pytest.mark.parametrize("max_ids, kept", [(2, [1, 3]), (1, range(5))])
+def test_prefiltering_keeps_every_wanted_row(spark, max_ids, kept):
+    assert_rows(prefiltered(spark.range(5), spark.range(1, 4, 2), "id", 2, max_ids), [(number,) for number in kept])
 
 
 def test_most_frequent_breaks_ties_by_the_smallest_value(spark):

@@ -13,9 +13,6 @@ from trackmart.operators.joins import splittable_join
 from trackmart.operators.rows import explode_pieces
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
-# A context votes only for genres that one in this many of its artists have; the rest is noise.
-VOTE_ONE_IN = 20
-
 RULE_MIN_ARTISTS = 3
 RULE_MIN_ONE_IN = 1_000
 RULE_MIN_CONFIDENCE = 0.5
@@ -47,7 +44,7 @@ def infer_genres(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     witnesses = splittable_join(appearances, training, ["artist_uri"])
     sizes = witnesses.groupBy(*context).agg(F.expr("count(*) + 1 AS size"))
     counts = witnesses.withColumn("genre", F.explode("genres")).groupBy(*context, "genre").count()
-    votes = splittable_join(counts, sizes, context).where(f"count * {VOTE_ONE_IN} >= size")
+    votes = splittable_join(counts, sizes, context)
     genre_sizes = training.selectExpr("explode(genres) AS genre").groupBy("genre").agg(F.expr("count(*) AS bearers"))
     tallies = (
         splittable_join(splittable_join(appearances, wanted, ["artist_uri"]), votes, context)

@@ -13,20 +13,20 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.catalog import MAX_POPULARITY, track_facts
+from trackmart.catalog import MAX_POPULARITY, identified, track_facts
 from trackmart.learning.evaluation import data_split
 from trackmart.operators.joins import splittable_join
 from trackmart.sources import folders
 
-_ARTISTS = "split(coalesce(max(artist_uri), max(artist_names)), ',')"
-# Each kind of tag, and its values as an aggregate over a track's rows.
+_ARTISTS = "split(coalesce(artist_uri, artist_names), ',')"
+# Each kind of tag, and its values in one row. A track has the tags of all its rows.
 _TAGS = {
     "lead": f"slice({_ARTISTS}, 1, 1)",
     "artist": _ARTISTS,
-    "genre": "split(max(artist_genres), ',')",
-    "album": "array(max(album_uri))",
-    "label": "array(max(label))",
-    "explicit": "array(coalesce(string(max(explicit)), 'unknown'))",
+    "genre": "split(artist_genres, ',')",
+    "album": "array(album_uri)",
+    "label": "array(label)",
+    "explicit": "array(coalesce(string(explicit), 'unknown'))",
 }
 # Each feature, as an aggregate over a track's tags.
 _FEATURES = [
@@ -62,10 +62,10 @@ class TagModel:
     path: str
 
     def profiles(self, tracks: DataFrame) -> DataFrame:
-        """One row per track with its tags. `outcome` is the target for training tracks, and else null."""
+        """One row per track and tag. `outcome` is the target for training tracks, and else null."""
+        facts = track_facts(tracks).select("track_uri", self.target.column, "release_year")
         return (
-            track_facts(tracks, *[F.expr(values).alias(kind) for kind, values in _TAGS.items()])
-            .drop("track_name")
+            splittable_join(_tags(tracks), facts, ["track_uri"])
             .withColumn("data_split", data_split("track_uri"))
             .withColumn("outcome", F.expr(f"IF(data_split = 'train', int({self.target.column}), NULL)"))
         )
@@ -73,8 +73,8 @@ class TagModel:
     def fit_tag_effects(self, profiles: DataFrame) -> None:
         """Save how the training tracks of each tag did."""
         training = profiles.where("outcome IS NOT NULL")
-        totals = _tagged(training).groupBy("tag").agg(F.expr("count(*) AS tracks"), F.expr("sum(outcome) AS total"))
-        mean = training.select(F.avg("outcome")).scalar()
+        totals = training.groupBy("tag").agg(F.expr("count(*) AS tracks"), F.expr("sum(outcome) AS total"))
+        mean = training.select("track_uri", "outcome").distinct().select(F.avg("outcome")).scalar()
         folders.write_parquet(totals.withColumn("mean", mean), f"{self.path}/tag_effects")
 
     def features(self, profiles: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ class TagModel:
         effects = profiles.sparkSession.read.parquet(f"{self.path}/tag_effects")
         features = ", ".join(f"coalesce({feature}, 0)" for feature in _FEATURES)
         return (
-            splittable_join(_tagged(profiles), effects, ["tag"], "left")
+            splittable_join(profiles, effects, ["tag"], "left")
             .withColumn("others", F.expr("tracks - int(outcome IS NOT NULL)"))
             .withColumn("effect", F.expr(f"(total - coalesce(outcome, 0) - others * mean) / (others + {PRIOR_TRACKS})"))
             .groupBy("track_uri", "data_split", self.target.column, "outcome")
@@ -144,11 +144,14 @@ def classifier_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(profiles: DataFrame) -> DataFrame:
-    """Each profile once per `tag`, a hash of its `kind` and value. Every track has at least one."""
+def _tags(tracks: DataFrame) -> DataFrame:
+    """Each track with every distinct `tag`, a hash of its `kind` and value. Every track has at least one."""
+    kinds = ", ".join(f"'{kind}', {values}" for kind, values in _TAGS.items())
     return (
-        profiles.unpivot([name for name in profiles.columns if name not in _TAGS], list(_TAGS), "kind", "values")
+        identified(tracks)
+        .selectExpr("track_uri", f"explode(map({kinds})) AS (kind, values)")
         .withColumn("value", F.explode("values"))
         .where("trim(value) != ''")
-        .withColumn("tag", F.expr("xxhash64(kind, trim(value))"))
+        .selectExpr("track_uri", "kind", "xxhash64(kind, trim(value)) AS tag")
+        .distinct()
     )

@@ -1,9 +1,9 @@
 """Track recommendations for curators.
 
 Curators return to the artists they like. Every lead artist has a *chart* of their tracks by number of
-curators. For a curator, a track of a favourite artist scores its share of that chart times the number of
-the artist's tracks that they added. The chart of the whole catalog fills the lists of curators with little
-history, and is the baseline to beat.
+curators. For a curator, a track of any of their artists scores its share of that chart times the square of
+the number of the artist's tracks that they added, so that occasional artists count little. The chart of the
+whole catalog fills the lists of curators with little history, and is the baseline to beat.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 from trackmart.catalog import CHART_LENGTH
 from trackmart.functions.lists import first_piece
 from trackmart.operators.joins import splittable_join
-from trackmart.operators.ranking import ranked_by_count, top_per_group
+from trackmart.operators.ranking import row_numbers, top_per_group
 from trackmart.schemas import ENTRY_KEY
 from trackmart.sources.scratch import materialize
 
-# A curator's taste is this many artists. Counting their occasional artists too lowers the hit rate.
-FAVOURITE_ARTISTS = 12
 MIN_TRACKS_TO_HOLD_OUT = 5
 
 _PAIR = ["added_by", "track_uri"]
@@ -56,7 +54,7 @@ def shortlists(pairs: DataFrame) -> DataFrame:
     unseen = (
         splittable_join(tastes, _charts(training).withColumn("band", _band(F.col("rank"))), ["chart", "band"])
         .where(F.col("rank") <= depth)
-        .selectExpr(*_PAIR, f"chart = {_CATALOG} AS is_baseline", "owned * curators / total AS score")
+        .selectExpr(*_PAIR, f"chart = {_CATALOG} AS is_baseline", "pow(owned, 2) * curators / total AS score")
         .join(training, _PAIR, "left_anti")
     )
     return top_per_group(unseen, ["added_by", "is_baseline"], [F.desc("score"), "track_uri"], CHART_LENGTH, "place")
@@ -85,14 +83,14 @@ def quality(pairs: DataFrame, lists: DataFrame, recommended: DataFrame) -> DataF
 
 def _charts(training: DataFrame) -> DataFrame:
     audiences = training.groupBy("track_uri").agg(F.expr("count(*) AS curators"), F.expr("min(chart) AS chart"))
-    return ranked_by_count(_also_in_catalog(materialize(audiences)), ["chart"], "curators", "track_uri")
+    entries = _also_in_catalog(materialize(audiences))
+    totals = entries.groupBy("chart").agg(F.sum("curators").alias("total"))
+    return splittable_join(row_numbers(entries, ["chart"], [F.desc("curators"), "track_uri"], "rank"), totals, ["chart"])
 
 
 def _tastes(training: DataFrame) -> DataFrame:
-    """How many tracks a curator has `owned` in the catalog's chart and in that of each favourite artist."""
-    owned = _also_in_catalog(training).groupBy("added_by", "chart").agg(F.count("*").alias("owned"))
-    order = [F.col("chart") != _CATALOG, F.desc("owned"), "chart"]
-    return top_per_group(owned, ["added_by"], order, 1 + FAVOURITE_ARTISTS, "place")
+    """How many tracks a curator has `owned` in the catalog's chart and in that of each of their artists."""
+    return _also_in_catalog(training).groupBy("added_by", "chart").agg(F.count("*").alias("owned"))
 
 
 def _band(rank: Column) -> Column:

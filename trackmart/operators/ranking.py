@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackmart.operators.joins import splittable_join
+from trackmart.sources.scratch import materialize
+
 
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, position: str
@@ -33,21 +36,14 @@ def most_frequent(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
     )
 
 
-def ranked_by_count(frame: DataFrame, keys: Sequence[str], count: str, item: str, slices: int = 1024) -> DataFrame:
-    """All rows with a `rank` from 1 within their group, by descending `count`; ties fall by a hash of `item`.
+def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], position: str) -> DataFrame:
+    """All rows, numbered from 1 within their group in the column `position`. Without keys there is one group.
 
-    The column `total` is the sum of the group's counts. Rows are numbered within slices of equal count and
-    hash. Only the slices' sizes meet in one task per group, and counts that sum to n take at most sqrt(2n)
-    different values.
+    The rows are stored in sorted ranges and numbered range by range. Only the ranges' sizes meet in one task.
     """
-    slice_key = [*keys, count, "_slice"]
-    sliced = frame.withColumn("_slice", F.pmod(F.xxhash64(item), slices))
-    group = Window.partitionBy(*keys)
-    before = F.sum("_rows").over(group.orderBy(F.desc(count), "_slice")) - F.col("_rows")
-    offsets = (
-        sliced.groupBy(*slice_key)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({"_before": before, "total": F.sum(F.col(count) * F.col("_rows")).over(group)})
-    )
-    numbered = sliced.withColumn("rank", F.row_number().over(Window.partitionBy(*slice_key).orderBy(item)))
-    return numbered.join(offsets, slice_key).selectExpr(*frame.columns, "_before + rank AS rank", "total")
+    ranged = materialize(frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    in_range = [*keys, "_range"]
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranged.groupBy(in_range).count().select(*in_range, before.alias("_before"))
+    numbered = ranged.withColumn(position, F.row_number().over(Window.partitionBy(in_range).orderBy(*order)))
+    return splittable_join(numbered, offsets, in_range).selectExpr(*frame.columns, f"_before + {position} AS {position}")
