@@ -70,3 +70,13 @@ def modularity(partners: dict[str, Counter], community: dict[str, str]) -> float
     volumes = Counter(own for own, _ in ends)
     inside = sum(own == other for own, other in ends)
     return inside / len(ends) - sum((volume / len(ends)) ** 2 for volume in volumes.values())
+
+
+def suggestions(partners: dict[str, Counter]) -> list[tuple]:
+    """Each artist's five best unlinked candidates with two or more common collaborators."""
+    found = []
+    for artist, own in partners.items():
+        strangers = (other for other in partners if other != artist and other not in own)
+        ranked = sorted((-len(own.keys() & partners[other].keys()), other) for other in strangers)
+        found += [(artist, place, other, -score) for place, (score, other) in enumerate(ranked[:5], 1) if score <= -2]
+    return found

@@ -1,13 +1,13 @@
 """The network jobs against brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
 
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import read_tracks, write_inputs
+from tests.samples import read_tracks, scratch_folders, tracks_of, write_inputs
 from trackmart.catalog import track_artists
 from trackmart.graph import jobs
 from trackmart.graph.communities import communities
@@ -16,6 +16,7 @@ from trackmart.graph.influence import influence
 from trackmart.graph.network import Network
 from trackmart.graph.suggestions import suggestions
 from trackmart.graph.triangles import triangles
+from trackmart.operators.pairs import tiled_join
 from trackmart.sources.inputs import read_all_tracks
 from trackmart.sources.scratch import materialize
 
@@ -30,8 +31,7 @@ def shaped_data(tmp_path_factory):
     lineups += [["fan 0", *(f"player {number}" for number in range(25))], ["fan 1", "link 0"]]
     lineups += [[f"link {number}", f"link {number + 1}"] for number in range(16)]
     lineups += [["Ann", "Bo"]] * 3 + [["Loner", "Loner", ""]]
-    rows = [{"track_uri": str(number), "artist_names": ", ".join(lineup)} for number, lineup in enumerate(lineups)]
-    rows.append({"artist_names": "Ann, Sun"})
+    rows = [*tracks_of(lineups), {"artist_names": "Ann, Sun"}]
     return write_inputs(tmp_path_factory.mktemp("shaped"), historic_tracks=rows * 2)
 
 
@@ -76,7 +76,7 @@ def test_a_huge_ensemble_is_never_paired(spark, tmp_path):
     rows = [{"track_uri": "anthem", "artist_names": name} for name in choir]
     data = write_inputs(tmp_path, historic_tracks=[*rows, {"track_uri": "duet", "artist_names": f"Ann, {choir[7]}"}])
     assert dict(rows_of(jobs.collab_distance(spark, data).groupBy("distance").count())) == {0: 1, 1: 30_000}
-    assert rows_of(jobs.collab_communities(spark, data).select("community_size").distinct()) == [(30_001,)]
+    assert rows_of(jobs.collab_communities(spark, data).select("community_size").distinct()) == [(2,), (29_999,)]
     counts = rows_of(jobs.collab_triangles(spark, data).groupBy("triangles").count())
     assert counts == [(0, 1), (29_999 * 29_998 // 2, 30_000)]
 
@@ -98,20 +98,34 @@ def test_communities_are_connected_and_named_after_their_smallest_member(spark,
     assert sorted(found) == sorted(brute_force.components(inner_links))
 
 
-def test_communities_are_strong_and_independent_of_partitioning(spark, large_data):
+def test_communities_are_strong_final_and_independent_of_partitioning(spark, large_data):
+    scratch = scratch_folders(spark)
     found = jobs.collab_communities(spark, large_data)
-    grouping = dict(rows_of(found, "artist_name", "community"))
-    assert brute_force.modularity(brute_force.network(read_tracks(large_data)), grouping) > 0.7
-    assert_rows(communities(Network(credits_of(spark, large_data).repartition(5))), found)
+    assert len(scratch_folders(spark) - scratch) <= 4
+    partners, grouping = brute_force.network(read_tracks(large_data)), dict(rows_of(found, "artist_name", "community"))
+    assert brute_force.modularity(partners, grouping) > 0.7
+    ends = Counter((grouping[artist], grouping[partner]) for artist in partners for partner in partners[artist])
+    volumes = Counter(own for own, _ in ends.elements())
+    link_ends = ends.total()
+    assert all(count * link_ends <= volumes[a] * volumes[b] for (a, b), count in ends.items() if a != b)
+    assert_rows(communities(credits_of(spark, large_data).repartition(5)), found)
+
+
+@pytest.mark.parametrize("size", [200, 201, 2000])
+def test_line_ups_that_share_one_star_are_separate_communities(spark, tmp_path, size):
+    lineups = [["A star", *(f"band {band} seat {seat}" for seat in range(size - 1))] for band in range(6)]
+    found = jobs.collab_communities(spark, write_inputs(tmp_path, historic_tracks=tracks_of(lineups)))
+    assert_rows(found.groupBy("community").count().select("count"), [(size,)] + [(size - 1,)] * 5)
 
 
 def test_triangles_around_stars(spark, shaped_data):
     assert_matches_sql(jobs.collab_triangles(spark, shaped_data), "collab_triangles", shaped_data)
 
 
-@pytest.mark.parametrize("star_degree", [0, 3, 5, 30])
-def test_suggestions_do_not_depend_on_who_counts_as_a_star(spark, shaped_data, star_degree):
-    assert_matches_sql(suggestions(credits_of(spark, shaped_data), star_degree), "collab_suggestions", shaped_data)
+@pytest.mark.parametrize("sizes", [(0, 32, 8), (3, 4, 8), (5, 32, 2), (30, 1, 0)])
+def test_suggestions_do_not_depend_on_who_counts_as_a_star(spark, shaped_data, sizes):
+    expected = brute_force.suggestions(brute_force.network(read_tracks(shaped_data)))
+    assert_rows(suggestions(credits_of(spark, shaped_data), *sizes), expected)
 
 
 def test_suggestions_across_overlapping_ensembles(spark, tmp_path):
@@ -119,6 +133,26 @@ def test_suggestions_across_overlapping_ensembles(spark, tmp_path):
     names = [f"artist {number}" for number in range(70)]
     lineups = [names[:20], names[14:30], names[27:45], names[10:18], names[40:52]]
     lineups += [random.sample(names, 2) for _ in range(90)]
-    rows = [{"track_uri": str(number), "artist_names": ", ".join(lineup)} for number, lineup in enumerate(lineups)]
-    data = write_inputs(tmp_path, historic_tracks=rows)
-    assert_matches_sql(suggestions(credits_of(spark, data), star_degree=4), "collab_suggestions", data)
+    data = write_inputs(tmp_path, historic_tracks=tracks_of(lineups))
+    assert_matches_sql(suggestions(credits_of(spark, data), star_degree=3, ensemble_size=5), "collab_suggestions", data)
+
+
+def test_suggestions_pair_neither_a_long_line_up_nor_the_fans_of_two_stars(spark, tmp_path, monkeypatch):
+    def pairs_formed(size: int) -> int:
+        random, counts = Random(0), []
+
+        def counted(*arguments):
+            pairs = tiled_join(*arguments)
+            counts.append(pairs.count())
+            return pairs
+
+        lineups = [[f"voice {number}" for number in range(size)], ["voice 0", "fan 0"], ["voice 1", "fan 0"]]
+        for number in range(size):
+            lineups += [[f"fan {number}", star] for star in ["Sun", "Moon", *random.sample("abcdefghijkl", 4)]]
+        data = write_inputs(tmp_path / str(size), historic_tracks=tracks_of(lineups))
+        monkeypatch.setattr("trackmart.graph.suggestions.tiled_join", counted)
+        found = suggestions(credits_of(spark, data), star_degree=20)
+        assert_rows(found, brute_force.suggestions(brute_force.network(read_tracks(data))))
+        return sum(counts)
+
+    assert pairs_formed(502) < 2.1 * pairs_formed(251)

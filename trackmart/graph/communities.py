@@ -1,9 +1,10 @@
-"""Scenes in the collaboration network, by merging groups for as long as modularity rises.
+"""Scenes in the collaboration network, by merging groups until no merger raises modularity.
 
-Every artist starts as a group. In each pass all groups choose at once the neighbour whose merger would
-add most modularity, and the network is contracted, so later passes are far smaller. Groups merge only
-along links and therefore stay connected. Gains are whole numbers and ties fall by a hash of the names,
-which makes the result independent of partitioning.
+Artists with exactly the same shared tracks start as one group, whose true numbers of links follow from the
+groups' sizes. In each pass all groups choose at once the neighbour whose merger would add most modularity,
+and the network is contracted, so later passes are far smaller. Groups merge only along links and therefore
+stay connected. Gains are whole numbers and ties fall by a hash of the names, which makes the result
+independent of partitioning.
 """
 
 import logging
@@ -11,49 +12,47 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import Network
-from trackmart.operators.components import star_edges
+from trackmart.catalog import lineup_sizes
+from trackmart.graph.network import section_meetings, section_members
 from trackmart.operators.joins import splittable_join
-from trackmart.sources.scratch import materialize, materialize_and_measure
+from trackmart.session import run_together
+from trackmart.sources.scratch import materialize, materialize_and_measure, release
 
 log = logging.getLogger(__name__)
 
 
-def communities(network: Network, min_improvement: float = 0.02) -> DataFrame:
-    """Each linked artist's `community`, named after its smallest member, and the `community_size`.
-
-    Merging stops after a pass that raises modularity by less than `min_improvement` of its value. A pass
-    that does not raise it at all is undone.
-    """
-    graph, size = materialize_and_measure(_weighted_links(network), link_ends=F.expr("coalesce(sum(weight), 0)"))
-    groups, modularity = _choices(graph, size["link_ends"])
-    members = groups.selectExpr("artist AS artist_name", "artist")
+def communities(credits: DataFrame) -> DataFrame:
+    """Each linked artist's `community`, named after its smallest member, and the `community_size`."""
+    seats = materialize(splittable_join(credits, lineup_sizes(credits).where("lineup_size > 1"), ["track_uri"]))
+    members = materialize(section_members(seats))
+    graph, size = materialize_and_measure(_weighted_links(seats, members), link_ends=F.expr("coalesce(sum(weight), 0)"))
+    release(seats)
     while True:
-        mergers = _mergers(groups)
-        graph = materialize(_contracted(graph, mergers))
-        groups, new_modularity = _choices(graph, size["link_ends"])
-        improvement = new_modularity - modularity
-        if improvement > 0:
-            members, modularity = _merged(members, mergers, "artist"), new_modularity
-        if improvement <= min_improvement * abs(modularity):
+        groups, totals = materialize_and_measure(
+            _choices(graph, size["link_ends"]),
+            willing=F.count("best"),
+            surplus=F.expr(f"sum(CAST(inside AS decimal(18)) * {size['link_ends']} - volume * volume)"),
+        )
+        if not totals["willing"]:
             break
-    log.info("Found communities with modularity %.4f", modularity)
+        graph, members = _after_mergers(graph, members, materialize(_mergers(groups), replacing=groups))
+    release(graph, groups)
+    log.info("Found communities with modularity %.4f", (totals["surplus"] or 0) / max(size["link_ends"], 1) ** 2)
 
-    members = materialize(members)
-    names = members.groupBy("artist").agg(F.expr("min(artist_name) AS community"), F.expr("count(*) AS community_size"))
-    return splittable_join(members, names, ["artist"]).drop("artist")
+    names = members.groupBy("section").agg(F.expr("min(artist) AS community"), F.expr("count(*) AS community_size"))
+    return splittable_join(members, names, ["section"]).drop("section").withColumnRenamed("artist", "artist_name")
 
 
-def _weighted_links(network: Network) -> DataFrame:
-    """The links, with those of each ensemble's smallest member standing in for all of the ensemble's."""
-    spokes = star_edges(network.seats, ["track_uri"], "artist_name").distinct()
-    weights = spokes.groupBy("low").agg(F.expr("(count(*) + 1) DIV 2 AS weight"))
-    stand_ins = splittable_join(spokes, weights, ["low"]).selectExpr("stack(2, high, low, low, high)", "weight")
-    return network.links.selectExpr("artist", "partner", "1L AS weight").union(stand_ins)
+def _weighted_links(seats: DataFrame, members: DataFrame) -> DataFrame:
+    """The link ends (`weight`) from each group, known by an `artist`, to each `partner` group and to itself."""
+    sizes = members.groupBy("section").agg(F.count("*").alias("own_size"))
+    return splittable_join(section_meetings(seats, members), sizes, ["section"]).selectExpr(
+        "section AS artist", "other AS partner", "own_size * (size - int(other = section)) AS weight"
+    )
 
 
-def _choices(graph: DataFrame, link_ends: int) -> tuple[DataFrame, float]:
-    """Each group's `best` merger, if any has a gain, and the modularity of the grouping as it stands."""
+def _choices(graph: DataFrame, link_ends: int) -> DataFrame:
+    """Each group's `volume` of link ends, those that stay `inside`, and its `best` merger if any has a gain."""
     volumes = graph.groupBy("artist").agg(F.expr("CAST(sum(weight) AS decimal(18)) AS volume"))
     with_own = splittable_join(graph, volumes, ["artist"])
     offers = splittable_join(with_own, volumes.toDF("partner", "partner_volume"), ["partner"]).selectExpr(
@@ -61,34 +60,42 @@ def _choices(graph: DataFrame, link_ends: int) -> tuple[DataFrame, float]:
         f"CAST(weight AS decimal(18)) * {link_ends} - volume * partner_volume AS gain",
         "xxhash64(least(artist, partner), greatest(artist, partner)) AS lot",
     )
-    offers = offers.withColumn("offer", F.struct("gain", "lot", "partner", "partner_volume"))
-    groups, totals = materialize_and_measure(
-        offers.groupBy("artist", "volume").agg(
-            F.expr("sum(IF(artist = partner, weight, 0)) AS inside"),
-            F.expr("max(offer) FILTER (WHERE artist != partner AND gain > 0) AS best"),
-        ),
-        inside=F.sum("inside"),
-        expected=F.expr("sum(volume * volume)"),
+    return offers.groupBy("artist", "volume").agg(
+        F.expr("sum(IF(artist = partner, weight, 0)) AS inside"),
+        F.expr("max(struct(gain, lot, partner, partner_volume)) FILTER (WHERE artist != partner AND gain > 0) AS best"),
     )
-    if not link_ends:
-        return groups, 0.0
-    return groups, (totals["inside"] * link_ends - int(totals["expected"])) / link_ends**2
 
 
 def _mergers(groups: DataFrame) -> DataFrame:
-    """The choices that are carried out: those for a larger group that itself stays where it is."""
+    """The choices that are carried out, as `joiner` and `host`: for a larger group that itself stays where it is.
+
+    Two joiners of one host cost at most the product of their volumes. The best applicant is always taken, and
+    another only if its gain covers its share of such costs, so every pass raises modularity.
+    """
     upward = groups.where(
         "best.partner_volume > volume OR (best.partner_volume = volume AND best.partner > artist)"
-    ).selectExpr("artist AS joiner", "best.partner AS host")
-    return splittable_join(upward, upward.selectExpr("joiner AS host"), ["host"], "left_anti")
-
+    ).selectExpr("artist AS joiner", "best.partner AS host", "best.gain", "volume")
+    applicants = splittable_join(upward, upward.selectExpr("joiner AS host"), ["host"], "left_anti")
+    queues = upward.groupBy("host").agg(
+        F.expr("max(struct(gain, joiner, volume)) AS first"), F.expr("CAST(sum(volume) AS decimal(18)) AS waiting")
+    )
+    return (
+        splittable_join(applicants, queues, ["host"])
+        .where("joiner = first.joiner OR gain + gain > volume * (waiting + first.volume - volume)")
+        .select("joiner", "host")
+    )
 
-def _merged(frame: DataFrame, mergers: DataFrame, group: str) -> DataFrame:
-    """The frame with each joiner in the column `group` replaced by its host."""
-    hosted = splittable_join(frame, mergers.toDF(group, "host"), [group], "left")
-    return hosted.withColumn(group, F.coalesce("host", group)).drop("host")
 
+def _after_mergers(graph: DataFrame, members: DataFrame, mergers: DataFrame) -> list[DataFrame]:
+    def merged(frame: DataFrame, group: str) -> DataFrame:
+        hosted = splittable_join(frame, mergers.toDF(group, "host"), [group], "left")
+        return hosted.withColumn(group, F.coalesce("host", group)).drop("host")
 
-def _contracted(graph: DataFrame, mergers: DataFrame) -> DataFrame:
-    renamed = _merged(_merged(graph, mergers, "artist"), mergers, "partner")
-    return renamed.groupBy("artist", "partner").agg(F.expr("sum(weight) AS weight"))
+    contracted = merged(merged(graph, "artist"), "partner").groupBy("artist", "partner").agg(F.sum("weight").alias("weight"))
+    stored = run_together(
+        graph.sparkSession,
+        lambda: materialize(contracted, replacing=graph),
+        lambda: materialize(merged(members, "section"), replacing=members),
+    )
+    release(mergers)
+    return stored

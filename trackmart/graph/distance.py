@@ -1,7 +1,7 @@
 """Degrees of separation from the best-connected artist, by breadth-first search.
 
-The search moves between *nodes*, which are the artists and the ensembles. Entering an ensemble counts as
-one link and leaving it as none, which gives the same distances as all the links among its members would.
+Each step joins only the newest layer, the *frontier*, whose stored size lets Spark broadcast it while it is
+small. Links run both ways, so whoever the frontier reaches is new unless they are in one of the last two layers.
 """
 
 from pyspark.sql import DataFrame
@@ -9,51 +9,40 @@ from pyspark.sql import functions as F
 
 from trackmart.graph.network import Network
 from trackmart.operators.joins import splittable_join
-from trackmart.sources.scratch import materialize, materialize_and_measure
+from trackmart.operators.rows import union_all
+from trackmart.sources.scratch import materialize, materialize_and_measure, release
 
-STEPS_PER_WRITE = 5
+# Finished layers are stored as one once there are this many, so that a long chain keeps the plan small.
+MAX_LAYERS = 12
 
 
 def distances_from_hub(network: Network) -> DataFrame:
     """Each artist's `distance` from the hub, null if unreachable, and the smallest name one step nearer.
 
-    The search goes on until a step improves no route, however long the chains are.
+    The search goes on until a step reaches nobody new, however long the chains are.
     """
     contenders = network.degrees().union(network.artists.selectExpr("artist_name", "0"))
     hub = contenders.orderBy(F.desc("degree"), "artist").limit(1)
-    reached = hub.selectExpr("artist AS node", "0 AS distance", "string(NULL) AS via_artist", "true AS is_fresh")
-    moves = materialize(_moves(network))
-    frontier = {"nodes": 1}
-    while frontier["nodes"]:
-        for _ in range(STEPS_PER_WRITE):
-            reached = _step(reached, moves)
-        reached, frontier = materialize_and_measure(reached, nodes=F.count_if("is_fresh"))
-    routes = reached.selectExpr("node AS artist_name", "distance", "via_artist")
-    return network.artists.join(routes, "artist_name", "left")
-
-
-def _moves(network: Network) -> DataFrame:
-    """The moves from a `node` to a `target`, and whether they count as a link.
-
-    Every node can also stay where it is, so that a step keeps what was reached and reads its input once.
-    No artist's name holds a comma, so one marks the ensembles.
-    """
-    seats = network.seats.selectExpr("artist_name", "concat(',', track_uri) AS ensemble")
-    nodes = network.artists.union(seats.select("ensemble").distinct())
-    return (
-        network.links.selectExpr("artist AS node", "partner AS target", "true AS is_link")
-        .union(seats.selectExpr("stack(2, artist_name, ensemble, true, ensemble, artist_name, false)"))
-        .union(nodes.selectExpr("artist_name", "artist_name", "false"))
-    )
-
-
-def _step(reached: DataFrame, moves: DataFrame) -> DataFrame:
-    """Offer the routes that the last step found to their neighbours, who each keep the best."""
-    route = "struct(distance + int(is_link) AS distance, IF(is_link, node, via_artist) AS via_artist)"
-    return (
-        splittable_join(moves, reached, ["node"])
-        .where("is_fresh OR target = node")
-        .groupBy("target")
-        .agg(F.expr(f"min(struct({route} AS route, target != node AS is_fresh)) AS best"))
-        .selectExpr("target AS node", "best.route.*", "best.is_fresh")
-    )
+    layer = hub.selectExpr("artist AS artist_name", "0 AS distance", "string(NULL) AS via_artist")
+    layers: list[DataFrame] = []
+    while True:
+        frontier, found = materialize_and_measure(layer, artists=F.count("*"))
+        layers.append(frontier)
+        if not found["artists"]:
+            return network.artists.join(union_all(layers), "artist_name", "left")
+        if len(finished := layers[:-2]) >= MAX_LAYERS:
+            layers[:-2] = [materialize(union_all(finished))]
+            release(*finished)
+        layer = _reached_from(frontier, network).join(union_all(layers[-2:]), "artist_name", "left_anti")
+
+
+def _reached_from(frontier: DataFrame, network: Network) -> DataFrame:
+    """Everyone linked to the frontier, by its smallest name. An ensemble passes on that of its members."""
+    sources = frontier.selectExpr("artist_name AS via_artist", "distance + 1 AS distance")
+    links = network.links.selectExpr("artist AS via_artist", "partner AS artist_name")
+    offers = splittable_join(links, sources, ["via_artist"])
+    if network.has_ensembles:
+        entries = splittable_join(network.seats.selectExpr("track_uri", "artist_name AS via_artist"), sources, ["via_artist"])
+        entered = entries.groupBy("track_uri", "distance").agg(F.min("via_artist").alias("via_artist"))
+        offers = offers.unionByName(splittable_join(network.seats, entered, ["track_uri"]).select(offers.columns))
+    return offers.groupBy("artist_name", "distance").agg(F.min("via_artist").alias("via_artist"))

@@ -36,9 +36,12 @@ def influence(network: Network, tolerance: float = 0.001) -> DataFrame:
     momenta = _chebyshev_momenta()
     error = float("inf")
     while error > tolerance * BASE:
+        last = scores
         for _ in range(POOLED_STEPS_PER_WRITE if network.has_ensembles else STEPS_PER_WRITE):
             scores = _step(scores, flows, seats, next(momenta))
-        scores, worst = materialize_and_measure(scores, error=F.expr("coalesce(max(abs(influence - last_score)), 0)"))
+        scores, worst = materialize_and_measure(
+            scores, replacing=last, error=F.expr("coalesce(max(abs(influence - last_score)), 0)")
+        )
         error = worst["error"]
 
     return (

@@ -27,12 +27,8 @@ class Sections:
     """
 
     def __init__(self, seats: DataFrame, links: DataFrame):
-        alike = equal_sets(seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
-        self.members = materialize(alike.selectExpr("set_id AS artist", "original AS section"))
-        sizes = self.members.groupBy("section").agg(F.count("*").alias("size"))
-        section_seats = splittable_join(seats.selectExpr("track_uri", "artist_name AS section"), sizes, ["section"])
-        pairs = tiled_join(section_seats.drop("size"), section_seats.toDF("track_uri", "other", "size"), ["track_uri"])
-        self.meetings = materialize(pairs.select("section", "other", "size").distinct())
+        self.members = materialize(section_members(seats))
+        self.meetings = materialize(section_meetings(seats, self.members))
         self.outside_links = materialize(self.apart(links))
 
     def apart(self, pairs: DataFrame) -> DataFrame:
@@ -73,7 +69,8 @@ class Network:
             ensembles = ensembles.limit(0)
         small = splittable_join(credits, ensembles, ["track_uri"], "left_anti")
         self.artists = artists(credits)
-        self.seats = splittable_join(credits, ensembles, ["track_uri"])
+        seats = splittable_join(credits, ensembles, ["track_uri"])
+        self.seats = materialize(seats) if self.has_ensembles else seats
         self.links = materialize(
             small.selectExpr("track_uri", "artist_name AS artist")
             .join(small.selectExpr("track_uri", "artist_name AS partner"), "track_uri")
@@ -95,6 +92,20 @@ class Network:
         return parts.groupBy("artist").agg(F.sum("degree").alias("degree"))
 
 
+def section_members(seats: DataFrame) -> DataFrame:
+    """Each `artist` of some credits with their `section`: the smallest name among those with the same tracks."""
+    alike = equal_sets(seats.selectExpr("artist_name AS set_id", "track_uri AS item"))
+    return alike.selectExpr("set_id AS artist", "original AS section")
+
+
+def section_meetings(seats: DataFrame, members: DataFrame) -> DataFrame:
+    """Every `section` with each `other` that shares a track with it, itself included, and the other's `size`."""
+    sizes = members.groupBy("section").agg(F.count("*").alias("size"))
+    seated = materialize(splittable_join(seats.selectExpr("track_uri", "artist_name AS section"), sizes, ["section"]))
+    pairs = tiled_join(seated.drop("size"), seated.toDF("track_uri", "other", "size"), ["track_uri"])
+    return pairs.select("section", "other", "size").distinct()
+
+
 def artists(credits: DataFrame) -> DataFrame:
     """Every `artist_name`, linked or not."""
     return credits.select("artist_name").distinct()

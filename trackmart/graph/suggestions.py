@@ -1,131 +1,162 @@
 """New partners for each artist, ranked by exact numbers of common collaborators.
 
-Walking all paths of two links would pair up everyone who ever worked with a star. Artists are therefore
-divided by degree into stars and regulars, and a pair is found in one of three ways:
-
-1. A pair that includes a star is found by walking from that star, which passes each link at most once.
-   The members of ensembles are all stars, and walks through their fellows are counted section by section.
-2. Regulars with a common regular are found by walking through regulars only, who have few partners.
-3. Regulars with nothing but stars in common score by their sets of stars alone. All artists with the same
-   set would rank the others alike, so one short ranking per set serves them all.
+Walking all paths of two links would pair up everyone who ever worked with a star or sat in a large line-up.
+So only *regular* collaborators, who have few partners, are walked through. Stars and the sections of
+ensembles are *hubs*, and what two artists have in common there follows from their *ties* to hubs.
+
+Artists with the same ties have one *profile* and would rank the others alike, so one short ranking serves
+them all. Profiles of a few stars do not even meet each other: they draw on one ranking per subset of stars.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.graph.network import Network, Sections, with_degrees
+from trackmart.graph.network import Network, Sections, degrees
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.ranking import top_per_group
 from trackmart.operators.rows import union_all
-from trackmart.sources.scratch import materialize, materialize_and_measure
+from trackmart.operators.sets import equal_sets
+from trackmart.sources.scratch import materialize
 
 SUGGESTIONS = 5
 MIN_COMMON = 2
 STAR_DEGREE = 500
-
-
-def suggestions(credits: DataFrame, star_degree: int = STAR_DEGREE) -> DataFrame:
-    """Each artist's best unlinked candidates. `star_degree` changes the cost only, never the result."""
-    network = Network(credits, ensemble_size=star_degree + 1)
-    plain_links = network.sections.outside_links if network.has_ensembles else network.links
-    links, found = materialize_and_measure(
-        with_degrees(plain_links, network.degrees()).selectExpr(
-            "artist",
-            "partner",
-            "degree",
-            f"degree > {star_degree} AS is_star",
-            f"partner_degree > {star_degree} AS partner_is_star",
-        ),
-        stars=F.expr("any(is_star)"),
-    )
-    # Only regulars get a list of their stars, so it holds at most `star_degree` names.
-    fans = (
-        links.where("partner_is_star AND NOT is_star")
-        .groupBy("artist", "degree")
-        .agg(F.sort_array(F.collect_list("partner")).alias("stars"))
-    )
-    counts = [_through_regulars(links, fans)]
-    if found["stars"] or network.has_ensembles:
-        counts += [_from_stars(links, network), _through_stars_only(fans, star_degree)]
+# Walks within a line-up grow with the cube of its size, so ensembles begin earlier here than elsewhere.
+WALKED_LINEUP = 32
+SUBSET_STARS = 8
+
+_PAIR = ["artist", "partner"]
+# Two ties to a hub share the smaller one if either is to all of it. Two partial ones meet in the walks instead.
+_OVERLAPS = "is_whole OR partner_is_whole"
+_OVERLAP = "least(weight, partner_weight) AS common"
+
+
+def suggestions(
+    credits: DataFrame,
+    star_degree: int = STAR_DEGREE,
+    ensemble_size: int = WALKED_LINEUP,
+    subset_stars: int = SUBSET_STARS,
+) -> DataFrame:
+    """Each artist's best unlinked candidates. The three sizes change the cost only, never the result."""
+    sections = Network(credits, ensemble_size).sections
+    links = sections.outside_links
+    partner_counts = materialize(degrees(links))
+    stars = partner_counts.where(F.col("degree") > star_degree).select("artist")
+    ties = materialize(_ties(sections, stars))
+
+    # Every source gives a lower bound, and the true count for any pair that can make a list.
+    star_ties = splittable_join(ties, stars, ["artist"], "left_semi")
+    counts = [
+        _through_regulars(splittable_join(links, stars, ["artist"], "left_anti"), ties),
+        _through_hubs(star_ties, ties),
+        _by_profile(ties, sections, partner_counts, star_degree, subset_stars),
+    ]
     candidates = (
         union_all(counts)
-        .where(f"common >= {MIN_COMMON} AND artist != candidate")
-        .groupBy("artist", "candidate")
+        .where(f"common >= {MIN_COMMON} AND artist != partner")
+        .groupBy(_PAIR)
         .agg(F.max("common").alias("common"))
     )
-    linked = links.selectExpr("artist", "partner AS candidate")
-    unlinked = splittable_join(candidates, linked, ["artist", "candidate"], "left_anti")
-    best = top_per_group(unlinked, ["artist"], [F.desc("common"), "candidate"], SUGGESTIONS, "match_position")
+    unlinked = sections.apart(splittable_join(candidates, links.select(_PAIR), _PAIR, "left_anti"))
+    best = top_per_group(unlinked, ["artist"], [F.desc("common"), "partner"], SUGGESTIONS, "match_position")
     return best.selectExpr(
-        "artist AS artist_name", "match_position", "candidate AS suggested_artist", "common AS common_collaborators"
+        "artist AS artist_name", "match_position", "partner AS suggested_artist", "common AS common_collaborators"
     )
 
 
-def _from_stars(links: DataFrame, network: Network) -> DataFrame:
-    first = links.where("is_star").selectExpr("artist", "partner AS middle")
-    second = links.selectExpr("artist AS middle", "partner")
-    walks = tiled_join(second, first, ["middle"]).selectExpr("artist", "partner", "1L AS walks")
-    if network.has_ensembles:
-        walks = network.sections.apart(walks).select(walks.columns).union(_through_fellows(network.sections))
-    counts = walks.groupBy("artist", "partner").agg(F.sum("walks").alias("common"))
-    return counts.selectExpr("stack(2, artist, partner, partner, artist) AS (artist, candidate)", "common")
-
-
-def _through_fellows(sections: Sections) -> DataFrame:
-    """The walks with a step inside an ensemble between artists who share none, in both directions."""
-    meetings = sections.meetings
-    between_sections = (
-        tiled_join(meetings.toDF("section", "via", "size"), meetings.selectExpr("section AS via", "other"), ["via"])
-        .where("section < other")
-        .groupBy("section", "other")
-        .agg(F.sum("size").alias("reach"))
-    )
-    reach = sections.reach().unionByName(splittable_join(sections.members, between_sections, ["section"]))
-    strangers = splittable_join(reach, meetings, ["section", "other"], "left_anti")
-    pairs = tiled_join(sections.members.toDF("partner", "other"), strangers, ["other"])
-    return pairs.selectExpr("stack(2, artist, partner, partner, artist) AS (artist, partner)", "reach AS walks")
+def _ties(sections: Sections, stars: DataFrame) -> DataFrame:
+    """How many collaborators (`weight`) an `artist` has in a `hub`, and whether that `is_whole` by their own seats.
 
-
-def _through_regulars(links: DataFrame, fans: DataFrame) -> DataFrame:
-    regular = links.where("NOT is_star AND NOT partner_is_star")
-    first = regular.selectExpr("partner AS artist", "artist AS middle")
-    second = regular.selectExpr("artist AS middle", "partner AS candidate")
+    A star is a hub of one. No artist's name holds a comma, so one marks the sections.
+    """
+    links = sections.outside_links
+    to_stars = splittable_join(links, stars.toDF("partner"), ["partner"], "left_semi")
+    to_fellows = splittable_join(sections.members, sections.meetings, ["section"])
+    to_members = links.where("other IS NOT NULL").groupBy("artist", "other").count()
     return (
-        first.join(second, "middle")
-        .groupBy("artist", "candidate")
-        .count()
-        .join(fans.select("artist", "stars"), "artist", "left")
-        .join(fans.selectExpr("artist AS candidate", "stars AS their_stars"), "candidate", "left")
-        .withColumn("common_stars", F.array_size(F.array_intersect("stars", "their_stars")))
-        .selectExpr("artist", "candidate", "count + coalesce(common_stars, 0) AS common")
+        to_stars.selectExpr("artist", "partner AS hub", "1L AS weight", "true AS is_whole")
+        .union(to_fellows.selectExpr("artist", "concat(',', other)", "size", "true"))
+        .union(to_members.selectExpr("artist", "concat(',', other)", "count", "false"))
     )
 
 
-def _through_stars_only(fans: DataFrame, star_degree: int) -> DataFrame:
-    """Common stars of each regular and those regulars that could make their list on stars alone.
+def _of_partner(ties: DataFrame) -> DataFrame:
+    return ties.toDF("partner", "hub", "partner_weight", "partner_is_whole")
+
+
+def _through_hubs(own_ties: DataFrame, ties: DataFrame) -> DataFrame:
+    """What the artists of `own_ties` have in `common` at hubs with each `partner` among those of `ties`."""
+    shared = tiled_join(_of_partner(ties), own_ties, ["hub"]).where(_OVERLAPS).selectExpr(*_PAIR, _OVERLAP)
+    return shared.groupBy(_PAIR).agg(F.sum("common").alias("common"))
+
 
-    An artist must pass over only themselves and their partners. Their list is thus drawn from the first
-    `degree + 1 + SUGGESTIONS` places of the ranking, and no later place can matter.
+def _through_regulars(links_of_regulars: DataFrame, ties: DataFrame) -> DataFrame:
+    """The full counts of the pairs that have a regular in common."""
+    spokes = links_of_regulars.selectExpr("artist AS middle", "partner")
+    wedges = tiled_join(spokes.toDF("middle", "artist"), spokes, ["middle"]).where("artist < partner")
+    walks = materialize(wedges.groupBy(_PAIR).agg(F.count("*").alias("common")))
+    at_hubs = splittable_join(splittable_join(walks, ties, ["artist"]), _of_partner(ties), ["partner", "hub"])
+    parts = walks.union(at_hubs.where(_OVERLAPS).selectExpr(*_PAIR, _OVERLAP))
+    return _both_ways(parts.groupBy(_PAIR).agg(F.sum("common").alias("common")))
+
+
+def _by_profile(
+    ties: DataFrame, sections: Sections, partner_counts: DataFrame, star_degree: int, subset_stars: int
+) -> DataFrame:
+    """What each regular has in common at hubs with those who could make their list on hubs alone.
+
+    Candidates come from *pools*, each either a profile or all who have some subset of stars. An artist must
+    pass over only themselves and their partners, so no place beyond these and the list's length can matter.
     """
-    depth = star_degree + 1 + SUGGESTIONS
-    fans = materialize(fans.where(f"size(stars) >= {MIN_COMMON}"))
-    star_pairs = (
-        fans.select("stars")
-        .distinct()
-        .withColumn("first", F.explode("stars"))
-        .withColumn("second", F.explode("stars"))
-        .where("first < second")
+    deepest = star_degree + 1 + SUGGESTIONS
+    alike = equal_sets(ties.selectExpr("artist AS set_id", "concat_ws(',', weight, is_whole, hub) AS item"))
+    members = materialize(
+        splittable_join(alike.withColumnRenamed("set_id", "artist"), partner_counts, ["artist"], "left").selectExpr(
+            "artist", "original AS profile", f"coalesce(degree, 0) + {1 + SUGGESTIONS} AS depth"
+        )
+    )
+    profile_ties = materialize(splittable_join(ties, members.where("artist = profile"), ["artist"], "left_semi"))
+    plain, subsets = _star_subsets(profile_ties, subset_stars)
+    other_ties = splittable_join(profile_ties, plain, ["artist"], "left_anti")
+    overlaps = _both_ways(sections.apart(_through_hubs(other_ties, profile_ties)))
+
+    offers = subsets.union(overlaps).where(F.col("common") >= MIN_COMMON)
+    pools = subsets.drop("common").union(members.where("artist = profile").select("profile", "artist"))
+    first_members = top_per_group(members, ["profile"], ["artist"], deepest, "place").selectExpr("profile", "artist AS partner")
+    pooled = top_per_group(splittable_join(first_members, pools, ["profile"]), ["pool"], ["partner"], deepest, "place")
+
+    regulars = members.where(F.col("depth") <= deepest)
+    depths = regulars.groupBy("profile").agg(F.max("depth").alias("depth"))
+    shortlists = (
+        splittable_join(splittable_join(offers, depths, ["profile"]), pooled.drop("profile"), ["pool"])
+        .where("place <= depth")
+        .groupBy("profile", "partner")
+        .agg(F.max("common").alias("common"))
     )
-    overlaps = (
-        tiled_join(star_pairs, star_pairs.withColumnRenamed("stars", "their_stars"), ["first", "second"])
-        .selectExpr("stars", "their_stars", "bigint(size(array_intersect(stars, their_stars))) AS common")
-        .distinct()
+    rankings = top_per_group(shortlists, ["profile"], [F.desc("common"), "partner"], deepest, "place")
+    wanted = regulars.withColumn("place", F.expr("explode(sequence(1, int(depth)))"))
+    return splittable_join(wanted, rankings, ["profile", "place"]).select(*_PAIR, "common")
+
+
+def _star_subsets(profile_ties: DataFrame, subset_stars: int) -> tuple[DataFrame, DataFrame]:
+    """The profiles without a seat and with few stars, and each subset of their stars as a `pool` of that size."""
+    summaries = profile_ties.groupBy("artist").agg(
+        F.expr(f"count_if(is_whole) <= {subset_stars} AND NOT any(is_whole AND startswith(hub, ',')) AS is_plain")
+    )
+    plain = materialize(
+        splittable_join(profile_ties, summaries.where("is_plain"), ["artist"], "left_semi")
+        .groupBy("artist")
+        .agg(F.expr("sort_array(collect_list(IF(is_whole, hub, NULL))) AS stars"))
     )
-    first_fans = top_per_group(fans, ["stars"], ["artist"], depth, "place").selectExpr(
-        "stars AS their_stars", "artist AS candidate"
+    subsets = (
+        plain.selectExpr("*", "explode(sequence(0, shiftleft(1, size(stars)) - 1)) AS choice")
+        .selectExpr("artist", "filter(stars, (star, at) -> getbit(choice, at) = 1) AS chosen")
+        .where(F.size("chosen") >= MIN_COMMON)
+        .selectExpr("artist AS profile", "concat(',', array_join(chosen, ',')) AS pool", "bigint(size(chosen)) AS common")
     )
-    offers = splittable_join(overlaps, first_fans, ["their_stars"])
-    rankings = top_per_group(offers, ["stars"], [F.desc("common"), "candidate"], depth, "place")
-    wanted = fans.withColumn("place", F.expr(f"explode(sequence(1, int(degree) + {1 + SUGGESTIONS}))"))
-    return splittable_join(wanted, rankings, ["stars", "place"]).select("artist", "candidate", "common")
+    return plain, subsets
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, artist, partner, partner, artist) AS (artist, partner)", "common")
