@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from trackmart.models import genres, tracks
+from tests.samples import frame, tracks_of
+from trackmart.models import artists, genres, tracks
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.ranking import top_per_group
@@ -32,15 +33,15 @@ def cluster(spark):
 
 @pytest.fixture
 def plan_of(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
+    def explained(rows) -> str:
+        rows.explain("formatted")
         return capsys.readouterr().out
 
     return explained
 
 
-def largest_task_share(frame) -> float:
-    tasks = frame.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+def largest_task_share(rows) -> float:
+    tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     sizes = [row["count"] for row in tasks.collect()]
     return max(sizes) / sum(sizes)
 
@@ -57,9 +58,22 @@ def test_a_key_with_a_third_of_the_rows_is_split(cluster, how):
     assert share(splittable_join(facts, dimension, ["key"], how)) < 0.05
 
 
-def test_the_pairs_of_one_large_group_are_spread(cluster):
-    members = cluster.range(0, 1500, 1, 1).selectExpr("IF(id < 1400, 0, id) AS key", "id")
-    assert largest_task_share(tiled_join(members, members.toDF("key", "other"), ["key"], tile_rows=16)) < 0.1
+def test_the_pairs_of_one_large_group_are_spread_under_default_settings(spark):
+    members = spark.range(0, 3100, 1, 1).selectExpr("IF(id < 3000, 0, id) AS key", "id")
+    assert largest_task_share(tiled_join(members, members.toDF("key", "other"), ["key"])) < 0.2
+
+
+def test_the_collaborations_of_one_long_credit_list_are_spread(spark, monkeypatch):
+    shares = []
+
+    def measured(*arguments):
+        pairs = tiled_join(*arguments)
+        shares.append(largest_task_share(pairs.where("artist_a < artist_b")))
+        return pairs
+
+    monkeypatch.setattr(artists, "tiled_join", measured)
+    artists.collaborations(frame(spark, "live_tracks", tracks_of([[f"voice {number}" for number in range(3000)]])))
+    assert len(shares) == 1 and shares[0] < 0.2
 
 
 def test_top_per_group_prunes_before_the_shuffle(cluster, plan_of):

@@ -13,21 +13,17 @@ from trackmart.sources.scratch import materialize
 def collaborations(tracks: DataFrame) -> DataFrame:
     """Per pair of artists, how many tracks they share and the titles under which the first is credited.
 
-    Pairs are formed from distinct credits, so a hit's many rows count once, and a very long credit list
-    is paired across many tasks. The list of titles is one value of the result and is never cut.
+    Pairs are formed from distinct credits, so neither a hit's many rows nor its titles multiply them, and a
+    very long credit list is paired across many tasks. The titles are one value of the result and are never cut.
     """
     rows = explode_pieces(identified(tracks), "artist_names", "artist_a")
-    titled_credits = materialize(rows.select("track_uri", "artist_a", "track_name").distinct())
-    credits = titled_credits.selectExpr("track_uri", "artist_a AS artist_b").distinct()
-    titles = F.sort_array(F.collect_set("track_name"))
+    credits = materialize(rows.groupBy("track_uri", "artist_a").agg(F.collect_set("track_name").alias("titles")))
+    titles = F.sort_array(F.array_distinct(F.flatten(F.collect_set("titles"))))
     return (
-        tiled_join(titled_credits, credits, ["track_uri"])
+        tiled_join(credits, credits.selectExpr("track_uri", "artist_a AS artist_b"), ["track_uri"])
         .where("artist_a < artist_b")
         .groupBy("artist_a", "artist_b")
-        .agg(
-            F.count_distinct("track_uri").alias("collaboration_count"),
-            F.when(F.size(titles) > 0, joined(titles)).alias("track_names"),
-        )
+        .agg(F.count("*").alias("collaboration_count"), F.when(F.size(titles) > 0, joined(titles)).alias("track_names"))
     )
 
 
