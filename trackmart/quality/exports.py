@@ -74,3 +74,25 @@ def break_report(recovered: DataFrame) -> DataFrame:
         "broken_field",
         "fields[broken_field - 1] AS field_text",
     )
+
+
+def header_report(lines: DataFrame) -> DataFrame:
+    """Per file, its header lines, how many of them differ from the expected one, and the first that does.
+
+    The loads take fields by position, so they would misread a file whose columns were moved. A line counts
+    as a header if over half of the expected names are among its fields.
+    """
+    line, expected = F.col("line_text"), F.lit(list(HEADERS.values()))
+    fields = F.when(csv_text.is_well_quoted(line), csv_text.field_values(line))
+    is_header = F.array_size(F.array_intersect("fields", expected)) > len(HEADERS) / 2
+    odd_line = F.when(is_header & (F.col("fields") != expected), F.col("line_no"))
+    return (
+        with_costly_column(lines, "fields", fields)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(is_header).alias("header_lines"),
+            F.count(odd_line).alias("unexpected_headers"),
+            F.min(odd_line).alias("first_unexpected_line"),
+            F.min_by(line, odd_line).alias("first_unexpected_text"),
+        )
+    )

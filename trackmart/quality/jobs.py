@@ -40,6 +40,11 @@ def export_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.field_quality(read_input(spark, data_dir, "export_lines"))
 
 
+def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the export files whose headers name other columns, or another order, than the loads expect."""
+    return exports.header_report(read_input(spark, data_dir, "export_lines"))
+
+
 def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine unreadable pages, with their bodies, and items that lack a track or one of its ids."""
     faults = pages.faults(read_input(spark, data_dir, "playlist_pages"))

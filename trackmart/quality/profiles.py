@@ -10,9 +10,6 @@ from trackmart.functions.numbers import finite
 from trackmart.functions.times import decade
 from trackmart.schemas import TRACK
 
-# The last buckets, which also take all longer tracks and line-ups.
-LAST_MINUTE_BUCKET = 10
-LAST_LINEUP_BUCKET = 5
 # Added to every bucket's rows, so that a bucket which one feed lacks has a finite weight.
 SMOOTHING_ROWS = 0.5
 
@@ -44,19 +41,19 @@ def drift(tracks: DataFrame) -> DataFrame:
     """Both feeds' rows per `measure` and `bucket`, with the measure's population stability index.
 
     The index is the sum of its buckets' `contribution`s. By convention a value below 0.1 means no change
-    and one above 0.25 a large one. Rows without a usable value form the null bucket.
+    and one above 0.25 a large one. A bucket is named by its lowest value, and spans ten points of popularity,
+    a minute, a decade or one size of line-up. Rows without a usable value form the null bucket.
     """
     minutes = finite(F.col("duration_min"))
-    lineup = piece_count("artist_names")
     buckets = {
         "popularity": F.floor(valid_popularity() / 10) * 10,
-        "duration_min": F.when(minutes >= 0, F.least(minutes, F.lit(LAST_MINUTE_BUCKET))),
+        "duration_min": F.when(minutes >= 0, minutes),
         "release_decade": decade(F.year("release_date")),
-        "lineup_size": F.when(lineup > LAST_LINEUP_BUCKET, LAST_LINEUP_BUCKET).otherwise(lineup),
+        "lineup_size": piece_count("artist_names"),
         "explicit": F.col("explicit"),
     }
     counts = (
-        tracks.withColumns({measure: bucket.cast("int") for measure, bucket in buckets.items()})
+        tracks.withColumns({measure: bucket.try_cast("int") for measure, bucket in buckets.items()})
         .unpivot("feed", list(buckets), "measure", "bucket")
         .groupBy("measure", "bucket")
         .agg(F.expr("count_if(feed = 'live') AS live_rows"), F.expr("count_if(feed = 'historic') AS historic_rows"))

@@ -2,9 +2,9 @@ WITH bucketed AS (
     SELECT feed, unnest(['popularity', 'duration_min', 'release_decade', 'lineup_size', 'explicit']) AS measure,
         unnest([
             CASE WHEN popularity BETWEEN 0 AND 100 THEN popularity // 10 * 10 END,
-            CASE WHEN isfinite(duration_min) AND duration_min >= 0 THEN floor(least(duration_min, 10)) END,
+            CASE WHEN isfinite(duration_min) AND duration_min >= 0 THEN try_cast(floor(duration_min) AS INTEGER) END,
             year(release_date) // 10 * 10,
-            len(names[:5]),
+            len(names),
             explicit::INTEGER
         ])::INTEGER AS bucket
     FROM {{ feed_rows }}
