@@ -37,9 +37,9 @@ _OPTIONS = {
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `jobs` module, by name."""
-    modules = [importlib.import_module(f"trackmart.{package}.jobs") for package in PACKAGES]
+    modules = [importlib.import_module(f"trackmart.{package}.jobs") for package in packages]
     return {
         name: member
         for module in modules
@@ -48,10 +48,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trackmart", description="Run one job of the track catalog.")
+def build_parser(packages: Sequence[str] = PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="trackmart", description="Run one job over a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -66,8 +66,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = PACKAGES) -> None:
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trackmart").setLevel(logging.INFO)
