@@ -9,13 +9,14 @@ from tests.compare import assert_rows
 from tests.llm import test_line_dedup, test_minhash, test_substring_dedup
 from tests.llm.test_secret_scan import expected_spans
 from trackmart.llm import jobs
+from trackmart.llm.inputs import read_table
 from trackmart.llm.secret_scan import BASE_RULES
 from trackmart.sql_text import sql_text
 
 
 @pytest.fixture(scope="module")
 def rows(spark, small_data):
-    return [tuple(row) for row in jobs.read_table(spark, small_data, "documents").select("doc_id", "text").collect()]
+    return [tuple(row) for row in read_table(spark, small_data, "documents").select("doc_id", "text").collect()]
 
 
 def test_secret_scan(spark, small_data, rows):
@@ -60,7 +61,7 @@ def test_repeated_passages(spark, small_data, rows):
 def test_embedding_near_duplicates(spark, small_data):
     classes = jobs.embedding_near_duplicates(spark, small_data)
     assert classes.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
-    assert classes.count() == jobs.read_table(spark, small_data, "embeddings").count()
+    assert classes.count() == read_table(spark, small_data, "embeddings").count()
 
 
 def test_source_mix(spark, small_data, rows):

@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import assert_carries_extras, documents
 from trackmart.llm import language
-from trackmart.llm.jobs import language_identification, read_table
+from trackmart.llm.inputs import read_table
+from trackmart.llm.jobs import language_identification
 from trackmart.llm.language import Ftrl, fit_languages, identify_languages, ngram_counts
 
 LABELLED = "text string, lang string"

@@ -9,12 +9,12 @@ from tests.compare import assert_rows
 from tests.llm.corpus import assert_carries_extras, documents, prose
 from trackmart.sources.scratch import materialize
 
-SCHEMA = "doc_id long, text string, source string, score string, spans string, n_near string"
+SCHEMA = "doc_id long, text string, source string, n_chars long, score string, spans string, n_near string"
 JUNK, EXACT_COPY, SHARED_LINE, NEAR_COPY, QUOTES_ITEM, IS_ITEM, NO_TEXT = range(100, 107)
 
 
 def write_tables(spark, folder, rows, labels, items):
-    rows = [(key, text, f"s{len(text or '') % 3}", "own", "own", "own") for key, text in rows]
+    rows = [(key, text, f"s{len(text or '') % 3}", len(text or ""), "own", "own", "own") for key, text in rows]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
@@ -58,6 +58,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest(spark, planted):
 
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert_carries_extras(mix)
+    assert all(row.n_chars == len(row.text) for row in mix)
     assert {(row.score, row.spans, row.n_near) for row in mix} == {("own", "own", "own")}
     words = sum(len((text or "").split()) for text in texts.values())
     assert sum(row.size for row in mix) == pytest.approx(1.5 * words, abs=3 * 60)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import assert_carries_extras, documents, prose
-from trackmart.llm.jobs import quality_scores, read_table
+from trackmart.llm.inputs import read_table
+from trackmart.llm.jobs import quality_scores
 from trackmart.llm.quality import VOTE_POWER, _tf_idf, fit_quality, score_quality
 from trackmart.llm.quality_terms import term_counts
 

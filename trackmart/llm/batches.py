@@ -1,6 +1,7 @@
 """Cutting a task's Arrow batches by bytes, so that working memory does not depend on the length of the texts."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,3 +27,23 @@ def text_lists(batches: Iterable[pa.Array]) -> Iterator[list]:
     for texts in batches:
         for rows in slices(texts):
             yield texts[rows].to_pylist()
+
+
+def rows_of(batches: Iterable[pa.RecordBatch], widest: str) -> Iterator[dict]:
+    """The rows of the batches, converted a bounded amount of their `widest` column at a time."""
+    for batch in batches:
+        for rows in slices(batch[widest]):
+            yield from batch[rows].to_pylist()
+
+
+def filling(items: Iterable, size: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """The items in lists that each end as soon as their sizes reach the limit."""
+    some, total = [], 0
+    for item in items:
+        some.append(item)
+        total += size(item)
+        if total >= limit:
+            yield some
+            some, total = [], 0
+    if some:
+        yield some

@@ -1,14 +1,13 @@
-"""Classes of duplicates: collapsing exact copies before a search, and turning its links into class ids."""
+"""Classes of duplicates: giving each row its class, and keeping one row of each."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.llm.frames import annotate, lookup_table
-from trackmart.operators.components import component_stars
 
 
-def with_classes(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
-    """The rows with `component_id`, the smallest `key` that the links (`high`, `low`) lead to, and `kept`.
+def with_classes(rows: DataFrame, key: str, stars: DataFrame) -> DataFrame:
+    """The rows with `component_id`, the smallest `key` of their class by the `component_stars`, and `kept`.
 
     A row is kept if that is its own key. A row without a key has no component and is kept.
     """
@@ -16,7 +15,7 @@ def with_classes(rows: DataFrame, key: str, links: DataFrame) -> DataFrame:
     def classified(star: Column) -> dict[str, Column]:
         return {"component_id": F.coalesce(star["low"], F.col(key)), "kept": star.isNull()}
 
-    return annotate(rows, component_stars(links), {"high": F.col(key)}, classified)
+    return annotate(rows, stars, {"high": F.col(key)}, classified)
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trackmart.llm.classes import with_classes
 from trackmart.llm.cosine_tiles import SLACK, close_pairs, join_classes, unit_rows
 from trackmart.llm.frames import share
+from trackmart.operators.components import component_stars
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tasks_for
 from trackmart.sources.scratch import materialize, materialize_and_measure, release
@@ -64,7 +65,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, tile_numbers:
     counted = splittable_join(rows.select("vec_id", *_FINGERPRINT), totals, _FINGERPRINT, "left")
     counted = materialize(counted.selectExpr("vec_id", "first", "coalesce(n_links, 0) AS n_links"), replacing=slabbed)
     links = found.selectExpr("first AS high", "low").union(counted.select("vec_id", "first")).where("high > low")
-    classes = with_classes(counted.drop("first"), "vec_id", links)
+    classes = with_classes(counted.drop("first"), "vec_id", component_stars(links))
     release(found)
     return classes
 

@@ -55,9 +55,17 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def revise(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents with just their own columns, after a step on `doc_id` and `text` that drops rows or edits texts."""
-    revised = step(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("whole")))
-    return revised.select(F.col("whole").withField("text", F.col("text")).alias("whole")).select("whole.*")
+    """The documents with just their own columns, after a step on `doc_id` and `text` that drops rows or edits texts.
+
+    If they have `n_chars`, it falls by what a text has lost.
+    """
+    whole = F.struct("*").withField("text", F.length("text"))
+    revised = step(docs.select("doc_id", "text", whole.alias("whole")))
+    row = F.col("whole").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        lost = F.coalesce(F.col("whole.text") - F.length("text"), F.lit(0))
+        row = row.withField("n_chars", F.col("whole.n_chars") - lost)
+    return revised.select(row.alias("whole")).select("whole.*")
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:

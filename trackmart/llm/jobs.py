@@ -7,30 +7,21 @@ from trackmart.llm import warc
 from trackmart.llm.decontamination import find_contamination
 from trackmart.llm.embedding_dedup import embedding_classes
 from trackmart.llm.frames import utf8
+from trackmart.llm.inputs import LANGUAGE_TEST_FOLD, QUALITY_TEST_FOLD, in_fold, read_table, training_labels
 from trackmart.llm.language import fit_languages, identify_languages
 from trackmart.llm.line_dedup import dedup_lines
 from trackmart.llm.minhash import near_duplicate_classes
 from trackmart.llm.mixing import mix_sources
-from trackmart.llm.quality import QualityModel, fit_quality, score_quality
+from trackmart.llm.quality import MIN_QUALITY, fit_quality, score_quality
 from trackmart.llm.secret_scan import BASE_RULES, find_secrets
 from trackmart.llm.shingles import Resemblance
 from trackmart.llm.substring_dedup import remove_repeats
 from trackmart.operators.joins import splittable_join
 from trackmart.sources.scratch import fresh_path, materialize
 
-MIN_QUALITY = 0.3
 NEAR_COPY = Resemblance(shingle_words=3, percent=85, halves=20)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The quality model of some documents, learned from the folder's labels outside the held-out fifth."""
-    return fit_quality(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_in_fold(0, 5)))
-
-
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in every document.
 
@@ -86,9 +77,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, holding a fifth of the labels out for evaluation."""
     docs = read_table(spark, data_dir, "documents")
-    return score_quality(docs, quality_model(docs, data_dir)).select(
+    return score_quality(docs, fit_quality(docs, training_labels(spark, data_dir))).select(
         "doc_id",
-        _in_fold(0, 5).alias("held_out"),
+        in_fold(*QUALITY_TEST_FOLD).alias("held_out"),
         "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
@@ -117,7 +108,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, holding a quarter of them out for evaluation."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, 4))
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(*LANGUAGE_TEST_FOLD))
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -127,8 +118,3 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
-
-
-def _in_fold(fold: int, folds: int) -> Column:
-    """Whether a document's id falls into one of so many folds. A null id is in none."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -13,7 +13,7 @@ from trackmart.llm.edit_distance import edit_distance
 from trackmart.llm.frames import annotate, let, lookup_table
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tiled_join
-from trackmart.sources.scratch import materialize, release
+from trackmart.sources.scratch import materialize, scratch_scope
 
 # Lines within a band of this many lengths are cut alike, so that most probe one band only.
 BAND_WIDTH = 16
@@ -35,8 +35,14 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24) -> Da
         raise ValueError("min_length must exceed max_edits, or a line cannot be cut into enough segments")
     identity = {"doc_id": F.col("doc_id"), "version": F.xxhash64("text")}
     known = docs.where("doc_id IS NOT NULL").select(*(value.alias(key) for key, value in identity.items()), "text")
+    return annotate(docs, _removals(known, max_edits, min_length), identity, _without_lines)
+
+
+@scratch_scope(keep_last=True)
+def _removals(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For each document that loses lines, their numbers (`gone`) and how many of them are `near` repeats."""
     occurrences = materialize(
-        _lines(known).select(
+        _lines(docs).select(
             "place",
             F.xxhash64("line").alias("hash"),
             F.hash("line").alias("second_hash"),
@@ -50,16 +56,14 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 24) -> Da
     )
     repeated = lookup_table(firsts.where("copies > 1").selectExpr("hash", "second_hash", "place AS first"), F.lit(32))
     exact = splittable_join(occurrences, repeated, ["hash", "second_hash"]).where("place > first")
-    near = _near_repeats(known, firsts, max_edits)
+    near = _near_repeats(docs, firsts, max_edits)
     removals = (
         exact.selectExpr("place.*", "false AS is_near")
         .unionByName(near.selectExpr("place.*", "true AS is_near"))
-        .groupBy(*identity)
+        .groupBy("doc_id", "version")
         .agg(F.collect_set("line_no").alias("gone"), F.expr("size(collect_set(IF(is_near, line_no, NULL))) AS near"))
     )
-    removals = lookup_table(removals, 4 * F.size("gone"))
-    release(occurrences, firsts)
-    return annotate(docs, removals, identity, _without_lines)
+    return lookup_table(removals, 4 * F.size("gone"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.batches import slices, text_lists
+from trackmart.llm.batches import filling, rows_of, text_lists
 from trackmart.llm.classes import with_classes
 from trackmart.llm.frames import lookup_table, utf8, with_fields
 from trackmart.llm.shingles import Resemblance, Sketcher, confirmed_links
 from trackmart.operators.components import component_stars
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tasks_for
-from trackmart.sources.scratch import materialize, materialize_and_measure, release
+from trackmart.sources.scratch import materialize, materialize_and_measure, scratch_scope
 
 # A tile holds about this many texts, or fewer if they are longer than `TEXT_SHINGLES` on average.
 TILE_TEXTS = 256
@@ -45,6 +45,12 @@ def near_duplicate_classes(
     """
     docs = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.xxhash64("text").alias("version"))
     sketches = materialize(_sketched(docs, rule))
+    return with_classes(sketches.select("doc_id", "n_shingles"), "doc_id", _stars(docs, sketches, rule, tile_texts))
+
+
+@scratch_scope(keep_last=True)
+def _stars(docs: DataFrame, sketches: DataFrame, rule: Resemblance, tile_texts: int) -> DataFrame:
+    """A link from every document that has a smaller id in its class to the smallest."""
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     linkable = splittable_join(linkable, lookup_table(copies.where("first < last")), ["digest"], "left")
@@ -63,9 +69,7 @@ def near_duplicate_classes(
         links = component_stars(links)
         seats, found = materialize_and_measure(_crossings(members.where("tiles > 1"), links), rows=F.count("*"))
         links = links.unionByName(_linked(seats, found["rows"], texts, rule)) if found["rows"] else links
-    classes = with_classes(sketches.select("doc_id", "n_shingles"), "doc_id", links.unionByName(copy_links))
-    release(members, seats)
-    return classes
+    return component_stars(links.unionByName(copy_links))
 
 
 def _sketched(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -141,24 +145,17 @@ def _own(count: str, salt: int = 0) -> Column:
 def _linked(seats: DataFrame, seat_count: int, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """The links (`high`, `low`) between the classes of the texts that sit in the same `tile` of a `block`."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices(batch["text"]) for row in batch[part].to_pylist())
-        links: list[tuple[int, int]] = []
+    def links_in(rows: Iterator[dict]) -> Iterator[tuple[int, int]]:
         for _, tile in groupby(rows, lambda row: (row["block"], row["tile"])):
-            distinct = {(row["class"], row["text"]): row["halves"] for row in tile}
-            classes, tile_texts = zip(*distinct)
-            links += confirmed_links(tile_texts, np.array(list(distinct.values())), np.array(classes), rule)
-            if len(links) >= _TEXTS_PER_TASK:
-                yield _link_batch(links)
-                links = []
-        yield _link_batch(links)
+            halves = {(row["class"], row["text"]): row["halves"] for row in tile}
+            classes, tile_texts = zip(*halves)
+            yield from confirmed_links(tile_texts, np.array(list(halves.values())), np.array(classes), rule)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for links in filling(links_in(rows_of(batches, "text")), lambda _: 1, _TEXTS_PER_TASK):
+            yield pa.record_batch(list(np.array(links).T), ["high", "low"])
 
     seated = splittable_join(seats, texts.select("doc_id", "halves", "text"), ["doc_id"])
     tasks = tasks_for(seats.sparkSession, seat_count / _TEXTS_PER_TASK)
     tiles = seated.repartition(tasks, "block", "tile").sortWithinPartitions("block", "tile", "doc_id")
     return tiles.mapInArrow(compare, "high long, low long")
-
-
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    high, low = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.record_batch({"high": high, "low": low})

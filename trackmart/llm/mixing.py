@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from trackmart.llm.frames import annotate, lookup_table
 from trackmart.operators.joins import splittable_join
-from trackmart.sources.scratch import materialize
+from trackmart.operators.ranking import row_numbers
+from trackmart.sources.scratch import materialize, scratch_scope
 
 _DRAWS = 2**52
 
@@ -45,15 +46,16 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), weights: DataFrame | None = N
     """
     sized = docs.withColumn("size", F.expr(r"bigint(coalesce(regexp_count(text, '[^ \\t-\\r]+'), 0))"))
     draw = (F.pmod(F.xxhash64(F.lit(mix.seed), "doc_id", "text"), F.lit(_DRAWS)) + 0.5) / _DRAWS
-    draws = materialize(sized.select("source", "size", draw.alias("draw")))
-    plan = _with_cutoffs(_quotas(draws, mix, weights), draws, mix)
+    with scratch_scope(keep_last=True):
+        draws = materialize(sized.select("source", "size", draw.alias("draw")))
+        plan = lookup_table(_with_cutoffs(_quotas(draws, mix, weights), draws, mix), F.octet_length("source"))
 
     def decided(quota: Column) -> dict[str, Column]:
         is_sampled = F.coalesce(_rank(draw, quota["scale"], mix) <= quota["cutoff"], F.lit(False))
         copies = F.when(F.col("size") > 0, quota["whole"] + is_sampled.cast("int")).otherwise(0)
         return {"source_size": quota["source_size"], "target": quota["target"], "copies": copies}
 
-    return annotate(sized, lookup_table(plan, F.octet_length("source")), {"source": F.col("source")}, decided)
+    return annotate(sized, plan, {"source": F.col("source")}, decided)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -94,12 +96,9 @@ def _quotas(draws: DataFrame, mix: Mix, weights: DataFrame | None) -> DataFrame:
 
 def _with_dealt_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Sources may be as many as hosts, so they are numbered range by range instead of in one task."""
-    order = F.col("source").asc_nulls_last()
-    ranged = materialize(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
-    offsets = ranged.groupBy("range").count().selectExpr("range", "sum(count) OVER (ORDER BY range) - count AS before")
-    number = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    weight = F.get(F.lit([float(weight) for weight in weights]), (number % len(weights)).cast("int"))
-    return ranged.join(offsets, "range").withColumn("weight", weight).drop("range", "before")
+    numbered = row_numbers(sources, [], [F.col("source").asc_nulls_last()], "number")
+    turn = ((F.col("number") - 1) % len(weights)).cast("int")
+    return numbered.withColumn("weight", F.get(F.lit([float(weight) for weight in weights]), turn)).drop("number")
 
 
 def _words_per_weight(sources: DataFrame, budget: float) -> float:

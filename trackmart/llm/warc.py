@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackmart.llm.batches import slices
+from trackmart.llm.batches import filling, rows_of
 from trackmart.llm.frames import annotate, lookup_table, utf8
 from trackmart.llm.warc_format import decode_record, digest, encode_record, record_headers
 from trackmart.operators.joins import splittable_join
@@ -91,10 +91,8 @@ def write_archives(
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
-        entries = _write_records(rows, uri, date, archive_bytes, level)
-        for _, batch in groupby(enumerate(entries), lambda numbered: numbered[0] // _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist([entry for _, entry in batch], _INDEX)
+        entries = _write_records(rows_of(batches, "payload"), uri, date, archive_bytes, level)
+        return (pa.RecordBatch.from_pylist(some, _INDEX) for some in filling(entries, lambda _: 1, _BATCH_ROWS))
 
     marked.mapInArrow(write, from_arrow_schema(_INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)
@@ -114,8 +112,7 @@ def read_records(selected: DataFrame, gap_bytes: int = GAP_BYTES) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = (entry for batch in batches for entry in batch.to_pylist())
-        for archive, own_entries in groupby(entries, lambda entry: entry["archive"]):
+        for archive, own_entries in groupby(rows_of(batches, "archive"), lambda entry: entry["archive"]):
             files, path = FileSystem.from_uri(archive)
             with files.open_input_file(path) as source:
                 for request in coalesce_ranges(own_entries, gap_bytes):
