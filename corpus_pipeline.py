@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from trackmart.llm.classes import keep_one_per_class
 from trackmart.llm.decontamination import find_contamination, remove_contamination
 from trackmart.llm.frames import revise
-from trackmart.llm.jobs import MIN_QUALITY, quality_model, read_table
+from trackmart.llm.inputs import read_table, training_labels
 from trackmart.llm.line_dedup import dedup_lines
 from trackmart.llm.minhash import near_duplicate_classes
 from trackmart.llm.mixing import mix_sources, repeat_copies
-from trackmart.llm.quality import score_quality
-from trackmart.sources.scratch import materialize
+from trackmart.llm.quality import MIN_QUALITY, fit_quality, score_quality
+from trackmart.sources.scratch import materialize, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts; all of them if none has a label."""
-    model = quality_model(docs, sf_dir)
+    model = fit_quality(docs, training_labels(spark, sf_dir))
     return revise(docs, lambda texts: score_quality(texts, model).where(F.col("score") >= MIN_QUALITY))
 
 
@@ -57,5 +57,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
+        with scratch_scope(keep_last=True):
+            docs = materialize(stage(spark, docs, sf_dir), replacing=docs)
     return docs
