@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_carries_extras, documents, edited, prose, without_broadcasts
-from trackmart.llm.pieces import CUT_BYTES, Pieces
+from trackmart.llm.pieces import CUT_BYTES, ROUTE, Pieces
 from trackmart.llm.substring_dedup import _hot_anchors, remove_repeats
 from trackmart.llm.suffix_sort import sort_suffixes
 
@@ -41,8 +41,8 @@ def test_suffixes_are_sorted_within_their_buckets(length, shallow_depth):
     assert is_head.tolist() == [True] + [a != b for a, b in zip(keys, keys[1:])]
 
 
-@pytest.mark.parametrize(("width", "bucket_bytes"), [(50, 2**22), (50, 2000), (17, 2000), (33, 2**22)])
-def test_equals_brute_force(spark, width, bucket_bytes):
+@pytest.mark.parametrize(("width", "bucket_bytes", "fan_out"), [(50, 2**22, 99), (50, 2000, 4), (17, 2000, 99), (33, 9000, 4)])
+def test_equals_brute_force(spark, width, bucket_bytes, fan_out):
     rng = random.Random(bucket_bytes + width)
     passages = [prose(rng, 40), "é😀" * 30, "a" * 120, "\x00" * 70, *(prose(rng, 30)[:size] for size in (49, 50, 51))]
 
@@ -54,7 +54,7 @@ def test_equals_brute_force(spark, width, bucket_bytes):
     rng.shuffle(rows)
     rows += [rows[0], (rows[1][0], f"other {passages[0]}"), (None, passages[0]), (1, None), (2, ""), (2**63 - 1, "a" * 50)]
     with without_broadcasts(spark):
-        found = remove_repeats(documents(spark, rows), width, bucket_bytes)
+        found = remove_repeats(documents(spark, rows), width, bucket_bytes, fan_out)
         assert_rows(found.select("doc_id", "removed", "kept"), list(brute_force(rows, width)))
 
 
@@ -73,7 +73,7 @@ def test_a_hot_anchor_is_spread(spark):
     frame = spark.createDataFrame([(key, 0, text) for key, text in enumerate(texts)], "doc_id long, version long, text binary")
 
     def busiest_route(hot_anchors):
-        _, routes = Pieces.cut(texts, np.zeros((600, 3), np.int64), 50, hot_anchors)
+        routes = Pieces.cut(texts, np.zeros((600, 3), np.int64), 50, hot_anchors).facts[ROUTE]
         return np.unique(routes, return_counts=True)[1].max()
 
     assert busiest_route(np.zeros(0, np.uint64)) > 300

@@ -22,7 +22,7 @@ _SORT_PIECES = 2**14
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The rows of `Pieces.facts`.
-DOC_ID, VERSION, START, FIRST, LAST = range(5)
+ROUTE, DOC_ID, VERSION, START, FIRST, LAST = range(6)
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Pieces:
     """Pieces as the rows of a byte matrix, padded with zeros so that all anchors are in the same columns.
 
     A piece's windows begin in the columns FIRST to LAST, and the first of them at byte START of its text.
+    Equal windows lie in pieces with the same ROUTE.
     """
 
     width: int
@@ -37,10 +38,8 @@ class Pieces:
     facts: np.ndarray
 
     @classmethod
-    def cut(
-        cls, texts: Sequence[bytes], origins: np.ndarray, width: int, hot_anchors: np.ndarray
-    ) -> tuple["Pieces", np.ndarray]:
-        """The pieces of some stretches of text, each from the (id, version, offset) in `origins`, and their routes.
+    def cut(cls, texts: Sequence[bytes], origins: np.ndarray, width: int, hot_anchors: np.ndarray) -> "Pieces":
+        """The pieces of some stretches of text, each from the (id, version, offset) in `origins`.
 
         The route is the anchor's hash. Under one of the sorted `hot_anchors`, every window is a piece of its own
         and is routed by all its bytes, which spreads them however often the anchor occurs.
@@ -54,7 +53,8 @@ class Pieces:
         is_start = np.append(False, minima[1:] != minima[:-1])
         is_start[bounds] = True
         starts = np.flatnonzero(is_start)
-        is_hot = np.isin(minima[starts] >> _POSITION_BITS, hot_anchors)
+        hashes = minima[starts] >> _POSITION_BITS
+        is_hot = hot_anchors.searchsorted(hashes) < hot_anchors.searchsorted(hashes, side="right")
         if is_hot.any():
             is_hot = np.pad(np.repeat(is_hot, np.diff(starts, append=len(minima))), (starts[0], 0))
             starts = np.flatnonzero(is_start | is_hot)
@@ -65,14 +65,15 @@ class Pieces:
         starts, counts, text, is_hot = starts[inside], counts[inside], text[inside], is_hot[inside]
 
         routes, anchors = np.divmod(minima[starts], np.uint64(1) << _POSITION_BITS)
-        routes[is_hot] = _row_hashes(sliding_window_view(data, width)[starts[is_hot]])
+        routes[is_hot] = _row_hashes(sliding_window_view(data, width)[starts[is_hot]]) >> _POSITION_BITS
         row_starts = anchors.astype(np.int64) - reach
         first = starts - row_starts
         doc_id, version, offset = origins[text].T
-        facts = np.array([doc_id, version, offset + starts - text_starts[text], first, first + counts - 1])
+        start = offset + starts - text_starts[text]
+        facts = np.array([routes.view(np.int64), doc_id, version, start, first, first + counts - 1])
         rows = sliding_window_view(data, width + reach)[row_starts]
         rows *= _filled(facts, width)
-        return cls(width, rows, facts), routes
+        return cls(width, rows, facts)
 
     @classmethod
     def joined(cls, parts: Sequence["Pieces"]) -> "Pieces":
@@ -84,7 +85,7 @@ class Pieces:
 
     def spans(self) -> np.ndarray:
         """The id, version, start and end of each piece, as rows."""
-        doc_id, version, start, first, last = self.facts
+        _, doc_id, version, start, first, last = self.facts
         return np.array([doc_id, version, start, start + last - first + self.width])
 
     def later_copies(self) -> np.ndarray:
@@ -136,7 +137,7 @@ class Pieces:
         is_repeat[1 + suffixes] = ids > np.repeat(np.minimum.reduceat(ids, heads), np.diff(heads, append=len(ids)))
         run_starts, run_ends = np.flatnonzero(is_repeat[1:] != is_repeat[:-1]).reshape(-1, 2).T
         piece, column = np.divmod(run_starts, row_bytes)
-        doc_id, version, start, own_first, _ = self.facts[:, piece]
+        _, doc_id, version, start, own_first, _ = self.facts[:, piece]
         start = start + column - own_first
         return np.array([doc_id, version, start, start + run_ends - run_starts - 1 + self.width])
 
@@ -158,7 +159,9 @@ class Pieces:
             parts.append(part)
         facts = np.concatenate(parts, axis=1)
         rows = np.zeros((facts.shape[1], 2 * width - ANCHOR), np.uint8)
-        rows[_filled(facts, width)] = np.frombuffer(b"".join(map(expand, packed_bytes)), np.uint8)
+        bounds = np.cumsum([part.shape[1] for part in parts])
+        for own_rows, part, packed in zip(np.split(rows, bounds), parts, packed_bytes):
+            own_rows[_filled(part, width)] = np.frombuffer(expand(packed), np.uint8)
         return cls(width, rows, facts)
 
 
@@ -185,9 +188,8 @@ def _in_mixed_buckets(members: np.ndarray, is_head: np.ndarray, ids: np.ndarray)
 
 def _filled(facts: np.ndarray, width: int) -> np.ndarray:
     """Which cells of the pieces' rows are text rather than padding."""
-    columns = np.arange(2 * width - ANCHOR)
-    from_column = columns >= columns[:, None]
-    return from_column.take(facts[FIRST], axis=0) & from_column.T.copy().take(facts[LAST] + width - 1, axis=0)
+    up_to_column = np.tri(2 * width - ANCHOR, dtype=bool)
+    return up_to_column.T.copy().take(facts[FIRST], axis=0) & up_to_column.take(facts[LAST] + width - 1, axis=0)
 
 
 def _window_minima(data: np.ndarray, width: int) -> np.ndarray:

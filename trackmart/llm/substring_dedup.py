@@ -2,13 +2,18 @@
 
 One suffix array of the corpus would need random access to all of it. Instead, the texts are cut into pieces
 such that suffixes with the same first bytes meet in one bucket (see `pieces`), and each bucket is sorted on its
-own (see `suffix_sort`). Pieces cross the one large shuffle as compressed parcels. Hashes only choose buckets:
-whether passages are equal is always decided on their bytes.
+own (see `suffix_sort`). Hashes only choose buckets: whether passages are equal is decided on their bytes.
+
+Pieces travel in compressed parcels, one per bucket. With very many buckets these would hold a piece or two, so
+a large corpus is dealt in two or more levels. Every level drops the later copies among the pieces that it holds,
+and so a passage that a third of all documents share arrives in its bucket only a few thousand times.
 """
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,26 +22,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackmart.llm.batches import slices
+from trackmart.llm.batches import SLICE_BYTES, filling, rows_of, slices
 from trackmart.llm.frames import annotate, lookup_table, share, unused_name, utf8, with_fields
-from trackmart.llm.pieces import ANCHOR, CUT_BYTES, Pieces, merged_spans
+from trackmart.llm.pieces import ANCHOR, CUT_BYTES, DOC_ID, ROUTE, Pieces, merged_spans
 from trackmart.operators.pairs import tasks_for
-from trackmart.sources.scratch import materialize_and_measure
+from trackmart.sources.scratch import materialize_and_measure, release
 
-# The text whose pieces make one bucket, and the text whose pieces a task deals out at a time.
+# The text whose pieces make one bucket.
 BUCKET_BYTES = 4 * 2**20
-DEAL_BYTES = 8 * 2**20
+# A task deals out this many bytes of pieces at a time, into this many parcels at most.
+DEAL_BYTES = 32 * 2**20
+MAX_FAN_OUT = 2**14
 # An anchor is hot if it would fill this share of a bucket. A sample decides that, which affects only the balance.
 HOT_SHARE = 0.25
 MAX_HOT_ANCHORS = 2**20
 _HOT_IN_SAMPLE = 64
 
-_PARCEL = pa.schema({"bucket": pa.int64(), "facts": pa.binary(), "bytes": pa.binary(), "settled": pa.binary()})
+_PARCEL = pa.schema({"bucket": pa.int64(), "is_settled": pa.bool_(), "facts": pa.binary(), "bytes": pa.binary()})
+_ADDRESS = ("bucket", "is_settled")
 _SPAN = pa.schema({name: pa.int64() for name in ("doc_id", "version", "start", "end")})
 _RESULT = pa.struct({"removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """The documents with their maximal `removed` runs (start, end; in bytes from 0) and the bytes that are `kept`.
 
     A byte goes if it lies in a string of `min_bytes` bytes of UTF-8 that a document with a smaller id also has,
@@ -50,7 +60,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUC
     version = unused_name(docs, "version")
     docs, total_bytes = _with_versions(docs, version)
     texts = docs.select(F.col("doc_id").cast("long"), F.col(version).alias("version"), utf8().alias("text"))
-    spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), total_bytes, min_bytes, bucket_bytes)
+    spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), total_bytes, min_bytes, bucket_bytes, max_fan_out)
     bounds = spans.groupBy("doc_id", "version").agg(F.collect_list(F.expr("shiftleft(start, 32) + end")).alias("bounds"))
 
     @F.arrow_udf("binary")
@@ -88,35 +98,49 @@ def _with_versions(docs: DataFrame, name: str) -> tuple[DataFrame, int]:
         return {name: F.when(shared.isNull(), 0).otherwise(F.xxhash64("text"))}
 
     shared_ids = lookup_table(ids.where("is_shared").select("doc_id"))
+    release(ids)
     return annotate(docs, shared_ids, {"doc_id": F.col("doc_id")}, numbered), found["bytes"] or 0
 
 
-def _repeated_spans(texts: DataFrame, total_bytes: int, width: int, bucket_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, total_bytes: int, width: int, bucket_bytes: int, max_fan_out: int) -> DataFrame:
+    spark, parcel_schema = texts.sparkSession, from_arrow_schema(_PARCEL)
     buckets = max(1, math.ceil(total_bytes / bucket_bytes))
-    load_hot_anchors = share(texts.sparkSession, _hot_anchors(texts, width, bucket_bytes))
+    levels = max(1, math.ceil(math.log(buckets, max_fan_out)))
+    fan_out, tasks = math.ceil(buckets ** (1 / levels)), tasks_for(spark, buckets)
+    load_hot_anchors = share(spark, _hot_anchors(texts, width, bucket_bytes))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = _cuts(batches, width, load_hot_anchors())
-        for some in _filling(cuts, lambda cut: cut[0].rows.nbytes, 4 * DEAL_BYTES):
-            parts, routes = zip(*some)
-            yield pa.RecordBatch.from_pylist(list(_parcels(Pieces.joined(parts), np.concatenate(routes), buckets)), _PARCEL)
+        return _parcel_batches(_dealt(_cuts(batches, width, load_hot_anchors()), 0, fan_out))
+
+    def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (bucket, is_settled), parcels in _deliveries(batches):
+            if not is_settled:
+                lots = filling(parcels, _parcel_bytes, SLICE_BYTES)
+                parcels = _dealt((_unpacked(some, width) for some in lots), bucket, fan_out)
+            yield from _parcel_batches(parcels)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parcels = (row for batch in batches for part in slices(batch["bytes"]) for row in batch[part].to_pylist())
-        for _, bucket in groupby(parcels, lambda parcel: parcel["bucket"]):
-            yield pa.record_batch(list(merged_spans(_bucket_spans(bucket, width))), _SPAN)
+        for (_, is_settled), parcels in _deliveries(batches):
+            settled = (np.frombuffer(parcel["bytes"], np.int64).reshape(4, -1) for parcel in parcels)
+            for spans in settled if is_settled else [merged_spans(_unpacked(parcels, width).repeats())]:
+                yield pa.record_batch(list(spans), _SPAN)
 
-    parcels = texts.mapInArrow(deal, from_arrow_schema(_PARCEL))
-    dealt = parcels.repartitionById(tasks_for(texts.sparkSession, buckets), F.col("bucket").cast("int"))
-    return dealt.sortWithinPartitions("bucket").mapInArrow(search, from_arrow_schema(_SPAN))
+    # Parcels depend on the order of a task's rows. It is fixed, so that a repeated task sends the same ones.
+    parcels = texts.sortWithinPartitions("doc_id", "version").mapInArrow(deal, parcel_schema)
+    for level in range(1, levels):
+        salt = F.pmod(F.xxhash64("bytes"), F.lit(math.ceil(4 * tasks / fan_out**level)))
+        parcels = parcels.repartition(tasks, "bucket", salt).sortWithinPartitions(*_ADDRESS, "facts", "bytes")
+        parcels = parcels.mapInArrow(deal_on, parcel_schema)
+    parcels = parcels.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
+    return parcels.sortWithinPartitions(*_ADDRESS).mapInArrow(search, from_arrow_schema(_SPAN))
 
 
 def _hot_anchors(texts: DataFrame, width: int, bucket_bytes: int) -> np.ndarray:
-    """The sorted hashes of the anchors that very many documents have."""
+    """The hashes of the anchors that very many documents have."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces, routes in _cuts(batches, width, np.zeros(0, np.uint64)):
-            yield pa.record_batch({"anchor": routes.view(np.int64), "doc_id": pieces.spans()[0]})
+        for pieces in _cuts(batches, width, np.zeros(0, np.uint64)):
+            yield pa.record_batch({"anchor": pieces.facts[ROUTE], "doc_id": pieces.facts[DOC_ID]})
 
     pieces_per_bucket = bucket_bytes / ((width - ANCHOR + 2) / 2)
     sample = texts.sample(min(1.0, _HOT_IN_SAMPLE / (HOT_SHARE * pieces_per_bucket)), seed=0)
@@ -125,59 +149,54 @@ def _hot_anchors(texts: DataFrame, width: int, bucket_bytes: int) -> np.ndarray:
     return np.sort(hottest.toArrow()["anchor"].to_numpy().astype(np.uint64))
 
 
-def _filling(items: Iterable, size, limit: int) -> Iterator[list]:
-    """The items in lists that each end as soon as their sizes reach the limit."""
-    some, total = [], 0
-    for item in items:
-        some.append(item)
-        total += size(item)
-        if total >= limit:
-            yield some
-            some, total = [], 0
-    if some:
-        yield some
-
-
-def _cuts(batches: Iterator[pa.RecordBatch], width: int, hot_anchors: np.ndarray) -> Iterator[tuple[Pieces, np.ndarray]]:
-    """The pieces and routes of the texts, a little at a time. A long text is cut in overlapping stretches."""
+def _cuts(batches: Iterator[pa.RecordBatch], width: int, hot_anchors: np.ndarray) -> Iterator[Pieces]:
+    """The pieces of the texts, a little at a time. A long text is cut in overlapping stretches."""
     stretches = (
         (row["text"][offset : offset + CUT_BYTES + width - 1], (row["doc_id"], row["version"], offset))
-        for batch in batches
-        for part in slices(batch["text"])
-        for row in batch[part].to_pylist()
+        for row in rows_of(batches, "text")
         for offset in range(0, len(row["text"]) - width + 1, CUT_BYTES)
     )
-    for some in _filling(stretches, lambda stretch: len(stretch[0]), CUT_BYTES):
+    for some in filling(stretches, lambda stretch: len(stretch[0]), CUT_BYTES):
         own_texts, origins = zip(*some)
         yield Pieces.cut(own_texts, np.array(origins), width, hot_anchors)
 
 
-def _parcels(pieces: Pieces, routes: np.ndarray, buckets: int) -> Iterator[dict]:
-    """A parcel per bucket. Of equal pieces only the earliest travels, and the spans of the others are settled."""
-    is_copy = pieces.later_copies()
-    destinations = (routes % np.uint64(buckets)).astype(np.int64)
-    if is_copy.any():
-        settled = merged_spans(pieces.spans()[:, is_copy])
-        yield {"bucket": int(settled[0, 0]) % buckets, "settled": settled.tobytes()}
-    travelling = np.flatnonzero(~is_copy)
-    travelling = travelling[np.argsort(destinations[travelling], kind="stable")]
+def _dealt(lots: Iterable[Pieces], bucket: int, fan_out: int) -> Iterator[dict]:
+    """Parcels that divide a bucket's pieces by the last digit of their routes, which is then used up.
+
+    Of equal pieces only the earliest travels on; the spans of the others are settled.
+    """
     compressor = zstandard.ZstdCompressor(level=1)
-    for own in np.split(travelling, np.flatnonzero(np.diff(destinations[travelling])) + 1):
-        facts, text = pieces[own].packed(compressor)
-        yield {"bucket": int(destinations[own[0]]), "facts": facts, "bytes": text}
-
-
-def _bucket_spans(parcels: Iterable[dict], width: int) -> np.ndarray:
-    spans, facts, texts = [], [], []
-    for parcel in parcels:
-        if parcel["settled"]:
-            spans.append(np.frombuffer(parcel["settled"], np.int64).reshape(4, -1))
-        else:
-            facts.append(parcel["facts"])
-            texts.append(parcel["bytes"])
-    if facts:
-        spans.append(Pieces.unpacked(facts, texts, width).repeats())
-    return np.concatenate(spans, axis=1)
+    for some in filling(lots, lambda lot: lot.rows.nbytes, DEAL_BYTES):
+        pieces = Pieces.joined(some)
+        some.clear()
+        is_copy = pieces.later_copies()
+        if is_copy.any():
+            settled = merged_spans(pieces[is_copy].spans()).tobytes()
+            yield {"bucket": zlib.crc32(settled), "is_settled": True, "bytes": settled}
+        pieces.facts[ROUTE], digits = np.divmod(pieces.facts[ROUTE], fan_out)
+        travelling = np.flatnonzero(~is_copy)
+        travelling = travelling[np.argsort(digits[travelling], kind="stable")]
+        for own in np.split(travelling, np.flatnonzero(np.diff(digits[travelling])) + 1):
+            facts, text = pieces[own].packed(compressor)
+            yield {"bucket": bucket * fan_out + int(digits[own[0]]), "is_settled": False, "facts": facts, "bytes": text}
+        del pieces
+
+
+def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], Iterator[dict]]]:
+    return groupby(rows_of(batches, "bytes"), itemgetter(*_ADDRESS))
+
+
+def _unpacked(parcels: Iterable[dict], width: int) -> Pieces:
+    return Pieces.unpacked(*zip(*map(itemgetter("facts", "bytes"), parcels)), width)
+
+
+def _parcel_bytes(parcel: dict) -> int:
+    return len(parcel["bytes"])
+
+
+def _parcel_batches(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(some, _PARCEL) for some in filling(parcels, _parcel_bytes, SLICE_BYTES))
 
 
 def _without(text: bytes, runs: bytes | None) -> tuple[list[tuple[int, int]], bytes]:
