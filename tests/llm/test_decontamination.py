@@ -43,12 +43,19 @@ def test_equals_brute_force(spark, window, coverage, shard_bytes):
     rows += [(70, "an Élan, vital; élan vital"), (71, None), (72, ""), (None, "ONLY\x00this lone"), rows[1]]
     rows.append((73, f"{prose(rng, 30_000, 9)} {items[0][1]}"))
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEM), window, coverage, shard_bytes)
-    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), list(brute_force(rows, items, window, coverage)))
+    assert_rows(
+        found.select("doc_id", "n_words", "n_hit", "item_ids"), list(brute_force(rows, items, window, coverage))
+    )
 
 
 def test_spans_are_cut_and_copies_of_items_go(spark):
     items = spark.createDataFrame([(9, "red green blue"), (10, "green blue café")], ITEM)
-    rows = [(1, "😀 one two: RED, green blue café! three four"), (2, "red green blue, he said"), (3, "red blue"), (4, None)]
+    rows = [
+        (1, "😀 one two: RED, green blue café! three four"),
+        (2, "red green blue, he said"),
+        (3, "red blue"),
+        (4, None),
+    ]
     cleaned = remove_contamination(find_contamination(documents(spark, rows), items))
     assert_carries_extras(cleaned.collect())
     assert_rows(

@@ -60,7 +60,12 @@ def test_repeated_passages(spark, small_data, rows):
 
 def test_embedding_near_duplicates(spark, small_data):
     classes = jobs.embedding_near_duplicates(spark, small_data)
-    assert classes.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert classes.dtypes == [
+        ("vec_id", "bigint"),
+        ("n_links", "bigint"),
+        ("component_id", "bigint"),
+        ("kept", "boolean"),
+    ]
     assert classes.count() == read_table(spark, small_data, "embeddings").count()
 
 

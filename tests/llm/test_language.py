@@ -33,7 +33,15 @@ def model(labelled):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, "ЖИРА"), (1, "ЖИРА"), (None, "katu tu"), (2, None), (3, ""), (4, "12 ½ 😀"), (5, "tu " * 9 + "жира фо " * 200_000)]
+    rows = [
+        (1, "ЖИРА"),
+        (1, "ЖИРА"),
+        (None, "katu tu"),
+        (2, None),
+        (3, ""),
+        (4, "12 ½ 😀"),
+        (5, "tu " * 9 + "жира фо " * 200_000),
+    ]
     found = identify_languages(documents(spark, rows), model).collect()
     assert_carries_extras(found)
     assert model.languages == ("aa", "bb", "cc")

@@ -47,7 +47,9 @@ def test_sample_is_the_nearest_prefix_of_the_pareto_order(spark):
     docs = documents(spark, [*rows, (None, "w " * 20_000, "hot")], SOURCED)
     with without_broadcasts(spark):
         mixed = mix_sources(docs, Mix(budget=0.8))
-        found = mixed.selectExpr("*", "(pmod(xxhash64(0, doc_id, text), 4503599627370496) + 0.5D) / 4503599627370496 AS u")
+        found = mixed.selectExpr(
+            "*", "(pmod(xxhash64(0, doc_id, text), 4503599627370496) + 0.5D) / 4503599627370496 AS u"
+        )
         found = found.orderBy("source").collect()
     for _, group in groupby(found, lambda row: row.source):
         own = list(group)
@@ -65,7 +67,9 @@ def test_sample_is_the_nearest_prefix_of_the_pareto_order(spark):
 
 
 def test_chances_follow_size_and_stated_weights(spark):
-    docs = spark.range(9000).selectExpr("id AS doc_id", "repeat('w ', IF(id % 2 = 0, 1, 9)) AS text", "string(id % 3) AS source")
+    docs = spark.range(9000).selectExpr(
+        "id AS doc_id", "repeat('w ', IF(id % 2 = 0, 1, 9)) AS text", "string(id % 3) AS source"
+    )
     weights = spark.createDataFrame([("0", 1), ("1", 1)], "source string, weight int")
     mixed = mix_sources(docs, Mix(budget=0.28 * 2 / 3), weights)
     shares = {(row[0], row[1]): row[2] for row in mixed.groupBy(F.expr("source = '2'"), "size").avg("copies").collect()}

@@ -37,7 +37,9 @@ def planted(spark, tmp_path_factory):
         None: prose(rng, 100),
     }
     labels = [(key, int(key < 40)) for key in range(70)]
-    folder = write_tables(spark, tmp_path_factory.mktemp("corpus"), [*texts.items(), (3, texts[3])], labels, [(1, item)])
+    folder = write_tables(
+        spark, tmp_path_factory.mktemp("corpus"), [*texts.items(), (3, texts[3])], labels, [(1, item)]
+    )
     return folder, texts, item
 
 

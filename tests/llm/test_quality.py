@@ -47,7 +47,16 @@ def test_votes_are_weighted_by_cosine(model):
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     good = prose(rng, 60)
-    rows = [(1, good), (1, good), (None, good), (2, junk(rng)), (3, None), (4, ""), (5, f"{good} {'w1 ' * 300_000}"), (6, " ")]
+    rows = [
+        (1, good),
+        (1, good),
+        (None, good),
+        (2, junk(rng)),
+        (3, None),
+        (4, ""),
+        (5, f"{good} {'w1 ' * 300_000}"),
+        (6, " "),
+    ]
     scored = score_quality(documents(spark, rows), model).collect()
     assert_carries_extras(scored)
     prior = model.labels.mean()

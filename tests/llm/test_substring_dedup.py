@@ -41,7 +41,9 @@ def test_suffixes_are_sorted_within_their_buckets(length, shallow_depth):
     assert is_head.tolist() == [True] + [a != b for a, b in zip(keys, keys[1:])]
 
 
-@pytest.mark.parametrize(("width", "bucket_bytes", "fan_out"), [(50, 2**22, 99), (50, 2000, 4), (17, 2000, 99), (33, 9000, 4)])
+@pytest.mark.parametrize(
+    ("width", "bucket_bytes", "fan_out"), [(50, 2**22, 99), (50, 2000, 4), (17, 2000, 99), (33, 9000, 4)]
+)
 def test_equals_brute_force(spark, width, bucket_bytes, fan_out):
     rng = random.Random(bucket_bytes + width)
     passages = [prose(rng, 40), "é😀" * 30, "a" * 120, "\x00" * 70, *(prose(rng, 30)[:size] for size in (49, 50, 51))]
@@ -52,7 +54,14 @@ def test_equals_brute_force(spark, width, bucket_bytes, fan_out):
 
     rows = [(number * 10**15, "".join(part() for _ in range(rng.randrange(6)))) for number in range(-150, 150)]
     rng.shuffle(rows)
-    rows += [rows[0], (rows[1][0], f"other {passages[0]}"), (None, passages[0]), (1, None), (2, ""), (2**63 - 1, "a" * 50)]
+    rows += [
+        rows[0],
+        (rows[1][0], f"other {passages[0]}"),
+        (None, passages[0]),
+        (1, None),
+        (2, ""),
+        (2**63 - 1, "a" * 50),
+    ]
     with without_broadcasts(spark):
         found = remove_repeats(documents(spark, rows), width, bucket_bytes, fan_out)
         assert_rows(found.select("doc_id", "removed", "kept"), list(brute_force(rows, width)))
@@ -70,7 +79,9 @@ def test_long_texts_are_matched_across_their_stretches(spark):
 def test_a_hot_anchor_is_spread(spark):
     rng = random.Random(0)
     texts = [f"{prose(rng, 6)} one phrase that every document has {prose(rng, 6)}".encode() for _ in range(600)]
-    frame = spark.createDataFrame([(key, 0, text) for key, text in enumerate(texts)], "doc_id long, version long, text binary")
+    frame = spark.createDataFrame(
+        [(key, 0, text) for key, text in enumerate(texts)], "doc_id long, version long, text binary"
+    )
 
     def busiest_route(hot_anchors):
         routes = Pieces.cut(texts, np.zeros((600, 3), np.int64), 50, hot_anchors).facts[ROUTE]

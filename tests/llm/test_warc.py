@@ -80,7 +80,9 @@ def test_only_selected_bytes_are_read_and_damage_is_noticed(spark, tmp_path):
     with archive.open("r+b") as file:
         file.seek(index.where("page_id = 1").first().offset + 30)
         file.write(bytes(20))
-    assert_rows(read_records(index.where("page_id != 1")).selectExpr("page_id", "string(payload)"), [(0, "same"), (2, "same")])
+    assert_rows(
+        read_records(index.where("page_id != 1")).selectExpr("page_id", "string(payload)"), [(0, "same"), (2, "same")]
+    )
     with pytest.raises(Exception, match="Not a whole gzip member"):
         read_records(index).collect()
     with pytest.raises(ValueError, match="Not a WARC record"):

@@ -65,7 +65,7 @@ def remove_contamination(found: DataFrame, max_hit_share: float = 0.5) -> DataFr
     def between_spans(characters: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
         ends = F.concat(F.col("spans.start"), F.array(F.size(characters)))
-        return F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(characters, start + 1, end - start), ""))
+        return F.zip_with(starts, ends, lambda at, end: F.array_join(F.slice(characters, at + 1, end - at), ""))
 
     cut = F.array_join(let(F.split("text", ""), between_spans), "\n")
     kept = found.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))

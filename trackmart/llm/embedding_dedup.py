@@ -28,6 +28,7 @@ TILE_NUMBERS = 2**19
 _IS_USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _FINGERPRINT = ["hash", "second_hash"]
+_FOUND = "hash long, second_hash long, first long, partners long, low long"
 
 
 def embedding_classes(vectors: DataFrame, threshold: float = 0.98, tile_numbers: int = TILE_NUMBERS) -> DataFrame:
@@ -152,4 +153,4 @@ def _compared(slabbed: DataFrame, load_axes: Callable[[], dict], threshold: floa
         .select(*meeting, *_FINGERPRINT, "tile", "first", "copies", "embedding")
         .repartition(tasks_for(slabbed.sparkSession, found["meetings"] or 0), *meeting)
     )
-    return seated.groupBy(*meeting).applyInArrow(compare, "hash long, second_hash long, first long, partners long, low long")
+    return seated.groupBy(*meeting).applyInArrow(compare, _FOUND)

@@ -46,7 +46,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take out of every document the lines that equal an earlier line or are within two edits of one."""
-    return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "n_lines", "n_exact", "n_near", "text")
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_exact", "n_near", "text")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

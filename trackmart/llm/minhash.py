@@ -55,7 +55,7 @@ def _stars(docs: DataFrame, sketches: DataFrame, rule: Resemblance, tile_texts:
     copies = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     linkable = splittable_join(linkable, lookup_table(copies.where("first < last")), ["digest"], "left")
     copy_links = linkable.where("doc_id > first").selectExpr("doc_id AS high", "first AS low")
-    representatives = linkable.where("first IS NULL OR doc_id = first").select("doc_id", "version", "n_shingles", "halves")
+    representatives = linkable.where("first IS NULL OR doc_id = first").drop("digest", "first", "last")
 
     members, found = materialize_and_measure(
         _neighbourhoods(representatives, tile_texts), rows=F.count("*"), tiles=F.max("tiles")
@@ -116,8 +116,12 @@ def _crossings(members: DataFrame, stars: DataFrame) -> DataFrame:
         members.groupBy("leader", "class")
         .count()
         .groupBy("leader")
-        .agg(F.expr("max_by(class, struct(count, class)) AS core"), F.sum("count").alias("size"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.expr("max_by(class, struct(count, class)) AS core"),
+            F.sum("count").alias("size"),
+            F.count("*").alias("classes"),
+        )
+        .where("classes > 1")
     )
     crowds = materialize(
         splittable_join(members, cores, ["leader"])

@@ -98,7 +98,8 @@ class Pieces:
         is_later = ids > np.repeat(np.minimum.reduceat(ids, heads), sizes)
         earliest = np.repeat(np.maximum.reduceat(np.where(is_later, -1, order), heads), sizes)
         later, original = self[order[is_later]], self[earliest[is_later]]
-        is_equal = (later.rows == original.rows).all(axis=1) & (later.facts[FIRST:] == original.facts[FIRST:]).all(axis=0)
+        is_equal = (later.rows == original.rows).all(axis=1)
+        is_equal &= (later.facts[FIRST:] == original.facts[FIRST:]).all(axis=0)
         found = np.zeros(len(order), bool)
         found[order[is_later][is_equal]] = True
         return found
@@ -142,7 +143,7 @@ class Pieces:
         return np.array([doc_id, version, start, start + run_ends - run_starts - 1 + self.width])
 
     def packed(self, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-        """The facts and the unpadded bytes, compressed. Ids become steps, and like bytes of numbers are put together."""
+        """The facts and the unpadded bytes, compressed. Ids become steps, and numbers are split into byte planes."""
         facts = self.facts.copy(order="C")
         facts[DOC_ID, 1:] = np.diff(facts[DOC_ID])
         planes = facts.view(np.uint8).reshape(len(facts), -1, 8).transpose(0, 2, 1)

@@ -61,7 +61,7 @@ def remove_repeats(
     docs, total_bytes = _with_versions(docs, version)
     texts = docs.select(F.col("doc_id").cast("long"), F.col(version).alias("version"), utf8().alias("text"))
     spans = _repeated_spans(texts.where("doc_id IS NOT NULL"), total_bytes, min_bytes, bucket_bytes, max_fan_out)
-    bounds = spans.groupBy("doc_id", "version").agg(F.collect_list(F.expr("shiftleft(start, 32) + end")).alias("bounds"))
+    bounds = spans.groupBy("doc_id", "version").agg(F.expr("collect_list(shiftleft(start, 32) + end) AS bounds"))
 
     @F.arrow_udf("binary")
     def merged(packed: pa.Array) -> pa.Array:

@@ -55,7 +55,8 @@ class SuffixAutomaton:
 
         edges = [state * len(vocabulary) + token for state, moves in enumerate(graph.moves) for token in sorted(moves)]
         targets = [moves[token] for moves in graph.moves for token in sorted(moves)]
-        columns = (np.array(values, np.int32) for values in (targets, graph.link, graph.longest, narrowest, first_window))
+        lists = (targets, graph.link, graph.longest, narrowest, first_window)
+        columns = (np.array(values, np.int32) for values in lists)
         ended = np.array([*edges, np.iinfo(np.int64).max])
         return cls(vocabulary, ended, *columns, np.array(windows, np.int32).reshape(-1, 3))
 
