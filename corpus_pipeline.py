@@ -24,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out repeated and almost repeated lines. A document goes if that leaves it blank; one that came blank stays."""
+    """Take out repeated and almost repeated lines. A document goes if it is blank only because of that."""
     return revise(docs, lambda texts: dedup_lines(texts).where(r"n_exact + n_near = 0 OR text RLIKE '\\S'"))
 
 
