@@ -39,7 +39,9 @@ def test_models_that_copy_and_spread_rows(run):
     columns = "track_name artist_names artist_genres"
     tables = {
         "live_tracks": table(columns, (" T ", "A, ", "pop"), (None, None, "Pop")),
-        "historic_tracks": table(columns, (" T ", "B", "pop,, pop\t"), ("U", "C", None), ("U", "C", None), ("V", "", "")),
+        "historic_tracks": table(
+            columns, (" T ", "B", "pop,, pop\t"), ("U", "C", None), ("U", "C", None), ("V", "", "")
+        ),
     }
     all_rows = [tuple(row.values()) for rows in tables.values() for row in rows]
     assert_rows(run("combine_tracks", **tables).select(columns.split()), all_rows)
@@ -64,7 +66,9 @@ def test_collaboration_titles_come_from_the_rows_of_the_first_artist(run):
         ("3", "ann, ", None),
         (None, "Ann, Cy", "no track"),
     )
-    assert_rows(run("artist_collab", live_tracks=rows, historic_tracks=rows), [("Ann", "Bo", 2, "Z, b"), ("", "ann", 1, None)])
+    assert_rows(
+        run("artist_collab", live_tracks=rows, historic_tracks=rows), [("Ann", "Bo", 2, "Z, b"), ("", "ann", 1, None)]
+    )
 
 
 def test_export_field_quality(run):
@@ -111,8 +115,12 @@ def test_page_schema_drift(run):
 
 def test_artist_list_mismatches(run):
     columns = "track_uri artist_names artist_uri"
-    rows = table(columns, *[("1", "A, B", "x")] * 2, (None, "A, B", "x"), ("2", "", "x,"), ("3", "", "x"), ("4", "A,B", None))
-    assert_rows(run("artist_list_mismatches", historic_tracks=rows), [("A, B", "x", 2, 1, 3, 1), ("", "x,", 1, 2, 1, 1)])
+    rows = table(
+        columns, *[("1", "A, B", "x")] * 2, (None, "A, B", "x"), ("2", "", "x,"), ("3", "", "x"), ("4", "A,B", None)
+    )
+    assert_rows(
+        run("artist_list_mismatches", historic_tracks=rows), [("A, B", "x", 2, 1, 3, 1), ("", "x,", 1, 2, 1, 1)]
+    )
 
 
 def test_feed_reconciliation(run):
@@ -132,9 +140,19 @@ def test_feed_reconciliation(run):
 
 def test_lookups_are_stale_from_the_thirtieth_day(run):
     artists = [{"id": name} for name in ("due", "almost", "renewed", "never")]
-    pages = [page(1, -5, [item("a", artists=artists[:1])]), page(2, 0, [item("b", artists=artists, album={"id": "due"})])]
-    answers = lookups("artist_id fetched_at", ("due", at(-720)), ("almost", at(TICK - 720)), ("renewed", at(-999)), ("renewed", at(1)))
-    found = run("stale_lookups", playlist_pages=pages, artist_details=answers, album_details=lookups("album_id fetched_at", ("due", at(-767))))
+    pages = [
+        page(1, -5, [item("a", artists=artists[:1])]),
+        page(2, 0, [item("b", artists=artists, album={"id": "due"})]),
+    ]
+    answers = lookups(
+        "artist_id fetched_at", ("due", at(-720)), ("almost", at(TICK - 720)), ("renewed", at(-999)), ("renewed", at(1))
+    )
+    found = run(
+        "stale_lookups",
+        playlist_pages=pages,
+        artist_details=answers,
+        album_details=lookups("album_id fetched_at", ("due", at(-767))),
+    )
     assert_rows(found, [("artist", "due", 2, at(0), at(-720), 30), ("album", "due", 1, at(0), at(-767), 31)])
 
 
@@ -149,7 +167,9 @@ def test_album_tracklist_gaps(run):
 
 
 def test_column_profile(run):
-    profile = run("column_profile", historic_tracks=[{"label": label} for label in ("b", "b", "B", "B", "   ", "", None)])
+    profile = run(
+        "column_profile", historic_tracks=[{"label": label} for label in ("b", "b", "B", "B", "   ", "", None)]
+    )
     assert_rows(
         profile.where("column_name IN ('label', 'isrc')"),
         [("historic", "label", 7, 1, 2, 4, 3, "B", 2), ("historic", "isrc", 7, 7, 0, 0, None, None, 0)],
@@ -158,9 +178,16 @@ def test_column_profile(run):
 
 def test_feed_drift_tells_long_tracks_and_line_ups_apart(run):
     columns = "duration_min artist_names"
-    drift = run("feed_drift", live_tracks=table(columns, (11.9, "," * 5)), historic_tracks=table(columns, (12.0, "," * 6)))
+    drift = run(
+        "feed_drift", live_tracks=table(columns, (11.9, "," * 5)), historic_tracks=table(columns, (12.0, "," * 6))
+    )
     part = (0.75 - 0.25) * math.log(3)
-    buckets = [("duration_min", 11, 1, 0), ("duration_min", 12, 0, 1), ("lineup_size", 6, 1, 0), ("lineup_size", 7, 0, 1)]
+    buckets = [
+        ("duration_min", 11, 1, 0),
+        ("duration_min", 12, 0, 1),
+        ("lineup_size", 6, 1, 0),
+        ("lineup_size", 7, 0, 1),
+    ]
     unchanged = [(measure, None, 1, 1, 0.0, 0.0) for measure in ("popularity", "release_decade", "explicit")]
     assert_rows(drift, [(*bucket, part, 2 * part) for bucket in buckets] + unchanged)
 
@@ -181,8 +208,16 @@ def test_track_master_chooses_each_field_by_itself(run):
 
 
 def test_track_artist_bridge(run):
-    rows = table("track_uri artist_uri", ("1", ", other, music:artist:x"), ("1", ",music:artist:x "), ("2", None), (None, "z"))
-    names = lookups("artist_id fetched_at artist_name", ("x", at(1), "First"), ("x", at(1), "Tie"), ("x", at(2), None), ("x", at(0), "Late"))
+    rows = table(
+        "track_uri artist_uri", ("1", ", other, music:artist:x"), ("1", ",music:artist:x "), ("2", None), (None, "z")
+    )
+    names = lookups(
+        "artist_id fetched_at artist_name",
+        ("x", at(1), "First"),
+        ("x", at(1), "Tie"),
+        ("x", at(2), None),
+        ("x", at(0), "Late"),
+    )
     expected = [("1", "other", 2, None), ("1", "music:artist:x", 2, "Tie")]
     assert_rows(run("track_artist_bridge", historic_tracks=rows, artist_details=names), expected)
 
@@ -239,7 +274,9 @@ def test_charts_end_at_twenty_with_ties_to_the_smallest(run):
         ("z", "B", None, "rock", 101, year(1999)),
         ("unrated", "x", "a20", "rock", -1, year(2000)),
     )
-    tracks = [("pop", n + 2, f"t{n:02}", None, 50) for n in range(19)] + [(genre, 1, "z", "B", 100) for genre in ("pop", "rock")]
+    tracks = [
+        ("pop", n + 2, f"t{n:02}", None, 50) for n in range(19)
+    ] + [(genre, 1, "z", "B", 100) for genre in ("pop", "rock")]
     assert_rows(run("top_tracks_per_genre", historic_tracks=rows), tracks)
     artists = [("pop", 1990, n + 2, f"a{n:02}", 1) for n in range(19)]
     artists += [("pop", 1990, 1, "a20", 2), ("rock", 1990, 1, "a20", 1), ("rock", 2000, 1, "a20", 1)]
@@ -262,7 +299,10 @@ def test_genre_shares_and_cooccurrence(run):
             ("pop", 2003, 1, 1.0, None, 3),
         ],
     )
-    assert_rows(run("genre_cooccurrence", historic_tracks=rows), [("pop", "rock", 1, 1 / 5, 5 / 8), ("jazz", "rock", 1, 1 / 2, 5 / 2)])
+    assert_rows(
+        run("genre_cooccurrence", historic_tracks=rows),
+        [("pop", "rock", 1, 1 / 5, 5 / 8), ("jazz", "rock", 1, 1 / 2, 5 / 2)],
+    )
 
 
 def test_label_concentration(run):
@@ -283,13 +323,19 @@ def test_popularity_percentiles_share_ranks(run):
 def test_age_quantiles_are_not_interpolated(run):
     added = [(day(days + 0.99), date(2020, 1, 2)) for days in (0, 1, 2, 2, 4, 10, 11, 12, 20, 30)]
     rows = table("added_at release_date", *added, (day(31), date(2020, 2, 1)), (day(31), None), (None, year(2000)))
-    assert_rows(run("age_at_addition", historic_tracks=rows), [(date(2020, 1, 1), 10, 1, 8.2, 3, 19), (date(2020, 2, 1), 1, 0, 0.0, 0, 0)])
+    assert_rows(
+        run("age_at_addition", historic_tracks=rows),
+        [(date(2020, 1, 1), 10, 1, 8.2, 3, 19), (date(2020, 2, 1), 1, 0, 0.0, 0, 0)],
+    )
 
 
 def test_addition_windows_are_28_calendar_days(run):
     rows = [{"track_uri": "a", "added_at": day(days)} for days in (0, 0, 0.5, 27, 28, 55, 56)]
     counts = {0: (2, 2, 0), 27: (1, 3, 0), 28: (1, 2, 2), 55: (1, 2, 3), 56: (1, 2, 2)}
-    assert_rows(run("track_addition_trend", historic_tracks=rows), [("a", day(days).date(), *own) for days, own in counts.items()])
+    assert_rows(
+        run("track_addition_trend", historic_tracks=rows),
+        [("a", day(days).date(), *own) for days, own in counts.items()],
+    )
 
 
 def test_movers_need_a_reading_exactly_an_hour_before(run):
@@ -310,9 +356,16 @@ def test_careers_and_the_lift_of_collaborations(run):
     )
     assert_rows(
         run("artist_careers", historic_tracks=rows),
-        [("Ann", 3, 1, 1, 3, 1990, 1999, 7), ("Bo", 3, 2, 2, 1, 1999, 1999, None), ("Cy", 1, 1, 1, 0, None, None, None)],
+        [
+            ("Ann", 3, 1, 1, 3, 1990, 1999, 7),
+            ("Bo", 3, 2, 2, 1, 1999, 1999, None),
+            ("Cy", 1, 1, 1, 0, None, None, None),
+        ],
+    )
+    assert_rows(
+        run("collab_popularity_lift", historic_tracks=rows),
+        [("Ann", 2, 1, 40.0, 60.0, 1.5), ("Bo", 1, 1, 0.0, 60.0, None)],
     )
-    assert_rows(run("collab_popularity_lift", historic_tracks=rows), [("Ann", 2, 1, 40.0, 60.0, 1.5), ("Bo", 1, 1, 0.0, 60.0, None)])
 
 
 def test_label_moves_follow_the_lead_artist(run):
@@ -327,10 +380,17 @@ def test_album_summary(run):
     rows = table(
         "album_uri track_uri duration_min popularity explicit release_date",
         *[("x", "b", 3.0, 40, False, year(2001)), ("x", "b", math.inf, 400, True, year(2000))],
-        *[("x", "c", 2.5, 40, None, None), ("x", "a", math.nan, None, None, None), ("x", None, 9.0, 99, True, year(1950))],
+        *[
+            ("x", "c", 2.5, 40, None, None),
+            ("x", "a", math.nan, None, None, None),
+            ("x", None, 9.0, 99, True, year(1950)),
+        ],
         ("y", "d", None, None, None, None),
     )
-    assert_rows(run("album_summary", historic_tracks=rows), [("x", year(2000), 3, 1, 5.5, 40.0, "b"), ("y", None, 1, 0, None, None, "d")])
+    assert_rows(
+        run("album_summary", historic_tracks=rows),
+        [("x", year(2000), 3, 1, 5.5, 40.0, "b"), ("y", None, 1, 0, None, None, "d")],
+    )
 
 
 def test_copyright_holders(run):
@@ -343,18 +403,30 @@ def test_copyright_holders(run):
         ("x", at(0), notices(("C", "Outdated"))),
         ("y", at(0), [*notices(("C", "Acme")), None]),
     )
-    assert_rows(run("copyright_holders", album_details=answers), [("C", "Acme", 2, 1999, 2001), ("", "2001", 1, None, None)])
+    assert_rows(
+        run("copyright_holders", album_details=answers), [("C", "Acme", 2, 1999, 2001), ("", "2001", 1, None, None)]
+    )
 
 
 def test_curator_profiles_and_retention(run):
     rows = table(
         "added_by track_uri artist_genres added_at",
-        *[("ann", "1", "rock", day(0)), ("bo", "1", "pop", day(0)), ("ann", "2", None, day(60)), (None, "2", "", day(1))],
+        *[
+            ("ann", "1", "rock", day(0)),
+            ("bo", "1", "pop", day(0)),
+            ("ann", "2", None, day(60)),
+            (None, "2", "", day(1)),
+        ],
         *[("cy", "3", None, None), ("di", "2", None, day(31)), ("di", "2", None, day(59.9))],
     )
     assert_rows(
         run("curator_profiles", historic_tracks=rows),
-        [("ann", 2, "pop", 1, 1, day(60)), ("bo", 1, "pop", 1, 1, day(0)), ("cy", 1, None, 0, 0, None), ("di", 1, None, 0, 0, day(59.9))],
+        [
+            ("ann", 2, "pop", 1, 1, day(60)),
+            ("bo", 1, "pop", 1, 1, day(0)),
+            ("cy", 1, None, 0, 0, None),
+            ("di", 1, None, 0, 0, day(59.9)),
+        ],
     )
     assert_rows(
         run("curator_retention", historic_tracks=rows),
@@ -364,9 +436,16 @@ def test_curator_profiles_and_retention(run):
 
 def test_playlist_profiles(run):
     twice = item("a", 10, duration_ms=90_000, explicit=True, artists=[{"id": "x"}, {"id": "y"}])
-    pages = [*poll(1, 0, [item("old")]), *poll(3, 1, [twice, twice, item("b", 40), {"track": None}]), page(5, 1, [], playlist="q")]
+    pages = [
+        *poll(1, 0, [item("old")]),
+        *poll(3, 1, [twice, twice, item("b", 40), {"track": None}]),
+        page(5, 1, [], playlist="q"),
+    ]
     genres = artist_lookups({"x": ["rock", "pop"], "y": ["jazz"]})
-    assert_rows(run("playlist_profiles", playlist_pages=pages, artist_details=genres), [("p", at(1), 3, 2, 3.0, 20.0, 2, "pop", 2)])
+    assert_rows(
+        run("playlist_profiles", playlist_pages=pages, artist_details=genres),
+        [("p", at(1), 3, 2, 3.0, 20.0, 2, "pop", 2)],
+    )
 
 
 def test_streams_of_entries_track_records_and_hourly_genres(run):
@@ -377,13 +456,22 @@ def test_streams_of_entries_track_records_and_hourly_genres(run):
         page(3, 0.5, [dated, dated]),
         page(4, 0, [item("a", 70, artists=[{"id": "y"}]), item("b", artists=[{"id": "x"}, {"id": "z"}])]),
     ]
-    tables = {"playlist_pages": pages, "artist_details": artist_lookups({"x": ["pop"], "y": ["pop", "Pop"], "z": ["folk"]})}
+    tables = {
+        "playlist_pages": pages,
+        "artist_details": artist_lookups({"x": ["pop"], "y": ["pop", "Pop"], "z": ["folk"]}),
+    }
     assert_rows(
         run("stream_new_entries", **tables),
         [("p", "a", None, None), ("q", "a", None, None), ("p", "a", "ann", day(0)), ("p", "b", None, None)],
     )
-    assert_rows(run("stream_track_state", **tables), [("a", at(0), at(3), 2, 30, 70, at(0)), ("b", at(0), at(0), 1, None, None, None)])
-    assert_rows(run("stream_hourly_genres", **tables), [(at(0), "pop", 2, 70.0), (at(0), "Pop", 1, 70.0), (at(0), "folk", 1, None)])
+    assert_rows(
+        run("stream_track_state", **tables),
+        [("a", at(0), at(3), 2, 30, 70, at(0)), ("b", at(0), at(0), 1, None, None, None)],
+    )
+    assert_rows(
+        run("stream_hourly_genres", **tables),
+        [(at(0), "pop", 2, 70.0), (at(0), "Pop", 1, 70.0), (at(0), "folk", 1, None)],
+    )
 
 
 def test_label_spellings(run):

@@ -173,7 +173,9 @@ def test_every_artist_of_a_curator_informs_their_list(spark, tmp_path):
 
 def test_a_track_has_the_tags_of_all_its_rows(spark):
     rows = [{"artist_uri": "a, b", "artist_genres": "folk"}, {"artist_uri": "c,a", "artist_genres": "pop, "}]
-    profiles = TagModel(POPULARITY, "unused").profiles(frame(spark, "live_tracks", [row | {"track_uri": "t"} for row in rows]))
+    profiles = TagModel(POPULARITY, "unused").profiles(
+        frame(spark, "live_tracks", [row | {"track_uri": "t"} for row in rows])
+    )
     assert_rows(profiles.groupBy("kind").count(), [("lead", 2), ("artist", 3), ("genre", 2), ("explicit", 1)])
 
 

@@ -180,7 +180,13 @@ def test_a_second_live_load_parses_only_new_and_current_pages(spark, tmp_path, w
 
 
 def test_a_body_cannot_close_its_envelope(spark, tmp_path):
-    bodies = ['{"items":[]}],"x":[1', '{"items":[]}],"bodies":[{"items":[]}', '{"items":[]},{}', '{"items":[]}]}', ' {"items":[]} ']
+    bodies = [
+        '{"items":[]}],"x":[1',
+        '{"items":[]}],"bodies":[{"items":[]}',
+        '{"items":[]},{}',
+        '{"items":[]}]}',
+        ' {"items":[]} ',
+    ]
     data = write_inputs(tmp_path, playlist_pages=[page(hour, hour, body) for hour, body in enumerate(bodies)])
     assert rows_of(quality.poll_completeness(spark, data).where("is_complete"), "polled_at") == [(at(4),)]
     assert rows_of(quality.page_rejects(spark, data), "page_id") == [(0,), (1,), (2,), (3,)]

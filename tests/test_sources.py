@@ -179,5 +179,7 @@ def test_old_dates_can_be_written_for_the_legacy_calendar(spark, tmp_path):
     session = spark.newSession()
     for name, value in LEGACY_CALENDAR.items():
         session.conf.set(name, value)
-    assert_rows(folders.write_parquet(session.sql("SELECT DATE'1500-01-01' AS day"), str(tmp_path)), [(date(1500, 1, 1),)])
+    assert_rows(
+        folders.write_parquet(session.sql("SELECT DATE'1500-01-01' AS day"), str(tmp_path)), [(date(1500, 1, 1),)]
+    )
     assert pq.read_table(tmp_path).to_pylist() == [{"day": date(1500, 1, 10)}]

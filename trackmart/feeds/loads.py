@@ -93,7 +93,8 @@ def merge_entries(target: Table, source: DataFrame) -> DataFrame:
     """
     stored = target.read()
     known = _entries(stored).withColumn("merge_action", F.lit("replaced"))
-    actions = materialize(splittable_join(_entries(source), known, ENTRY_KEY, "left").fillna({"merge_action": "inserted"}))
+    incoming = splittable_join(_entries(source), known, ENTRY_KEY, "left")
+    actions = materialize(incoming.fillna({"merge_action": "inserted"}))
     merged = target.replace(splittable_join(stored, actions, ENTRY_KEY, "left_anti").unionByName(source))
     return splittable_join(merged, actions, ENTRY_KEY, "left").fillna({"merge_action": "kept"})
 

@@ -91,7 +91,8 @@ def _after_mergers(graph: DataFrame, members: DataFrame, mergers: DataFrame) ->
         hosted = splittable_join(frame, mergers.toDF(group, "host"), [group], "left")
         return hosted.withColumn(group, F.coalesce("host", group)).drop("host")
 
-    contracted = merged(merged(graph, "artist"), "partner").groupBy("artist", "partner").agg(F.sum("weight").alias("weight"))
+    renamed = merged(merged(graph, "artist"), "partner")
+    contracted = renamed.groupBy("artist", "partner").agg(F.sum("weight").alias("weight"))
     stored = run_together(
         graph.sparkSession,
         lambda: materialize(contracted, replacing=graph),

@@ -42,7 +42,8 @@ def _reached_from(frontier: DataFrame, network: Network) -> DataFrame:
     links = network.links.selectExpr("artist AS via_artist", "partner AS artist_name")
     offers = splittable_join(links, sources, ["via_artist"])
     if network.has_ensembles:
-        entries = splittable_join(network.seats.selectExpr("track_uri", "artist_name AS via_artist"), sources, ["via_artist"])
+        seats = network.seats.selectExpr("track_uri", "artist_name AS via_artist")
+        entries = splittable_join(seats, sources, ["via_artist"])
         entered = entries.groupBy("track_uri", "distance").agg(F.min("via_artist").alias("via_artist"))
         offers = offers.unionByName(splittable_join(network.seats, entered, ["track_uri"]).select(offers.columns))
     return offers.groupBy("artist_name", "distance").agg(F.min("via_artist").alias("via_artist"))

@@ -123,7 +123,8 @@ def _by_profile(
 
     offers = subsets.union(overlaps).where(F.col("common") >= MIN_COMMON)
     pools = subsets.drop("common").union(members.where("artist = profile").select("profile", "artist"))
-    first_members = top_per_group(members, ["profile"], ["artist"], deepest, "place").selectExpr("profile", "artist AS partner")
+    candidates = members.selectExpr("profile", "artist AS partner")
+    first_members = top_per_group(candidates, ["profile"], ["partner"], deepest, "place")
     pooled = top_per_group(splittable_join(first_members, pools, ["profile"]), ["pool"], ["partner"], deepest, "place")
 
     regulars = members.where(F.col("depth") <= deepest)
@@ -153,7 +154,7 @@ def _star_subsets(profile_ties: DataFrame, subset_stars: int) -> tuple[DataFrame
         plain.selectExpr("*", "explode(sequence(0, shiftleft(1, size(stars)) - 1)) AS choice")
         .selectExpr("artist", "filter(stars, (star, at) -> getbit(choice, at) = 1) AS chosen")
         .where(F.size("chosen") >= MIN_COMMON)
-        .selectExpr("artist AS profile", "concat(',', array_join(chosen, ',')) AS pool", "bigint(size(chosen)) AS common")
+        .selectExpr("artist AS profile", "concat(',', array_join(chosen, ',')) AS pool", "size(chosen) AS common")
     )
     return plain, subsets
 

@@ -85,7 +85,8 @@ def _charts(training: DataFrame) -> DataFrame:
     audiences = training.groupBy("track_uri").agg(F.expr("count(*) AS curators"), F.expr("min(chart) AS chart"))
     entries = _also_in_catalog(materialize(audiences))
     totals = entries.groupBy("chart").agg(F.sum("curators").alias("total"))
-    return splittable_join(row_numbers(entries, ["chart"], [F.desc("curators"), "track_uri"], "rank"), totals, ["chart"])
+    ranked = row_numbers(entries, ["chart"], [F.desc("curators"), "track_uri"], "rank")
+    return splittable_join(ranked, totals, ["chart"])
 
 
 def _tastes(training: DataFrame) -> DataFrame:

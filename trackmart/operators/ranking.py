@@ -46,4 +46,5 @@ def row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[Column |
     before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
     offsets = ranged.groupBy(in_range).count().select(*in_range, before.alias("_before"))
     numbered = ranged.withColumn(position, F.row_number().over(Window.partitionBy(in_range).orderBy(*order)))
-    return splittable_join(numbered, offsets, in_range).selectExpr(*frame.columns, f"_before + {position} AS {position}")
+    continued = splittable_join(numbered, offsets, in_range)
+    return continued.selectExpr(*frame.columns, f"_before + {position} AS {position}")

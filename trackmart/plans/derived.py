@@ -81,7 +81,8 @@ class DerivedByKey:
         if line.numbered_by:
             continued = F.expr(f"{line.numbered_by} + coalesce(settled, 0)")
             derived = splittable_join(derived, restarts, key).withColumn(line.numbered_by, continued)
-        settled = splittable_join(stored, restarts, key).where(f"{line.row_time} {'<=' if line.are_events else '<'} restart")
+        is_settled = f"{line.row_time} <= restart" if line.are_events else f"{line.row_time} < restart"
+        settled = splittable_join(stored, restarts, key).where(is_settled)
         return settled.select(stored.columns).union(derived.select(stored.columns))
 
 

@@ -58,8 +58,9 @@ class Table:
     def folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows, or at least all those of some parts."""
         manifest = self._existing_manifest()
-        chosen = [f"parts/part={part}/side={side}" for part, side in manifest.parts.items() if parts is None or part in parts]
-        return [f"{self.path}/{folder}" for folder in [folder for folder, _, _ in manifest.segments] + chosen]
+        chosen = [(part, side) for part, side in manifest.parts.items() if parts is None or part in parts]
+        segments = [f"{self.path}/{folder}" for folder, _, _ in manifest.segments]
+        return segments + [f"{self.path}/parts/part={part}/side={side}" for part, side in chosen]
 
     def read(self) -> DataFrame:
         return self._read(self.folders())
@@ -147,7 +148,7 @@ class Table:
         self._manifest_file(_SIDES[manifest.number % 2]).write_text(json.dumps(asdict(manifest)))
         if self._view_name:
             columns = StructType.fromJson(manifest.schema)
-            nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+            nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in columns)
             selects = [f"SELECT * FROM parquet.`{path}`" for path in self.folders()] or [f"SELECT {nulls} WHERE false"]
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name} AS {' UNION ALL '.join(selects)}")
 
@@ -223,7 +224,8 @@ class KeyedTable(Table):
         return self.upsert(combine(touched.rows.unionByName(self.rows_of(touched))), touched, label)
 
     def _in_buckets(self, touched: Touched, how: str) -> DataFrame:
-        return splittable_join(self._read(self.folders(touched.buckets)), touched.rows.select(self.key), [self.key], how)
+        stored = self._read(self.folders(touched.buckets))
+        return splittable_join(stored, touched.rows.select(self.key), [self.key], how)
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("part", self.bucket).hint("rebalance", "part").drop("part")
