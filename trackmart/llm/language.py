@@ -9,11 +9,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.llm.batches import text_lists
 from trackmart.llm.frames import share, with_fields
+from trackmart.operators.joins import splittable_join
+from trackmart.operators.ranking import top_per_group
+from trackmart.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 # The most documents that are learned from, in all and per language. They bound the driver's memory.
@@ -79,16 +82,10 @@ def fit_languages(
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    chosen = (
-        usable.select("lang", "draw")
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= max_per_language)
-        .orderBy("turn", "draw", "lang")
-        .limit(max_examples)
-    )
-    examples = usable.join(F.broadcast(chosen), ["lang", "draw"]).select("turn", "lang", counted("text")).distinct()
-    rows = sorted(examples.collect())
+    with scratch_scope():
+        chosen = F.broadcast(_in_turns(usable, max_per_language).orderBy("turn", "draw", "lang").limit(max_examples))
+        examples = usable.join(chosen, ["lang", "draw"]).select("turn", "lang", counted("text"))
+        rows = sorted(examples.distinct().collect())
 
     languages = tuple(sorted({lang for _, lang, _ in rows}))
     training, calibration = [], []
@@ -127,6 +124,18 @@ def ngram_counts(text: str) -> np.ndarray:
     return np.array([counts.nonzero()[0], counts[counts > 0]], np.int32)
 
 
+def _in_turns(labelled: DataFrame, turns: int) -> DataFrame:
+    """The smallest distinct `draw`s of each language, numbered by `turn`.
+
+    Draws are uniform, so a language's count tells how small they must be. Only about twice the wanted number
+    are then sorted, however large the language.
+    """
+    draws = materialize(labelled.select("lang", "draw").distinct())
+    counted = splittable_join(draws, draws.groupBy("lang").count(), ["lang"])
+    likely = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * turns + 30)
+    return top_per_group(likely, ["lang"], ["draw"], turns, "turn")
+
+
 def _ngrams(codes: np.ndarray, start: int) -> np.ndarray:
     """The features of the n-grams that begin in the chunk at `start`."""
     hashes, features = np.ones(_CHUNK_CHARACTERS if len(codes) > _CHUNK_CHARACTERS else len(codes), np.uint32), []
