@@ -154,9 +154,10 @@ def _remaining_pairs(members: DataFrame, settled: DataFrame, texts: DataFrame, m
         )
         .join(settled.distinct().withColumn("is_settled", F.lit(True)), "place", "left")
     )
+    # A plain explode would have the optimizer test for empty arrays at the scan, computing all parts again.
     divided = materialize(
         members.join(sketches, "place")
-        .withColumn("part", F.explode("parts"))
+        .withColumn("part", F.explode_outer("parts"))
         .select(F.xxhash64("key", "part").alias("key"), "place", "length", "parities", "is_settled")
     )
     others = divided.selectExpr("key", "place AS earlier", "length AS other_length", "parities AS other_parities")
