@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_carries_extras, documents, prose, smallest_reachable, without_broadcasts
+from trackmart.llm import minhash
 from trackmart.llm.classes import keep_one_per_class
 from trackmart.llm.jobs import NEAR_COPY
 from trackmart.llm.minhash import near_duplicate_classes
@@ -49,6 +50,21 @@ def test_equals_brute_force(spark, rule, tile_texts):
         assert_rows(near_duplicate_classes(documents(spark, rows), rule, tile_texts), brute_force(rows, rule))
 
 
+def test_work_grows_in_proportion_to_a_crowd(spark, monkeypatch):
+    rng, seat_counts, linked = random.Random(0), [], minhash._linked
+    original, template = prose(rng, 150), prose(rng, 80)
+    texts = [reworded(rng, original, 1) for _ in range(600)] + [f"{template} {prose(rng, 12)}" for _ in range(600)]
+
+    def counting(seats, *arguments):
+        seat_counts.append(seats.count())
+        return linked(seats, *arguments)
+
+    monkeypatch.setattr(minhash, "_linked", counting)
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), NEAR_COPY, tile_texts=16)
+    assert_rows(classes.where("kept").select("doc_id"), [(key,) for key in (0, *range(600, 1200))])
+    assert len(seat_counts) == 1 and seat_counts[0] < 10 * len(texts)
+
+
 def test_odd_rows_and_the_threshold(spark):
     words = [f"w{number}" for number in range(22)]
     long_text = prose(random.Random(0), 100_000, 10**9)

@@ -5,7 +5,8 @@
    buckets of one leader make a neighbourhood.
 3. Only texts in a neighbourhood are shuffled. They are compared in tiles, each of which holds the leader.
 4. Where a neighbourhood took several tiles, the texts that are still apart from its largest class meet the
-   other tiles. So every candidate pair ends up compared or connected, and pairs are never listed.
+   other tiles, unless too few of their shingles occur in any other class. So every candidate pair ends up
+   compared, connected or ruled out by an exact bound, and pairs are never listed.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from trackmart.llm.batches import filling, rows_of, text_lists
 from trackmart.llm.classes import with_classes
 from trackmart.llm.frames import lookup_table, utf8, with_fields
-from trackmart.llm.shingles import Resemblance, Sketcher, confirmed_links
+from trackmart.llm.shingles import Resemblance, Sketcher, confirmed_links, shingle_hashes
 from trackmart.operators.components import component_stars
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.pairs import tasks_for
@@ -67,7 +68,8 @@ def _stars(docs: DataFrame, sketches: DataFrame, rule: Resemblance, tile_texts:
     links = _linked(seats.withColumn("class", F.col("doc_id")), found["rows"], texts, rule)
     if (found["tiles"] or 0) > 1:
         links = component_stars(links)
-        seats, found = materialize_and_measure(_crossings(members.where("tiles > 1"), links), rows=F.count("*"))
+        crowds = materialize(_able_to_link(_crowds(members.where("tiles > 1"), links), texts, rule))
+        seats, found = materialize_and_measure(_crossings(crowds), rows=F.count("*"))
         links = links.unionByName(_linked(seats, found["rows"], texts, rule)) if found["rows"] else links
     return component_stars(links.unionByName(copy_links))
 
@@ -105,10 +107,10 @@ def _neighbourhoods(representatives: DataFrame, tile_texts: int) -> DataFrame:
     return splittable_join(members, sizes, ["leader"]).drop("n_shingles")
 
 
-def _crossings(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Seats at which each member outside its neighbourhood's largest class meets all the other members.
+def _crowds(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that still have several classes, with their `class` and `share` of a tile.
 
-    Neighbourhoods with the same largest class are merged, since a crowd has many leaders.
+    A crowd has many leaders, so the neighbourhoods with the same largest class, the `core`, are made one.
     """
     members = splittable_join(members, stars.toDF("doc_id", "class"), ["doc_id"], "left")
     members = members.withColumn("class", F.coalesce("class", "doc_id"))
@@ -123,18 +125,54 @@ def _crossings(members: DataFrame, stars: DataFrame) -> DataFrame:
         )
         .where("classes > 1")
     )
-    crowds = materialize(
+    return (
         splittable_join(members, cores, ["leader"])
         .groupBy("core", "doc_id", "class")
         .agg(F.max(F.col("tiles") / F.col("size")).alias("share"))
     )
+
+
+def _able_to_link(crowds: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members that could still link with another class. Pages made from one template are rarely among them.
+
+    A text overlaps such a partner by no more than its `reach`, its shingles that occur in a second class. That
+    limits how large a partner can be. The smaller text of a link can thus link with one of its own size, and
+    the larger one with the smallest such text.
+    """
+
+    @F.arrow_udf("array<long>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in text_lists(batches):
+            yield pa.array([shingle_hashes(text, rule.shingle_words).view(np.int64) for text in some])
+
+    sets = materialize(
+        splittable_join(texts, lookup_table(crowds), ["doc_id"]).select(
+            *crowds.columns, "version", "n_shingles", hashed("text").alias("shingles")
+        ),
+    )
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = shingles.groupBy("core", "shingle").agg(F.expr("min(class) < max(class) AS is_shared")).where("is_shared")
+    hopeful = materialize(
+        splittable_join(shingles, shared, ["core", "shingle"])
+        .groupBy(*crowds.columns, "version", "n_shingles")
+        .agg(F.count("*").alias("reach"))
+        .where(f"100 * reach >= {rule.percent} * n_shingles")
+        .withColumn("largest_partner", F.expr(f"reach * {100 + rule.percent} DIV {rule.percent} - n_shingles"))
+    )
+    smallest = hopeful.where("n_shingles <= largest_partner").groupBy("core").agg(F.min("n_shingles").alias("smallest"))
+    able = splittable_join(hopeful, smallest, ["core"]).where("smallest <= largest_partner")
+    return able.select(crowds.columns)
+
+
+def _crossings(crowds: DataFrame) -> DataFrame:
+    """Seats at which each member outside its crowd's core meets all the other members."""
     sizes = crowds.groupBy("core").agg(
         F.ceil(F.sum("share")).alias("columns"), F.expr("ceil(sum(IF(class = core, 0, share))) AS rows")
     )
     as_partner = F.transform(_every("rows"), lambda row: row * F.col("columns") + _own("columns"))
     as_outsider = F.transform(_every("columns"), lambda column: _own("rows", 1) * F.col("columns") + column)
     tiles = F.when(F.col("class") == F.col("core"), as_partner).otherwise(F.array_union(as_partner, as_outsider))
-    seated = splittable_join(crowds, sizes, ["core"])
+    seated = splittable_join(crowds, sizes.where("rows > 0"), ["core"])
     return seated.select(F.col("core").alias("block"), F.explode(tiles).alias("tile"), "doc_id", "class")
 
 

@@ -40,23 +40,30 @@ class Sketcher:
         self._permutations, self._mixers = draws.astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
     def __call__(self, text: bytes) -> tuple[int, bytes | None, np.ndarray | None]:
-        words = np.fromiter(map(xxh3_64_intdigest, _words(text)), np.uint64)
-        if not len(words):
+        shingles = shingle_hashes(text, self.rule.shingle_words)
+        if not len(shingles):
             return 0, None, None
-        width = min(self.rule.shingle_words, len(words))
-        shingles = np.zeros(len(words) - width + 1, np.uint64)
-        for offset in range(width):
-            shingles += words[offset : offset + len(shingles)]
-            shingles ^= shingles >> np.uint64(29)
-            shingles *= _MULTIPLIER
-        shingles.sort()
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
         chunks = (shingles[start : start + _CHUNK_SHINGLES] for start in range(0, len(shingles), _CHUNK_SHINGLES))
         minhashes = np.min([(self._permutations * chunk).min(axis=1, keepdims=True) for chunk in chunks], axis=0)
         halves = (minhashes * self._mixers).reshape(self.rule.halves, -1).sum(axis=1)
         return len(shingles), xxh3_128_digest(shingles), halves.view(np.int64)
 
 
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The sorted 64-bit hashes of a text's distinct shingles."""
+    words = np.fromiter(map(xxh3_64_intdigest, _words(text)), np.uint64)
+    if not len(words):
+        return words
+    width = min(shingle_words, len(words))
+    shingles = np.zeros(len(words) - width + 1, np.uint64)
+    for offset in range(width):
+        shingles += words[offset : offset + len(shingles)]
+        shingles ^= shingles >> np.uint64(29)
+        shingles *= _MULTIPLIER
+    shingles.sort()
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
+
+
 def confirmed_links(
     texts: Sequence[bytes], halves: np.ndarray, classes: np.ndarray, rule: Resemblance
 ) -> Iterator[tuple[int, int]]:
