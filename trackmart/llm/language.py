@@ -19,7 +19,7 @@ from trackmart.operators.ranking import top_per_group
 from trackmart.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
-# The most documents that are learned from, in all and per language. They bound the driver's memory.
+# The most documents that are learned from, in all and per language. They bound the fit's memory.
 MAX_EXAMPLES = 8000
 MAX_PER_LANGUAGE = 1000
 LONGEST_NGRAM = 3

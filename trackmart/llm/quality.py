@@ -18,7 +18,7 @@ from trackmart.llm.quality_terms import FAMILY_SIZES, FAMILY_STARTS, TERMS, char
 
 # The least score at which a document is accepted.
 MIN_QUALITY = 0.3
-# The most labelled documents that are learned from. They bound the driver's memory and the broadcast.
+# The most labelled documents that are learned from. This bounds both the fit's memory and the broadcast.
 MAX_EXAMPLES = 6000
 # A vote weighs its cosine to this power, so that many distant examples cannot outvote a few close ones.
 VOTE_POWER = 8
