@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_rows, rows_of
-from tests.samples import at, export_file, item, poll, scratch_folders
+from tests.samples import at, export_file, item, land, poll, scratch_folders
 from trackmart.session import LEGACY_CALENDAR, run_together
 from trackmart.sources import folders, tables
 from trackmart.sources.filesystem import Location
-from trackmart.sources.inputs import read_input
+from trackmart.sources.inputs import read_input, version_of
 from trackmart.sources.scratch import materialize, release, scratch_scope, shared_folder
 from trackmart.sources.warehouse import DATABASE_SETTING, Warehouse
 
@@ -183,3 +183,11 @@ def test_old_dates_can_be_written_for_the_legacy_calendar(spark, tmp_path):
         folders.write_parquet(session.sql("SELECT DATE'1500-01-01' AS day"), str(tmp_path)), [(date(1500, 1, 1),)]
     )
     assert pq.read_table(tmp_path).to_pylist() == [{"day": date(1500, 1, 10)}]
+
+
+def test_the_version_of_an_input_follows_its_files(spark, tmp_path):
+    (tmp_path / "my data" / "live_tracks.parquet").mkdir(parents=True)
+    versions = [version_of(read_input(spark, str(tmp_path / "my data"), "live_tracks"))]
+    for landed in ({"live_tracks": [{}]}, {}):
+        versions.append(version_of(read_input(spark, land(tmp_path / "my data", **landed), "live_tracks")))
+    assert versions[0] != versions[1] == versions[2]

@@ -147,10 +147,14 @@ class Table:
     def _commit(self, manifest: _Manifest) -> None:
         self._manifest_file(_SIDES[manifest.number % 2]).write_text(json.dumps(asdict(manifest)))
         if self._view_name:
-            columns = StructType.fromJson(manifest.schema)
-            nulls = ", ".join(f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in columns)
-            selects = [f"SELECT * FROM parquet.`{path}`" for path in self.folders()] or [f"SELECT {nulls} WHERE false"]
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name} AS {' UNION ALL '.join(selects)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._view_name} AS {self._current_rows_sql(manifest)}")
+
+    def _current_rows_sql(self, manifest: _Manifest) -> str:
+        if folders := ",".join(folder.removeprefix(f"{self.path}/") for folder in self.folders()):
+            return f"SELECT * FROM parquet.`{self.path}/{{{folders}}}`"
+        columns = StructType.fromJson(manifest.schema)
+        nulls = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns)
+        return f"SELECT {nulls} WHERE false"
 
 
 class HourlyTable(Table):
