@@ -145,11 +145,8 @@ def _able_to_link(crowds: DataFrame, texts: DataFrame, rule: Resemblance) -> Dat
         for some in text_lists(batches):
             yield pa.array([shingle_hashes(text, rule.shingle_words).view(np.int64) for text in some])
 
-    sets = materialize(
-        splittable_join(texts, lookup_table(crowds), ["doc_id"]).select(
-            *crowds.columns, "version", "n_shingles", hashed("text").alias("shingles")
-        ),
-    )
+    with_texts = splittable_join(texts, lookup_table(crowds), ["doc_id"])
+    sets = materialize(with_texts.withColumn("shingles", hashed("text")).drop("text", "halves"))
     shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = shingles.groupBy("core", "shingle").agg(F.expr("min(class) < max(class) AS is_shared")).where("is_shared")
     hopeful = materialize(
