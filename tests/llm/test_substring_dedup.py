@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_carries_extras, documents, edited, prose, without_broadcasts
 from trackmart.llm.pieces import CUT_BYTES, ROUTE, Pieces
-from trackmart.llm.substring_dedup import _hot_anchors, remove_repeats
+from trackmart.llm.substring_dedup import _bucket_repeats, _dealt, _hot_anchors, remove_repeats
 from trackmart.llm.suffix_sort import sort_suffixes
 
 
@@ -76,6 +76,17 @@ def test_long_texts_are_matched_across_their_stretches(spark):
     assert {row.doc_id: row.removed for row in found} == {1: [], 2: [(start, start + 50)], 3: [(1, len(text) + 1)]}
 
 
+def test_a_text_that_repeats_itself_is_sorted_in_bounded_lots(spark, monkeypatch):
+    rows = [(1, "spam " * 12), (2, "x" + "spam " * 100_000 + "a" * 100_000), (3, "a" * 50)]
+    found = remove_repeats(documents(spark, rows), bucket_bytes=100_000, max_fan_out=3)
+    assert_rows(found.select("doc_id", "removed"), [(1, []), (2, [(1, 500_001)]), (3, [(0, 50)])])
+
+    lots = [Pieces.cut([text.encode()], np.array([[key, 0, 0]]), 50, np.zeros(0, np.uint64)) for key, text in rows[1:]]
+    monkeypatch.setattr(Pieces, "repeats", lambda pieces: len(pieces.rows))
+    sizes = list(_bucket_repeats((parcel for parcel in _dealt(lots, 0, 1) if not parcel["is_settled"]), 50))
+    assert sum(sizes) > 190_000 and max(sizes) < 35_000
+
+
 def test_a_hot_anchor_is_spread(spark):
     rng = random.Random(0)
     texts = [f"{prose(rng, 6)} one phrase that every document has {prose(rng, 6)}".encode() for _ in range(600)]

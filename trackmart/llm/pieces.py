@@ -17,8 +17,10 @@ from trackmart.llm.suffix_sort import WORD, sort_suffixes
 ANCHOR = 2 * WORD
 # A window's position rides in the low bits of its anchor's hash, so a cut takes fewer bytes than this allows.
 _POSITION_BITS = np.uint64(22)
-CUT_BYTES = 2**18
+CUT_BYTES = 2**17
 _SORT_PIECES = 2**14
+# Fewer equal pieces than this are not worth setting apart as echoes.
+_MIN_ECHOES = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The rows of `Pieces.facts`.
@@ -88,8 +90,8 @@ class Pieces:
         _, doc_id, version, start, first, last = self.facts
         return np.array([doc_id, version, start, start + last - first + self.width])
 
-    def later_copies(self) -> np.ndarray:
-        """Which pieces equal a piece of a document with a smaller id, and so hold nothing but repeats."""
+    def copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which pieces equal another one: of a smaller id, so that they are all repeats, or of their own (*echoes*)."""
         hashes = _row_hashes(self.rows)
         order = np.argsort(hashes)
         heads = np.flatnonzero(_is_new(hashes[order]))
@@ -97,12 +99,16 @@ class Pieces:
         ids = self.facts[DOC_ID, order]
         is_later = ids > np.repeat(np.minimum.reduceat(ids, heads), sizes)
         earliest = np.repeat(np.maximum.reduceat(np.where(is_later, -1, order), heads), sizes)
-        later, original = self[order[is_later]], self[earliest[is_later]]
-        is_equal = (later.rows == original.rows).all(axis=1)
-        is_equal &= (later.facts[FIRST:] == original.facts[FIRST:]).all(axis=0)
-        found = np.zeros(len(order), bool)
-        found[order[is_later][is_equal]] = True
-        return found
+        suspects = np.flatnonzero(is_later | ((order != earliest) & np.repeat(sizes >= _MIN_ECHOES, sizes)))
+        later, echoes = np.zeros((2, len(order)), bool)
+        for some in np.split(suspects, range(_SORT_PIECES, len(suspects), _SORT_PIECES)):
+            copy, original = self[order[some]], self[earliest[some]]
+            is_equal = (copy.rows == original.rows).all(axis=1) & (copy.facts == original.facts)[FIRST:].all(axis=0)
+            later[order[some]], echoes[order[some]] = is_equal & is_later[some], is_equal & ~is_later[some]
+        return later, echoes
+
+    def anchors(self) -> np.ndarray:
+        return _row_hashes(self.rows[:, self.width - ANCHOR : self.width])
 
     def repeats(self) -> np.ndarray:
         """The spans (id, version, start, end) of the windows that also occur in a document with a smaller id.

@@ -7,6 +7,7 @@ own (see `suffix_sort`). Hashes only choose buckets: whether passages are equal
 Pieces travel in compressed parcels, one per bucket. With very many buckets these would hold a piece or two, so
 a large corpus is dealt in two or more levels. Every level drops the later copies among the pieces that it holds,
 and so a passage that a third of all documents share arrives in its bucket only a few thousand times.
+What one text repeats without end travels apart, as echoes, and is sorted a bounded lot at a time.
 """
 
 import math
@@ -30,16 +31,26 @@ from trackmart.sources.scratch import materialize_and_measure, release
 
 # The text whose pieces make one bucket.
 BUCKET_BYTES = 4 * 2**20
-# A task deals out this many bytes of pieces at a time, into this many parcels at most.
-DEAL_BYTES = 32 * 2**20
+# A task deals out this many pieces at a time, into this many parcels at most.
+DEAL_PIECES = 400_000
 MAX_FAN_OUT = 2**14
 # An anchor is hot if it would fill this share of a bucket. A sample decides that, which affects only the balance.
 HOT_SHARE = 0.25
 MAX_HOT_ANCHORS = 2**20
 _HOT_IN_SAMPLE = 64
-
-_PARCEL = pa.schema({"bucket": pa.int64(), "is_settled": pa.bool_(), "facts": pa.binary(), "bytes": pa.binary()})
-_ADDRESS = ("bucket", "is_settled")
+_LOT_PIECES = 2**14
+
+_ADDRESS = ("bucket", "is_settled", "is_echo")
+_PARCEL = pa.schema(
+    {
+        "bucket": pa.int64(),
+        "is_settled": pa.bool_(),
+        "is_echo": pa.bool_(),
+        "pieces": pa.int32(),
+        "facts": pa.binary(),
+        "bytes": pa.binary(),
+    }
+)
 _SPAN = pa.schema({name: pa.int64() for name in ("doc_id", "version", "start", "end")})
 _RESULT = pa.struct({"removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})), "kept": pa.binary()})
 
@@ -114,15 +125,12 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, width: int, bucket_bytes
 
     def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, is_settled), parcels in _deliveries(batches):
-            if not is_settled:
-                lots = filling(parcels, _parcel_bytes, SLICE_BYTES)
-                parcels = _dealt((_unpacked(some, width) for some in lots), bucket, fan_out)
-            yield from _parcel_batches(parcels)
+            yield from _parcel_batches(parcels if is_settled else _dealt(_lots(parcels, width), bucket, fan_out))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, is_settled), parcels in _deliveries(batches):
             settled = (np.frombuffer(parcel["bytes"], np.int64).reshape(4, -1) for parcel in parcels)
-            for spans in settled if is_settled else [merged_spans(_unpacked(parcels, width).repeats())]:
+            for spans in settled if is_settled else map(merged_spans, _bucket_repeats(parcels, width)):
                 yield pa.record_batch(list(spans), _SPAN)
 
     # Parcels depend on the order of a task's rows. It is fixed, so that a repeated task sends the same ones.
@@ -150,10 +158,10 @@ def _hot_anchors(texts: DataFrame, width: int, bucket_bytes: int) -> np.ndarray:
 
 
 def _cuts(batches: Iterator[pa.RecordBatch], width: int, hot_anchors: np.ndarray) -> Iterator[Pieces]:
-    """The pieces of the texts, a little at a time. A long text is cut in overlapping stretches."""
+    """The pieces of the texts, a little at a time. A long text is cut in overlapping stretches, a repeated row once."""
     stretches = (
         (row["text"][offset : offset + CUT_BYTES + width - 1], (row["doc_id"], row["version"], offset))
-        for row in rows_of(batches, "text")
+        for row in (next(same) for _, same in groupby(rows_of(batches, "text"), itemgetter("doc_id", "version")))
         for offset in range(0, len(row["text"]) - width + 1, CUT_BYTES)
     )
     for some in filling(stretches, lambda stretch: len(stretch[0]), CUT_BYTES):
@@ -164,39 +172,54 @@ def _cuts(batches: Iterator[pa.RecordBatch], width: int, hot_anchors: np.ndarray
 def _dealt(lots: Iterable[Pieces], bucket: int, fan_out: int) -> Iterator[dict]:
     """Parcels that divide a bucket's pieces by the last digit of their routes, which is then used up.
 
-    Of equal pieces only the earliest travels on; the spans of the others are settled.
+    A copy of an earlier document's piece does not travel on; its span is settled.
     """
     compressor = zstandard.ZstdCompressor(level=1)
-    for some in filling(lots, lambda lot: lot.rows.nbytes, DEAL_BYTES):
+    for some in filling(lots, lambda lot: len(lot.rows), DEAL_PIECES):
         pieces = Pieces.joined(some)
         some.clear()
-        is_copy = pieces.later_copies()
-        if is_copy.any():
-            settled = merged_spans(pieces[is_copy].spans()).tobytes()
+        is_later, is_echo = pieces.copies()
+        if is_later.any():
+            settled = merged_spans(pieces.spans()[:, is_later]).tobytes()
             yield {"bucket": zlib.crc32(settled), "is_settled": True, "bytes": settled}
         pieces.facts[ROUTE], digits = np.divmod(pieces.facts[ROUTE], fan_out)
-        travelling = np.flatnonzero(~is_copy)
-        travelling = travelling[np.argsort(digits[travelling], kind="stable")]
-        for own in np.split(travelling, np.flatnonzero(np.diff(digits[travelling])) + 1):
-            facts, text = pieces[own].packed(compressor)
-            yield {"bucket": bucket * fan_out + int(digits[own[0]]), "is_settled": False, "facts": facts, "bytes": text}
+        slots, travelling = 2 * digits + is_echo, np.flatnonzero(~is_later)
+        travelling = travelling[np.argsort(slots[travelling], kind="stable")]
+        is_first = np.diff(slots[travelling], prepend=0) != 0
+        is_first[::_LOT_PIECES] = True
+        for own in np.split(travelling, np.flatnonzero(is_first)[1:]):
+            address = bucket * fan_out + int(digits[own[0]]), False, bool(is_echo[own[0]])
+            yield dict(zip(_PARCEL.names, (*address, len(own), *pieces[own].packed(compressor))))
         del pieces
 
 
+def _bucket_repeats(parcels: Iterable[dict], width: int) -> Iterator[np.ndarray]:
+    """The repeated spans of one bucket, whose echoes come last."""
+    for is_echo, own_parcels in groupby(parcels, itemgetter("is_echo")):
+        if not is_echo:
+            originals = _unpacked(own_parcels, width)
+            yield originals.repeats()
+            continue
+        anchors = originals.anchors()
+        for echoes in _lots(own_parcels, width):
+            yield Pieces.joined([originals[np.isin(anchors, np.unique(echoes.anchors()))], echoes]).repeats()
+
+
 def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], Iterator[dict]]]:
-    return groupby(rows_of(batches, "bytes"), itemgetter(*_ADDRESS))
+    return groupby(rows_of(batches, "bytes"), itemgetter("bucket", "is_settled"))
 
 
-def _unpacked(parcels: Iterable[dict], width: int) -> Pieces:
-    return Pieces.unpacked(*zip(*map(itemgetter("facts", "bytes"), parcels)), width)
+def _lots(parcels: Iterable[dict], width: int) -> Iterator[Pieces]:
+    return (_unpacked(some, width) for some in filling(parcels, itemgetter("pieces"), _LOT_PIECES))
 
 
-def _parcel_bytes(parcel: dict) -> int:
-    return len(parcel["bytes"])
+def _unpacked(parcels: Iterable[dict], width: int) -> Pieces:
+    return Pieces.unpacked(*zip(*map(itemgetter("facts", "bytes"), parcels)), width)
 
 
 def _parcel_batches(parcels: Iterable[dict]) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(some, _PARCEL) for some in filling(parcels, _parcel_bytes, SLICE_BYTES))
+    for some in filling(parcels, lambda parcel: len(parcel["bytes"]), SLICE_BYTES):
+        yield pa.RecordBatch.from_pylist(some, _PARCEL)
 
 
 def _without(text: bytes, runs: bytes | None) -> tuple[list[tuple[int, int]], bytes]:
