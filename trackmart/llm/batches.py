@@ -6,9 +6,21 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
 SLICE_ROWS = 2048
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few MB at a time, unless the session has chosen a size of its own.
+
+    By default a batch is 10,000 documents, which both the executor and its worker hold outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

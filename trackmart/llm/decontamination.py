@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trackmart.llm.batches import slices
+from trackmart.llm.batches import slices, use_small_batches
 from trackmart.llm.frames import let, share, utf8, with_fields
 from trackmart.llm.suffix_automaton import UNKNOWN, SuffixAutomaton
 from trackmart.sources.scratch import materialize
@@ -43,6 +43,7 @@ def find_contamination(
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be positive, and coverage above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     items = items.select(F.col("item_id").cast("string"), utf8().alias("text"))
     shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / shard_bytes)
     found, stored = with_fields(docs, F.lit(None).cast(from_arrow_type(_FINDING))), None

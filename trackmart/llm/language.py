@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.batches import text_lists
+from trackmart.llm.batches import text_lists, use_small_batches
 from trackmart.llm.frames import share, with_fields
 from trackmart.operators.joins import splittable_join
 from trackmart.operators.ranking import top_per_group
@@ -102,6 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text counts. It is `und` with score 0 if the text is null or has no letter, or if the model
     learned no language. A tie goes to the language that sorts first.
     """
+    use_small_batches(docs.sparkSession)
     load = share(docs.sparkSession, model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.batches import filling, rows_of, text_lists
+from trackmart.llm.batches import filling, rows_of, text_lists, use_small_batches
 from trackmart.llm.classes import with_classes
 from trackmart.llm.frames import lookup_table, utf8, with_fields
 from trackmart.llm.shingles import Resemblance, Sketcher, confirmed_links, shingle_hashes
@@ -44,6 +44,7 @@ def near_duplicate_classes(
     A text that is null or without words links with nothing, and so does a row without an id, which has a null
     component and is kept. Rows that share an id are in one class. No other column is read or returned.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"), F.xxhash64("text").alias("version"))
     sketches = materialize(_sketched(docs, rule))
     return with_classes(sketches.select("doc_id", "n_shingles"), "doc_id", _stars(docs, sketches, rule, tile_texts))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackmart.llm.batches import text_lists
+from trackmart.llm.batches import text_lists, use_small_batches
 from trackmart.llm.frames import share
 from trackmart.llm.quality_terms import FAMILY_SIZES, FAMILY_STARTS, TERMS, character_classes, term_counts
 
@@ -101,6 +101,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null or empty text resembles no example and gets their mean label. Without examples every score is 0.5.
     """
+    use_small_batches(docs.sparkSession)
     load = share(docs.sparkSession, model)
 
     @F.arrow_udf("double")

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackmart.llm.batches import SLICE_BYTES, filling, rows_of, slices
+from trackmart.llm.batches import SLICE_BYTES, filling, rows_of, slices, use_small_batches
 from trackmart.llm.frames import annotate, lookup_table, share, unused_name, utf8, with_fields
 from trackmart.llm.pieces import ANCHOR, CUT_BYTES, DOC_ID, ROUTE, Pieces, merged_spans
 from trackmart.operators.pairs import tasks_for
@@ -68,6 +68,7 @@ def remove_repeats(
     """
     if min_bytes <= ANCHOR:
         raise ValueError(f"min_bytes must exceed {ANCHOR}")
+    use_small_batches(docs.sparkSession)
     version = unused_name(docs, "version")
     docs, total_bytes = _with_versions(docs, version)
     texts = docs.select(F.col("doc_id").cast("long"), F.col(version).alias("version"), utf8().alias("text"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trackmart.llm.batches import filling, rows_of
+from trackmart.llm.batches import filling, rows_of, use_small_batches
 from trackmart.llm.frames import annotate, lookup_table, utf8
 from trackmart.llm.warc_format import decode_record, digest, encode_record, record_headers
 from trackmart.operators.joins import splittable_join
@@ -72,6 +72,7 @@ def write_archives(
     succeeds. So a lost executor leaves at most a file that no index row names.
     """
     spark = pages.sparkSession
+    use_small_batches(spark)
     uri = Location(spark, folder).uri()
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), utf8("html").alias("payload"))
