@@ -121,8 +121,12 @@ def _repeated_spans(texts: DataFrame, total_bytes: int, width: int, bucket_bytes
     fan_out, tasks = math.ceil(buckets ** (1 / levels)), tasks_for(spark, buckets)
     load_hot_anchors = share(spark, _hot_anchors(texts, width, bucket_bytes))
 
+    def with_short_routes(pieces: Pieces) -> Pieces:
+        pieces.facts[ROUTE] %= fan_out**levels
+        return pieces
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _parcel_batches(_dealt(_cuts(batches, width, load_hot_anchors()), 0, fan_out))
+        return _parcel_batches(_dealt(map(with_short_routes, _cuts(batches, width, load_hot_anchors())), 0, fan_out))
 
     def deal_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, is_settled), parcels in _deliveries(batches):
