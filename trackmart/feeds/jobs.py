@@ -5,10 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackmart.feeds import exports, flatten, loads
+from trackmart.feeds import enrichment, exports, flatten, loads, retention
 from trackmart.session import run_together
 from trackmart.sources import folders
-from trackmart.sources.inputs import read_input, read_live_feed
+from trackmart.sources.inputs import read_checked_tracks, read_input, read_live_feed
+from trackmart.sources.legacy_calendar import hybrid_day, write_legacy_parquet
 from trackmart.sources.warehouse import Warehouse
 
 _HOUR_FORMAT = "%Y-%m-%dT%H"
@@ -75,6 +76,29 @@ def strip_stray_quotes(spark: SparkSession, data_dir: str, output_dir: str | Non
     return exports.stripped_lines(lines)
 
 
+def historic_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill the historic table's blank genres, labels and copyrights from the latest lookups."""
+    target = Warehouse(spark, output_dir).seeded_table("historic_tracks", data_dir)
+    lookups = [read_input(spark, data_dir, name) for name in ("artist_details", "album_details")]
+    return enrichment.enrich(target, *lookups)
+
+
+def page_log_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move the pages that no load needs any more from the stored log to its archive, and say where each is."""
+    warehouse = Warehouse(spark, output_dir)
+    log = warehouse.seeded_table("page_log", data_dir, "playlist_pages")
+    return retention.archive_spent_pages(log, warehouse.table("page_archive"))
+
+
+def legacy_calendar_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, historic_table: str = "historic_tracks"
+) -> DataFrame:
+    """Write the historic table for Parquet readers of the hybrid Julian and Gregorian calendar, and read it back."""
+    folder = Warehouse(spark, output_dir).path("staged", "legacy_calendar")
+    exported = write_legacy_parquet(read_checked_tracks(spark, data_dir, historic_table), folder)
+    return exported.withColumn("stored_release_day", hybrid_day(F.col("release_date")))
+
+
 def _stage_exports(data_dir: str, warehouse: Warehouse, table_name: str) -> DataFrame:
     return loads.stage_exports(read_input(warehouse.spark, data_dir, "export_lines"), warehouse, table_name)
 

@@ -120,9 +120,14 @@ def complete_polls(responses: DataFrame) -> DataFrame:
     return poll_summaries(responses).where("is_complete").select(*POLL_KEY)
 
 
+def latest_complete_polls(responses: DataFrame) -> DataFrame:
+    """The last of each playlist's `complete_polls`."""
+    return complete_polls(responses).groupBy("playlist_id").agg(F.max("polled_at").alias("polled_at"))
+
+
 def current_pages(pages: DataFrame, responses: DataFrame) -> DataFrame:
     """The kept, non-empty pages of each playlist's latest complete poll, going by stored `item_counts`."""
     readable = responses.select(*PAGE_KEY, "page_id", "item_count").where("item_count IS NOT NULL")
-    latest = complete_polls(readable).groupBy("playlist_id").agg(F.max("polled_at").alias("polled_at"))
+    latest = latest_complete_polls(readable)
     current = splittable_join(kept_pages(readable).where("item_count > 0"), latest, POLL_KEY, "left_semi")
     return pick_from_log(pages, current, "page_id", "polled_at")

@@ -46,6 +46,9 @@ ENTRY_KEY = ["track_uri", "added_by", "added_at"]
 
 # An artist's uri is this prefix followed by the id that pages and lookups use.
 ARTIST_URI_PREFIX = "music:artist:"
+ALBUM_URI_PREFIX = "music:album:"
+TRACK_URI_PREFIX = "music:track:"
+LOCAL_URI_PREFIX = "music:local:"
 
 EXPORT_LINE = _record(file_name=StringType(), line_no=LongType(), line_text=StringType())
 

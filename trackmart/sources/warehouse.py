@@ -29,11 +29,11 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(*self._address(name))
 
-    def seeded_table(self, name: str, data_dir: str) -> Table:
-        """A table that starts, on first use, as a copy of the input of the same name."""
+    def seeded_table(self, name: str, data_dir: str, source: str | None = None) -> Table:
+        """A table that starts, on first use, as a copy of the input `source`, by default that of the same name."""
         table = self.table(name)
         if not table.exists():
-            table.replace(read_input(self.spark, data_dir, name))
+            table.replace(read_input(self.spark, data_dir, source or name))
         return table
 
     def hourly_table(self, name: str, schema: str, time_column: str) -> HourlyTable:
