@@ -30,8 +30,11 @@ _OPTIONS = {
     "output_dir": ("--output", {"help": "warehouse folder (default: a new one under spark.checkpoint.dir)"}),
     "table_name": ("--table", {"help": "name of the table to replace"}),
     "models": ("--models", {"nargs": "+", "help": "models to build (default: all)"}),
-    "live_table": ("--live-table", {"help": "stored or catalog table to read in place of live_tracks"}),
-    "historic_table": ("--historic-table", {"help": "stored or catalog table to read in place of historic_tracks"}),
+    "live_table": ("--live-table", {"help": "name of the live table, in place of live_tracks"}),
+    "historic_table": ("--historic-table", {"help": "name of the historic table, in place of historic_tracks"}),
+    "candidate_table": ("--candidate-table", {"help": "name under which to store the newly polled rows"}),
+    "published_set": ("--published-set", {"help": "prefix of the models built from the present live table"}),
+    "candidate_set": ("--candidate-set", {"help": "prefix of the models built from the newly polled rows"}),
     "hour": ("--hour", {"help": "the one UTC hour to redo, like 2025-04-30T18"}),
     "batches": ("--batches", {"type": int, "help": "number of batches to commit separately"}),
 }

@@ -13,10 +13,14 @@ FACT_TABLE = "combine_tracks"
 
 @dataclass(frozen=True)
 class Model:
-    """`compute` takes one frame per name in `inputs`. In `order`, a leading '-' means descending."""
+    """`compute` takes one frame per name in `inputs`. `key` identifies a row; without one, rows may repeat.
+
+    In `order`, a leading '-' means descending.
+    """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...] = (FACT_TABLE,)
+    key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
 
     def presented(self, stored: DataFrame) -> DataFrame:
@@ -29,19 +33,29 @@ MODELS = {
     FACT_TABLE: Model(tracks.combine, inputs=("live_tracks", "historic_tracks")),
     "historic_popular": Model(tracks.popular, inputs=("historic_tracks",)),
     "live_popular": Model(tracks.popular, inputs=("live_tracks",)),
-    "label_activity": Model(tracks.label_activity, order=("-total_tracks", "label")),
-    "track_age": Model(tracks.by_release_year, order=("release_year",)),
-    "genre_combined": Model(genres.title_genres),
-    "genre_summary": Model(genres.summary, order=("-total_tracks", "genre")),
-    "genre_by_year": Model(genres.by_year, order=("release_year", "-total_tracks", "genre")),
+    "label_activity": Model(tracks.label_activity, key=("label",), order=("-total_tracks", "label")),
+    "track_age": Model(tracks.by_release_year, key=("release_year",), order=("release_year",)),
+    "genre_combined": Model(genres.title_genres, key=("track_name", "final_genre")),
+    "genre_summary": Model(genres.summary, key=("genre",), order=("-total_tracks", "genre")),
+    "genre_by_year": Model(
+        genres.by_year, key=("release_year", "genre"), order=("release_year", "-total_tracks", "genre")
+    ),
     "genre_artist": Model(genres.with_artists),
     "genre_artist_popularity": Model(
-        genres.artist_popularity, order=("genre", "-genre_popularity", "artist_name", "track_name")
+        genres.artist_popularity,
+        key=("genre", "artist_name", "track_name"),
+        order=("genre", "-genre_popularity", "artist_name", "track_name"),
     ),
-    "artist_collab": Model(artists.collaborations),
+    "artist_collab": Model(artists.collaborations, key=("artist_a", "artist_b")),
     "artist_label_relationship": Model(
-        artists.label_relationships, order=("artist_name", "-release_date", "track_uri")
+        artists.label_relationships,
+        key=("artist_name", "label", "track_name", "track_uri", "release_date", "collaboration_count"),
+        order=("artist_name", "-release_date", "track_uri"),
+    ),
+    "top_artists_by_popularity": Model(
+        artists.by_popularity, key=("artist_name",), order=("-avg_popularity", "artist_name")
+    ),
+    "top_artists_by_track_count": Model(
+        artists.most_prolific, key=("artist_name",), order=("-track_count", "artist_name")
     ),
-    "top_artists_by_popularity": Model(artists.by_popularity, order=("-avg_popularity", "artist_name")),
-    "top_artists_by_track_count": Model(artists.most_prolific, order=("-track_count", "artist_name")),
 }

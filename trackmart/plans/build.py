@@ -23,10 +23,13 @@ class BuildFailed(RuntimeError):
         self.skipped = skipped
 
 
-def build(sources: Mapping[str, DataFrame], names: Iterable[str], warehouse: Warehouse) -> dict[str, DataFrame]:
+def build(
+    sources: Mapping[str, DataFrame], names: Iterable[str], warehouse: Warehouse, prefix: str = ""
+) -> dict[str, DataFrame]:
     """Replace the tables of the named models, and the fact table if one of them reads it.
 
-    `sources` holds `live_tracks` and `historic_tracks`. Returns the stored tables by name.
+    `sources` holds `live_tracks` and `historic_tracks`. A `prefix` goes before each table's name, so that several
+    sets of models can stand side by side. Returns the stored tables by model.
     """
     wanted = set(names)
     if unknown := wanted - MODELS.keys():
@@ -43,8 +46,8 @@ def build(sources: Mapping[str, DataFrame], names: Iterable[str], warehouse: War
         model = MODELS[name]
         try:
             rows = model.compute(*[frames[source] for source in model.inputs])
-            frames[name] = warehouse.table(name).replace(rows)
-            log.info("Stored model %s", name)
+            frames[name] = warehouse.table(prefix + name).replace(rows)
+            log.info("Stored model %s", prefix + name)
         except Exception as error:
             log.exception("Model %s failed", name)
             failures[name] = error

@@ -1,12 +1,14 @@
 """Jobs that refresh several tables of the warehouse."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.feeds.jobs import historic_load, live_load
 from trackmart.models.registry import MODELS
 from trackmart.plans.build import build, row_counts
+from trackmart.plans.changes import change_counts, differences
 from trackmart.plans.incremental import IncrementalGenreByYear
 from trackmart.session import run_together
 from trackmart.sources.inputs import read_all_tracks, read_checked_tracks, read_input, version_of
@@ -66,3 +68,48 @@ def genre_by_year_incremental(spark: SparkSession, data_dir: str, output_dir: st
     elif not summary.reflects(version):
         summary.replace_feed("historic", historic, version)
     return summary.replace_feed("live", live_load(spark, data_dir, warehouse.root), version)
+
+
+def model_change_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    live_table: str = "live_tracks",
+    historic_table: str = "historic_tracks",
+    candidate_table: str = "polled_tracks",
+    published_set: str = "published",
+    candidate_set: str = "candidate",
+) -> DataFrame:
+    """Count how each model would change if the latest polls became the live table, without publishing them.
+
+    The two track inputs and the polled rows are stored under the three table names. From these, each model
+    is stored as `<published_set>_<model>` and `<candidate_set>_<model>`, and its differing rows as
+    `<candidate_set>_<model>_changes`.
+    """
+    stored = [live_table, historic_table, candidate_table]
+    for name in MODELS:
+        stored += [f"{published_set}_{name}", f"{candidate_set}_{name}", f"{candidate_set}_{name}_changes"]
+    if len({name.lower() for name in stored}) < len(stored):
+        raise ValueError("The tables and the model sets need different names, or one would overwrite another")
+    warehouse = Warehouse(spark, output_dir)
+    run_together(
+        spark,
+        lambda: warehouse.table(live_table).replace(read_input(spark, data_dir, "live_tracks")),
+        lambda: warehouse.table(historic_table).replace(read_input(spark, data_dir, "historic_tracks")),
+        lambda: live_load(spark, data_dir, warehouse.root, candidate_table),
+    )
+
+    def build_set(model_set: str, live: str) -> dict[str, DataFrame]:
+        tables = {"live_tracks": warehouse.table(live), "historic_tracks": warehouse.table(historic_table)}
+        return build({role: table.read() for role, table in tables.items()}, MODELS, warehouse, f"{model_set}_")
+
+    published, candidate = run_together(
+        spark, partial(build_set, published_set, live_table), partial(build_set, candidate_set, candidate_table)
+    )
+
+    def store_changes(name: str) -> DataFrame:
+        changed = differences(published[name], candidate[name], MODELS[name].key)
+        return warehouse.table(f"{candidate_set}_{name}_changes").replace(changed)
+
+    changes = run_together(spark, *[partial(store_changes, name) for name in MODELS])
+    return change_counts(published, candidate, dict(zip(MODELS, changes)))
