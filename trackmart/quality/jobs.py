@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackmart.feeds.exports import beyond_repair, clean_csv_rows, damaged_lines
 from trackmart.feeds.loads import append_new_entries
 from trackmart.feeds.pages import item_counts, poll_summaries
-from trackmart.quality import exports, lookups, pages, profiles, tracks
+from trackmart.quality import exports, headers, lookups, pages, profiles, tracks
 from trackmart.sources import folders
 from trackmart.sources.inputs import read_all_tracks, read_input, read_live_feed
 from trackmart.sources.scratch import materialize
@@ -45,6 +45,11 @@ def export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.header_report(read_input(spark, data_dir, "export_lines"))
 
 
+def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every header of the exports for missing, moved and extra columns, and count the lines under it."""
+    return headers.header_verdicts(read_input(spark, data_dir, "export_lines"))
+
+
 def page_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine unreadable pages, with their bodies, and items that lack a track or one of its ids."""
     faults = pages.faults(read_input(spark, data_dir, "playlist_pages"))
