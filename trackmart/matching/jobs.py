@@ -1,13 +1,18 @@
 """Jobs that match things with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackmart.feeds.loads import stage_pages
 from trackmart.matching.artist_names import resolved_names
 from trackmart.matching.genre_profiles import nearest_artists
 from trackmart.matching.labels import spellings
 from trackmart.matching.playlists import near_copies
 from trackmart.matching.recordings import recordings
-from trackmart.sources.inputs import read_all_tracks, read_input
+from trackmart.matching.related_tracks import nearest_tracks
+from trackmart.matching.track_uris import recovered_uris
+from trackmart.sources.inputs import read_all_tracks, read_input, read_live_feed
+from trackmart.sources.warehouse import Warehouse
 
 
 def recording_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +38,15 @@ def similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the playlists that largely copy each other, and so put the same tracks into the feed twice."""
     return near_copies(read_input(spark, data_dir, "playlist_pages"))
+
+
+def related_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 20 tracks that most typically share a playlist with each track, to continue playlists with."""
+    return nearest_tracks(read_input(spark, data_dir, "playlist_pages"))
+
+
+def track_uri_recovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Match the stored and newly polled rows that lack a uri, or are local files, to tracks of the catalog."""
+    polled = stage_pages(*read_live_feed(spark, data_dir), Warehouse(spark, output_dir), "polled_tracks")
+    stored = read_all_tracks(spark, data_dir).withColumnRenamed("feed", "origin")
+    return recovered_uris(stored.unionByName(polled.withColumn("origin", F.lit("polled"))))

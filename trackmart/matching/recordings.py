@@ -1,6 +1,6 @@
 """Track uris that are issues of one recording."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.catalog import identified
@@ -9,17 +9,22 @@ from trackmart.operators.components import connected_components, star_edges
 from trackmart.sources.scratch import materialize
 
 
+def recording_code(isrc: Column | str) -> Column:
+    """The code in upper case, without hyphens and spaces; null unless that leaves 12 letters and digits."""
+    code = F.upper(F.translate(isrc, "- ", ""))
+    return F.when(code.rlike(r"\A[A-Z0-9]{12}\z"), code)
+
+
 def recordings(tracks: DataFrame) -> DataFrame:
     """Each track with the smallest uri, and the number, of the tracks that are the same recording.
 
     Two tracks match if they share a recording code, or a title together with a lead artist. Matches chain.
     """
-    code = F.upper(F.translate("isrc", "- ", ""))
     marks = materialize(
         identified(tracks)
         .select(
             "track_uri",
-            F.when(code.rlike(r"\A[A-Z0-9]{12}\z"), code).alias("code"),
+            recording_code("isrc").alias("code"),
             F.trim(F.lower("track_name")).alias("title"),
             first_piece("artist_uri").alias("lead"),
         )
