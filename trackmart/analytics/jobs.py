@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackmart.analytics import albums, artists, curators, genres, playlists, tracks
+from trackmart.analytics import albums, artists, curators, families, genres, playlists, sessions, tracks
 from trackmart.sources.inputs import read_all_tracks, read_input
 
 
@@ -101,3 +101,13 @@ def playlist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return playlists.profiles(
         read_input(spark, data_dir, "playlist_pages"), read_input(spark, data_dir, "artist_details")
     )
+
+
+def genre_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll narrow genres up into the broad ones that their names end with, counting a track once per family."""
+    return families.rollup(read_all_tracks(spark, data_dir))
+
+
+def curator_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each curator's additions into sittings, which tells bulk imports from tracks picked one by one."""
+    return sessions.sittings(read_all_tracks(spark, data_dir))
