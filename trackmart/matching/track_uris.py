@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from trackmart.functions.lists import first_piece
 from trackmart.functions.text import ascii_lower
 from trackmart.matching.recordings import recording_code
-from trackmart.operators.joins import splittable_join
+from trackmart.operators.joins import prefiltered, splittable_join
 from trackmart.schemas import LOCAL_URI_PREFIX, TRACK_URI_PREFIX
+from trackmart.sources.scratch import materialize_and_measure
 
 _COPIED = ["origin", "track_uri", "track_name", "artist_names", "album_name", "added_by", "added_at"]
 
@@ -22,12 +23,15 @@ def recovered_uris(tracks: DataFrame) -> DataFrame:
     uri, marks = F.col("track_uri"), _marks()
     marked = tracks.select(*_COPIED, *[mark.alias(rule) for rule, mark in marks.items()])
     known = marked.where(uri.startswith(TRACK_URI_PREFIX))
-    rows = marked.where(uri.isNull() | uri.startswith(LOCAL_URI_PREFIX))
+    unidentified, asked = materialize_and_measure(
+        marked.where(uri.isNull() | uri.startswith(LOCAL_URI_PREFIX)), **{rule: F.count(rule) for rule in marks}
+    )
+    rows = unidentified
     for rule in marks:
+        offered = prefiltered(known.where(F.col(rule).isNotNull()), unidentified, rule, asked[rule])
         sole_uri = F.when(F.min(uri) == F.max(uri), F.min(uri))
         finding = F.struct(F.lit(rule).alias("rule"), sole_uri.alias("uri"))
-        findings = known.where(F.col(rule).isNotNull()).groupBy(rule).agg(finding.alias(f"by_{rule}"))
-        rows = splittable_join(rows, findings, [rule], "left")
+        rows = splittable_join(rows, offered.groupBy(rule).agg(finding.alias(f"by_{rule}")), [rule], "left")
     found = F.array_compact(F.array(*[f"by_{rule}" for rule in marks]))
     match = F.get(F.filter(found, lambda finding: finding["uri"].isNotNull()), 0)
     failure = F.when(F.array_size(found) > 0, "ambiguous").otherwise("none")
