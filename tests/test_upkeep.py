@@ -8,11 +8,9 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.samples import artist_lookups, at, files_in, frame, item, page, poll, write_inputs
 from trackmart.feeds.jobs import historic_enrichment, legacy_calendar_export, live_load, page_log_retention
-from trackmart.feeds.loads import stage_pages
 from trackmart.plans.changes import differences
 from trackmart.plans.jobs import model_change_report
 from trackmart.schemas import TRACK_COLUMNS
-from trackmart.sources.inputs import read_live_feed
 from trackmart.sources.tables import Table
 
 PAGES = [
@@ -95,9 +93,7 @@ def test_the_remaining_log_loads_alike_and_has_nothing_more_to_move(spark, awkwa
     files = files_in(warehouse.root)
     assert rows_of(page_log_retention(spark, awkward_data, warehouse.root).select("stored_in").distinct()) == [("log",)]
     assert files_in(warehouse.root) == files
-    _, *lookups = read_live_feed(spark, awkward_data)
-    remaining = stage_pages(warehouse.table("page_log").read(), *lookups, warehouse, "live_tracks")
-    assert_rows(remaining, live_load(spark, awkward_data))
+    assert_rows(live_load(spark, awkward_data, warehouse.root, page_table="page_log"), live_load(spark, awkward_data))
 
 
 def test_legacy_export_keeps_calendar_dates_in_any_time_zone(spark, tmp_path, warehouse):
@@ -145,8 +141,9 @@ def test_differences_by_key_and_as_bags(spark):
         changed.select("name", "change"),
         [(None, "changed"), ("far", "changed"), ("lost", "changed"), ("gone", "removed"), ("Gone", "added")],
     )
-    bags = [spark.createDataFrame(rows, columns) for rows in (old[:1] * 3 + old[1:3], old[:1] + old[1:2] * 2 + old[2:3])]
-    assert_rows(differences(*bags, []).select("name", "change", "copies"), [(None, "removed", 2), ("close", "added", 1)])
+    versions = ([None, None, None, "a", "b"], [None, "a", "a", "b"])
+    bags = [spark.createDataFrame([(name,) for name in names], "name string") for names in versions]
+    assert_rows(differences(*bags, []), [(None, "removed", 2), ("a", "added", 1)])
 
 
 def test_change_report_stores_both_sets_under_the_given_names(spark, tmp_path, warehouse):

@@ -29,6 +29,7 @@ _OPTIONS = {
     "data_dir": ("--data", {"required": True, "help": "folder that holds the inputs"}),
     "output_dir": ("--output", {"help": "warehouse folder (default: a new one under spark.checkpoint.dir)"}),
     "table_name": ("--table", {"help": "name of the table to replace"}),
+    "page_table": ("--page-table", {"help": "stored table to take the pages from, such as page_log"}),
     "models": ("--models", {"nargs": "+", "help": "models to build (default: all)"}),
     "live_table": ("--live-table", {"help": "name of the live table, in place of live_tracks"}),
     "historic_table": ("--historic-table", {"help": "name of the historic table, in place of historic_tracks"}),

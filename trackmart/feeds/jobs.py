@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackmart.feeds import enrichment, exports, flatten, loads, retention
 from trackmart.session import run_together
 from trackmart.sources import folders
-from trackmart.sources.inputs import read_checked_tracks, read_input, read_live_feed
+from trackmart.sources.inputs import read_checked_tracks, read_input, read_lookups
 from trackmart.sources.legacy_calendar import hybrid_day, write_legacy_parquet
 from trackmart.sources.warehouse import Warehouse
 
@@ -24,11 +24,18 @@ def historic_load(
 
 
 def live_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_name: str = "live_tracks"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table_name: str = "live_tracks",
+    page_table: str | None = None,
 ) -> DataFrame:
-    """Make the tracks of each playlist's latest complete poll, with genres and labels, the live table."""
+    """Make the tracks of each playlist's latest complete poll, with genres and labels, the live table.
+
+    The pages are those of the data folder, or those of the warehouse's `page_table`, such as the `page_log`.
+    """
     warehouse = Warehouse(spark, output_dir)
-    return warehouse.table(table_name).replace(_stage_pages(data_dir, warehouse, table_name))
+    return warehouse.table(table_name).replace(_stage_pages(data_dir, warehouse, table_name, page_table))
 
 
 def historic_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,8 +86,7 @@ def strip_stray_quotes(spark: SparkSession, data_dir: str, output_dir: str | Non
 def historic_enrichment(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the historic table's blank genres, labels and copyrights from the latest lookups."""
     target = Warehouse(spark, output_dir).seeded_table("historic_tracks", data_dir)
-    lookups = [read_input(spark, data_dir, name) for name in ("artist_details", "album_details")]
-    return enrichment.enrich(target, *lookups)
+    return enrichment.enrich(target, *read_lookups(spark, data_dir))
 
 
 def page_log_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,5 +109,7 @@ def _stage_exports(data_dir: str, warehouse: Warehouse, table_name: str) -> Data
     return loads.stage_exports(read_input(warehouse.spark, data_dir, "export_lines"), warehouse, table_name)
 
 
-def _stage_pages(data_dir: str, warehouse: Warehouse, table_name: str) -> DataFrame:
-    return loads.stage_pages(*read_live_feed(warehouse.spark, data_dir), warehouse, table_name)
+def _stage_pages(data_dir: str, warehouse: Warehouse, table_name: str, page_table: str | None = None) -> DataFrame:
+    spark = warehouse.spark
+    pages = warehouse.table(page_table).read() if page_table else read_input(spark, data_dir, "playlist_pages")
+    return loads.stage_pages(pages, *read_lookups(spark, data_dir), warehouse, table_name)

@@ -66,9 +66,14 @@ def read_all_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.unionByName(historic)
 
 
+def read_lookups(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The artist lookups and the album lookups."""
+    return [read_input(spark, data_dir, name) for name in ("artist_details", "album_details")]
+
+
 def read_live_feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The polled pages, the artist lookups and the album lookups."""
-    return [read_input(spark, data_dir, name) for name in ("playlist_pages", "artist_details", "album_details")]
+    return [read_input(spark, data_dir, "playlist_pages"), *read_lookups(spark, data_dir)]
 
 
 def version_of(rows: DataFrame) -> str:
