@@ -9,6 +9,8 @@ from re import _parser as syntax
 # A part of a pattern is spelled out only while it stands for this many strings at most.
 MAX_SPELLINGS = 32
 MAX_CLASS_MEMBERS = 8
+# Under this flag Java lets "ſ" match "s" and "ı" match "i", which lower-casing does not make equal.
+_UNICODE_CASE = re.compile(r"\(\?[a-z]*u")
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,11 @@ EVERY_TEXT = Query(True, frozenset())
 def trigram_query(pattern: str) -> Query:
     """A query that the lower-cased form of every text with a match satisfies.
 
-    It is `EVERY_TEXT` if no trigram is mandatory, or if the pattern uses syntax that only Java knows.
+    It is `EVERY_TEXT` if no trigram is mandatory, or if the pattern uses Unicode case folding or syntax that
+    only Java knows.
     """
+    if _UNICODE_CASE.search(pattern):
+        return EVERY_TEXT
     try:
         with warnings.catch_warnings(action="error", category=FutureWarning):
             return _sequence_query(syntax.parse(pattern))
