@@ -64,6 +64,26 @@ def test_spans_are_cut_and_copies_of_items_go(spark):
     )
 
 
+def test_a_cut_leaves_no_new_match_behind(spark):
+    rng = random.Random(2)
+    items = [(1, "red green blue"), (2, "one two"), *((number, prose(rng, 3, 5)) for number in range(3, 20))]
+    rows = [(number, prose(rng, 200, 5)) for number in range(30)]
+    rows += [(30, "so red red one two green blue green blue é"), (31, "one two"), (32, None)]
+    benchmark = spark.createDataFrame(items, ITEM)
+
+    def cleaned(across_cuts):
+        found = find_contamination(documents(spark, rows), benchmark, across_cuts=across_cuts)
+        return remove_contamination(found, max_hit_share=1).select("doc_id", "text").collect()
+
+    def hits(texts):
+        return sum(n_hit for _, _, n_hit, _ in brute_force(texts, items, 10, 1.0))
+
+    assert hits(cleaned(False)) > 0
+    thorough = cleaned(True)
+    assert hits(thorough) == 0
+    assert thorough[30:] == [(30, "so \n é"), (31, "\n"), (32, None)]
+
+
 def test_empty_tables(spark):
     no_items, items = spark.createDataFrame([], ITEM), spark.createDataFrame([(1, "a")], ITEM)
     assert_rows(find_contamination(documents(spark, [(1, "a b")]), no_items).select("n_words", "n_hit"), [(2, 0)])

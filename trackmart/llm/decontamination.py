@@ -22,6 +22,9 @@ from trackmart.sources.scratch import materialize
 # This much item text makes an automaton of about 90 MB.
 SHARD_BYTES = 8 * 2**20
 
+# Ranges of word numbers, each without its end.
+Runs = list[tuple[int, int]]
+
 _NORMALIZED = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 _SPAN = pa.struct([(name, pa.int32()) for name in ("first_word", "end_word", "start", "end")])
 _FINDING = pa.struct(
@@ -30,7 +33,12 @@ _FINDING = pa.struct(
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window: int = 10, coverage: float = 1.0, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    window: int = 10,
+    coverage: float = 1.0,
+    shard_bytes: int = SHARD_BYTES,
+    across_cuts: bool = False,
 ) -> DataFrame:
     """The documents with `n_words`, `n_hit`, the `item_ids` found (as sorted strings) and the hit `spans`.
 
@@ -38,6 +46,10 @@ def find_contamination(
     A span is a maximal run of hit words: (first_word, end_word) in words and (start, end) in code points, from
     0 and without the end. A benchmark of over `shard_bytes` is divided, and the corpus is read once per shard.
 
+    Cutting a span brings the words on its two sides together, and these can form a match of their own. With
+    `across_cuts` such matches count too, until none is left. Each shard looks across its own spans and those
+    of the shards before it.
+
     A null text has no words, and an item without words matches nothing. Items that share an id are listed
     once; one without an id hits words but is not listed. The documents' ids play no part.
     """
@@ -53,7 +65,7 @@ def find_contamination(
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect()
         words = [_words(bytes(row.text)) for row in rows]
         widths = [min(window, math.ceil(coverage * len(item))) for item in words]
-        found = _scan(found, SuffixAutomaton.build(words, widths), [row.item_id for row in rows])
+        found = _scan(found, SuffixAutomaton.build(words, widths), [row.item_id for row in rows], across_cuts)
     return found
 
 
@@ -73,9 +85,9 @@ def remove_contamination(found: DataFrame, max_hit_share: float = 0.5) -> DataFr
     return kept.withColumn("text", F.when(F.col("n_hit") > 0, cut).otherwise(F.col("text")))
 
 
-def _scan(found: DataFrame, automaton: SuffixAutomaton, item_ids: list[str | None]) -> DataFrame:
+def _scan(found: DataFrame, automaton: SuffixAutomaton, item_ids: list[str | None], across_cuts: bool) -> DataFrame:
     """Add one automaton's findings to those of the shards before it."""
-    load = share(found.sparkSession, (automaton, item_ids))
+    load = share(found.sparkSession, (automaton, item_ids, across_cuts))
 
     @F.arrow_udf(from_arrow_type(_FINDING))
     def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -93,40 +105,74 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _findings(
-    automaton: SuffixAutomaton, item_ids: list[str | None], texts: list[bytes], known_ids: list, known_spans: list
+    automaton: SuffixAutomaton,
+    item_ids: list[str | None],
+    across_cuts: bool,
+    texts: list[bytes],
+    known_ids: list,
+    known_spans: list,
 ) -> list[tuple]:
     streams = [[*map(automaton.vocabulary.get, _words(text), repeat(UNKNOWN)), UNKNOWN] for text in texts]
+    runs = [[(span["first_word"], span["end_word"]) for span in spans or ()] for spans in known_spans]
+    ids = [set(known or ()) for known in known_ids]
+    # The words to stream next, by text: first all of them, then those that a cut would leave.
+    unread = {row: range(len(stream)) for row, stream in enumerate(streams)}
+    tokens = streams
+    while unread:
+        again = {}
+        for (row, places), (new_runs, items) in zip(unread.items(), _matches(automaton, tokens)):
+            runs[row] = _merged(runs[row] + [(places[first], places[end - 1] + 1) for first, end in new_runs])
+            ids[row].update(item_ids[item] for item in items)
+            if across_cuts and len(streams[row]) - _covered(runs[row]) < len(places):
+                again[row] = _outside(runs[row], len(streams[row]))
+        unread, tokens = again, [[streams[row][place] for place in places] for row, places in again.items()]
+    return [
+        (len(stream) - 1, _covered(own_runs), sorted(own_ids - {None}), _spans(text, own_runs) if own_runs else [])
+        for text, stream, own_runs, own_ids in zip(texts, streams, runs, ids)
+    ]
+
+
+def _matches(automaton: SuffixAutomaton, streams: list[list[int]]) -> Iterator[tuple[Runs, set[int]]]:
+    """For each stream of tokens, which ends in an unknown one, the runs that match and the items that they match."""
     starts = np.cumsum([0, *map(len, streams)])
     ends, states, lengths = automaton.window_ends(np.fromiter(chain.from_iterable(streams), np.int32, starts[-1]))
     bounds = np.searchsorted(ends, starts).tolist()
-
-    findings = []
-    for row, text in enumerate(texts):
-        ids = set(known_ids[row] or ())
-        runs = [(span["first_word"], span["end_word"]) for span in known_spans[row] or ()]
-        widest: dict[tuple[int, int], int] = {}
+    for row in range(len(streams)):
+        runs, found, widest = [], set(), {}
         for at in range(bounds[row], bounds[row + 1]):
             match = states[at], lengths[at]
             if match not in widest:
                 widths, items = zip(*automaton.windows_at(*match))
                 widest[match] = max(widths)
-                ids.update(item_ids[item] for item in items)
+                found.update(items)
             end = int(ends[at] - starts[row]) + 1
             runs.append((end - widest[match], end))
-        spans = _spans(text, runs) if runs else []
-        findings.append((len(streams[row]) - 1, sum(span[1] - span[0] for span in spans), sorted(ids - {None}), spans))
-    return findings
+        yield runs, found
+
+
+def _covered(runs: Runs) -> int:
+    return sum(end - first for first, end in runs)
 
 
-def _spans(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Runs of words, merged where they touch, each followed by its bounds in code points."""
-    merged: list[list[int]] = []
+def _outside(runs: Runs, words: int) -> list[int]:
+    bounds = [0, *chain.from_iterable(runs), words]
+    return list(chain.from_iterable(map(range, bounds[::2], bounds[1::2])))
+
+
+def _merged(runs: Runs) -> Runs:
+    """The runs in order, made one where they touch."""
+    merged: Runs = []
     for first, end in sorted(runs):
         if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
-            merged.append([first, end])
+            merged.append((first, end))
+    return merged
+
+
+def _spans(text: bytes, runs: Runs) -> list[tuple[int, int, int, int]]:
+    """The runs of words, each followed by its bounds in code points."""
     codes = np.frombuffer(text.translate(_NORMALIZED), np.uint8)
     leading_bytes = codes[codes & 0xC0 != 0x80]
     word_starts, word_ends = np.flatnonzero(np.diff(leading_bytes != 32, prepend=False, append=False)).reshape(-1, 2).T
-    return [(first, end, int(word_starts[first]), int(word_ends[end - 1])) for first, end in merged]
+    return [(first, end, int(word_starts[first]), int(word_ends[end - 1])) for first, end in runs]
