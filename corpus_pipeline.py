@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what repeats a benchmark item. A document goes if that is more than half of its words."""
     items = read_table(spark, sf_dir, "benchmark")
-    return revise(docs, lambda texts: remove_contamination(find_contamination(texts, items)))
+    return revise(docs, lambda texts: remove_contamination(find_contamination(texts, items, across_cuts=True)))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
