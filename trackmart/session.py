@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full page is 60 KB, so the default of 4,096 rows could take 250 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Polled pages compress about a hundredfold, so their files are worth splitting far below the default of 4 MB.
+    "spark.sql.files.openCostInBytes": "256k",
     # The streams never expire state, so it has to live outside the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
