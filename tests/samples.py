@@ -113,7 +113,9 @@ def files_in(folder: str) -> dict[Path, int]:
 
 
 def scratch_folders(spark: SparkSession) -> set[Path]:
-    return set(Path(shared_folder(spark).removeprefix("file:")).glob("trackmart-step-*"))
+    """This application's intermediate results; others may be using the same shared folder."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return set(folder.glob(f"trackmart-step-{spark.sparkContext.applicationId}-*"))
 
 
 def tracks_of(lineups: list[list[str]]) -> list[dict]:

@@ -31,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/trackmart-{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It names the application, so what a crashed one leaves can be told apart."""
+    return f"{shared_folder(spark)}/trackmart-{purpose}-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
