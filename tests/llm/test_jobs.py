@@ -31,6 +31,22 @@ def test_secret_scan(spark, small_data, rows):
     assert_rows(jobs.secret_scan(spark, small_data), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ('😀 "Api_Key" : "made-up"', (1, 0, 0), "assign:3:22"),
+        ("token=" + "0f" * 12, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("password=short", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = spark.createDataFrame([(key, text) for key, (text, _, _) in enumerate(cases)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        jobs.secret_scan(spark, str(tmp_path)),
+        [(key, *counts, sha256(spans.encode()).hexdigest(), spans) for key, (_, counts, spans) in enumerate(cases)],
+    )
+
+
 def test_repeated_lines(spark, small_data, rows):
     assert_rows(test_line_dedup.outcome(jobs.line_dedup(spark, small_data)), test_line_dedup.brute_force(rows, 2, 24))
 
