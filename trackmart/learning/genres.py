@@ -10,12 +10,21 @@ from trackmart.feeds.lookups import current_genres, uri_of_artist
 from trackmart.functions.lists import joined
 from trackmart.learning.evaluation import data_split
 from trackmart.operators.joins import splittable_join
-from trackmart.operators.rows import explode_pieces
+from trackmart.operators.partitions import spread
+from trackmart.operators.rows import explode_pieces, union_all
 from trackmart.sources.scratch import materialize, materialize_and_measure
 
 RULE_MIN_ARTISTS = 3
 RULE_MIN_ONE_IN = 1_000
 RULE_MIN_CONFIDENCE = 0.5
+# A context's ballot is copied once for this many of the artists who receive it.
+ARTISTS_PER_TILE = 256
+# A vote takes 12 bytes in a ballot, and about 100 while it is added up.
+VOTES_DELIVERED_PER_TASK = 4_000_000
+VOTES_ADDED_PER_TASK = 1_000_000
+
+_CONTEXT_KINDS = ("track_uri", "album_uri", "added_by")
+_CONTEXT = ["kind", "context"]
 
 
 def split_artists(artist_lookups: DataFrame) -> DataFrame:
@@ -30,40 +39,85 @@ def infer_genres(artists: DataFrame, tracks: DataFrame) -> DataFrame:
     An artist's tracks, albums and curators are their *contexts*. Each context votes for genres by their
     share among its training artists, so artists are never paired with each other. Votes are whole
     millionths, whose sum does not depend on the order of adding. Without votes the commonest genre wins.
+
+    A busy curator votes for hundreds of genres, so votes travel packed as one *ballot* per context. They are
+    unpacked only in the task that adds up an artist's, and the number of tasks follows the number of votes.
     """
-    context = ["kind", "context"]
-    appearances = materialize(
-        explode_pieces(tracks, "artist_uri", "artist_uri")
-        .unpivot("artist_uri", ["track_uri", "album_uri", "added_by"], *context)
-        .where("context IS NOT NULL")
-        .distinct()
+    # A genre's `place` rises as it gets rarer, and so settles ties.
+    ranked = materialize(
+        artists.where("data_split = 'train'")
+        .selectExpr("explode(genres) AS genre")
+        .groupBy("genre")
+        .count()
+        .orderBy(F.desc("count"), "genre")
+        .select("genre", F.monotonically_increasing_id().alias("place"))
     )
-    training = artists.where("data_split = 'train'").select("artist_uri", "genres")
-    wanted = artists.where("data_split != 'train'").select("artist_id", "artist_uri", "data_split")
-
-    witnesses = splittable_join(appearances, training, ["artist_uri"])
-    sizes = witnesses.groupBy(*context).agg(F.expr("count(*) + 1 AS size"))
-    counts = witnesses.withColumn("genre", F.explode("genres")).groupBy(*context, "genre").count()
-    votes = splittable_join(counts, sizes, context)
-    genre_sizes = training.selectExpr("explode(genres) AS genre").groupBy("genre").agg(F.expr("count(*) AS bearers"))
-    tallies = (
-        splittable_join(splittable_join(appearances, wanted, ["artist_uri"]), votes, context)
-        .groupBy("artist_id", "genre")
-        .agg(F.expr("sum(count * 1000000 DIV size) AS votes"))
-    )
-    winners = (
-        splittable_join(tallies, genre_sizes, ["genre"])
-        .groupBy("artist_id")
-        .agg(F.expr("min_by(genre, struct(-votes, -bearers, genre)) AS winner"))
+    members, found = materialize_and_measure(_context_members(artists, tracks), genres=F.sum(F.array_size("genres")))
+    ballots, found = materialize_and_measure(
+        _ballots(members.where("genres IS NOT NULL"), ranked, found["genres"] or 0),
+        votes=F.expr("sum(receivers * size(ballot))"),
     )
+    places = _winning_places(members.where("genres IS NULL"), ballots, found["votes"] or 0)
+    winners = splittable_join(places, ranked, ["place"])
     return (
-        wanted.join(winners, "artist_id", "left")
-        .withColumn("baseline_genre", genre_sizes.selectExpr("min_by(genre, struct(-bearers, genre))").scalar())
+        artists.where("data_split != 'train'")
+        .join(winners.selectExpr("artist_id", "genre AS winner"), "artist_id", "left")
+        .withColumn("baseline_genre", ranked.selectExpr("min_by(genre, place)").scalar())
         .where("baseline_genre IS NOT NULL")
         .selectExpr("artist_id", "data_split", "coalesce(winner, baseline_genre) AS predicted_genre", "baseline_genre")
     )
 
 
+def _context_members(artists: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The artists of each context that has both `voters`, its training artists, and `receivers`, the others.
+
+    Only voters have `genres`, and only receivers an `artist_id`.
+    """
+    credits = explode_pieces(tracks, "artist_uri", "artist_uri")
+    appearances = union_all(
+        credits.selectExpr("artist_uri", f"{number} AS kind", f"{kind} AS context").dropna().distinct()
+        for number, kind in enumerate(_CONTEXT_KINDS)
+    )
+    roles = artists.selectExpr(
+        "artist_uri",
+        "IF(data_split = 'train', genres, NULL) AS genres",
+        "IF(data_split = 'train', NULL, artist_id) AS artist_id",
+    )
+    members = materialize(splittable_join(appearances, roles, ["artist_uri"]).drop("artist_uri"))
+    sizes = members.groupBy(*_CONTEXT).agg(F.expr("count(genres) AS voters"), F.expr("count(artist_id) AS receivers"))
+    return splittable_join(members, sizes.where("voters > 0 AND receivers > 0"), _CONTEXT)
+
+
+def _ballots(voters: DataFrame, ranked: DataFrame, listed_genres: int) -> DataFrame:
+    """Each context's `ballot`, a map from the place of a genre to its votes."""
+    listed = voters.select(*_CONTEXT, "voters", "receivers", F.explode("genres").alias("genre"))
+    placed = splittable_join(listed, ranked, ["genre"]).drop("genre")
+    return (
+        spread(placed, listed_genres, *_CONTEXT, "place")
+        .groupBy(*_CONTEXT, "voters", "receivers", "place")
+        .count()
+        .groupBy(*_CONTEXT, "receivers")
+        .agg(F.expr("map_from_entries(collect_list(struct(place, int(count * 1000000 DIV (voters + 1))))) AS ballot"))
+    )
+
+
+def _winning_places(receivers: DataFrame, ballots: DataFrame, votes: int) -> DataFrame:
+    """Each artist's `place` with the most votes. A large context's receivers are dealt into tiles, for many tasks."""
+    tiles, tile = F.ceil(F.col("receivers") / ARTISTS_PER_TILE), [*_CONTEXT, "tile"]
+    dealt = receivers.select(*_CONTEXT, "artist_id", F.pmod(F.xxhash64("artist_id"), tiles).alias("tile"))
+    copied = ballots.select(*_CONTEXT, "ballot", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"))
+    dealt, copied = (spread(side, votes, *tile, rows_per_task=VOTES_DELIVERED_PER_TASK) for side in (dealt, copied))
+    delivered = dealt.join(copied.hint("merge"), tile).select("artist_id", "ballot")
+    return (
+        spread(delivered, votes, "artist_id", rows_per_task=VOTES_ADDED_PER_TASK)
+        .selectExpr("artist_id", "explode(ballot) AS (place, votes)")
+        .groupBy("artist_id", "place")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("artist_id")
+        .agg(F.expr("min_by(place, struct(-votes, place)) AS place"))
+    )
+
+
 def inference_quality(predictions: DataFrame, artists: DataFrame) -> DataFrame:
     """The share of test artists who have their predicted genre, beside that for the commonest genre."""
     test = predictions.where("data_split = 'test'").join(artists.select("artist_id", "genres"), "artist_id")
