@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackmart.catalog import MAX_POPULARITY, identified, track_facts
+from trackmart.catalog import MAX_POPULARITY, track_facts
 from trackmart.learning.evaluation import data_split
 from trackmart.operators.joins import splittable_join
+from trackmart.operators.partitions import spread
 from trackmart.sources import folders
 
 _ARTISTS = "split(coalesce(artist_uri, artist_names), ',')"
@@ -39,6 +40,8 @@ _FEATURES = [
 PRIOR_TRACKS = 1
 # Coarse enough to hide the order in which tasks happen to add up floating-point numbers.
 DECIMALS = 4
+# A tag is common if it makes up one in this many of all training tracks' tags, so no more than these can be.
+MAX_COMMON_TAGS = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,10 @@ class TagModel:
 
     def profiles(self, tracks: DataFrame) -> DataFrame:
         """One row per track and tag. `outcome` is the target for training tracks, and else null."""
-        facts = track_facts(tracks).select("track_uri", self.target.column, "release_year")
+        tags = F.array_distinct(F.flatten(F.collect_set("tags"))).alias("tags")
         return (
-            splittable_join(_tags(tracks), facts, ["track_uri"])
+            track_facts(tracks.withColumn("tags", _tags()), tags)
+            .select("track_uri", F.inline("tags"), self.target.column, "release_year")
             .withColumn("data_split", data_split("track_uri"))
             .withColumn("outcome", F.expr(f"IF(data_split = 'train', int({self.target.column}), NULL)"))
         )
@@ -84,13 +88,15 @@ class TagModel:
         """
         effects = profiles.sparkSession.read.parquet(f"{self.path}/tag_effects")
         features = ", ".join(f"coalesce({feature}, 0)" for feature in _FEATURES)
-        return (
-            splittable_join(profiles, effects, ["tag"], "left")
+        track = ["track_uri", "data_split", self.target.column, "outcome"]
+        weighed = (
+            _with_effects(profiles, effects)
             .withColumn("others", F.expr("tracks - int(outcome IS NOT NULL)"))
             .withColumn("effect", F.expr(f"(total - coalesce(outcome, 0) - others * mean) / (others + {PRIOR_TRACKS})"))
-            .groupBy("track_uri", "data_split", self.target.column, "outcome")
-            .agg(F.expr(f"array({features}) AS features"))
+            .select(*track, "release_year", "kind", "others", "effect")
         )
+        by_track = spread(weighed, profiles.count(), "track_uri")
+        return by_track.groupBy(*track).agg(F.expr(f"array({features}) AS features"))
 
     def fit_weights(self, features: DataFrame) -> None:
         """Save the linear model of the training tracks' `features`."""
@@ -144,14 +150,20 @@ def classifier_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _tags(tracks: DataFrame) -> DataFrame:
-    """Each track with every distinct `tag`, a hash of its `kind` and value. Every track has at least one."""
-    kinds = ", ".join(f"'{kind}', {values}" for kind, values in _TAGS.items())
-    return (
-        identified(tracks)
-        .selectExpr("track_uri", f"explode(map({kinds})) AS (kind, values)")
-        .withColumn("value", F.explode("values"))
-        .where("trim(value) != ''")
-        .selectExpr("track_uri", "kind", "xxhash64(kind, trim(value)) AS tag")
-        .distinct()
+def _tags() -> Column:
+    """A row's array of `kind` and `tag`, a hash of the kind and a value. Every row has at least one."""
+    kinds = ", ".join(
+        f"""transform(
+            filter({values}, value -> trim(value) != ''),
+            value -> named_struct('kind', '{kind}', 'tag', xxhash64('{kind}', trim(value))))"""
+        for kind, values in _TAGS.items()
     )
+    return F.expr(f"flatten(array_compact(array({kinds})))")
+
+
+def _with_effects(profiles: DataFrame, effects: DataFrame) -> DataFrame:
+    """A left join on `tag`. Common tags are broadcast, since a shuffle would bring most tracks to the task of one."""
+    tagged = effects.agg(F.sum("tracks")).first()[0] or 0
+    common = F.broadcast(effects.where(F.col("tracks") * MAX_COMMON_TAGS >= tagged))
+    rare = splittable_join(profiles.join(common, "tag", "left_anti"), effects, ["tag"], "left")
+    return profiles.join(common, "tag").unionByName(rare)
