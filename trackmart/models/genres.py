@@ -53,15 +53,17 @@ def with_artists(tracks: DataFrame) -> DataFrame:
 def artist_popularity(tracks: DataFrame) -> DataFrame:
     """Mean and highest popularity per genre, artist and title.
 
-    A track's many rows are summed up before its lists multiply them.
+    A track's many rows are summed up before its lists multiply them, and its genres stay one list until the
+    last shuffle is done.
     """
     totals = tracks.groupBy("artist_genres", "artist_names", "track_name").agg(
         F.sum("popularity").alias("total"),
         F.count("popularity").alias("rated"),
         F.max("popularity").alias("highest"),
     )
+    credits = explode_pieces(totals, "artist_names", "artist_name").drop("artist_names")
     return (
-        _spread_over_lists(totals)
+        explode_pieces(credits.repartition("artist_name", "track_name"), "artist_genres", "genre")
         .groupBy("genre", "artist_name", "track_name")
         .agg(
             F.try_divide(F.sum("total"), F.sum("rated")).alias("genre_popularity"),

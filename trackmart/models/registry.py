@@ -15,13 +15,16 @@ FACT_TABLE = "combine_tracks"
 class Model:
     """`compute` takes one frame per name in `inputs`. `key` identifies a row; without one, rows may repeat.
 
-    In `order`, a leading '-' means descending.
+    In `order`, a leading '-' means descending. In a `row_wise` model, each row follows from one track row alone.
+    `stored_by` is a part of the key whose few rows lie side by side in the stored files.
     """
 
     compute: Callable[..., DataFrame]
     inputs: tuple[str, ...] = (FACT_TABLE,)
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    row_wise: bool = False
+    stored_by: tuple[str, ...] = ()
 
     def presented(self, stored: DataFrame) -> DataFrame:
         """The stored rows in order. Files keep no order, so sorting is left to the reading side."""
@@ -30,9 +33,9 @@ class Model:
 
 
 MODELS = {
-    FACT_TABLE: Model(tracks.combine, inputs=("live_tracks", "historic_tracks")),
-    "historic_popular": Model(tracks.popular, inputs=("historic_tracks",)),
-    "live_popular": Model(tracks.popular, inputs=("live_tracks",)),
+    FACT_TABLE: Model(tracks.combine, inputs=("live_tracks", "historic_tracks"), row_wise=True),
+    "historic_popular": Model(tracks.popular, inputs=("historic_tracks",), row_wise=True),
+    "live_popular": Model(tracks.popular, inputs=("live_tracks",), row_wise=True),
     "label_activity": Model(tracks.label_activity, key=("label",), order=("-total_tracks", "label")),
     "track_age": Model(tracks.by_release_year, key=("release_year",), order=("release_year",)),
     "genre_combined": Model(genres.title_genres, key=("track_name", "final_genre")),
@@ -40,11 +43,12 @@ MODELS = {
     "genre_by_year": Model(
         genres.by_year, key=("release_year", "genre"), order=("release_year", "-total_tracks", "genre")
     ),
-    "genre_artist": Model(genres.with_artists),
+    "genre_artist": Model(genres.with_artists, row_wise=True),
     "genre_artist_popularity": Model(
         genres.artist_popularity,
         key=("genre", "artist_name", "track_name"),
         order=("genre", "-genre_popularity", "artist_name", "track_name"),
+        stored_by=("artist_name", "track_name"),
     ),
     "artist_collab": Model(artists.collaborations, key=("artist_a", "artist_b")),
     "artist_label_relationship": Model(

@@ -61,6 +61,14 @@ def build(
     return {name: frames[name] for name in roots + dependents}
 
 
+def live_share(name: str, live: DataFrame) -> DataFrame:
+    """The rows that a live table contributes to a `row_wise` model, whatever the historic table holds."""
+    model, sources = MODELS[name], {"live_tracks": live, "historic_tracks": live.limit(0)}
+    if not model.row_wise:
+        raise ValueError(f"The rows of {name} cannot be told apart by feed")
+    return model.compute(*[sources[role] if role in sources else live_share(role, live) for role in model.inputs])
+
+
 def row_counts(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """One row per stored table with its `row_count`, which Spark takes from the files' footers."""
     return union_all(

@@ -12,14 +12,17 @@ AVERAGE_TOLERANCE = 1e-9
 KINDS = ("added", "removed", "changed")
 
 
-def differences(published: DataFrame, candidate: DataFrame, key: Sequence[str]) -> DataFrame:
+def differences(
+    published: DataFrame, candidate: DataFrame, key: Sequence[str], stored_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows that differ, each with its kind of `change` and its number of `copies`. Null equals only null.
 
     With a key, which must be unique, the other columns come as the structs `published` and `candidate`.
     Without one, the tables are bags of whole rows, whose surplus copies are 'added' or 'removed'.
+    Neighbouring rows that agree in `stored_by`, a part of the key, are shuffled together and so compress better.
     """
     if key and set(key) != set(published.columns):
-        return _keyed_differences(published, candidate, key)
+        return _keyed_differences(published, candidate, key, stored_by or key)
     return _bag_differences(published, candidate)
 
 
@@ -33,11 +36,13 @@ def _bag_differences(published: DataFrame, candidate: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_differences(published: DataFrame, candidate: DataFrame, key: Sequence[str]) -> DataFrame:
+def _keyed_differences(
+    published: DataFrame, candidate: DataFrame, key: Sequence[str], stored_by: Sequence[str]
+) -> DataFrame:
     values = {name: kind for name, kind in published.dtypes if name not in key}
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.struct(*key).alias("key"), F.struct(*values).alias(side))
+        return rows.select(*key, F.struct(*values).alias(side))
 
     def agrees(name: str) -> Column:
         old, new = F.col("published")[name], F.col("candidate")[name]
@@ -51,8 +56,11 @@ def _keyed_differences(published: DataFrame, candidate: DataFrame, key: Sequence
     )
     return (
         packed(published, "published")
-        .join(packed(candidate, "candidate"), "key", "full")
-        .select("key.*", "published", "candidate", change.alias("change"), F.expr("1L AS copies"))
+        .unionByName(packed(candidate, "candidate"), allowMissingColumns=True)
+        .repartition(*stored_by)
+        .groupBy(*stored_by, *(name for name in key if name not in stored_by))
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("published", "candidate")))
+        .select(*key, "published", "candidate", change.alias("change"), F.expr("1L AS copies"))
         .where("change IS NOT NULL")
     )
 

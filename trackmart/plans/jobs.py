@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackmart.feeds.jobs import historic_load, live_load
 from trackmart.models.registry import MODELS
-from trackmart.plans.build import build, row_counts
+from trackmart.plans.build import build, live_share, row_counts
 from trackmart.plans.changes import change_counts, differences
 from trackmart.plans.incremental import IncrementalGenreByYear
 from trackmart.session import run_together
@@ -85,6 +85,8 @@ def model_change_report(
     The two track inputs and the polled rows are stored under the three table names. From these, each model
     is stored as `<published_set>_<model>` and `<candidate_set>_<model>`, and its differing rows as
     `<candidate_set>_<model>_changes`.
+
+    Both sets have the same historic table, whose rows in a row-wise model cancel exactly and need no shuffle.
     """
     stored = [live_table, historic_table, candidate_table]
     for name in MODELS:
@@ -95,7 +97,7 @@ def model_change_report(
     run_together(
         spark,
         lambda: warehouse.table(live_table).replace(read_input(spark, data_dir, "live_tracks")),
-        lambda: warehouse.table(historic_table).replace(read_input(spark, data_dir, "historic_tracks")),
+        lambda: warehouse.table(historic_table).replace(_clustered(read_input(spark, data_dir, "historic_tracks"))),
         lambda: live_load(spark, data_dir, warehouse.root, candidate_table),
     )
 
@@ -108,8 +110,21 @@ def model_change_report(
     )
 
     def store_changes(name: str) -> DataFrame:
-        changed = differences(published[name], candidate[name], MODELS[name].key)
+        versions = published[name], candidate[name]
+        if MODELS[name].row_wise:
+            versions = [live_share(name, warehouse.table(live).read()) for live in (live_table, candidate_table)]
+        changed = differences(*versions, MODELS[name].key, MODELS[name].stored_by)
         return warehouse.table(f"{candidate_set}_{name}_changes").replace(changed)
 
     changes = run_together(spark, *[partial(store_changes, name) for name in MODELS])
     return change_counts(published, candidate, dict(zip(MODELS, changes)))
+
+
+def _clustered(tracks: DataFrame) -> DataFrame:
+    """The same rows, with those of a line-up, album and track side by side. A star's rows fill several files.
+
+    Every table made from them is smaller, and each model sums up a track's rows before its own shuffle.
+    The first sort lets this shuffle compress.
+    """
+    order = ["artist_names", "album_uri", "track_uri"]
+    return tracks.sortWithinPartitions(*order).hint("rebalance", "artist_names").sortWithinPartitions(*order)

@@ -23,6 +23,8 @@ from trackmart.sources.scratch import materialize_and_measure
 
 # A log merges its newest folders once this many have been merged equally often.
 LOG_FAN_IN = 8
+# For sessions that choose none. Spark's own default, Snappy, hardly compresses ids.
+DEFAULT_CODEC = "zstd"
 
 _SIDES = ("blue", "green")
 
@@ -121,7 +123,8 @@ class Table:
         last = self._manifest()
         in_use = {folder for folder, _, _ in last.segments}
         folder = next(name for number in count() if (name := f"rows-{number}") not in in_use)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}", compression=codec)
         self._commit(_Manifest(last.number + 1, rows.schema.jsonValue(), label, [*kept, (folder, label, tier)]))
         return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
