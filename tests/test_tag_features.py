@@ -1,9 +1,11 @@
 """Tag features: no task gathers a large share of the tracks."""
 
 from tests.compare import assert_rows
-from tests.samples import frame
+from tests.samples import frame, write_inputs
 from tests.test_skew import largest_task_share
 from trackmart.learning import popularity
+from trackmart.learning.jobs import popularity_regression
+from trackmart.operators.partitions import spread
 from trackmart.session import temporary_settings
 
 
@@ -29,3 +31,20 @@ def test_a_tracks_tags_and_facts_are_gathered_in_one_shuffle(spark, capsys):
     expected = [("a", kind, 30, 2) for kind in ("lead", "artist", "genre")]
     expected += [("a", "explicit", 30, 1), ("1", "explicit", None, 1)]
     assert_rows(profiles.groupBy("track_uri", "kind", "outcome").count(), expected)
+
+
+def test_the_regressions_features_are_summed_in_tasks_sized_by_the_tags(spark, tmp_path, monkeypatch):
+    tasks = []
+
+    def in_small_tasks(rows, count, *keys):
+        dealt = spread(rows, count, *keys, rows_per_task=10)
+        tasks.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    rows = [{"track_uri": f"{key}x", "label": str(key % 4), "popularity": key % 4 * 20} for key in range(5 * wanted)]
+    data = write_inputs(tmp_path, live_tracks=rows)
+    expected = popularity_regression(spark, data)
+    monkeypatch.setattr(popularity, "spread", in_small_tasks)
+    assert_rows(popularity_regression(spark, data), expected)
+    assert tasks == [wanted]
