@@ -5,7 +5,7 @@ from tests.samples import frame, write_inputs
 from tests.test_skew import largest_task_share
 from trackmart.learning import popularity
 from trackmart.learning.jobs import popularity_regression
-from trackmart.operators.partitions import spread
+from trackmart.operators.partitions import ROWS_PER_TASK, spread
 from trackmart.session import temporary_settings
 
 
@@ -18,6 +18,28 @@ def test_a_tag_of_every_track_is_not_gathered_in_one_task(spark):
     assert_rows(joined.groupBy("tracks").count(), [(20_000, 20_000), (1, 19_999), (None, 1)])
 
 
+def test_tags_that_few_or_no_training_tracks_have_are_not_gathered_in_one_task(spark):
+    profiles = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, id, -(id % 3)) AS tag")
+    effects = profiles.where("tag != -2").selectExpr("tag", "1L AS tracks").distinct()
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = popularity._with_effects(profiles, effects).localCheckpoint()
+    assert largest_task_share(joined.where("tag = -1")) < 0.2
+    assert largest_task_share(joined.where("tag = -2")) < 0.2
+    found = joined.selectExpr("least(tag, 0) AS tag", "tracks").groupBy("tag", "tracks").count()
+    assert_rows(found, [(0, 1, 20_000), (-1, 1, 20_000), (-2, None, 20_000)])
+
+
+def test_rare_tags_are_joined_in_tasks_sized_by_their_number(spark):
+    count = 3 * ROWS_PER_TASK
+    profiles = spark.range(count).selectExpr("id DIV 3 AS tag")
+    effects = spark.range(0, ROWS_PER_TASK, 2).selectExpr("id AS tag", "3L AS tracks")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"}
+    with temporary_settings(spark, settings):
+        joined = popularity._with_effects(profiles, effects).localCheckpoint()
+    assert largest_task_share(joined) * count < 1.1 * ROWS_PER_TASK
+    assert_rows(joined.groupBy("tracks").count(), [(3, count // 2), (None, count // 2)])
+
+
 def test_a_tracks_tags_and_facts_are_gathered_in_one_shuffle(spark, capsys):
     rows = [
         {"track_uri": "a", "artist_names": "Ann, Bo", "artist_genres": "pop, ,pop", "popularity": 10},

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trackmart.catalog import MAX_POPULARITY, track_facts
 from trackmart.learning.evaluation import data_split
-from trackmart.operators.joins import splittable_join
+from trackmart.operators.joins import lookup_join
 from trackmart.operators.partitions import spread
 from trackmart.sources import folders
 
@@ -40,7 +40,7 @@ _FEATURES = [
 PRIOR_TRACKS = 1
 # Coarse enough to hide the order in which tasks happen to add up floating-point numbers.
 DECIMALS = 4
-# A tag is common if it makes up one in this many of all training tracks' tags, so no more than these can be.
+# A tag is common if it makes up one in this many of all tracks' tags, so no more than these can be.
 MAX_COMMON_TAGS = 10_000
 
 
@@ -163,7 +163,4 @@ def _tags() -> Column:
 
 def _with_effects(profiles: DataFrame, effects: DataFrame) -> DataFrame:
     """A left join on `tag`. Common tags are broadcast, since a shuffle would bring most tracks to the task of one."""
-    tagged = effects.agg(F.sum("tracks")).first()[0] or 0
-    common = F.broadcast(effects.where(F.col("tracks") * MAX_COMMON_TAGS >= tagged))
-    rare = splittable_join(profiles.join(common, "tag", "left_anti"), effects, ["tag"], "left")
-    return profiles.join(common, "tag").unionByName(rare)
+    return lookup_join(profiles, effects, "tag", MAX_COMMON_TAGS)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackmart.functions.times import HOUR, slice_number
-from trackmart.sources.scratch import materialize_and_measure
+from trackmart.operators.partitions import spread
+from trackmart.sources.scratch import materialize, materialize_and_measure
 
 # This many 64-bit ids make a broadcast of about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
@@ -28,6 +29,23 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, max_common: int) -> DataFrame:
+    """A left join with a `lookup` of one row per `key`, in tasks that keep their size as both sides grow.
+
+    A key is common if it has one in `max_common` of the rows, and only those entries are broadcast. The
+    rest is shuffled to tasks sized from the row counts, which hold their entries and stream their rows.
+    A null key matches nothing. Both frames are read several times, so they should be stored.
+    """
+    count = rows.count()
+    size = max(count, lookup.count())
+    frequent = rows.groupBy(key).count().where(F.col("count") * max_common >= count)
+    common = F.broadcast(materialize(frequent.select(key)))
+    common_rows, common_entries = (side.join(common, key, "left_semi") for side in (rows, lookup))
+    rare_rows, rare_entries = (spread(side.join(common, key, "left_anti"), size, key) for side in (rows, lookup))
+    rare = rare_rows.join(rare_entries.hint("shuffle_hash"), key, "left")
+    return common_rows.join(F.broadcast(common_entries), key, "left").unionByName(rare)
+
+
 def prefiltered(log: DataFrame, wanted: DataFrame, key: str, count: int, max_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """At least the log's rows whose `key` is among the `count` wanted ones, without a shuffle.
 
