@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmart.catalog import CHART_LENGTH, identified
 from trackmart.functions.lists import joined, piece_count
+from trackmart.models.totals import totals_of
 from trackmart.operators.pairs import tiled_join
 from trackmart.operators.rows import explode_pieces
 from trackmart.sources.scratch import materialize
@@ -33,7 +34,7 @@ def label_relationships(tracks: DataFrame) -> DataFrame:
     return (
         explode_pieces(counted, "artist_names", "artist_name")
         .groupBy("artist_name", "label", "track_name", "track_uri", "release_date", "collaboration_count")
-        .agg(F.count("*").alias("track_count"))
+        .agg(totals_of(tracks).track_rows.alias("track_count"))
     )
 
 
@@ -42,11 +43,17 @@ def by_popularity(tracks: DataFrame) -> DataFrame:
     return (
         explode_pieces(tracks, "artist_names", "artist_name")
         .groupBy("artist_name")
-        .agg(F.avg("popularity").alias("avg_popularity"), F.count_distinct("track_uri").alias("track_count"))
+        .agg(
+            totals_of(tracks).popularity_mean.alias("avg_popularity"),
+            F.count_distinct("track_uri").alias("track_count"),
+        )
     )
 
 
-def most_prolific(tracks: DataFrame) -> DataFrame:
-    """The artists with the most distinct tracks, ties to the smallest name."""
-    artists = by_popularity(tracks).select("artist_name", "track_count")
+def most_prolific(tracks: DataFrame, ranked: DataFrame | None = None) -> DataFrame:
+    """The artists with the most distinct tracks, ties to the smallest name.
+
+    A caller that has stored `by_popularity` of these tracks passes it as `ranked`, so that it is not computed again.
+    """
+    artists = (by_popularity(tracks) if ranked is None else ranked).select("artist_name", "track_count")
     return artists.orderBy(F.desc("track_count"), "artist_name").limit(CHART_LENGTH)

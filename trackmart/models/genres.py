@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackmart.models.totals import totals_of
 from trackmart.models.tracks import count_and_mean_popularity
 from trackmart.operators.rows import explode_pieces
 
@@ -56,12 +57,13 @@ def artist_popularity(tracks: DataFrame) -> DataFrame:
     A track's many rows are summed up before its lists multiply them, and its genres stay one list until the
     last shuffle is done.
     """
-    totals = tracks.groupBy("artist_genres", "artist_names", "track_name").agg(
-        F.sum("popularity").alias("total"),
-        F.count("popularity").alias("rated"),
-        F.max("popularity").alias("highest"),
+    totals = totals_of(tracks)
+    titles = tracks.groupBy("artist_genres", "artist_names", "track_name").agg(
+        totals.popularity_sum.alias("total"),
+        totals.rated_rows.alias("rated"),
+        totals.popularity_max.alias("highest"),
     )
-    credits = explode_pieces(totals, "artist_names", "artist_name").drop("artist_names")
+    credits = explode_pieces(titles, "artist_names", "artist_name").drop("artist_names")
     return (
         explode_pieces(credits.repartition("artist_name", "track_name"), "artist_genres", "genre")
         .groupBy("genre", "artist_name", "track_name")

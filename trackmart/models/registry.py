@@ -17,6 +17,8 @@ class Model:
 
     In `order`, a leading '-' means descending. In a `row_wise` model, each row follows from one track row alone.
     `stored_by` is a part of the key whose few rows lie side by side in the stored files.
+    A model that is not `row_wise` gives the same rows for the fact table and for its `track_totals`.
+    If it `reuses` another model, `compute` may be given that model's rows too, and then does not derive them again.
     """
 
     compute: Callable[..., DataFrame]
@@ -25,6 +27,7 @@ class Model:
     order: tuple[str, ...] = ()
     row_wise: bool = False
     stored_by: tuple[str, ...] = ()
+    reuses: str | None = None
 
     def presented(self, stored: DataFrame) -> DataFrame:
         """The stored rows in order. Files keep no order, so sorting is left to the reading side."""
@@ -60,6 +63,6 @@ MODELS = {
         artists.by_popularity, key=("artist_name",), order=("-avg_popularity", "artist_name")
     ),
     "top_artists_by_track_count": Model(
-        artists.most_prolific, key=("artist_name",), order=("-track_count", "artist_name")
+        artists.most_prolific, key=("artist_name",), order=("-track_count", "artist_name"), reuses="top_artists_by_popularity"
     ),
 }

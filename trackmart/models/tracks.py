@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackmart.catalog import CHART_LENGTH, POPULAR_ABOVE
+from trackmart.models.totals import totals_of
 from trackmart.schemas import TRACK_COLUMNS
 
 
 def count_and_mean_popularity(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group, its rows as `total_tracks` and the mean of their known popularity as `avg_popularity`."""
+    totals = totals_of(rows)
     return rows.groupBy(*keys).agg(
-        F.count("*").alias("total_tracks"), F.avg("popularity").alias("avg_popularity")
+        totals.track_rows.alias("total_tracks"), totals.popularity_mean.alias("avg_popularity")
     )
 
 

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trackmart.models.registry import FACT_TABLE, MODELS
+from trackmart.models.totals import track_totals
 from trackmart.operators.rows import union_all
 from trackmart.session import run_together
+from trackmart.sources.scratch import materialize, scratch_scope
 from trackmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,12 +26,19 @@ class BuildFailed(RuntimeError):
 
 
 def build(
-    sources: Mapping[str, DataFrame], names: Iterable[str], warehouse: Warehouse, prefix: str = ""
+    sources: Mapping[str, DataFrame],
+    names: Iterable[str],
+    warehouse: Warehouse,
+    prefix: str = "",
+    share_work: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the tables of the named models, and the fact table if one of them reads it.
 
     `sources` holds `live_tracks` and `historic_tracks`. A `prefix` goes before each table's name, so that several
     sets of models can stand side by side. Returns the stored tables by model.
+
+    Each dependent reads the stored fact table. With `share_work`, which pays when many models are built, that table
+    is summed up once for all that group its rows, and a model gets the new table of the one that it `reuses`.
     """
     wanted = set(names)
     if unknown := wanted - MODELS.keys():
@@ -42,25 +51,46 @@ def build(
     frames = dict(sources)
     failures: dict[str, Exception] = {}
 
-    def store(name: str) -> None:
+    def store(name: str, *shared: DataFrame | None) -> None:
         model = MODELS[name]
         try:
-            rows = model.compute(*[frames[source] for source in model.inputs])
+            rows = model.compute(*(shared or [frames[source] for source in model.inputs]))
             frames[name] = warehouse.table(prefix + name).replace(rows)
             log.info("Stored model %s", prefix + name)
         except Exception as error:
             log.exception("Model %s failed", name)
             failures[name] = error
 
+    @scratch_scope()
+    def store_from_totals(grouping: list[str]) -> None:
+        totals = _summed_up(frames[FACT_TABLE])
+        reusing = [name for name in grouping if MODELS[name].reuses in grouping]
+        run_together(warehouse.spark, *[partial(store, name, totals) for name in grouping if name not in reusing])
+        for name in reusing:
+            store(name, totals, frames.get(MODELS[name].reuses))
+
     run_together(warehouse.spark, *[partial(store, name) for name in roots])
     if FACT_TABLE not in failures:
-        run_together(warehouse.spark, *[partial(store, name) for name in dependents])
+        grouping = [name for name in dependents if share_work and not MODELS[name].row_wise]
+        steps = [partial(store, name) for name in dependents if name not in grouping]
+        if grouping:
+            steps.append(partial(store_from_totals, grouping))
+        run_together(warehouse.spark, *steps)
     if failures:
         skipped = dependents if FACT_TABLE in failures else []
         raise BuildFailed(failures, skipped) from next(iter(failures.values()))
     return {name: frames[name] for name in roots + dependents}
 
 
+def _summed_up(facts: DataFrame) -> DataFrame:
+    """The stored `track_totals`. If they fail, the fact table serves, and each model succeeds or fails alone."""
+    try:
+        return materialize(track_totals(facts))
+    except Exception:
+        log.exception("Summing up the fact table failed")
+        return facts
+
+
 def live_share(name: str, live: DataFrame) -> DataFrame:
     """The rows that a live table contributes to a `row_wise` model, whatever the historic table holds."""
     model, sources = MODELS[name], {"live_tracks": live, "historic_tracks": live.limit(0)}

@@ -54,7 +54,7 @@ def hourly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     warehouse.seeded_table("live_tracks", data_dir)
     sources = {"historic_tracks": historic, "live_tracks": live_load(spark, data_dir, warehouse.root)}
     affected = [name for name, model in MODELS.items() if model.inputs != ("historic_tracks",)]
-    return MODELS["genre_summary"].presented(build(sources, affected, warehouse)["genre_summary"])
+    return MODELS["genre_summary"].presented(build(sources, affected, warehouse, share_work=True)["genre_summary"])
 
 
 def genre_by_year_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,8 @@ def model_change_report(
 
     def build_set(model_set: str, live: str) -> dict[str, DataFrame]:
         tables = {"live_tracks": warehouse.table(live), "historic_tracks": warehouse.table(historic_table)}
-        return build({role: table.read() for role, table in tables.items()}, MODELS, warehouse, f"{model_set}_")
+        sources = {role: table.read() for role, table in tables.items()}
+        return build(sources, MODELS, warehouse, f"{model_set}_", share_work=True)
 
     published, candidate = run_together(
         spark, partial(build_set, published_set, live_table), partial(build_set, candidate_set, candidate_table)
