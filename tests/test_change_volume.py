@@ -1,12 +1,15 @@
 """The change report moves few rows, and still finds every difference between the stored models."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_rows
 from tests.samples import files_in, item, poll, write_inputs
 from trackmart.models.registry import MODELS
 from trackmart.plans import jobs
-from trackmart.plans.changes import differences
+from trackmart.plans.changes import KINDS, differences
 from trackmart.session import temporary_settings
 
 
@@ -29,6 +32,20 @@ def test_historic_rows_cancel_without_a_shuffle(spark, tmp_path, warehouse, monk
         assert_rows(warehouse.table(f"candidate_{name}_changes").read(), differences(*stored, ()))
 
 
+@pytest.mark.parametrize("inputs", ["awkward_data", "empty_data"])
+def test_the_report_counts_the_stored_rows_without_reading_them_again(spark, warehouse, request, inputs):
+    report = jobs.model_change_report(spark, request.getfixturevalue(inputs), warehouse.root)
+    assert report.inputFiles() == []
+    expected = []
+    for name in MODELS:
+        sizes = [warehouse.table(f"{model_set}_{name}").read().count() for model_set in ("published", "candidate")]
+        copies = Counter()
+        for row in warehouse.table(f"candidate_{name}_changes").read().select("change", "copies").collect():
+            copies[row.change] += row.copies
+        expected.append((name, *sizes, *(copies[kind] for kind in KINDS)))
+    assert_rows(report, expected)
+
+
 def test_tables_use_zstandard_unless_the_session_chooses(spark, warehouse):
     def codecs(name):
         warehouse.table(name).replace(spark.range(0, 10, 1, 1))

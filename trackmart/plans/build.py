@@ -4,7 +4,8 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from trackmart.models.registry import FACT_TABLE, MODELS
 from trackmart.models.totals import track_totals
@@ -31,6 +32,7 @@ def build(
     warehouse: Warehouse,
     prefix: str = "",
     share_work: bool = False,
+    sizes: Mapping[str, Observation] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the tables of the named models, and the fact table if one of them reads it.
 
@@ -39,6 +41,7 @@ def build(
 
     Each dependent reads the stored fact table. With `share_work`, which pays when many models are built, that table
     is summed up once for all that group its rows, and a model gets the new table of the one that it `reuses`.
+    A model that has an observation in `sizes` reports its number of `rows` there, counted as they are written.
     """
     wanted = set(names)
     if unknown := wanted - MODELS.keys():
@@ -55,6 +58,8 @@ def build(
         model = MODELS[name]
         try:
             rows = model.compute(*(shared or [frames[source] for source in model.inputs]))
+            if sizes and name in sizes:
+                rows = rows.observe(sizes[name], F.count("*").alias("rows"))
             frames[name] = warehouse.table(prefix + name).replace(rows)
             log.info("Stored model %s", prefix + name)
         except Exception as error:

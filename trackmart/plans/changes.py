@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackmart.operators.rows import union_all
@@ -65,18 +65,20 @@ def _keyed_differences(
     )
 
 
-def change_counts(
-    published: Mapping[str, DataFrame], candidate: Mapping[str, DataFrame], changes: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Per `model`, the rows of both stored versions and the rows of each kind among its stored `differences`."""
-    tallies = []
-    for name, changed in changes.items():
-        model = F.lit(name).alias("model")
-        tallies += [
-            published[name].select(model, F.lit("published").alias("kind"), F.count("*").alias("copies")),
-            candidate[name].select(model, F.lit("candidate").alias("kind"), F.count("*").alias("copies")),
-            changed.select(model, F.col("change").alias("kind"), "copies"),
-        ]
-    counted = ("published", "candidate", *KINDS)
-    totals = [F.expr(f"sum(IF(kind = '{kind}', copies, 0)) AS {kind}_rows") for kind in counted]
-    return union_all(tallies).groupBy("model").agg(*totals)
+def tallied(changes: DataFrame, tally: Observation) -> DataFrame:
+    """The same `differences`, which report their rows of each kind to `tally` as they are written."""
+    return changes.observe(
+        tally, *(F.expr(f"coalesce(sum(IF(change = '{kind}', copies, 0)), 0) AS {kind}") for kind in KINDS)
+    )
+
+
+def change_counts(spark: SparkSession, counts: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    """One row per `model`, from its `counts` of 'published' and 'candidate' rows and of each kind of change."""
+    one_row = spark.range(1, numPartitions=1)
+    return union_all(
+        one_row.select(
+            F.lit(name).alias("model"),
+            *(F.lit(rows[kind]).cast("bigint").alias(f"{kind}_rows") for kind in ("published", "candidate", *KINDS)),
+        )
+        for name, rows in counts.items()
+    )

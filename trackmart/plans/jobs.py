@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from trackmart.feeds.jobs import historic_load, live_load
 from trackmart.models.registry import MODELS
 from trackmart.plans.build import build, live_share, row_counts
-from trackmart.plans.changes import change_counts, differences
+from trackmart.plans.changes import change_counts, differences, tallied
 from trackmart.plans.incremental import IncrementalGenreByYear
 from trackmart.session import run_together
 from trackmart.sources.inputs import read_all_tracks, read_checked_tracks, read_input, version_of
@@ -87,6 +87,7 @@ def model_change_report(
     `<candidate_set>_<model>_changes`.
 
     Both sets have the same historic table, whose rows in a row-wise model cancel exactly and need no shuffle.
+    All rows are counted as they are written, so no table is read again for the report.
     """
     stored = [live_table, historic_table, candidate_table]
     for name in MODELS:
@@ -101,24 +102,32 @@ def model_change_report(
         lambda: live_load(spark, data_dir, warehouse.root, candidate_table),
     )
 
+    sizes = {model_set: {name: Observation() for name in MODELS} for model_set in (published_set, candidate_set)}
+
     def build_set(model_set: str, live: str) -> dict[str, DataFrame]:
         tables = {"live_tracks": warehouse.table(live), "historic_tracks": warehouse.table(historic_table)}
         sources = {role: table.read() for role, table in tables.items()}
-        return build(sources, MODELS, warehouse, f"{model_set}_", share_work=True)
+        return build(sources, MODELS, warehouse, f"{model_set}_", share_work=True, sizes=sizes[model_set])
 
     published, candidate = run_together(
         spark, partial(build_set, published_set, live_table), partial(build_set, candidate_set, candidate_table)
     )
 
-    def store_changes(name: str) -> DataFrame:
+    def store_changes(name: str) -> dict[str, int]:
         versions = published[name], candidate[name]
         if MODELS[name].row_wise:
             versions = [live_share(name, warehouse.table(live).read()) for live in (live_table, candidate_table)]
         changed = differences(*versions, MODELS[name].key, MODELS[name].stored_by)
-        return warehouse.table(f"{candidate_set}_{name}_changes").replace(changed)
-
-    changes = run_together(spark, *[partial(store_changes, name) for name in MODELS])
-    return change_counts(published, candidate, dict(zip(MODELS, changes)))
+        tally = Observation()
+        warehouse.table(f"{candidate_set}_{name}_changes").replace(tallied(changed, tally))
+        return {
+            "published": sizes[published_set][name].get["rows"],
+            "candidate": sizes[candidate_set][name].get["rows"],
+            **tally.get,
+        }
+
+    counts = run_together(spark, *[partial(store_changes, name) for name in MODELS])
+    return change_counts(spark, dict(zip(MODELS, counts)))
 
 
 def _clustered(tracks: DataFrame) -> DataFrame:
