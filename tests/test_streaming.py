@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.samples import at, csv_line, item, land, page, poll, read_rows, scratch_folders
+from tests.samples import at, csv_line, files_in, item, land, page, poll, read_rows, scratch_folders
 from trackmart.cli import all_jobs
 from trackmart.feeds.jobs import historic_load
 from trackmart.sources import tables
@@ -139,6 +139,25 @@ def test_a_batch_of_one_key_rewrites_one_bucket(spark, tmp_path, warehouse, name
     assert len(scratch_folders(spark) - scratch) == dimensions
 
 
+def test_a_batch_of_track_records_is_one_file_per_bucket(spark, tmp_path, warehouse):
+    pages = [page(n, 0, [item(f"t{n}-{place}", place) for place in range(100)], playlist=f"p{n}") for n in range(5)]
+    assert jobs.stream_track_state(spark, land(tmp_path / "data", playlist_pages=pages), warehouse.root).count() == 500
+    assert {len(files_in(bucket)) for bucket in warehouse.table("track_state").folders()} == {1}
+
+
+def test_track_records_take_empty_batches_nulls_and_repeats(spark, tmp_path, warehouse):
+    def records_after(*pages: dict):
+        return jobs.stream_track_state(spark, land(tmp_path / "data", playlist_pages=list(pages)), warehouse.root)
+
+    # The unreadable body is made up for the test.
+    trackless = [page(1, 0, None), page(2, 0, "<made up>"), page(3, 0, []), page(4, 0, [item(None, 5)])]
+    sighted = [page(5, 1, [item("a", 7), item("")], playlist=None), page(6, 2, [item("a")] * 2)]
+    records = [("a", at(1), at(2), 2, 7, 7, at(1)), ("", at(1), at(1), 1, None, None, None)]
+    assert_rows(records_after(*trackless), [])
+    for pages in (sighted * 2, trackless, sighted):
+        assert_rows(records_after(*pages), records)
+
+
 def test_a_track_stays_live_while_another_playlist_holds_it(spark, tmp_path, warehouse):
     data = land(tmp_path / "data", playlist_pages=poll(1, 0, [item("a"), item(None)]) + poll(3, 0, [item("a")], "q"))
     jobs.stream_live_load(spark, data, warehouse.root)

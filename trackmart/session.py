stream_track_state: stop scattering the table over tiny files

Symptom: About half of the CPU went into reading and rewriting the track table, more than into parsing the pages.
Evidence: A stateful stream's session has adaptive execution off and ignores the table's rebalancing, so every task wrote into every bucket. Each later batch then ran about 100 tasks to merge some 12,000 tracks.
Fix: A batch is merged in the table's own session, where its rows are gathered by bucket and tasks are sized from the data. The stream's state and checkpoints keep their format.
Effect: at 1 GB of input CPU 812 -> 482 s, shuffle 0.12 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1260 -> 844 s, shuffle 0.63 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.27 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 206 -> 210 MB; with hot keys, at 1 GB of input CPU 878 -> 514 s, shuffle 0.19 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.23 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results do not depend on these; they matter for speed and for surviving hot keys.
 SETTINGS = {
@@ -62,6 +62,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows as a frame of `spark`, whose settings then govern the steps that follow.
+
+    A union belongs to the session of its left side, which is empty here and is dropped by the optimizer.
+    """
+    return spark.createDataFrame([], frame.schema).limit(0).unionByName(frame)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's stragglers do not leave the cluster idle.
 

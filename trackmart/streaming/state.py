@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trackmart.feeds.pages import track_sightings
 from trackmart.functions.times import iso_instant
+from trackmart.session import in_session
 from trackmart.sources.tables import KeyedTable, Table
 
 
@@ -59,7 +60,11 @@ def track_placements(pages: DataFrame) -> DataFrame:
 
 
 def merge_track_records(table: KeyedTable, placements: DataFrame, label: str) -> None:
-    """Upsert the tracks of a batch of changed `track_placements` into the table, exactly once."""
+    """Upsert the tracks of a batch of changed `track_placements` into the table, exactly once.
+
+    The merge runs in the table's session. That of a stateful stream has adaptive execution off and ignores the
+    table's rebalancing, so each task would write a file into every bucket, for later batches to read and rewrite.
+    """
     if _is_repeat(table, placements, label):
         return
     records = placements.selectExpr(
@@ -72,7 +77,7 @@ def merge_track_records(table: KeyedTable, placements: DataFrame, label: str) ->
         "peak.polled_at AS peak_at",
         "latest.polled_at AS latest_popularity_at",
     )
-    table.merge(records, _combined_records, label)
+    table.merge(in_session(table.spark, records), _combined_records, label)
 
 
 def _combined_records(records: DataFrame) -> DataFrame:
