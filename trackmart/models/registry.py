@@ -63,6 +63,9 @@ MODELS = {
         artists.by_popularity, key=("artist_name",), order=("-avg_popularity", "artist_name")
     ),
     "top_artists_by_track_count": Model(
-        artists.most_prolific, key=("artist_name",), order=("-track_count", "artist_name"), reuses="top_artists_by_popularity"
+        artists.most_prolific,
+        key=("artist_name",),
+        order=("-track_count", "artist_name"),
+        reuses="top_artists_by_popularity",
     ),
 }
